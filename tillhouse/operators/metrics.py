@@ -1,0 +1,22 @@
+"""Figures taken from rows on their way to a sink, without a pass of their own."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
+
+
+class Metered:
+    """Run an action on `rows`, or on anything derived from all of them, and then ask for the `figures`."""
+
+    def __init__(self, source: DataFrame, **aggregates: Column):
+        self._source = source
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+        self.rows = source.observe(self._observation, *self._aggregates)
+
+    def figures(self) -> dict:
+        # Spark drops a branch of the plan that turned out empty, and the observation with it.
+        try:
+            observed = self._observation.get
+        except Py4JJavaError:
+            observed = None
+        return observed or self._source.agg(*self._aggregates).first().asDict()
