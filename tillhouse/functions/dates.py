@@ -14,6 +14,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def each_month(first: Column | str, last: Column | str) -> Column:
+    """The first days of all months from that of `first` to that of `last`."""
+    return F.sequence(month_start(first), month_start(last), F.expr("interval 1 month"))
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months from the month of `earlier` to the month of `later`."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -32,6 +32,11 @@ def delivery_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def combine_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    both = one.unionByName(other).groupBy("customerid")
+    return both.agg(F.min("first_delivery").alias("first_delivery"), F.max("latest").alias("latest"))
+
+
 def apply_summary(customer_dim: DataFrame, summary: DataFrame) -> DataFrame:
     """Give delivered customers their latest place and day. A stored customer keeps its insert date."""
     return (

@@ -63,9 +63,9 @@ def load_orders(warehouse: Warehouse, find_changes: Merge = orders.changes_by_po
     if batch is None:
         return None
     incoming = orders.as_fact_rows(warehouse.read_silver(ORDERS))
-    changes = find_changes(orders.rows_within_reach(table.read(), incoming), incoming)
-    with staged(warehouse.spark, changes) as staged_changes:
-        change_fact(table, staged_changes, {batch.mark: True})
+    stored = table.read().where(orders.within_invoice_range(incoming))
+    with staged(warehouse.spark, find_changes(stored, incoming)) as changes:
+        change_fact(table, changes, {batch.mark: True})
     receipts.record(replace(batch, merged=True))
     return {"rows": table.read().count()}
 
@@ -99,7 +99,8 @@ def replace_orders(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
     if not table.is_kept_by_month:
         table.replace(table.read())
     incoming = materialize(orders.as_fact_rows(silver_orders))
-    changes = materialize(orders.changes_by_replacing(orders.rows_within_reach(table.read(), incoming), incoming))
+    stored = table.read().where(orders.within_invoice_range(incoming))
+    changes = materialize(orders.changes_by_replacing(stored, incoming))
     change_fact(table, changes)
     return orders.label_changes(table.read(), changes)
 

@@ -1,0 +1,77 @@
+"""The step of `itemsets` that runs inside a task: counting the sets that begin with the task's own items."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+# About how many extensions are counted at a time, which bounds a task's memory.
+EXTENSIONS_PER_STEP = 2_000_000
+
+
+class _Level(NamedTuple):
+    """Sets of one size (`items`, `bits`) and their occurrences (`set_id`).
+
+    Occurrences come in runs, one per basket and common beginning, and each knows where its run stops. A set
+    grows by the last item of a later set in its run.
+    """
+
+    items: np.ndarray
+    bits: np.ndarray
+    set_id: np.ndarray
+    run_stop: np.ndarray
+
+
+def count_owned_sets(table: pa.Table, prefix: list[str], task: int, min_baskets: int, max_size: int) -> pa.Table:
+    names, bits, owner = (table[column].combine_chunks() for column in ("item", "bits", "owner"))
+    encoded = names.flatten().dictionary_encode()
+    item_id = encoded.indices.to_numpy().astype(np.int64)
+    item_bits = np.zeros(len(encoded.dictionary), np.int64)
+    item_bits[item_id] = bits.flatten().to_numpy()
+    singles = _Level(np.arange(len(item_bits))[:, None], item_bits, item_id, _stops(names.value_lengths().to_numpy()))
+    owned = np.flatnonzero(owner.flatten().to_numpy() == task)
+
+    vocabulary = pa.concat_arrays([encoded.dictionary, pa.array(prefix, encoded.dictionary.type)])
+    prefix_ids = np.arange(len(item_bits), len(vocabulary))
+    parts = []
+    for items, counts in _grow(singles, owned, item_bits, min_baskets, max_size):
+        whole = np.hstack([np.tile(prefix_ids, (len(items), 1)), items])
+        offsets = np.arange(len(whole) + 1) * whole.shape[1]
+        parts.append(pa.table({"items": pa.ListArray.from_arrays(offsets, vocabulary.take(whole.ravel())), "baskets": counts}))
+    return pa.concat_tables(parts)
+
+
+def _grow(
+    level: _Level, heads: np.ndarray, item_bits: np.ndarray, min_baskets: int, max_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the frequent sets that grow from the occurrences at `heads`, with their counts."""
+    for step in _steps(level, heads):
+        fan = level.run_stop[step] - step - 1
+        run = np.repeat(np.arange(len(step)), fan)
+        later = np.arange(len(run)) + (level.run_stop[step] - np.cumsum(fan))[run]
+        keys = level.set_id[step][run] * len(item_bits) + level.items[level.set_id[later], -1]
+        grown, grown_id, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        parent, added = np.divmod(grown, len(item_bits))
+        bits = level.bits[parent] & item_bits[added]
+        counts += np.bitwise_count(bits)
+        frequent = counts >= min_baskets
+        items = np.column_stack([level.items[parent[frequent]], added[frequent]])
+        yield items, counts[frequent]
+        if items.shape[1] < max_size and len(items):
+            alive = frequent[grown_id]
+            set_id = (np.cumsum(frequent) - 1)[grown_id[alive]]
+            deeper = _Level(items, bits[frequent], set_id, _stops(np.bincount(run[alive])))
+            yield from _grow(deeper, np.arange(len(set_id)), item_bits, min_baskets, max_size)
+
+
+def _stops(run_lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.cumsum(run_lengths), run_lengths)
+
+
+def _steps(level: _Level, heads: np.ndarray) -> list[np.ndarray]:
+    """Cut `heads` into pieces of bounded work, keeping the occurrences of each set together."""
+    ordered = heads[np.argsort(level.set_id[heads], kind="stable")]
+    work = np.bincount(level.set_id[ordered], weights=level.run_stop[ordered] - ordered - 1)
+    piece = (np.cumsum(work) // EXTENSIONS_PER_STEP)[level.set_id[ordered]]
+    return np.split(ordered, np.flatnonzero(np.diff(piece)) + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.gold.products import current_prices, price_periods, priced_on
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import running_totals
 from tillhouse.schemas import ORDER_KEY
 from tillhouse.silver.orders import flag_invoice_conflicts, known_customers
 
@@ -49,3 +50,26 @@ def _with_median(histogram: DataFrame, value: Column, name: str) -> DataFrame:
     lower = F.min(F.when(F.col("twice_through") >= F.col("lines"), value)).over(of_code)
     upper = F.min(F.when(F.col("twice_through") > F.col("lines"), value)).over(of_code)
     return counted.withColumn(name, (lower + upper) / 2).drop("twice_through")
+
+
+def audit_sample(order_fact: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """Draw one in `one_in` of each month's invoices, rounded up. A `weight` scales them up to the month.
+
+    The draw follows a hash of the invoice number, so it depends on neither row order nor partitioning.
+    """
+    invoices = (
+        order_fact.where(F.isnotnull("invoiceno"))
+        .groupBy("invoiceno")
+        .agg(
+            month_start(F.max("invoicedate")).alias("invoice_month"),
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("units"),
+        )
+        .where(F.isnotnull("invoice_month"))
+    )
+    shuffled = running_totals(
+        invoices, [F.xxhash64(F.lit(seed), "invoiceno"), "invoiceno"], ["invoice_month"], place=F.lit(1)
+    )
+    drawn = F.ceil(F.col("place_total") / one_in)
+    weight = F.col("place_total") / drawn
+    return shuffled.where(F.col("place") <= drawn).select(*invoices.columns, weight.alias("weight"))

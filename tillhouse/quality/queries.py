@@ -45,3 +45,8 @@ def order_quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def product_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find products whose history has repeats, overlaps, gaps or not exactly one open version."""
     return audit_history(Extract(spark, folder).product_dim, "stockcode")
+
+
+def invoice_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a repeatable one percent of each month's invoices for a manual audit."""
+    return fact.audit_sample(Extract(spark, folder).order_fact)

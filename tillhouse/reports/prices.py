@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import each_month, month_start
 from tillhouse.functions.money import ratio, rounded_ratio
 from tillhouse.functions.products import product_code
 from tillhouse.gold.products import (
@@ -204,7 +204,7 @@ def monthly_price_index(order_fact: DataFrame, product_dim: DataFrame) -> DataFr
     link = ratio(F.sum(F.col("quantity") * F.col("new_price")), F.sum(F.col("quantity") * F.col("old_price")))
     links = baskets.groupBy("price_month").agg(F.count("*").alias("products"), link.alias("link"))
 
-    span = F.sequence(month_start(F.min("invoicedate")), month_start(F.max("invoicedate")), F.expr("interval 1 month"))
+    span = each_month(F.min("invoicedate"), F.max("invoicedate"))
     months = order_fact.select(span.alias("span")).select(F.explode("span").alias("price_month"))
     monthly = months.join(links, "price_month", "left").fillna({"products": 0, "link": 1.0})
     chain = monthly.agg(F.sort_array(F.collect_list(F.struct(*monthly.columns))).alias("chain"))

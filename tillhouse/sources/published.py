@@ -11,11 +11,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import each_month, month_start
 from tillhouse.sources import files
 
 # Called with a table's name and its rows as they are about to be published. It raises to refuse them.
 Audit = Callable[[str, DataFrame], None]
+Schema = StructType | str
 
 ALL_MONTHS = "all"
 UNDATED = "undated"
@@ -32,6 +35,12 @@ def months_in(rows: DataFrame, *times: Column | str) -> list[str]:
     return sorted(row.month for row in labels.collect())
 
 
+def months_spanned(rows: DataFrame, first: Column | str, last: Column | str) -> list[str]:
+    """Labels of the months that lie between any row's `first` and `last` time, both included."""
+    spans = rows.select(month_start(first).alias("first"), month_start(last).alias("last")).distinct()
+    return months_in(spans.select(F.explode(each_month("first", "last")).alias("month")), "month")
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One version of a table. `marks` say which input it holds; they are published with the data."""
@@ -52,7 +61,7 @@ class PublishedTable:
         self,
         spark: SparkSession,
         path: str,
-        empty_schema: str | None = None,
+        empty_schema: Schema | None = None,
         *,
         month_of: str | None = None,
         sort_by: tuple[str, ...] = (),

@@ -8,7 +8,7 @@ from tillhouse import schemas
 from tillhouse.schemas import Feed
 from tillhouse.session import apply_job_defaults
 from tillhouse.sources.csv_files import append_feed, read_csv, read_feed, stream_feed
-from tillhouse.sources.published import Audit, PublishedTable
+from tillhouse.sources.published import Audit, PublishedTable, Schema
 
 SILVER_SCHEMAS = {
     schemas.CUSTOMERS: schemas.SILVER_CUSTOMERS,
@@ -75,7 +75,7 @@ class Warehouse:
     def read_silver(self, feed: Feed) -> DataFrame:
         return read_csv(self.spark, self.silver_path(feed), SILVER_SCHEMAS[feed])
 
-    def gold_table(self, name: str, empty_schema: str | None = None, **layout) -> PublishedTable:
+    def gold_table(self, name: str, empty_schema: Schema | None = None, **layout) -> PublishedTable:
         path = f"{self.layers.gold}/{name}"
         return PublishedTable(self.spark, path, empty_schema, audit=self.audit, **layout)
 
@@ -94,11 +94,11 @@ class Warehouse:
         layout = {"month_of": "invoicedate", "sort_by": ("invoiceno",)}
         return self.gold_table("order_fact", schemas.ORDER_FACT, **layout)
 
-    def silver_table(self, name: str, empty_schema: str | None = None) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.layers.silver}/{name}", empty_schema)
+    def silver_table(self, name: str, empty_schema: Schema | None = None, **layout) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.layers.silver}/{name}", empty_schema, **layout)
 
-    def quarantine_table(self, name: str, empty_schema: str | None = None) -> PublishedTable:
+    def quarantine_table(self, name: str, empty_schema: Schema | None = None) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.layers.quarantine}/{name}", empty_schema)
 
-    def result_table(self, name: str, empty_schema: str | None = None, **layout) -> PublishedTable:
+    def result_table(self, name: str, empty_schema: Schema | None = None, **layout) -> PublishedTable:
         return PublishedTable(self.spark, self.result_path(name), empty_schema, **layout)
