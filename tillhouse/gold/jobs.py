@@ -4,7 +4,7 @@ A load merges the batch that waits in silver and publishes the table together wi
 returns its row counts, or None if the table already holds the batch.
 """
 
-from collections.abc import Callable
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -15,27 +15,29 @@ from tillhouse.bronze.jobs import countries_of
 from tillhouse.gold import customers, orders, products
 from tillhouse.operators import history
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.silver.jobs import quarantine_invoice_conflicts
 from tillhouse.sources.published import PublishedTable, months_in
 from tillhouse.sources.receipts import Receipts
 from tillhouse.sources.scratch import materialize, staged
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The mark that holds the day of the last delivery in the product history.
 LOADED_THROUGH = "loaded_through"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
-def load_customers(warehouse: Warehouse, upsert: Merge = customers.upsert_customers) -> dict | None:
+def load_customers(warehouse: Warehouse) -> dict | None:
     """Upsert the waiting customer deliveries. Those after a late one are applied again, so the newest wins."""
     table, receipts = warehouse.customer_dim(), Receipts(warehouse, CUSTOMERS)
     batch = receipts.batch_to_merge(table)
     if batch is None:
         return None
-    silver = warehouse.read_silver(CUSTOMERS).where(_delivered_since(batch.first_delivery))
+    first_delivery, _ = batch.span
+    silver = warehouse.read_silver(CUSTOMERS).where(_delivered_since(first_delivery))
+    upsert = customers.upsert_changed_customers if warehouse.rules.stamp_changes_only else customers.upsert_customers
     table.replace(upsert(table.read(), silver), {batch.mark: True})
-    receipts.record(replace(batch, merged=True))
-    return {"rows": table.read().count()}
+    return _finish(receipts, table)
 
 
 def load_products(warehouse: Warehouse) -> dict | None:
@@ -44,30 +46,39 @@ def load_products(warehouse: Warehouse) -> dict | None:
     batch = receipts.batch_to_merge(table)
     if batch is None:
         return None
+    first_delivery, _ = batch.span
     loaded_through = table.marks.get(LOADED_THROUGH)
-    if loaded_through and batch.first_delivery and batch.first_delivery < loaded_through:
+    if loaded_through and first_delivery and first_delivery < loaded_through:
         raise ValueError(
             f"The product history runs through {loaded_through}. "
-            f"Roll it back to the day before {batch.first_delivery} to load that delivery."
+            f"Roll it back to the day before {first_delivery} to load that delivery."
         )
-    silver = warehouse.read_silver(PRODUCTS).where(_delivered_since(loaded_through or batch.first_delivery))
+    silver = warehouse.read_silver(PRODUCTS).where(_delivered_since(loaded_through or first_delivery))
     added = extend_history(table, silver, {batch.mark: True})
-    receipts.record(replace(batch, merged=True))
-    return {"new_versions": added, "rows": table.read().count()}
+    return _finish(receipts, table, new_versions=added)
 
 
-def load_orders(warehouse: Warehouse, find_changes: Merge = orders.changes_by_pooling) -> dict | None:
+def load_orders(warehouse: Warehouse) -> dict | None:
     """Merge the waiting silver orders into the fact."""
     table, receipts = warehouse.order_fact(), Receipts(warehouse, ORDERS)
     batch = receipts.batch_to_merge(table)
     if batch is None:
         return None
-    incoming = orders.as_fact_rows(warehouse.read_silver(ORDERS))
-    stored = table.read().where(orders.within_invoice_range(incoming))
-    with staged(warehouse.spark, find_changes(stored, incoming)) as changes:
+    silver = warehouse.read_silver(ORDERS)
+    if warehouse.rules.drop_invoice_conflicts:
+        silver = quarantine_invoice_conflicts(warehouse, silver)
+    find_changes = orders.changes_by_replacing if warehouse.rules.replace_orders else orders.changes_by_pooling
+    stored = table.read().where(orders.within_span(*batch.span))
+    with staged(warehouse.spark, find_changes(stored, orders.as_fact_rows(silver))) as changes:
         change_fact(table, changes, {batch.mark: True})
-    receipts.record(replace(batch, merged=True))
-    return {"rows": table.read().count()}
+    return _finish(receipts, table)
+
+
+def _finish(receipts: Receipts, table: PublishedTable, **counts: int) -> dict:
+    receipts.record(replace(receipts.latest, merged=True))
+    counts["rows"] = table.read().count()
+    log.info("Gold %s: %s", table.name, counts)
+    return counts
 
 
 def _delivered_since(day: str | None) -> Column:
@@ -99,12 +110,23 @@ def replace_orders(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
     if not table.is_kept_by_month:
         table.replace(table.read())
     incoming = materialize(orders.as_fact_rows(silver_orders))
-    stored = table.read().where(orders.within_invoice_range(incoming))
+    stored = table.read().where(orders.within_span(*orders.invoice_span(incoming)))
     changes = materialize(orders.changes_by_replacing(stored, incoming))
     change_fact(table, changes)
     return orders.label_changes(table.read(), changes)
 
 
+def import_table(table: PublishedTable, folder: str) -> None:
+    """Start a gold table from Parquet files that another system wrote, matching columns by name and casting them."""
+    if table.exists:
+        raise FileExistsError(f"{table.path} has been published before")
+    declared = table.read().schema
+    found = table.spark.read.parquet(folder)
+    typed = [F.col(column.name).cast(column.dataType).alias(column.name) for column in declared]
+    further = [F.col(name).alias(name.lower()) for name in found.columns if name.lower() not in declared.names]
+    table.replace(found.select(*typed, *further))
+
+
 def refresh_customers(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Update stored country codes and regions from the reference. Returns the rows with their status."""
     table = warehouse.customer_dim()

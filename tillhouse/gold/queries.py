@@ -46,6 +46,22 @@ def order_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.order_fact().read()
 
 
+def customer_first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the customer dimension from the deliveries alone, as when no gold table exists yet."""
+    warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS])
+    silver_jobs.load_customers(warehouse)
+    jobs.load_customers(warehouse)
+    return warehouse.customer_dim().read()
+
+
+def product_first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the product history from the deliveries alone, as when no gold table exists yet."""
+    warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS])
+    silver_jobs.load_products(warehouse)
+    jobs.load_products(warehouse)
+    return warehouse.product_dim().read()
+
+
 def order_fact_replace_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge orders so that they replace stored rows, rewriting only the months that change."""
     extract = Extract(spark, folder)
@@ -80,6 +96,11 @@ def product_change_set(spark: SparkSession, folder: str) -> DataFrame:
     return products.change_set(extract.product_dim, cleanse_products(newest))
 
 
+def current_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Show today's catalogue with one row per code, however many open versions the history has."""
+    return products.current_products(Extract(spark, folder).product_dim)
+
+
 def product_catalog_as_of(spark: SparkSession, folder: str, day: date = date(2023, 6, 30)) -> DataFrame:
     """Show the catalogue as it stood on a past day, next to today's prices."""
     return products.catalog_as_of(Extract(spark, folder).product_dim, day)

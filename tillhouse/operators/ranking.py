@@ -51,7 +51,7 @@ def running_totals(
 
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(f"_{name}") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
-    placed = sliced.join(offsets, [*groups, "_slice"]).withColumns(totals)
+    placed = lookup(sliced, offsets, [*groups, "_slice"], match_nulls=True).withColumns(totals)
     return placed.select(*rows.columns, *amounts, *[f"{name}_total" for name in amounts])
 
 

@@ -1,12 +1,16 @@
-"""The full run: six loads and four reports."""
+"""The batch jobs by name. The nightly run is the six loads and the four standing reports."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
+from tillhouse.bronze import jobs as bronze
 from tillhouse.gold import jobs as gold
 from tillhouse.reports import jobs as reports
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.session import run_together
 from tillhouse.silver import jobs as silver
 from tillhouse.sources.warehouse import Warehouse
@@ -16,57 +20,67 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    name: str
     run: Callable[[Warehouse], object]
     needs: tuple[str, ...] = ()
 
 
-LOADS = (
-    Job("customer_silver_load", silver.load_customers),
-    Job("customer_gold_load", gold.load_customers, ("customer_silver_load",)),
-    Job("product_silver_load", silver.load_products),
-    Job("product_gold_load", gold.load_products, ("product_silver_load",)),
-    Job("order_silver_load", silver.load_orders, ("customer_gold_load", "product_gold_load")),
-    Job("order_gold_load", gold.load_orders, ("order_silver_load",)),
-)
-REPORTS = (
-    Job("top_countries", reports.write_top_countries, ("customer_gold_load",)),
-    Job("revenue_by_country", reports.write_revenue_by_country, ("order_gold_load",)),
-    Job("price_band_sales", reports.write_price_band_sales, ("order_gold_load",)),
-    Job("price_change_rank", reports.write_price_change_rank, ("order_gold_load",)),
-)
+def _on_bronze(job: Callable[[Warehouse, DataFrame], object], feed: Feed) -> Callable[[Warehouse], object]:
+    return lambda warehouse: job(warehouse, warehouse.bronze(feed).read())
+
+
+def _on_silver(job: Callable[[Warehouse, DataFrame], object], feed: Feed) -> Callable[[Warehouse], object]:
+    return lambda warehouse: job(warehouse, warehouse.read_silver(feed))
+
 
+LOADS = {
+    "customer_silver_load": Job(silver.load_customers),
+    "customer_gold_load": Job(gold.load_customers, ("customer_silver_load",)),
+    "product_silver_load": Job(silver.load_products),
+    "product_gold_load": Job(gold.load_products, ("product_silver_load",)),
+    "order_silver_load": Job(silver.load_orders, ("customer_gold_load", "product_gold_load")),
+    "order_gold_load": Job(gold.load_orders, ("order_silver_load",)),
+}
+REPORTS = {
+    "top_countries": Job(reports.write_top_countries, ("customer_gold_load",)),
+    "revenue_by_country": Job(reports.write_revenue_by_country, tuple(LOADS)),
+    "price_band_sales": Job(reports.write_price_band_sales, ("product_gold_load", "order_gold_load")),
+    "price_change_rank": Job(reports.write_price_change_rank, ("product_gold_load", "order_gold_load")),
+}
+ON_DEMAND = {
+    "price_drop_rank": Job(reports.write_price_drop_rank, ("product_gold_load", "order_gold_load")),
+    "buyer_summaries": Job(reports.publish_buyer_summaries, ("order_gold_load",)),
+    "country_reference_load": Job(bronze.load_countries),
+    "customer_quarantine": Job(_on_bronze(silver.quarantine_customers, CUSTOMERS)),
+    "product_quarantine": Job(_on_bronze(silver.quarantine_products, PRODUCTS)),
+    "order_quarantine": Job(_on_bronze(silver.quarantine_orders, ORDERS), ("customer_gold_load", "product_gold_load")),
+    "customer_country_history": Job(_on_silver(gold.publish_country_history, CUSTOMERS), ("customer_silver_load",)),
+    "product_history_repair": Job(gold.repair_products, ("product_gold_load",)),
+}
+JOBS = LOADS | REPORTS | ON_DEMAND
+NIGHTLY = (*LOADS, *REPORTS)
 
-def run_jobs(warehouse: Warehouse, jobs: Sequence[Job] = LOADS + REPORTS) -> dict[str, object]:
-    """Run each job after those of `jobs` that it needs, and return their results by name.
+
+def run_jobs(warehouse: Warehouse, names: Collection[str] = NIGHTLY) -> dict[str, object]:
+    """Run the named jobs, each after those of them that it needs, and return their results by name.
 
     A failed job stops the jobs that depend on it. All others still run, and then its error is raised.
     """
+    waiting = {name: set(JOBS[name].needs).intersection(names) for name in names}
     results: dict[str, object] = {}
     errors: list[Exception] = []
 
-    def attempt(job: Job) -> None:
+    def attempt(name: str) -> None:
         try:
-            results[job.name] = job.run(warehouse)
-            log.info("%s: %s", job.name, _describe(results[job.name]))
+            results[name] = JOBS[name].run(warehouse)
+            log.info("%s %s", name, "found nothing new" if results[name] is None else "finished")
         except Exception as error:
-            log.error("%s failed: %s", job.name, error)
+            log.error("%s failed: %s", name, error)
             errors.append(error)
 
-    chosen = {job.name for job in jobs}
-    waiting = list(jobs)
-    while ready := [job for job in waiting if chosen.intersection(job.needs) <= results.keys()]:
-        run_together(warehouse.spark, [partial(attempt, job) for job in ready])
-        waiting = [job for job in waiting if job not in ready]
+    while ready := [name for name, needs in waiting.items() if needs <= results.keys()]:
+        run_together(warehouse.spark, [partial(attempt, name) for name in ready])
+        waiting = {name: needs for name, needs in waiting.items() if name not in ready}
     if errors:
-        errors[0].add_note(f"Jobs not run: {', '.join(job.name for job in waiting) or 'none'}")
+        errors[0].add_note(f"Jobs not run: {', '.join(waiting) or 'none'}")
         raise errors[0]
     return results
-
-
-def _describe(result: object) -> str:
-    if result is None:
-        return "nothing new"
-    if isinstance(result, dict):
-        return ", ".join(f"{name} {count}" for name, count in result.items())
-    return "written"

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.bronze.countries import country_reference
 from tillhouse.operators.history import audit_history
-from tillhouse.quality import fact, feeds
-from tillhouse.schemas import ORDERS
+from tillhouse.quality import countries, fact, feeds
+from tillhouse.schemas import CUSTOMERS, ORDERS
 from tillhouse.sources.extract import FEED_TABLES, Extract
 
 
@@ -31,6 +32,12 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.heavy_keys(Extract(spark, folder).feed(ORDERS), ["customerid", "stockcode"])
 
 
+def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """List delivered country names that the reference lacks, each with the nearest listed name as a possible alias."""
+    extract = Extract(spark, folder)
+    return countries.unmatched_countries(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
+
+
 def fact_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count per month the stored order lines that do not fit the dimensions or share an invoice number."""
     extract = Extract(spark, folder)

@@ -37,6 +37,22 @@ def price_drop_rank(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_price_drop_rank(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
+def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the customers of every country, also of those outside the top ten."""
+    return customers.customers_per_country(Extract(spark, folder).customer_dim)
+
+
+def product_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which products lie above, at and below the average price, to explain the price band report."""
+    return prices.price_bands(Extract(spark, folder).product_dim)
+
+
+def last_month_price_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """List the current and old versions of last month's products, which the two price rankings compare."""
+    extract = Extract(spark, folder)
+    return prices.last_month_versions(extract.order_fact, extract.product_dim)
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and revenue."""
     extract = Extract(spark, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import MINUTES_PER_DAY, minute_number, month_start
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import ratio
 from tillhouse.gold.products import current_prices
 from tillhouse.operators.grouping import greatest_per
@@ -41,18 +41,28 @@ def match_returns(moved: DataFrame) -> DataFrame:
 
 
 def quick_returns(moved: DataFrame) -> DataFrame:
-    """The returns that follow sales of the product to the customer within 24 hours, with those sales."""
-    minutes = moved.groupBy(*PURCHASE, "invoice_ts").agg(
-        F.sum("sold").alias("sold"), F.count("returned").alias("returns")
+    """The returns that follow sales of the product to the customer within 24 hours, with those sales.
+
+    Each sale is taken back on a timeline a day after it was made, so the units that precede a return are a running
+    total. The timeline has one entry per minute at most, however much one customer buys.
+    """
+    time, sold = F.col("invoice_ts"), F.col("sold")
+    expiries = moved.where(F.isnotnull(sold)).select(
+        *PURCHASE, (time + F.expr("interval 24 hours 1 minute")).alias("invoice_ts"), (-sold).alias("sold")
+    )
+    minutes = (
+        moved.unionByName(expiries, allowMissingColumns=True)
+        .groupBy(*PURCHASE, time)
+        .agg(F.sum(sold).alias("sold"), F.bool_or(sold > 0).alias("has_sale"), F.count("returned").alias("returns"))
     )
-    day_before = Window.partitionBy(*PURCHASE).orderBy(minute_number("invoice_ts")).rangeBetween(-MINUTES_PER_DAY, 0)
+    so_far = Window.partitionBy(*PURCHASE).orderBy(time)
     preceded = minutes.select(
         *PURCHASE,
-        F.col("invoice_ts").alias("returned_at"),
-        F.max(F.when(F.isnotnull("sold"), F.col("invoice_ts"))).over(day_before).alias("last_sold_at"),
-        F.sum("sold").over(day_before).alias("sold_units"),
+        time.alias("returned_at"),
+        F.max(F.when(F.col("has_sale"), time)).over(so_far).alias("last_sold_at"),
+        F.sum(sold).over(so_far).alias("sold_units"),
         "returns",
-    ).where((F.col("returns") > 0) & F.isnotnull("sold_units"))
+    ).where((F.col("returns") > 0) & (F.col("sold_units") > 0))
     return lookup(_returns(moved), preceded.drop("returns"), [*PURCHASE, "returned_at"])
 
 

@@ -20,7 +20,6 @@ SILVER_PRODUCTS = (
 SILVER_ORDERS = "invoiceno string, stockcode string, quantity bigint, invoicedate string, customerid string"
 
 CUSTOMER_DIM = f"customerid string, {COUNTRIES}, record_insert_date date, record_update_date date"
-CUSTOMER_HISTORY = f"customerid string, {COUNTRIES}, eff_start_date date, eff_end_date date"
 # The columns that every product history has. Loads add further ones as silver brings them.
 PRODUCT_DIM = (
     f"stockcode string, description string, unitprice {PRICE}, eff_start_date date, eff_end_date date"

@@ -34,7 +34,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A full run compiles several hundred stages, and streams use theirs again in every batch.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -27,9 +27,14 @@ def greatest_countries(delivered: DataFrame) -> DataFrame:
     return complete_rows(delivered).groupBy("delivery_date", "customerid").agg(F.max("country").alias("country"))
 
 
-def cleanse_customers(delivered: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per delivery and id, with country code and region. Ids in an unlisted country are dropped."""
+def cleanse_customers(delivered: DataFrame, countries: DataFrame, id_pattern: str | None = None) -> DataFrame:
+    """One row per delivery and id, with country code and region. Ids in an unlisted country are dropped.
+
+    Any id is valid, unless there is an `id_pattern` that it must match as a whole.
+    """
     named = greatest_countries(delivered).withColumn("country", full_country_name(F.col("country")))
+    if id_pattern:
+        named = named.where(F.col("customerid").rlike(rf"^(?:{id_pattern})\z"))
     return lookup(named, countries, "country")
 
 

@@ -4,43 +4,48 @@ A load takes the bronze files that have not reached gold yet. It returns its row
 nothing to do.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import countries_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.metrics import Metered
-from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, SILVER_ORDERS, Feed
 from tillhouse.silver import orders
 from tillhouse.silver.categories import categorize
 from tillhouse.silver.customers import cleanse_customers, refused_customers
-from tillhouse.silver.products import cleanse_products, refused_products
+from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
 from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
+from tillhouse.sources.feed_folder import FeedFolder
 from tillhouse.sources.published import PublishedTable
-from tillhouse.sources.receipts import Receipts
+from tillhouse.sources.receipts import Receipt, Receipts
 from tillhouse.sources.scratch import materialize, staged
 from tillhouse.sources.warehouse import Warehouse
 
-
-def silver_products(delivered: DataFrame) -> DataFrame:
-    return categorize(cleanse_products(delivered), within=["delivery_date"])
+log = logging.getLogger(__name__)
 
 
 def load_customers(warehouse: Warehouse) -> dict | None:
     """Cleanse the new customer deliveries and add country codes and regions."""
 
-    def cleanse(delivered: DataFrame) -> DataFrame:
-        return cleanse_customers(delivered, countries_of(warehouse))
+    def to_silver(delivered: DataFrame) -> DataFrame:
+        return cleanse_customers(delivered, countries_of(warehouse), warehouse.rules.customer_id_pattern)
 
-    return _load_deliveries(warehouse, CUSTOMERS, warehouse.customer_dim(), cleanse)
+    return _load_deliveries(warehouse, CUSTOMERS, warehouse.customer_dim(), to_silver)
 
 
 def load_products(warehouse: Warehouse) -> dict | None:
     """Cleanse the new product deliveries and derive product codes and categories."""
-    return _load_deliveries(warehouse, PRODUCTS, warehouse.product_dim(), silver_products)
+    cleanse = cleanse_products_strictly if warehouse.rules.strict_products else cleanse_products
+
+    def to_silver(delivered: DataFrame) -> DataFrame:
+        return categorize(cleanse(delivered), within=["delivery_date"])
+
+    return _load_deliveries(warehouse, PRODUCTS, warehouse.product_dim(), to_silver)
 
 
 def load_orders(warehouse: Warehouse) -> dict | None:
@@ -50,44 +55,54 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     batch = receipts.next_batch(warehouse.order_fact())
     if batch is None:
         return None
-    lines = orders.distinct_lines(warehouse.read_bronze(ORDERS, list(batch.files)))
-    judged = Metered(orders.judged_lines(lines, *dimensions), **orders.stage_counts())
-    summed = orders.sum_quantities(judged.rows.where(F.isnull("reason")))
-    silver = Metered(summed, rows=F.count("*"), digest=_digest(summed))
+    lines = orders.distinct_lines(warehouse.bronze(ORDERS).read(batch.files))
+    # Counted in the tasks that write, because Spark would count an earlier stage again when it has to repeat it.
+    tally = Metered(orders.tally(orders.judged_lines(lines, *dimensions)), **orders.stage_counts())
+    silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields), "invoiceno")
 
     receipts.record(batch)
     write_csv(silver.rows, warehouse.silver_path(ORDERS))
-    written = silver.figures()
-    receipts.record(replace(batch, digest=written["digest"]))
-    return judged.figures() | {"rows": written["rows"]}
+    return _finish(receipts, replace(batch, counts=tally.figures(), **silver.figures()))
 
 
 def _load_deliveries(
-    warehouse: Warehouse, feed: Feed, gold: PublishedTable, cleanse: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, feed: Feed, gold: PublishedTable, to_silver: Callable[[DataFrame], DataFrame]
 ) -> dict | None:
     receipts = Receipts(warehouse, feed)
     batch = receipts.next_batch(gold)
     if batch is None:
         return None
-    delivered = warehouse.read_bronze(feed)
-    if batch.earlier_files:
-        # A new file may belong to a day that has been loaded, and a day is only ever cleansed as a whole.
-        days = warehouse.read_bronze(feed, list(batch.files)).select("delivery_date").distinct().collect()
-        delivered = delivered.where(F.col("delivery_date").isin([day.delivery_date for day in days]))
-    cleansed = cleanse(delivered).hint("rebalance", "delivery_date")
-    first_day = F.min("delivery_date").cast("string")
-    silver = Metered(cleansed, rows=F.count("*"), digest=_digest(cleansed), first_day=first_day)
+    cleansed = to_silver(_whole_deliveries(warehouse.bronze(feed), batch)).hint("rebalance", "delivery_date")
+    counted = Metered(cleansed, rows=F.count("*"))
+    silver = _identified(counted.rows, "delivery_date")
 
     receipts.record(batch)
     write_csv_deliveries(silver.rows, warehouse.silver_path(feed))
-    written = silver.figures()
-    receipts.record(replace(batch, digest=written["digest"], first_delivery=written["first_day"]))
-    return {"rows": written["rows"]}
+    return _finish(receipts, replace(batch, counts=counted.figures(), **silver.figures()))
+
 
+def _whole_deliveries(bronze: FeedFolder, batch: Receipt) -> DataFrame:
+    """The batch's rows, and those of the same days that came earlier: a day is only ever cleansed as a whole."""
+    new_rows = bronze.read(batch.files)
+    if bronze.delivered or not batch.earlier_files:
+        return new_rows
+    days = [row.delivery_date for row in new_rows.select("delivery_date").distinct().collect()]
+    return new_rows.unionByName(bronze.read(batch.earlier_files).where(F.col("delivery_date").isin(days)))
 
-def _digest(rows: DataFrame) -> Column:
-    """An aggregate that is equal for the same rows in any order, so a batch is known under any file name."""
-    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
+
+def _identified(silver: DataFrame, spanned: str) -> Metered:
+    """Takes the rows' `span` and a `digest` that ignores their order, so a batch is known under any file name."""
+    return Metered(
+        silver,
+        digest=F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*silver.columns)))),
+        span=F.array(F.min(spanned), F.max(spanned)).cast("array<string>"),
+    )
+
+
+def _finish(receipts: Receipts, batch: Receipt) -> dict:
+    receipts.record(batch)
+    log.info("Silver %s: %s", receipts.feed.name, batch.counts)
+    return batch.counts
 
 
 def quarantine_customers(warehouse: Warehouse, delivered: DataFrame) -> PublishedTable:
@@ -113,9 +128,11 @@ def quarantine_orders(warehouse: Warehouse, delivered: DataFrame) -> PublishedTa
 
 
 def quarantine_invoice_conflicts(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
-    """Publish the orders whose invoice has several customers, and return all others."""
+    """Add the orders whose invoice has several customers to a quarantine, once each, and return all others."""
     flagged = orders.flag_invoice_conflicts(materialize(silver_orders))
-    warehouse.quarantine_table("invoice_conflicts").replace(flagged.where("conflicting").drop("conflicting"))
+    conflicting = flagged.where("conflicting").drop("conflicting")
+    table = warehouse.quarantine_table("invoice_conflicts", SILVER_ORDERS)
+    table.append(lookup(conflicting, table.read(), ORDERS.fields, "left_anti", match_nulls=True))
     return flagged.where(~F.col("conflicting")).drop("conflicting")
 
 
@@ -129,7 +146,7 @@ def park_early_orders(warehouse: Warehouse, early_lines: DataFrame) -> DataFrame
         ready = lines.where(F.isnotnull("released_on"))
         if released.exists:
             ready = lookup(ready, released.read(), ORDERS.fields, "left_anti", match_nulls=True)
-        warehouse.land(ORDERS, ready.withColumn(ORDERS.stamp, F.col("released_on")))
+        warehouse.bronze(ORDERS).land(ready.withColumn(ORDERS.stamp, F.col("released_on")))
         released.append(ready)
         waiting.replace(lines.where(F.isnull("released_on")))
     return released.read().unionByName(waiting.read())

@@ -62,35 +62,40 @@ def refused_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*ORDERS.fields, "reason", "copies", "first_delivered_at")
 
 
-def sum_quantities(accepted: DataFrame) -> DataFrame:
-    """Silver orders: one row per invoice, code, time text and customer."""
-    summed = accepted.groupBy(*SILVER_KEY).agg(F.sum("units").alias("quantity"))
-    return summed.select(*ORDERS.fields)
+def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Silver orders: the accepted lines, summed to one row per invoice, code, time text and customer."""
+    accepted = accepted_lines(distinct_lines(delivered), customer_dim, product_dim)
+    return accepted.groupBy(*SILVER_KEY).agg(F.sum("units").alias("quantity")).select(*ORDERS.fields)
 
 
-def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    return sum_quantities(accepted_lines(distinct_lines(delivered), customer_dim, product_dim))
+def tally(judged: DataFrame) -> DataFrame:
+    """The silver orders and one more row per `reason` of refusal, each with the `lines` and `copies` behind it."""
+    silver_key = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY]
+    return judged.groupBy("reason", *silver_key).agg(
+        F.sum("units").alias("quantity"), F.count("*").alias("lines"), F.sum("copies").alias("copies")
+    )
 
 
 def stage_counts() -> dict[str, Column]:
-    """Aggregates over judged lines that count what is left after each validation stage."""
+    """Aggregates over a `tally` that count the rows left after each validation stage."""
     accepted = F.isnull("reason")
     has_customer = accepted | (F.col("reason") == "unknown_product")
     valid = has_customer | (F.col("reason") == "unknown_customer")
-    return {
-        "input": F.coalesce(F.sum("copies"), F.lit(0)),
-        "valid": F.coalesce(F.sum(F.when(valid, F.col("copies"))), F.lit(0)),
-        "distinct": F.count(F.when(valid, 1)),
-        "known_customer": F.count(F.when(has_customer, 1)),
-        "current_product": F.count(F.when(accepted, 1)),
+    left = {
+        "input": F.col("copies"),
+        "valid": F.when(valid, F.col("copies")),
+        "distinct": F.when(valid, F.col("lines")),
+        "known_customer": F.when(has_customer, F.col("lines")),
+        "current_product": F.when(accepted, F.col("lines")),
+        "aggregated": F.when(accepted, 1),
     }
+    return {stage: F.coalesce(F.sum(rows), F.lit(0)) for stage, rows in left.items()}
 
 
 def quality_funnel(judged: DataFrame) -> DataFrame:
     """One row per validation stage with the rows that it leaves and removes, from a single pass."""
-    silver_key = F.when(F.isnull("reason"), F.struct(*SILVER_KEY))
-    stages = stage_counts() | {"aggregated": F.count_distinct(silver_key)}
-    counts = judged.agg(F.array(*stages.values()).alias("counts"))
+    stages = stage_counts()
+    counts = tally(judged).agg(F.array(*stages.values()).alias("counts"))
     place = F.col("place")
     return counts.select("counts", F.posexplode(F.lit(list(stages))).alias("place", "stage")).select(
         (place + 1).alias("stage_no"),

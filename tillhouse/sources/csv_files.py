@@ -1,12 +1,8 @@
-"""Header CSV files, as the bronze and silver layers and the reports use them."""
+"""Header CSV files, as the jobs write them to the silver layer and for the reports."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.text import empty_as_null
-from tillhouse.schemas import Feed
-
 # RFC 4180 quoting, so that commas, quotes, line breaks and surrounding spaces survive a round trip.
 DIALECT = {
     "header": "true",
@@ -16,79 +12,33 @@ DIALECT = {
 }
 READ_OPTIONS = {
     **DIALECT,
-    "multiLine": "true",
     # A header that differs from the declared schema stops the read instead of mixing up columns.
     "enforceSchema": "false",
     # With a null marker that is no character, an empty field is null and a quoted empty field is text.
     "nullValue": "\uffff",
 }
 
-MIN_ROWS_PER_FILE = 20_000
+# A file that may hold quoted line breaks is read by a single task, so none may grow large.
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+def csv_writer(rows: DataFrame, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrameWriter:
+    return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=min(rows_per_file, MAX_ROWS_PER_FILE))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` in place of what an earlier run wrote."""
-    _writer(rows).mode("overwrite").save(path)
+    csv_writer(rows).mode("overwrite").save(path)
 
 
 def write_csv_deliveries(rows: DataFrame, path: str) -> None:
     """Write one folder per `delivery_date`, replacing these deliveries and leaving all others alone."""
-    writer = _writer(rows).partitionBy("delivery_date")
+    writer = csv_writer(rows).partitionBy("delivery_date")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
-def append_feed(rows: DataFrame, folder: str, feed: Feed) -> None:
-    """Add a feed's rows to `folder` as stamped files.
-
-    A file that may hold quoted line breaks is read by one task, so there is a file for every core.
-    """
-    share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
-    writer = _writer(rows.select(*feed.fields, F.col(feed.stamp).cast("string"))).mode("append")
-    writer.save(folder, maxRecordsPerFile=min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE))
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files that a job wrote. A damaged row stops the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.options(**READ_OPTIONS, mode="FAILFAST").schema(declared).csv(path)
+    rows = spark.read.options(**READ_OPTIONS, multiLine=True, mode="FAILFAST").schema(declared).csv(path)
     return rows.select(*declared.names)
-
-
-def read_feed(
-    spark: SparkSession,
-    folder: str,
-    feed: Feed,
-    files: list[str] | None = None,
-    delivered: str | None = None,
-) -> DataFrame:
-    """Read a feed's bronze files as text: all of them, or only the `files` inside the folder.
-
-    The delivery stamp is the files' last column or the name of their folder (`delivery_date=2024-01-31`).
-    Files that carry no stamp are read with `delivered`, which then applies to all of their rows.
-    """
-    paths = [folder] if files is None else [f"{folder}/{name}" for name in files]
-    reader = spark.read.options(**READ_OPTIONS, basePath=folder)
-    if delivered is None:
-        return _feed_columns(reader.schema(_stamped_text(feed)).csv(paths), feed)
-    rows = reader.schema(feed.text_schema).csv(paths)
-    return _feed_columns(rows.withColumn(feed.stamp, F.lit(delivered)), feed)
-
-
-def stream_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A feed's stamped bronze files as a stream. The files of one delivery must appear together."""
-    reader = spark.readStream.options(**READ_OPTIONS).schema(_stamped_text(feed))
-    return _feed_columns(reader.csv(folder), feed)
-
-
-def _stamped_text(feed: Feed) -> str:
-    return f"{feed.text_schema}, {feed.stamp} string"
-
-
-def _feed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
-    fields = [empty_as_null(field).alias(field) for field in feed.fields]
-    return rows.select(*fields, F.col(feed.stamp).cast(feed.stamp_type))

@@ -67,9 +67,9 @@ class Extract:
 
     def warehouse(self, feeds: Iterable[Feed] = (), gold: Iterable[str] = ()) -> Warehouse:
         """A new warehouse in scratch space, with `feeds` landed in bronze and the stored `gold` tables."""
-        root = scratch_folder(self.spark, "warehouse").path
-        warehouse = Warehouse(self.spark, Layers.under(root, countries=self.path("country_docs")))
+        layers = Layers.under(scratch_folder(self.spark, "warehouse").path, countries=self.path("country_docs"))
+        warehouse = Warehouse(self.spark, layers, quoted_line_breaks=True)
         for table in gold:
             warehouse.gold_table(table).adopt([self.path(table)], GOLD_TABLES[table])
-        run_together(self.spark, [partial(warehouse.land, feed, self.feed(feed)) for feed in feeds])
+        run_together(self.spark, [partial(warehouse.bronze(feed).land, self.feed(feed)) for feed in feeds])
         return warehouse

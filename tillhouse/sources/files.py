@@ -34,6 +34,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def data_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """Each data file below `folder` by its relative path, with a tag that changes if the file is replaced."""
     filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
     found = {}
     for status in filesystem.listStatus(location):
         name = status.getPath().getName()

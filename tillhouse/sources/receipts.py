@@ -1,5 +1,6 @@
 """The record of which bronze files have been loaded, so that a restart neither loses nor repeats any."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from tillhouse.schemas import Feed
@@ -13,13 +14,15 @@ class Receipt:
     """How far a feed's latest batch has come.
 
     `files` are the batch's bronze files, and `earlier_files` those of finished batches that are still there.
-    `digest` identifies the batch's silver rows; it is None until they are completely written.
+    `digest` identifies the batch's silver rows; it is None until they are completely written. `counts` are the
+    rows that each stage of the load left. `span` is the first and last delivery date, or invoice number, in silver.
     """
 
     files: dict[str, str] = field(default_factory=dict)
     earlier_files: dict[str, str] = field(default_factory=dict)
     digest: str | None = None
-    first_delivery: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+    span: Sequence[str | None] = (None, None)
     merged: bool = False
 
     @property
@@ -37,7 +40,7 @@ class Receipts:
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self._warehouse = warehouse
-        self._feed = feed
+        self.feed = feed
         self._journal = files.Journal(warehouse.spark, f"{warehouse.layers.silver}/_receipts/{feed.name}")
         self._number = self._journal.last_number()
         self.latest = Receipt(**self._journal.read(self._number))
@@ -49,7 +52,7 @@ class Receipts:
 
     def next_batch(self, gold: PublishedTable) -> Receipt | None:
         """The bronze files that have not reached `gold`; None if silver already holds just these."""
-        landed = files.data_files(self._warehouse.spark, self._warehouse.bronze_path(self._feed))
+        landed = self._warehouse.bronze(self.feed).files()
         loaded = self.latest.earlier_files | (self.latest.files if self.latest.is_in(gold) else {})
         waiting = dict(sorted(landed.items() - loaded.items()))
         if not waiting or (self.latest.digest and waiting == self.latest.files):
@@ -59,5 +62,5 @@ class Receipts:
     def batch_to_merge(self, gold: PublishedTable) -> Receipt | None:
         """The batch that waits in silver; None if `gold` already holds it."""
         if self.latest.digest is None:
-            raise FileNotFoundError(f"No finished silver load of the {self._feed.name} feed")
+            raise FileNotFoundError(f"No finished silver load of the {self.feed.name} feed")
         return None if self.latest.is_in(gold) else self.latest

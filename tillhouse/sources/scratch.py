@@ -51,12 +51,3 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, folder)
     finally:
         folder.remove()
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint: cheaper than `materialize`, but Spark only estimates its size."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

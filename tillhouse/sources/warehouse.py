@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.schemas import Feed
 from tillhouse.session import apply_job_defaults
-from tillhouse.sources.csv_files import append_feed, read_csv, read_feed, stream_feed
+from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.feed_folder import FeedFolder
 from tillhouse.sources.published import Audit, PublishedTable, Schema
 
 SILVER_SCHEMAS = {
@@ -37,24 +38,46 @@ class Layers:
         return cls(**(folders | elsewhere))
 
 
+@dataclass(frozen=True)
+class Rules:
+    """Stricter ways to load, all of them off by default.
+
+    `customer_id_pattern` is a regular expression that a whole customer id must match.
+    `strict_products` lets only codes of the documented format with a valid price compete for a description.
+    `drop_invoice_conflicts` quarantines orders whose invoice number has several customers in their batch.
+    `stamp_changes_only` moves a customer's update date only when its country, code or region changes.
+    `replace_orders` lets an order take the place of its stored row instead of adding to it.
+    """
+
+    customer_id_pattern: str | None = None
+    strict_products: bool = False
+    drop_invoice_conflicts: bool = False
+    stamp_changes_only: bool = False
+    replace_orders: bool = False
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """What every job is given.
 
     `delivered` is the delivery date of bronze files that carry none themselves.
+    `quoted_line_breaks` allows bronze rows to span lines, at the price of one task per file.
     `audit` sees every gold table between writing and publishing, and can refuse it.
     """
 
     spark: SparkSession
     layers: Layers
+    rules: Rules = Rules()
     delivered: str | None = None
+    quoted_line_breaks: bool = False
     audit: Audit | None = None
 
     def __post_init__(self):
         apply_job_defaults(self.spark)
 
-    def bronze_path(self, feed: Feed) -> str:
-        return f"{self.layers.bronze}/{feed.name}"
+    def bronze(self, feed: Feed) -> FeedFolder:
+        path = f"{self.layers.bronze}/{feed.name}"
+        return FeedFolder(self.spark, path, feed, self.delivered, self.quoted_line_breaks)
 
     def silver_path(self, feed: Feed) -> str:
         return f"{self.layers.silver}/{feed.name}"
@@ -62,16 +85,6 @@ class Warehouse:
     def result_path(self, report: str) -> str:
         return f"{self.layers.results}/{report}"
 
-    def land(self, feed: Feed, rows: DataFrame) -> None:
-        """Deliver rows to bronze, for instance to load an archived feed again."""
-        append_feed(rows, self.bronze_path(feed), feed)
-
-    def read_bronze(self, feed: Feed, files: list[str] | None = None) -> DataFrame:
-        return read_feed(self.spark, self.bronze_path(feed), feed, files, self.delivered)
-
-    def stream_bronze(self, feed: Feed) -> DataFrame:
-        return stream_feed(self.spark, self.bronze_path(feed), feed)
-
     def read_silver(self, feed: Feed) -> DataFrame:
         return read_csv(self.spark, self.silver_path(feed), SILVER_SCHEMAS[feed])
 
@@ -94,6 +107,14 @@ class Warehouse:
         layout = {"month_of": "invoicedate", "sort_by": ("invoiceno",)}
         return self.gold_table("order_fact", schemas.ORDER_FACT, **layout)
 
+    def gold_tables(self) -> dict[str, PublishedTable]:
+        return {table.name: table for table in (self.customer_dim(), self.product_dim(), self.order_fact())}
+
+    def create_views(self) -> None:
+        """Let SQL read the gold tables under their names, as they are now."""
+        for name, table in self.gold_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def silver_table(self, name: str, empty_schema: Schema | None = None, **layout) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.layers.silver}/{name}", empty_schema, **layout)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import ratio
-from tillhouse.gold.orders import within_invoice_range
+from tillhouse.gold.orders import invoice_span, within_span
 from tillhouse.gold.products import current_prices
 from tillhouse.operators.grouping import least_per
 from tillhouse.operators.joins import lookup
@@ -39,7 +39,7 @@ def alert_on_invoice_conflicts(warehouse: Warehouse) -> DataStreamWriter:
         return named.groupBy("invoiceno", "customerid").agg(F.min("delivered_at").alias("seen_at"))
 
     def alert(batch: Batch) -> None:
-        in_range = within_invoice_range(batch.rows)
+        in_range = within_span(*invoice_span(batch.rows))
         owners = warehouse.silver_table("invoice_owners", batch.rows.schema, sort_by=("invoiceno",))
         earliest = least_per(batch.rows, ["invoiceno"], "seen_at")
         batch.append_to(owners, earliest.join(owners.read().where(in_range), "invoiceno", "left_anti"))
@@ -52,7 +52,7 @@ def alert_on_invoice_conflicts(warehouse: Warehouse) -> DataStreamWriter:
         new_alerts = least_per(rivals, ["invoiceno"], "detected_at").join(raised, "invoiceno", "left_anti")
         batch.append_to(alerts, new_alerts.select(*raised.columns))
 
-    return each_batch(warehouse, "invoice_conflicts", warehouse.stream_bronze(ORDERS), sightings, alert)
+    return each_batch(warehouse, "invoice_conflicts", warehouse.bronze(ORDERS).stream(), sightings, alert)
 
 
 def alert_on_price_drops(warehouse: Warehouse, min_drop: Decimal = Decimal("0.2")) -> DataStreamWriter:
@@ -81,4 +81,4 @@ def alert_on_price_drops(warehouse: Warehouse, min_drop: Decimal = Decimal("0.2"
         latest = batch.rows.groupBy("stockcode").agg(F.max_by("unitprice", "delivery_date").alias("current_price"))
         last_prices.replace(known.join(latest, "stockcode", "left_anti").unionByName(latest), batch.mark)
 
-    return each_batch(warehouse, "price_drops", warehouse.stream_bronze(PRODUCTS), cleanse_products, alert)
+    return each_batch(warehouse, "price_drops", warehouse.bronze(PRODUCTS).stream(), cleanse_products, alert)
