@@ -1,39 +1,87 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
-
-import tillhouse
-
-TABLES = (
-    "customer_feed",
-    "product_feed",
-    "order_feed",
-    "landing_lines",
-    "country_docs",
-    "customer_dim",
-    "product_dim",
-    "order_fact",
-)
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillhouse.schemas import COUNTRY_DOCS, LANDING_LINES, Feed
+from tillhouse.sources.extract import FEED_TABLES, GOLD_TABLES
+from tillhouse.sources.warehouse import Warehouse
+
+TABLES = {
+    **{table: feed.schema for feed, table in FEED_TABLES.items()},
+    **GOLD_TABLES,
+    "landing_lines": LANDING_LINES,
+    "country_docs": COUNTRY_DOCS,
+}
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def all_queries() -> dict[str, Callable]:
-    found = {}
-    for path in sorted(Path(tillhouse.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"tillhouse.{path.parent.name}.queries")
-        functions = inspect.getmembers(module, inspect.isfunction)
-        found |= {n: f for n, f in functions if f.__module__ == module.__name__ and not n.startswith("_")}
-    return found
+def arrow_table(schema: str, values: Iterable[tuple]) -> pa.Table:
+    """Dates, times and prices may be given as text."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = list(zip(*values, strict=True)) or [()] * len(fields)
+    return pa.table([pa.array(column).cast(field.type) for column, field in zip(columns, fields, strict=True)], fields)
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
+def frame(schema: str, *values: tuple) -> DataFrame:
+    return SparkSession.active().createDataFrame(arrow_table(schema, values), schema)
+
+
+def rows(result: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first, with dates, times and prices as text."""
+    typed = [name for name, kind in result.dtypes if kind.startswith(("date", "timestamp", "decimal"))]
+    as_text = result.withColumns({name: result[name].cast("string") for name in typed})
+    return sorted(map(tuple, as_text.collect()), key=_nulls_first)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def deliver(warehouse: Warehouse, feed: Feed, stamp: str, *lines: str, name: str = "part") -> Path:
+    """Put a CSV file with the feed's header into the bronze subfolder of its delivery."""
+    file = Path(warehouse.bronze(feed).path, f"{feed.stamp}={stamp.replace(':', '%3A')}", f"{name}.csv")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join([",".join(feed.fields), *lines, ""]), encoding="utf-8")
+    return file
+
+
+@contextmanager
+def side_by_side(actions: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
+    """Start the actions, a few at a time. On small data a single query leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {key: pool.submit(action) for key, action in actions.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the extract's tables as views."""
     connection = duckdb.connect()
     for table in TABLES:
@@ -41,31 +89,39 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted with nulls first."""
-    return in_order(map(tuple, frame.collect()))
+class Result(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, result: DataFrame) -> "Result":
+        return cls(result.dtypes, result.collect())
 
+    @classmethod
+    def of_sql(cls, connection: duckdb.DuckDBPyConnection, sql: str) -> "Result":
+        relation = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
+        return cls(list(zip(relation.columns, types, strict=True)), relation.fetchall())
 
-def in_order(tuples) -> list[tuple]:
-    def exact_values_first(row):
-        values = [(value is not None, value) for value in row]
-        return [v for v in values if v[0] and not isinstance(v[1], float)].__repr__(), values
 
-    return sorted(tuples, key=exact_values_first)
+def assert_same_result(found: Result, expected: Result) -> None:
+    """The same column names, types and rows."""
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found.rows, expected.rows)
 
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+    for found_row, expected_row in zip(sorted(found, key=_floats_last), sorted(expected, key=_floats_last)):
+        assert all(map(_same_value, found_row, expected_row)), f"{tuple(found_row)} != {expected_row}"
     assert len(found) == len(expected)
-    for found_row, expected_row in zip(in_order(found), in_order(expected), strict=True):
-        assert all(map(_same_value, found_row, expected_row)), f"{found_row} != {expected_row}"
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The same column names, types and rows."""
-    expected = connection.sql(sql)
-    types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(rows(frame), expected.fetchall())
+def _nulls_first(row: Iterable) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
+def _floats_last(row: tuple) -> list[tuple]:
+    return _nulls_first(None if isinstance(value, float) else value for value in row) + _nulls_first(row)
 
 
 def _same_value(found, expected) -> bool:
