@@ -10,7 +10,7 @@ from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 
 FILES = {
     CUSTOMERS: "CustomerID,Country\n1,EIRE\n2,France\n",
-    PRODUCTS: 'StockCode,Description,UnitPrice\n11111,"TIN, ROUND",2.5\nx22222,MUG,1\n',
+    PRODUCTS: 'StockCode,Description,UnitPrice\n11111,"TIN, SMALL",2.5\nx22222,MUG,1\n',
     ORDERS: "InvoiceNo,StockCode,Quantity,InvoiceDate,CustomerID\n7,11111,3,1/2/2024 8:26,1\n8,x22222,1,,2\n",
 }
 
@@ -24,7 +24,7 @@ def test_a_run_loads_unstamped_files_and_sql_reads_the_result(warehouse, tmp_pat
     assert len(list(tmp_path.glob("out/*/*.csv"))) == 4
 
     main(["sql", str(tmp_path), "SELECT description, quantity FROM order_fact JOIN product_dim USING (stockcode)"])
-    assert "|TIN, ROUND |3 " in capsys.readouterr().out
+    assert "|TIN, SMALL |3 " in capsys.readouterr().out
 
 
 def test_an_import_casts_columns_and_never_overwrites_a_table(warehouse, tmp_path):

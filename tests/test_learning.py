@@ -110,7 +110,8 @@ def test_descriptions_tell_prices_better_than_the_mean(learned, exact):
     held_out = catalogue.stockcode.str[4].isin(["0", "5"])
     estimates = learned("price_from_description")
     assert len(catalogue[held_out].merge(estimates)) == held_out.sum() == len(estimates)
-    actual, mean = np.log(estimates.unitprice.astype(float)), np.log(catalogue.unitprice[~held_out].astype(float)).mean()
+    actual = np.log(estimates.unitprice.astype(float))
+    mean = np.log(catalogue.unitprice[~held_out].astype(float)).mean()
     assert np.linalg.norm(np.log(estimates.predicted_price) - actual) <= 0.8 * np.linalg.norm(mean - actual)
 
 

@@ -1,10 +1,11 @@
 """Every query is held to its SQL statement, on ordinary data, on odd data and on none."""
 
+import re
 from functools import partial
 
 import pytest
 
-from tests.support import Result, assert_same_result, connect, side_by_side
+from tests.support import Result, assert_same_result, connect, plan_of, side_by_side
 from tillhouse.catalog import all_queries, purpose
 from tillhouse.statements import has_statement, statement
 
@@ -12,6 +13,9 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 UNSTATED = [name for name in QUERIES if not has_statement(name)]
 
+WINDOW_OVER_ALL_ROWS = r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) NULLS)"
+DOES_NOT_SCALE = f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{WINDOW_OVER_ALL_ROWS}"
+
 
 @pytest.fixture(scope="module")
 def extracts(data_dir, odd_extract, empty_extract):
@@ -23,7 +27,9 @@ def results(request, spark, extracts):
     """The results that the selected tests of this module are going to ask for."""
 
     def run(name, extract):
-        return Result.of(QUERIES[name](spark, extracts[extract]))
+        result = QUERIES[name](spark, extracts[extract])
+        assert not re.search(DOES_NOT_SCALE, plan_of(result))
+        return Result.of(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected if "results" in item.fixturenames]

@@ -13,7 +13,7 @@ from tests.support import deliver, frame, rows, settings
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.published import PublishedTable
+from tillhouse.sources.published import BASE_VERSION, PublishedTable
 
 SALES = "id int, time timestamp_ntz"
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -123,6 +123,18 @@ def test_months_are_read_and_rewritten_alone(open_table):
     assert [row[0] for row in rows(table.read())] == [1, 3, 9]
 
 
+def test_only_folders_that_no_kept_version_needs_are_superseded(open_table):
+    table = open_table(month_of="time")
+    table.replace(frame(SALES, (1, "2024-01-01 00:00"), (2, "2024-02-01 00:00")))
+    first_february = table.folders["2024-02"]
+    table.rewrite(["2024-02"], lambda kept: kept)
+    second_february = table.folders["2024-02"]
+    assert table.superseded_folders(versions_kept=2) == []
+    assert table.superseded_folders(versions_kept=1) == first_february
+    table.rewrite(["2024-02"], lambda kept: kept, {BASE_VERSION: 1})
+    assert table.superseded_folders(versions_kept=1) == second_february
+
+
 def test_staged_rows_lie_in_the_shared_folder_only_while_they_are_needed(spark):
     with scratch.staged(spark, frame(SALES, (1, None))) as stored:
         files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]

@@ -25,23 +25,23 @@ FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all files below `folder`, whose first subfolder names their feed."""
-    per_feed = [
-        spark.read.text(f"{folder}/{feed}", recursiveFileLookup=True).select(
-            F.concat(F.lit(f"{feed}/"), F.substring_index("_metadata.file_path", f"/{feed}/", -1)).alias(
-                "file_name"
-            ),
-            F.lit(feed).alias("feed"),
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-        for feed in child_names(spark, folder)
-    ]
-    lines = reduce(DataFrame.unionByName, per_feed)
+    lines = reduce(DataFrame.unionByName, [_read_lines(spark, folder, feed) for feed in child_names(spark, folder)])
     numbered = running_totals(lines, ["block", "place"], ["file_name"], line_no=F.lit(1))
     return numbered.select(*LINE_COLUMNS, "line_text")
 
 
+def _read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A feed's lines, each with the `block` of the file that its task read and its `place` in that task."""
+    inside_feed = F.substring_index("_metadata.file_path", f"/{feed}/", -1)
+    return spark.read.text(f"{folder}/{feed}", recursiveFileLookup=True).select(
+        F.concat(F.lit(f"{feed}/"), inside_feed).alias("file_name"),
+        F.lit(feed).alias("feed"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
 def parse_lines(landing_lines: DataFrame) -> DataFrame:
     """Each non-empty data line with its values, found by the names in its file's header.
 

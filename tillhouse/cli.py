@@ -67,6 +67,13 @@ def _rollback(options: Namespace) -> None:
     roll_back_products(_warehouse(options), options.last_good_day)
 
 
+def _superseded(options: Namespace) -> None:
+    """List the gold folders that recent versions no longer need, for a retention job to remove."""
+    for table in _warehouse(options).gold_tables().values():
+        for folder in table.superseded_folders(options.keep):
+            print(folder)
+
+
 def _sql(options: Namespace) -> None:
     """Query customer_dim, product_dim and order_fact with Spark SQL."""
     warehouse = _warehouse(options)
@@ -139,6 +146,7 @@ def _parser() -> ArgumentParser:
     importing.add_argument("folder")
     add("refresh", _refresh, warehouse).add_argument("run_date", type=date.fromisoformat)
     add("rollback", _rollback, warehouse).add_argument("last_good_day", type=date.fromisoformat)
+    add("superseded", _superseded, warehouse).add_argument("--keep", type=int, default=24, metavar="VERSIONS")
     add("sql", _sql, warehouse).add_argument("statement")
 
     query = add("query", _query)

@@ -65,6 +65,20 @@ def upsert_changed_customers(customer_dim: DataFrame, silver: DataFrame) -> Data
     return upsert_customers(customer_dim, compared.where("moved"))
 
 
+def change_set(customer_dim: DataFrame, silver: DataFrame) -> DataFrame:
+    """What an upsert would do to each delivered customer, with its latest and its stored country."""
+    change = (
+        F.when(F.isnull("country"), "new")
+        .when(F.col("latest.country") != F.col("country"), "moved")
+        .when(F.struct("latest.country_code", "latest.region") != F.struct("country_code", "region"), "recoded")
+        .otherwise("unchanged")
+    )
+    compared = delivery_summary(silver).join(stored_customers(customer_dim), "customerid", "left")
+    return compared.select(
+        "customerid", change.alias("change"), "latest.country", F.col("country").alias("old_country")
+    )
+
+
 def refresh_places(customer_dim: DataFrame, countries: DataFrame, run_date: date) -> DataFrame:
     """Bring codes and regions up to date with the country reference; `status` says what happened to a row."""
     listed = countries.select("country", F.struct("country_code", "region").alias("listed"))

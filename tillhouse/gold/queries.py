@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.countries import country_reference
-from tillhouse.gold import customers, jobs, products
+from tillhouse.gold import customers, jobs, orders, products
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver import jobs as silver_jobs
+from tillhouse.silver.categories import common_words, with_product_code
 from tillhouse.silver.customers import cleanse_customers
 from tillhouse.silver.orders import cleanse_orders
 from tillhouse.silver.products import cleanse_products
@@ -20,6 +21,10 @@ def _silver_customers(extract: Extract) -> DataFrame:
     return cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
 
 
+def _silver_orders(extract: Extract) -> DataFrame:
+    return cleanse_orders(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)
+
+
 def customer_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the customer deliveries through silver and upsert them into the stored dimension."""
     warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS], gold=["customer_dim"])
@@ -65,8 +70,7 @@ def product_first_load(spark: SparkSession, folder: str) -> DataFrame:
 def order_fact_replace_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge orders so that they replace stored rows, rewriting only the months that change."""
     extract = Extract(spark, folder)
-    silver = cleanse_orders(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)
-    return jobs.replace_orders(extract.warehouse(gold=["order_fact"]), silver)
+    return jobs.replace_orders(extract.warehouse(gold=["order_fact"]), _silver_orders(extract))
 
 
 def customer_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,18 @@ def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_country_history(extract.warehouse(), _silver_customers(extract)).read()
 
 
+def customer_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview which delivered customers are new, have moved, get another code or region, or stay as stored."""
+    extract = Extract(spark, folder)
+    return customers.change_set(extract.customer_dim, _silver_customers(extract))
+
+
+def order_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview the fact rows that the delivered orders would add or alter, next to their stored values."""
+    extract = Extract(spark, folder)
+    return orders.changes_by_pooling(extract.order_fact, orders.as_fact_rows(_silver_orders(extract)))
+
+
 def product_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """Preview what the newest product delivery would change in the stored dimension."""
     extract = Extract(spark, folder)
@@ -101,6 +117,12 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.current_products(Extract(spark, folder).product_dim)
 
 
+def product_category_words(spark: SparkSession, folder: str) -> DataFrame:
+    """List the words that all current products of a product code share, which make up its category."""
+    catalogue = with_product_code(products.current_products(Extract(spark, folder).product_dim))
+    return common_words(catalogue, ["product_code"]).drop("place")
+
+
 def product_catalog_as_of(spark: SparkSession, folder: str, day: date = date(2023, 6, 30)) -> DataFrame:
     """Show the catalogue as it stood on a past day, next to today's prices."""
     return products.catalog_as_of(Extract(spark, folder).product_dim, day)

@@ -1,4 +1,8 @@
-"""Forecasting each product's sales."""
+"""Forecasting each product's sales.
+
+As in Croston's method, demand is split into how often a product is ordered and how much is ordered at a time, and
+both are smoothed exponentially. Quantities are averaged geometrically, so that one bulk order does not set the level.
+"""
 
 from itertools import product
 
@@ -8,10 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio
 from tillhouse.learning.holdout import aged_lines
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.sales import units_by
 from tillhouse.sources.scratch import materialize
 
-# The settings that the backtest chooses from; without any history, the first of each applies.
+# The settings that the backtests choose from; without any history, the first of each applies.
 DECAYS = (0.6, 0.2, 0.4, 0.8)
 SHRINKAGES = (0.9, 0.7, 0.8, 0.85, 0.95, 1.0)
 BACKTESTS = 3
@@ -20,32 +23,53 @@ BACKTESTS = 3
 def forecast_demand(order_fact: DataFrame, days: int = 28) -> DataFrame:
     """Forecast each product's units in the last `days` from the lines before, next to what really sold.
 
-    A product's share of trade is smoothed exponentially and applied to the latest period's total. It is then
-    shrunk, because a few large orders lift the mean above the median, which has the least absolute error. Decay
-    and shrinkage are those that would have forecast the shares of the previous periods best.
+    A product gets its share of the smoothed demand, applied to the latest period's total. That is then shrunk
+    towards the median, which has the least absolute error, so the forecasts add up to less than the expected total.
+    Decay and shrinkage are those that would have forecast the shares of the previous periods best.
     """
-    periods = units_by(aged_lines(order_fact).withColumn("period", F.floor(F.col("age") / days)), "stockcode", "period")
-    # Origin 0 is the real forecast, and origin n the same forecast made n periods earlier.
-    views = periods.withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(BACKTESTS))))
-    back, units = F.col("period") - F.col("origin"), F.col("quantity")
-    sums = {
-        "actual_units": F.when(back == 0, units).otherwise(0),
-        "previous_units": F.when(back == 1, units).otherwise(0),
-        **{_smoothed(decay): F.when(back > 0, units * F.pow(F.lit(decay), back)) for decay in DECAYS},
-    }
-    summed = views.groupBy("stockcode", "origin").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    products = materialize(summed.dropna())
-    totals = products.groupBy("origin").agg(*[F.sum(name).alias(f"all_{name}") for name in sums])
+    products = materialize(_seen_from_each_origin(order_fact, days))
+    amounts = ["actual_units", "previous_units", *map(_demand, DECAYS)]
+    totals = products.groupBy("origin").agg(*[F.sum(name).alias(f"all_{name}") for name in amounts])
     history = lookup(products, totals, "origin")
 
     decay, shrinkage = _best_settings(history.where(F.col("origin") > 0))
-    forecast = F.coalesce(shrinkage * _share(_smoothed(decay)) * F.col("all_previous_units"), F.lit(0.0))
-    latest = history.where(F.col("origin") == 0)
-    return latest.select("stockcode", forecast.alias("forecast_units"), "actual_units", "previous_units")
+    forecast = shrinkage * _share(_demand(decay)) * F.col("all_previous_units")
+    return history.where(F.col("origin") == 0).select(
+        "stockcode", F.coalesce(forecast, F.lit(0.0)).alias("forecast_units"), "actual_units", "previous_units"
+    )
+
+
+def _seen_from_each_origin(order_fact: DataFrame, days: int) -> DataFrame:
+    """One row per product and `origin`. Origin 0 is the real forecast, and n the one made n periods earlier."""
+    periods = (
+        aged_lines(order_fact)
+        .groupBy("stockcode", F.floor(F.col("age") / days).alias("period"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(F.log("quantity")).alias("logs"))
+    )
+    back = F.col("period") - F.col("origin")
+
+    def smoothed(column: str, decay: float) -> Column:
+        return F.sum(F.when(back > 0, F.col(column) * F.pow(F.lit(decay), back)))
+
+    def demand(decay: float) -> Column:
+        usual_quantity = F.exp(F.try_divide(smoothed("logs", decay), smoothed("lines", decay)))
+        return (smoothed("lines", decay) * usual_quantity).alias(_demand(decay))
+
+    return (
+        periods.withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(BACKTESTS))))
+        .groupBy("stockcode", "origin")
+        .agg(
+            F.bool_or(back > 0).alias("sold_before"),
+            F.sum(F.when(back == 0, F.col("units")).otherwise(0)).alias("actual_units"),
+            F.sum(F.when(back == 1, F.col("units")).otherwise(0)).alias("previous_units"),
+            *map(demand, DECAYS),
+        )
+        .where("sold_before")
+    )
 
 
-def _smoothed(decay: float) -> str:
-    return f"smoothed_{DECAYS.index(decay)}"
+def _demand(decay: float) -> str:
+    return f"demand_{DECAYS.index(decay)}"
 
 
 def _share(name: str) -> Column:
@@ -54,6 +78,6 @@ def _share(name: str) -> Column:
 
 def _best_settings(backtests: DataFrame) -> tuple[float, float]:
     settings = list(product(DECAYS, SHRINKAGES))
-    misses = [F.abs(_share("actual_units") - shrinkage * _share(_smoothed(decay))) for decay, shrinkage in settings]
+    misses = [F.abs(_share("actual_units") - shrinkage * _share(_demand(decay))) for decay, shrinkage in settings]
     errors = [error or 0.0 for error in backtests.agg(*map(F.sum, misses)).first()]
     return settings[errors.index(min(errors))]

@@ -85,32 +85,35 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     if not totals["nodes"]:
         return nodes.select("node", "partners", F.lit(0.0).alias("score"))
 
-    score, strength, spread = F.col("score"), F.col("strength"), F.col("spread")
+    score, previous, spread, strength = map(F.col, ["score", "previous", "spread", "strength"])
     base = (1 - damping) / totals["nodes"]
     least_flow = damping / totals["strength"]
     scores = nodes.withColumn("score", base + least_flow * strength).withColumn("previous", score)
     for stride in _chebyshev_strides(damping):
-        flows = lookup(edges, scores.select("node", (score / strength).alias("flow")), "node")
-        received = flows.groupBy(F.col("partner").alias("node")).agg(
-            (base + damping * F.sum(F.col("flow") * F.col("weight"))).alias("spread")
-        )
         # A residual of at most e times this allowance bounds each score's error by e * (score + exact score).
         allowance = base + (1 - damping) * max(least_flow, 0.0) * strength
-        stepped = scores.select(*nodes.columns, "score", "previous").join(received, "node").withColumns(
-            {
-                "score": F.col("previous") + stride * (spread - F.col("previous")),
-                "previous": score,
-                "residual": F.abs(spread - score) / allowance,
-            }
+        stepped = (
+            _with_inflow(scores.select(*nodes.columns, score, previous), edges)
+            .withColumn("spread", base + damping * F.col("inflow"))
+            .withColumn("residual", F.abs(spread - score) / allowance)
+            .withColumns({"score": previous + stride * (spread - previous), "previous": score})
         )
-        scores, figures = materialize_and_measure(stepped, residual=F.max("residual"), least_flow=F.min(score / strength))
-        if figures["residual"] <= tolerance / (2 + tolerance):
+        scores, seen = materialize_and_measure(stepped, residual=F.max("residual"), flow=F.min(score / strength))
+        if seen["residual"] <= tolerance / (2 + tolerance):
             break
-        least_flow = figures["least_flow"]
+        least_flow = seen["flow"]
     return scores.select("node", "partners", spread.alias("score"))
 
 
+def _with_inflow(scores: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add what each node receives when all nodes share out their scores by the weights of their links."""
+    flows = lookup(edges, scores.select("node", (F.col("score") / F.col("strength")).alias("flow")), "node")
+    received = flows.groupBy("partner").agg(F.sum(F.col("flow") * F.col("weight"))).toDF("node", "inflow")
+    return scores.join(received, "node")
+
+
 def _chebyshev_strides(damping: float) -> Iterator[float]:
+    """How far each step goes from the scores before last towards, and past, those of a plain power step."""
     yield 1.0
     stride = 2.0
     while True:

@@ -24,6 +24,10 @@ class _Level(NamedTuple):
 
 
 def count_owned_sets(table: pa.Table, prefix: list[str], task: int, min_baskets: int, max_size: int) -> pa.Table:
+    """The frequent sets whose rarest item belongs to `task`, each behind `prefix`, and their `baskets`.
+
+    `table` has one row per basket, with lists of each `item`, its `bits` and its `owner`, the rarest item first.
+    """
     names, bits, owner = (table[column].combine_chunks() for column in ("item", "bits", "owner"))
     encoded = names.flatten().dictionary_encode()
     item_id = encoded.indices.to_numpy().astype(np.int64)
@@ -31,15 +35,17 @@ def count_owned_sets(table: pa.Table, prefix: list[str], task: int, min_baskets:
     item_bits[item_id] = bits.flatten().to_numpy()
     singles = _Level(np.arange(len(item_bits))[:, None], item_bits, item_id, _stops(names.value_lengths().to_numpy()))
     owned = np.flatnonzero(owner.flatten().to_numpy() == task)
+    return pa.concat_tables(
+        pa.table({"items": _named(items, encoded.dictionary, prefix), "baskets": counts})
+        for items, counts in _grow(singles, owned, item_bits, min_baskets, max_size)
+    )
+
 
-    vocabulary = pa.concat_arrays([encoded.dictionary, pa.array(prefix, encoded.dictionary.type)])
-    prefix_ids = np.arange(len(item_bits), len(vocabulary))
-    parts = []
-    for items, counts in _grow(singles, owned, item_bits, min_baskets, max_size):
-        whole = np.hstack([np.tile(prefix_ids, (len(items), 1)), items])
-        offsets = np.arange(len(whole) + 1) * whole.shape[1]
-        parts.append(pa.table({"items": pa.ListArray.from_arrays(offsets, vocabulary.take(whole.ravel())), "baskets": counts}))
-    return pa.concat_tables(parts)
+def _named(items: np.ndarray, names: pa.Array, prefix: list[str]) -> pa.ListArray:
+    """Each row of item ids as a list of `prefix` and the items' names."""
+    vocabulary = pa.concat_arrays([names, pa.array(prefix, names.type)])
+    whole = np.hstack([np.tile(np.arange(len(names), len(vocabulary)), (len(items), 1)), items])
+    return pa.ListArray.from_arrays(np.arange(len(whole) + 1) * whole.shape[1], vocabulary.take(whole.ravel()))
 
 
 def _grow(
@@ -47,10 +53,12 @@ def _grow(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the frequent sets that grow from the occurrences at `heads`, with their counts."""
     for step in _steps(level, heads):
+        # Pair each occurrence with the later ones of its run; the key names the set and the item added to it.
         fan = level.run_stop[step] - step - 1
         run = np.repeat(np.arange(len(step)), fan)
         later = np.arange(len(run)) + (level.run_stop[step] - np.cumsum(fan))[run]
         keys = level.set_id[step][run] * len(item_bits) + level.items[level.set_id[later], -1]
+
         grown, grown_id, counts = np.unique(keys, return_inverse=True, return_counts=True)
         parent, added = np.divmod(grown, len(item_bits))
         bits = level.bits[parent] & item_bits[added]
@@ -58,6 +66,7 @@ def _grow(
         frequent = counts >= min_baskets
         items = np.column_stack([level.items[parent[frequent]], added[frequent]])
         yield items, counts[frequent]
+
         if items.shape[1] < max_size and len(items):
             alive = frequent[grown_id]
             set_id = (np.cumsum(frequent) - 1)[grown_id[alive]]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
+MAX_REMOVED = 2
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair `tokens_a` < `tokens_b` whose `similarity` reaches the threshold, which must be below 1.
@@ -20,7 +22,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has distinct rows of `tokens`, each a sorted array without repeats. It is read several times.
     """
     # Up to this size, a set shares all but at most two of its tokens with any similar one.
-    small = ceil(3 / (1 - threshold)) - 1
+    small = ceil((MAX_REMOVED + 1) / (1 - threshold)) - 1
     size = F.size("tokens")
     small_pairs = _pairs_by_remainder(sets.where(size <= small), threshold)
     large_pairs = _pairs_by_rare_token(sets.where(size >= ceil((small + 1) * threshold)), threshold, small)
@@ -38,25 +40,27 @@ def _in_order(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("tokens_a"), F.greatest(one, other).alias("tokens_b")]
 
 
-def _pairs_by_remainder(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    size = F.size("tokens")
-    remainders = sets.select(
-        "tokens",
-        F.aggregate("tokens", F.lit(0).cast("bigint"), lambda so_far, token: so_far.bitwiseXOR(F.xxhash64(token)))
-        .alias("remainder"),
-        F.lit(0).alias("removed"),
-        (size + 1).alias("place"),
-    )
-    for _ in range(2):
-        # Remove nothing, which is place 0, or one token before the one that was removed last.
-        may_remove = _reaches(size - F.col("removed") - 1, size, threshold) & (F.col("place") > 0)
-        places = F.sequence(F.lit(0), F.when(may_remove, F.col("place") - 1).otherwise(0))
-        removes = F.col("place") > 0
-        token_hash = F.when(removes, F.xxhash64(F.get("tokens", F.col("place") - 1))).otherwise(0)
+def _remainders(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once for every way to remove up to two of its tokens that it can spare, with the number `removed`.
+
+    The `remainder` is the XOR of the other tokens' hashes, so that removing a token is a single XOR.
+    """
+    size, place, removed = F.size("tokens"), F.col("place"), F.col("removed")
+    whole = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda so_far, token: so_far.bitwiseXOR(F.xxhash64(token)))
+    remainders = sets.withColumns({"remainder": whole, "removed": F.lit(0), "place": size + 1})
+    # Each pass removes nothing, which is place 0, or one token before the one that was removed last.
+    may_remove = _reaches(size - removed - 1, size, threshold) & (place > 0)
+    places = F.sequence(F.lit(0), F.when(may_remove, place - 1).otherwise(0))
+    token_hash = F.when(place > 0, F.xxhash64(F.get("tokens", place - 1))).otherwise(0)
+    for _ in range(MAX_REMOVED):
         remainders = remainders.withColumn("place", F.explode(places)).withColumns(
-            {"remainder": F.col("remainder").bitwiseXOR(token_hash), "removed": F.col("removed") + removes.cast("int")}
+            {"remainder": F.col("remainder").bitwiseXOR(token_hash), "removed": removed + (place > 0).cast("int")}
         )
+    return remainders.drop("place")
 
+
+def _pairs_by_remainder(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    size, remainders = F.size("tokens"), _remainders(sets, threshold)
     # Naming in the join key how many tokens the partner removed keeps dissimilar sets from meeting at all.
     kept = size - F.col("removed")
     largest_union = F.floor(kept * threshold.denominator / threshold.numerator).cast("int")
@@ -73,8 +77,10 @@ def _pairs_by_rare_token(sets: DataFrame, threshold: Fraction, small: int) -> Da
     size = F.size("tokens")
     named = sets.withColumn("name", F.sha2(F.to_json("tokens"), 256))
     uses = named.select("name", F.explode("tokens").alias("token"))
-    by_rarity = lookup(uses, uses.groupBy("token").count(), "token").groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("by_rarity")
+    by_rarity = (
+        lookup(uses, uses.groupBy("token").count(), "token")
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("by_rarity"))
     )
     may_lack = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
     rarest = named.join(by_rarity, "name").select(

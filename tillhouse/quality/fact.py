@@ -9,6 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schemas import ORDER_KEY
 from tillhouse.silver.orders import flag_invoice_conflicts, known_customers
+from tillhouse.sources.scratch import materialize
 
 
 def integrity_audit(order_fact: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def quantity_outliers(order_fact: DataFrame, min_lines: int = 20, deviations: in
     extremes = spread.where(quantity > limit).select(
         "stockcode", "quantity", F.col("median_quantity").cast("double"), F.col("median_deviation").cast("double")
     )
-    return lookup(order_fact.select(*ORDER_KEY, "quantity"), extremes, ["stockcode", "quantity"])
+    return lookup(order_fact.select(*ORDER_KEY, "quantity"), materialize(extremes), ["stockcode", "quantity"])
 
 
 def _with_median(histogram: DataFrame, value: Column, name: str) -> DataFrame:

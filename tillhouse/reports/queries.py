@@ -7,9 +7,8 @@ from tillhouse.gold.orders import lines_as_fact_rows
 from tillhouse.reports import customers, jobs, prices, products, returns, revenue
 from tillhouse.schemas import CUSTOMERS, ORDERS
 from tillhouse.silver.customers import cleanse_customers
-from tillhouse.silver.orders import accepted_lines, distinct_lines
+from tillhouse.silver.orders import distinct_lines, is_sale
 from tillhouse.sources.extract import GOLD_TABLES, Extract
-from tillhouse.sources.scratch import materialize
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +96,9 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_country_at_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Compare new orders' revenue by the customer's country at the time of sale and by its latest one."""
     extract = Extract(spark, folder)
-    sales = accepted_lines(distinct_lines(extract.feed(ORDERS)), extract.customer_dim, extract.product_dim)
+    sales = lines_as_fact_rows(distinct_lines(extract.feed(ORDERS)).where(is_sale()))
     moves = cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
-    return revenue.revenue_by_country_at_sale(
-        lines_as_fact_rows(sales), moves, extract.product_dim, extract.customer_dim
-    )
+    return revenue.revenue_by_country_at_sale(sales, moves, extract.product_dim, extract.customer_dim)
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,11 +167,10 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Match each return to the customer's latest earlier purchase of that product."""
-    lines = distinct_lines(Extract(spark, folder).feed(ORDERS))
-    return returns.match_returns(materialize(returns.movements(lines)))
+    return returns.match_returns(Extract(spark, folder).feed(ORDERS))
 
 
 def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Report each product's monthly sales less its returns."""
     extract = Extract(spark, folder)
-    return returns.net_sales(distinct_lines(extract.feed(ORDERS)), extract.customer_dim, extract.product_dim)
+    return returns.net_sales(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)

@@ -1,14 +1,16 @@
-"""Returns, which the silver load discards. These reports start from the order feed's distinct lines."""
+"""Returns, which the silver load discards. These reports therefore start from the raw order feed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import ratio
+from tillhouse.functions.text import read_quantity
 from tillhouse.gold.products import current_prices
 from tillhouse.operators.grouping import greatest_per
 from tillhouse.operators.joins import as_of_join, lookup
-from tillhouse.silver.orders import known_customers
+from tillhouse.silver.orders import distinct_lines, known_customers
+from tillhouse.sources.scratch import materialize
 
 PURCHASE = ("stockcode", "customerid")
 
@@ -28,8 +30,13 @@ def _returns(moved: DataFrame) -> DataFrame:
     return per_return.agg(F.sum("returned").alias("returned_units"))
 
 
-def match_returns(moved: DataFrame) -> DataFrame:
-    """Each return with the customer's latest purchase of the product up to then, if there is one."""
+def match_returns(delivered: DataFrame) -> DataFrame:
+    """Each return with the customer's latest purchase of the product up to then, if there is one.
+
+    Few purchases are ever returned, so all others are set aside before any line is summed or sorted.
+    """
+    returned = materialize(delivered.where(read_quantity("quantity") < 0).select(*PURCHASE).distinct())
+    moved = materialize(movements(distinct_lines(lookup(delivered, returned, PURCHASE, "left_semi"))))
     sales = moved.where(F.isnotnull("sold")).select(
         *PURCHASE,
         F.col("invoiceno").alias("sale_invoiceno"),
@@ -66,10 +73,10 @@ def quick_returns(moved: DataFrame) -> DataFrame:
     return lookup(_returns(moved), preceded.drop("returns"), [*PURCHASE, "returned_at"])
 
 
-def net_sales(lines: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+def net_sales(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Known customers' monthly purchases of each current product, less what they returned in that month."""
     units = F.col("units").cast("bigint")
-    usable = lines.where((units != 0) & F.isnotnull("invoice_ts"))
+    usable = distinct_lines(delivered).where((units != 0) & F.isnotnull("invoice_ts"))
     monthly = (
         lookup(usable, known_customers(customer_dim), "customerid", "left_semi")
         .groupBy("stockcode", month_start("invoice_ts").alias("invoice_month"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_ratio
-from tillhouse.gold.customers import customer_countries, stored_customers
+from tillhouse.gold.customers import country_history, customer_countries, stored_customers
 from tillhouse.gold.products import price_periods, priced_on
-from tillhouse.operators.joins import as_of_join, lookup
+from tillhouse.operators.history import END, START, is_open
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.sales import as_doubles, at_current_prices, dated, with_country
 from tillhouse.sources.scratch import materialize
@@ -120,26 +121,22 @@ def revenue_by_country_at_sale(
 ) -> DataFrame:
     """Revenue of `new_orders` by where the customer was on the invoice day, and by where it is now.
 
-    A customer is in its stored country until a silver delivery says otherwise.
+    Only stored customers and current products count. A customer is in its stored country until a silver delivery
+    says otherwise.
     """
     lines = at_current_prices(dated(new_orders), product_dim)
     daily = with_country(lines.groupBy("customerid", "invoice_day").agg(F.sum("value").alias("value")), customer_dim)
-    moves = silver_customers.select("customerid", "delivery_date", F.col("country").alias("then"))
-    latest = moves.groupBy("customerid").agg(F.max_by("then", "delivery_date").alias("now"))
-    placed = lookup(
-        as_of_join(daily, moves, ["customerid"], "invoice_day", "delivery_date"), latest, "customerid", "left"
-    )
-    roles = F.array(F.coalesce("then", "country"), F.coalesce("now", "country"))
-    return (
-        placed.select("value", F.posexplode(roles).alias("role", "country"))
-        .groupBy("country")
-        .agg(
-            *[
-                F.sum(F.when(F.col("role") == role, F.col("value")).otherwise(0)).cast("double").alias(name)
-                for role, name in enumerate(["revenue_at_sale", "revenue_latest"])
-            ]
-        )
-    )
+    stays = materialize(country_history(silver_customers))
+    then = stays.select("customerid", F.col("country").alias("then"), START, END)
+    now = stays.where(is_open()).select("customerid", F.col("country").alias("now"))
+    day = F.col("invoice_day")
+    on_the_day = (F.col(START) <= day) & (is_open() | (day < F.col(END)))
+    placed = lookup(lookup(daily, then, "customerid", "left", where=on_the_day), now, "customerid", "left")
+
+    roles = {"revenue_at_sale": F.coalesce("then", "country"), "revenue_latest": F.coalesce("now", "country")}
+    per_role = placed.withColumns(roles).unpivot("value", list(roles), "role", "country")
+    sums = [F.sum(F.when(F.col("role") == role, F.col("value")).otherwise(0)).alias(role) for role in roles]
+    return as_doubles(per_role.groupBy("country").agg(*sums), *roles)
 
 
 def invoice_value_quantiles(order_fact: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:

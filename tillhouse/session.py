@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting the order lines, where every partition of the other side has been measured as small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order data compresses about tenfold, so files of a few megabytes are already worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # List the folders of a table in a few tasks, and not in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Streams remember every distinct order line, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.products import product_code
 from tillhouse.functions.text import distinct_words
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+
+
+def with_product_code(products: DataFrame) -> DataFrame:
+    """Written out, because finding the common words reads the products several times."""
+    return materialize(products.withColumn("product_code", product_code("stockcode")))
 
 
 def common_words(products: DataFrame, family: Sequence[str]) -> DataFrame:
@@ -25,7 +31,7 @@ def common_words(products: DataFrame, family: Sequence[str]) -> DataFrame:
 def categorize(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `product_code` and `product_category`: the code's common words, or else the row's description."""
     family = [*within, "product_code"]
-    coded = products.withColumn("product_code", product_code("stockcode"))
+    coded = with_product_code(products)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     named = common_words(coded, family).groupBy(*family).agg(F.array_join(in_order.word, " ").alias("common"))
     categorized = lookup(coded, named, family, "left")

@@ -21,6 +21,7 @@ from tillhouse.silver.customers import cleanse_customers, refused_customers
 from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
 from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
 from tillhouse.sources.feed_folder import FeedFolder
+from tillhouse.sources.files import total_bytes
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import Receipt, Receipts
 from tillhouse.sources.scratch import materialize, staged
@@ -28,6 +29,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SMALL_FEED_BYTES = 16 * 2**20
+
 
 def load_customers(warehouse: Warehouse) -> dict | None:
     """Cleanse the new customer deliveries and add country codes and regions."""
@@ -72,8 +75,8 @@ def _load_deliveries(
     batch = receipts.next_batch(gold)
     if batch is None:
         return None
-    cleansed = to_silver(_whole_deliveries(warehouse.bronze(feed), batch)).hint("rebalance", "delivery_date")
-    counted = Metered(cleansed, rows=F.count("*"))
+    cleansed = to_silver(_whole_deliveries(warehouse.bronze(feed), batch))
+    counted = Metered(_spread_by_day(cleansed, total_bytes(batch.files | batch.earlier_files)), rows=F.count("*"))
     silver = _identified(counted.rows, "delivery_date")
 
     receipts.record(batch)
@@ -90,6 +93,13 @@ def _whole_deliveries(bronze: FeedFolder, batch: Receipt) -> DataFrame:
     return new_rows.unionByName(bronze.read(batch.earlier_files).where(F.col("delivery_date").isin(days)))
 
 
+def _spread_by_day(rows: DataFrame, bronze_bytes: int) -> DataFrame:
+    """Large days are split over tasks. Rebalancing would leave one task to write all days of a small backlog."""
+    if bronze_bytes > SMALL_FEED_BYTES:
+        return rows.hint("rebalance", "delivery_date")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "delivery_date")
+
+
 def _identified(silver: DataFrame, spanned: str) -> Metered:
     """Takes the rows' `span` and a `digest` that ignores their order, so a batch is known under any file name."""
     return Metered(

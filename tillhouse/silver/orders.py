@@ -11,6 +11,7 @@ from tillhouse.functions.text import read_quantity, read_time
 from tillhouse.operators.history import is_open
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDERS
+from tillhouse.sources.scratch import materialize
 
 SILVER_KEY = ("invoiceno", "stockcode", "invoicedate", "customerid")
 
@@ -28,6 +29,11 @@ def with_readings(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"units": read_quantity("quantity"), "invoice_ts": read_time("invoicedate")})
 
 
+def is_sale() -> Column:
+    """False for returns, and null for lines with an unreadable quantity."""
+    return F.col("units") > 0
+
+
 def known_customers(customer_dim: DataFrame) -> DataFrame:
     return customer_dim.select("customerid").distinct()
 
@@ -38,8 +44,7 @@ def current_codes(product_dim: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Sales of a current product to a known customer."""
-    sales = lines.where(F.col("units") > 0)
-    to_customers = lookup(sales, known_customers(customer_dim), "customerid", "left_semi")
+    to_customers = lookup(lines.where(is_sale()), known_customers(customer_dim), "customerid", "left_semi")
     return lookup(to_customers, current_codes(product_dim), "stockcode", "left_semi")
 
 
@@ -109,7 +114,7 @@ def flag_invoice_conflicts(orders: DataFrame) -> DataFrame:
     """Add `conflicting`: whether these orders hold the row's invoice number under more than one customer."""
     buyers = orders.where(F.isnotnull("invoiceno")).select("invoiceno", "customerid").distinct()
     shared = buyers.groupBy("invoiceno").agg(F.count("*").alias("buyers")).where(F.col("buyers") > 1)
-    flagged = lookup(orders, shared, "invoiceno", "left")
+    flagged = lookup(orders, materialize(shared), "invoiceno", "left")
     return flagged.select(*orders.columns, F.isnotnull("buyers").alias("conflicting"))
 
 
@@ -126,7 +131,7 @@ def early_lines(
     """
     customers = _known_since(known_customers(customer_dim), silver_customers, "customerid", "customer_since")
     codes = _known_since(current_codes(product_dim), silver_products, "stockcode", "product_since")
-    sales = lines.where(F.col("units") > 0).dropna(subset=["customerid", "stockcode"])
+    sales = lines.where(is_sale()).dropna(subset=["customerid", "stockcode"])
     dated = lookup(lookup(sales, customers, "customerid", "left"), codes, "stockcode", "left")
 
     arrived_on = F.to_date("first_delivered_at")

@@ -48,6 +48,11 @@ def data_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return found
 
 
+def total_bytes(files: dict[str, str]) -> int:
+    """The size of what `data_files` found."""
+    return sum(int(tag.partition("@")[0]) for tag in files.values())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

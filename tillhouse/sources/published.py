@@ -22,6 +22,8 @@ Schema = StructType | str
 
 ALL_MONTHS = "all"
 UNDATED = "undated"
+# The mark that names an earlier version which a job still reads.
+BASE_VERSION = "base_version"
 
 
 def month_label(time: Column | str) -> Column:
@@ -75,7 +77,7 @@ class PublishedTable:
         self._audit = audit
         self._journal = files.Journal(spark, f"{path}/_versions")
         self.version = self._journal.last_number()
-        self._manifest = Manifest(**self._journal.read(self.version))
+        self._manifest = self._manifest_of(self.version)
         if not self.exists and set(files.child_names(spark, path)) - {"data"}:
             raise ValueError(f"{path} holds files but no table; keep them elsewhere and adopt them")
 
@@ -117,7 +119,17 @@ class PublishedTable:
 
     def read_version(self, version: int, months: Collection[str] | None = None) -> DataFrame:
         """The rows as an earlier version held them."""
-        return self._rows(Manifest(**self._journal.read(version)), months)
+        return self._rows(self._manifest_of(version), months)
+
+    def superseded_folders(self, versions_kept: int) -> list[str]:
+        """The table's own folders that none of its last versions needs. Writes that may still be published stay."""
+        recent = range(max(self.version - max(versions_kept, 1), 0) + 1, self.version + 1)
+        manifests = [self._manifest_of(version) for version in {*recent, self.marks.get(BASE_VERSION, 0)}]
+        needed = {folder for manifest in manifests for kept in manifest.folders.values() for folder in kept}
+        writes = files.child_names(self.spark, f"{self.path}/data")
+        finished = [f"data/{write}" for write in writes if int(write.partition("-")[0]) <= self.version]
+        written = [folder for write in finished for folder in self._folders_in(write).values()]
+        return [self._resolve(folder) for folder in written if folder not in needed]
 
     def adopt(self, folders: list[str], schema: str) -> None:
         """Publish existing Parquet files as the table's rows, without copying or ever changing them."""
@@ -143,6 +155,9 @@ class PublishedTable:
         else:
             self.replace(change(self.read()), marks)
 
+    def _manifest_of(self, version: int) -> Manifest:
+        return Manifest(**self._journal.read(version))
+
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
@@ -168,16 +183,20 @@ class PublishedTable:
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{self.version + 1:06d}-{uuid4().hex[:12]}"
+        partitions = ["month"] if self._month_of else []
+        if self._month_of:
+            # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+            rows = rows.withColumn("month", month_label(self._month_of)).hint("rebalance", "month")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self._sort_by)
+        rows.write.parquet(self._resolve(folder), partitionBy=partitions, compression="snappy")
+        return self._folders_in(folder)
+
+    def _folders_in(self, write: str) -> dict[str, str]:
         if not self._month_of:
-            ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.parquet(self._resolve(folder), compression="snappy")
-            return {ALL_MONTHS: folder}
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = rows.withColumn("month", month_label(self._month_of)).hint("rebalance", "month")
-        ordered = by_month.sortWithinPartitions("month", *self._sort_by)
-        ordered.write.parquet(self._resolve(folder), partitionBy="month", compression="snappy")
-        written = files.child_names(self.spark, self._resolve(folder))
-        return {name.removeprefix("month="): f"{folder}/{name}" for name in written}
+            return {ALL_MONTHS: write}
+        months = files.child_names(self.spark, self._resolve(write))
+        return {name.removeprefix("month="): f"{write}/{name}" for name in months}
 
     def _publish(self, manifest: Manifest) -> None:
         self._journal.add(self.version + 1, asdict(manifest))

@@ -14,7 +14,7 @@ from tillhouse.operators.ranking import top_ranks
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.reports import returns
 from tillhouse.reports.sales import at_current_prices, with_country
-from tillhouse.silver.orders import accepted_lines
+from tillhouse.silver.orders import accepted_lines, is_sale
 from tillhouse.sources.published import PublishedTable, month_label, months_in, months_spanned
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
@@ -52,39 +52,40 @@ def quick_returns_table(warehouse: Warehouse) -> PublishedTable:
 
 
 def _dated_sales(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("units") > 0).dropna(subset=["invoice_ts", "customerid"])
+    sales = lines.where(is_sale()).dropna(subset=["invoice_ts", "customerid"])
+    return sales.select("invoiceno", "stockcode", "customerid", "invoice_ts", F.col("units").cast("bigint"))
 
 
 def track_hourly_revenue(warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, units and revenue at current prices per invoice hour and country."""
 
-    def sum_hours(lines: DataFrame) -> DataFrame:
+    def add(batch: Batch) -> None:
         customer_dim, product_dim = warehouse.dimensions()
-        sales = at_current_prices(lines_as_fact_rows(_dated_sales(lines)), product_dim)
-        hours = with_country(sales, customer_dim).groupBy(hour_start("invoicedate").alias("invoice_hour"), "country")
-        return hours.agg(
-            F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("value").alias("revenue")
+        sales = with_country(at_current_prices(lines_as_fact_rows(batch.rows), product_dim), customer_dim).select(
+            hour_start("invoicedate").alias("invoice_hour"),
+            "country",
+            F.lit(1).alias("line_count"),
+            F.col("quantity").alias("units"),
+            F.col("value").alias("revenue"),
         )
+        months = months_in(batch.rows, "invoice_ts")
+        batch.add_to_totals(hourly_revenue_table(warehouse), sales, ["invoice_hour", "country"], months)
 
-    def add(batch: Batch) -> None:
-        months = months_in(batch.rows, "invoice_hour")
-        batch.add_to_totals(hourly_revenue_table(warehouse), ["invoice_hour", "country"], months)
-
-    return each_batch(warehouse, "hourly_revenue", first_arrivals(warehouse), sum_hours, add)
+    return each_batch(warehouse, "hourly_revenue", first_arrivals(warehouse), _dated_sales, add)
 
 
 def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10) -> DataStreamWriter:
     """Keep the best-selling products of every window of `days`, from a silver table of daily units."""
     first_window = F.date_sub("day", days - 1)
 
-    def sum_days(lines: DataFrame) -> DataFrame:
-        sales = accepted_lines(_dated_sales(lines), *warehouse.dimensions())
-        return sales.groupBy(F.to_date("invoice_ts").alias("day"), "stockcode").agg(F.sum("units").alias("units"))
+    def by_day(lines: DataFrame) -> DataFrame:
+        return _dated_sales(lines).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
 
     def rerank(batch: Batch) -> None:
+        sales = accepted_lines(batch.rows, *warehouse.dimensions()).drop("customerid")
         months = months_spanned(batch.rows, first_window, "day")
-        daily = warehouse.silver_table("daily_units", batch.rows.schema, month_of="day")
-        batch.add_to_totals(daily, ["day", "stockcode"], months)
+        daily = warehouse.silver_table("daily_units", sales.schema, month_of="day")
+        batch.add_to_totals(daily, sales, ["day", "stockcode"], months)
         trending = trending_products_table(warehouse)
         if batch.is_in(trending):
             return
@@ -94,7 +95,7 @@ def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10
         totals = affected.groupBy("window_start", "stockcode").agg(F.sum("units").alias("units"))
         trending.rewrite(months, lambda _: top_ranks(totals, "units", ranks, ["window_start"]), batch.mark)
 
-    return each_batch(warehouse, "trending_products", first_arrivals(warehouse), sum_days, rerank)
+    return each_batch(warehouse, "trending_products", first_arrivals(warehouse), by_day, rerank)
 
 
 def track_customer_sessions(warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
