@@ -66,6 +66,22 @@ def test_a_second_file_for_a_day_is_cleansed_together_with_the_first(warehouse):
     assert [customer[1] for customer in customers_of(warehouse)] == ["Spain", "Spain"]
 
 
+def test_a_corrected_file_replaces_its_day_and_can_be_taken_back(warehouse):
+    for country in ("France", "Spain", "France"):
+        load(warehouse, CUSTOMERS, "2024-01-01", f"1,{country}")
+        assert customers_of(warehouse) == [("1", country, "2024-01-01", "2024-01-01")]
+    load(warehouse, CUSTOMERS, "2024-01-01", "1,Unspecified")
+    assert rows(warehouse.read_silver(CUSTOMERS)) == []
+
+
+def test_a_missing_gold_table_is_built_anew_from_all_bronze_files(warehouse, tmp_path):
+    load(warehouse, CUSTOMERS, "2024-01-01", "1,France")
+    load(warehouse, CUSTOMERS, "2024-01-02", "2,Spain")
+    moved = replace(warehouse, layers=replace(warehouse.layers, gold=str(tmp_path / "elsewhere")))
+    run_jobs(moved, JOBS_OF[CUSTOMERS])
+    assert customers_of(moved) == customers_of(warehouse)
+
+
 def test_stricter_customer_rules(warehouse):
     strict = replace(warehouse, rules=Rules(customer_id_pattern="[0-9]|x", stamp_changes_only=True))
     load(strict, CUSTOMERS, "2024-01-01", "1,France", "2,France", "12,France")
@@ -119,12 +135,20 @@ def test_further_lines_add_up_and_only_their_months_are_rewritten(stocked):
     assert stocked.order_fact().folders["2023-10"] == october
 
 
+def test_new_invoices_are_added_without_rewriting_their_month(stocked):
+    load(stocked, ORDERS, "2024-01-01 10:00", "1,11111,2,1/1/2024 9:00,1")
+    before = stocked.order_fact().read().inputFiles()
+    load(stocked, ORDERS, "2024-01-01 11:00", "2,11111,3,1/1/2024 10:00,1")
+    assert set(before) < set(stocked.order_fact().read().inputFiles())
+
+
 def test_a_batch_is_merged_once_under_any_file_name(stocked):
     lines = ["1,11111,2,1/1/2024 9:00,1", "1,11111,3,1/1/2024 9:30,1"]
     load(stocked, ORDERS, "2024-01-01 10:00", *lines)
     assert list(run_jobs(stocked, JOBS_OF[ORDERS]).values()) == [None, None]
-    assert load(stocked, ORDERS, "2024-01-01 11:00", *reversed(lines))[1] is None
-    assert sales_of(stocked) == [("1", 5, "2024-01-01 09:30:00")]
+    load(stocked, ORDERS, "2024-01-01 11:00", "2,11111,1,,1")
+    assert load(stocked, ORDERS, "2024-01-01 12:00", *reversed(lines))[1] is None
+    assert sales_of(stocked) == [("1", 5, "2024-01-01 09:30:00"), ("2", 1, None)]
 
 
 def test_files_that_reached_only_silver_are_not_lost_to_the_next_batch(stocked):

@@ -123,6 +123,16 @@ def test_months_are_read_and_rewritten_alone(open_table):
     assert [row[0] for row in rows(table.read())] == [1, 3, 9]
 
 
+def test_a_month_of_many_small_writes_is_compacted(open_table, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.published.MAX_FOLDERS_PER_MONTH", 2)
+    table, folder_counts = open_table(month_of="time"), []
+    for number in range(3):
+        table.append(frame(SALES, (number, "2024-01-01 00:00")))
+        folder_counts.append(len(table.folders["2024-01"]))
+    assert folder_counts == [1, 2, 1]
+    assert [row[0] for row in rows(table.read())] == [0, 1, 2]
+
+
 def test_only_folders_that_no_kept_version_needs_are_superseded(open_table):
     table = open_table(month_of="time")
     table.replace(frame(SALES, (1, "2024-01-01 00:00"), (2, "2024-02-01 00:00")))

@@ -36,7 +36,7 @@ def load_customers(warehouse: Warehouse) -> dict | None:
     first_delivery, _ = batch.span
     silver = warehouse.read_silver(CUSTOMERS).where(_delivered_since(first_delivery))
     upsert = customers.upsert_changed_customers if warehouse.rules.stamp_changes_only else customers.upsert_customers
-    table.replace(upsert(table.read(), silver), {batch.mark: True})
+    table.replace(upsert(table.read(), silver), batch.mark)
     return _finish(receipts, table)
 
 
@@ -54,7 +54,7 @@ def load_products(warehouse: Warehouse) -> dict | None:
             f"Roll it back to the day before {first_delivery} to load that delivery."
         )
     silver = warehouse.read_silver(PRODUCTS).where(_delivered_since(loaded_through or first_delivery))
-    added = extend_history(table, silver, {batch.mark: True})
+    added = extend_history(table, silver, batch.mark)
     return _finish(receipts, table, new_versions=added)
 
 
@@ -67,10 +67,13 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     silver = warehouse.read_silver(ORDERS)
     if warehouse.rules.drop_invoice_conflicts:
         silver = quarantine_invoice_conflicts(warehouse, silver)
-    find_changes = orders.changes_by_replacing if warehouse.rules.replace_orders else orders.changes_by_pooling
+    if warehouse.rules.replace_orders:
+        find_changes, mark = orders.changes_by_replacing, batch.mark
+    else:
+        find_changes, mark = orders.changes_by_pooling, batch.lasting_mark
     stored = table.read().where(orders.within_span(*batch.span))
     with staged(warehouse.spark, find_changes(stored, orders.as_fact_rows(silver))) as changes:
-        change_fact(table, changes, {batch.mark: True})
+        change_fact(table, changes, mark)
     return _finish(receipts, table)
 
 
@@ -98,9 +101,8 @@ def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict)
 
 
 def change_fact(order_fact: PublishedTable, changes: DataFrame, marks: dict | None = None) -> None:
-    """Publish the fact with `changes`, rewriting only the months that a changed row enters or leaves."""
-    left_time = F.when(F.isnull("stored_quantity"), F.col("invoicedate")).otherwise(F.col("stored_invoicedate"))
-    months = months_in(changes, "invoicedate", left_time)
+    """Publish the fact with `changes`. New rows are added, and only months whose stored rows change are rewritten."""
+    months = months_in(changes.where(F.isnotnull("stored_quantity")), "stored_invoicedate")
     order_fact.rewrite(months, lambda stored: orders.apply_changes(stored, changes), marks)
 
 

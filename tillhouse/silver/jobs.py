@@ -7,6 +7,7 @@ nothing to do.
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tillhouse.silver.categories import categorize
 from tillhouse.silver.customers import cleanse_customers, refused_customers
 from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
 from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
-from tillhouse.sources.feed_folder import FeedFolder
 from tillhouse.sources.files import total_bytes
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import Receipt, Receipts
@@ -75,22 +75,23 @@ def _load_deliveries(
     batch = receipts.next_batch(gold)
     if batch is None:
         return None
-    cleansed = to_silver(_whole_deliveries(warehouse.bronze(feed), batch))
-    counted = Metered(_spread_by_day(cleansed, total_bytes(batch.files | batch.earlier_files)), rows=F.count("*"))
+    bronze = warehouse.bronze(feed)
+    delivered = bronze.read(batch.files)
+    # After a first run, a new file may belong to a day that is in silver, and a day is only cleansed as a whole.
+    days = _days_of(delivered) if receipts.latest.files else []
+    if batch.earlier_files and not bronze.delivered:
+        delivered = delivered.unionByName(bronze.read(batch.earlier_files).where(F.col("delivery_date").isin(days)))
+    cleansed = _spread_by_day(to_silver(delivered), total_bytes(batch.files | batch.earlier_files))
+    counted = Metered(cleansed, rows=F.count("*"))
     silver = _identified(counted.rows, "delivery_date")
 
     receipts.record(batch)
-    write_csv_deliveries(silver.rows, warehouse.silver_path(feed))
+    write_csv_deliveries(silver.rows, warehouse.silver_path(feed), replacing=days)
     return _finish(receipts, replace(batch, counts=counted.figures(), **silver.figures()))
 
 
-def _whole_deliveries(bronze: FeedFolder, batch: Receipt) -> DataFrame:
-    """The batch's rows, and those of the same days that came earlier: a day is only ever cleansed as a whole."""
-    new_rows = bronze.read(batch.files)
-    if bronze.delivered or not batch.earlier_files:
-        return new_rows
-    days = [row.delivery_date for row in new_rows.select("delivery_date").distinct().collect()]
-    return new_rows.unionByName(bronze.read(batch.earlier_files).where(F.col("delivery_date").isin(days)))
+def _days_of(delivered: DataFrame) -> list[date]:
+    return [day for (day,) in delivered.select("delivery_date").dropna().distinct().collect()]
 
 
 def _spread_by_day(rows: DataFrame, bronze_bytes: int) -> DataFrame:

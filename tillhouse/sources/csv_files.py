@@ -1,8 +1,14 @@
 """Header CSV files, as the jobs write them to the silver layer and for the reports."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.metrics import Metered
+
 # RFC 4180 quoting, so that commas, quotes, line breaks and surrounding spaces survive a round trip.
 DIALECT = {
     "header": "true",
@@ -31,10 +37,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     csv_writer(rows).mode("overwrite").save(path)
 
 
-def write_csv_deliveries(rows: DataFrame, path: str) -> None:
-    """Write one folder per `delivery_date`, replacing these deliveries and leaving all others alone."""
-    writer = csv_writer(rows).partitionBy("delivery_date")
+def write_csv_deliveries(rows: DataFrame, path: str, replacing: Collection[date] = ()) -> None:
+    """Write one folder per `delivery_date`, in place of these days' earlier rows. Other days are left alone.
+
+    The days named in `replacing` lose their earlier rows even if there are no new ones for them.
+    """
+    dated = Metered(rows, days=F.collect_set("delivery_date"))
+    writer = csv_writer(dated.rows).partitionBy("delivery_date")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+    for day in set(replacing).difference(dated.figures()["days"]):
+        write_csv(rows.drop("delivery_date").limit(0), f"{path}/delivery_date={day}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

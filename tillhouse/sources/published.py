@@ -24,6 +24,8 @@ ALL_MONTHS = "all"
 UNDATED = "undated"
 # The mark that names an earlier version which a job still reads.
 BASE_VERSION = "base_version"
+# Every write adds a folder to the months that it has rows for. A month that has this many is written afresh.
+MAX_FOLDERS_PER_MONTH = 24
 
 
 def month_label(time: Column | str) -> Column:
@@ -31,10 +33,9 @@ def month_label(time: Column | str) -> Column:
     return F.coalesce(F.substring_index(F.to_date(time).cast("string"), "-", 2), F.lit(UNDATED))
 
 
-def months_in(rows: DataFrame, *times: Column | str) -> list[str]:
-    """Labels of the months in which any of the rows' `times` falls."""
-    labels = rows.select(F.explode(F.array(*map(month_label, times))).alias("month")).distinct()
-    return sorted(row.month for row in labels.collect())
+def months_in(rows: DataFrame, time: Column | str) -> list[str]:
+    """Labels of the months in which any row's `time` falls."""
+    return sorted(label for (label,) in rows.select(month_label(time)).distinct().collect())
 
 
 def months_spanned(rows: DataFrame, first: Column | str, last: Column | str) -> list[str]:
@@ -145,7 +146,7 @@ class PublishedTable:
     def rewrite(
         self, months: Collection[str], change: Callable[[DataFrame], DataFrame], marks: dict | None = None
     ) -> None:
-        """Replace the rows of `months` by `change` of them. The files of other months stay as they are.
+        """Replace the rows of `months` by `change` of them. Other months keep their files, and may gain rows.
 
         Adopted files are not yet kept by month. `change` then gets every row and must leave the others alone.
         """
@@ -173,7 +174,10 @@ class PublishedTable:
         return rows
 
     def _write(self, rows: DataFrame, kept: dict[str, list[str]], marks: dict | None) -> None:
-        folders = {month: list(paths) for month, paths in kept.items()}
+        crowded = [month for month in kept if month != ALL_MONTHS and len(kept[month]) >= MAX_FOLDERS_PER_MONTH]
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        folders = {month: list(paths) for month, paths in kept.items() if month not in crowded}
         for month, folder in self._write_files(rows).items():
             folders.setdefault(month, []).append(folder)
         manifest = Manifest(rows.schema.toNullable().toDDL(), folders, self.marks | (marks or {}))
@@ -185,8 +189,9 @@ class PublishedTable:
         folder = f"data/{self.version + 1:06d}-{uuid4().hex[:12]}"
         partitions = ["month"] if self._month_of else []
         if self._month_of:
-            # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-            rows = rows.withColumn("month", month_label(self._month_of)).hint("rebalance", "month")
+            # Each file gets a short stretch of time, which lets scans skip most. The hash splits a crowded minute.
+            by_time = rows.repartitionByRange(self._month_of, F.xxhash64(*rows.columns))
+            rows = by_time.withColumn("month", month_label(self._month_of))
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self._sort_by)
         rows.write.parquet(self._resolve(folder), partitionBy=partitions, compression="snappy")

@@ -26,13 +26,25 @@ class Receipt:
     merged: bool = False
 
     @property
-    def mark(self) -> str:
-        """The mark under which a gold table remembers that it holds this batch."""
-        return f"batch:{self.digest}"
+    def mark(self) -> dict:
+        """Published with a gold table, this says which batch the table took last."""
+        return {"last_batch": self.digest}
+
+    @property
+    def lasting_mark(self) -> dict:
+        """The mark for merges that add up, which must know the same rows however much later they come again."""
+        return {f"batch:{self.digest}": True}
 
     def is_in(self, gold: PublishedTable) -> bool:
-        """The mark covers a run that stopped after publishing and before it could write its receipt."""
-        return self.merged or self.mark in gold.marks
+        """The marks cover a run that stopped after publishing and before it could write its receipt."""
+        marked = any(mark.items() <= gold.marks.items() for mark in (self.mark, self.lasting_mark))
+        return gold.exists and (self.merged or marked)
+
+    def files_in(self, gold: PublishedTable) -> dict[str, str]:
+        """The bronze files that have reached `gold`. A table that is missing holds none, and so is built anew."""
+        if not gold.exists:
+            return {}
+        return self.earlier_files | (self.files if self.is_in(gold) else {})
 
 
 class Receipts:
@@ -53,7 +65,7 @@ class Receipts:
     def next_batch(self, gold: PublishedTable) -> Receipt | None:
         """The bronze files that have not reached `gold`; None if silver already holds just these."""
         landed = self._warehouse.bronze(self.feed).files()
-        loaded = self.latest.earlier_files | (self.latest.files if self.latest.is_in(gold) else {})
+        loaded = self.latest.files_in(gold)
         waiting = dict(sorted(landed.items() - loaded.items()))
         if not waiting or (self.latest.digest and waiting == self.latest.files):
             return None
