@@ -4,8 +4,10 @@ from datetime import date, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows
+from tillhouse.gold.prices import PriceBook
 from tillhouse.gold.products import repair_history
 from tillhouse.operators import history
 from tillhouse.schemas import PRODUCT_DIM
@@ -70,6 +72,16 @@ def test_periods_give_every_covered_day_the_version_in_force(damaged):
             assert [period[3:] for period in found if period[0] == key and period[1] <= asked < period[2]] == in_force
 
 
+@pytest.mark.parametrize("changes", [3, 200], ids=["short history", "daily prices"])
+def test_every_day_gets_its_one_price_however_long_the_history(changes):
+    daily = [("a", "TIN", str(n + 1), day(n), day(n + 1) if n < changes else OPEN) for n in range(changes + 1)]
+    book = PriceBook(frame(PRODUCT_DIM, *daily, ("b", "MUG", "7", day(0), day(500))))
+    numbers = [-1, 0, 2, 30, 31, 199, 200, 499, 500]
+    asked = frame("stockcode string, day date", ("a", None), *[(code, day(n)) for code in "ab" for n in numbers])
+    expected = [None, None] + [f"{min(n, changes) + 1}.000" for n in numbers[1:]] + [None, *["7.000"] * 7, None]
+    assert [row[-1] for row in rows(book.priced_on(asked, F.col("day"), "left"))] == expected
+
+
 def test_rolling_back_undoes_a_merge_and_can_be_repeated():
     stored = frame(VERSIONS, ("a", 1, day(0), day(2)), ("a", 2, day(2), OPEN))
     merged = merge(stored, frame(STATES, ("a", 3, day(5)), ("a", 4, day(6)), ("new", 1, day(5))))

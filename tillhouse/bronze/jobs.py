@@ -45,15 +45,12 @@ def ingest_lines(warehouse: Warehouse, landing_lines: DataFrame) -> None:
     """
     malformed = F.col("malformed")
     parsed = parse_lines(landing_lines).withColumn("line_text", F.when(malformed, F.col("line_text")))
-    table_name = F.when(F.col("feed").isin(*FEED_NAMES), F.col("feed")).otherwise(OTHER_FEEDS)
+    belongs_to = {name: F.col("feed") == name for name in FEED_NAMES} | {OTHER_FEEDS: ~F.col("feed").isin(*FEED_NAMES)}
     with staged(warehouse.spark, parsed) as lines:
         well_formed = lines.where(~malformed).select(*LINE_COLUMNS, *VALUE_COLUMNS)
-        refused = lines.where(malformed).select(*LINE_COLUMNS, "line_text")
-        writes = [
-            partial(_add_new_files, ingested_table(warehouse, name), well_formed.where(table_name == name))
-            for name in (*FEED_NAMES, OTHER_FEEDS)
-        ]
-        run_together(warehouse.spark, [*writes, partial(_add_new_files, malformed_table(warehouse), refused)])
+        shares = {ingested_table(warehouse, name): well_formed.where(belongs) for name, belongs in belongs_to.items()}
+        shares[malformed_table(warehouse)] = lines.where(malformed).select(*LINE_COLUMNS, "line_text")
+        run_together(warehouse.spark, [partial(_add_new_files, table, share) for table, share in shares.items()])
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:

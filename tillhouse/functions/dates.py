@@ -19,9 +19,14 @@ def each_month(first: Column | str, last: Column | str) -> Column:
     return F.sequence(month_start(first), month_start(last), F.expr("interval 1 month"))
 
 
+def month_number(time: Column | str) -> Column:
+    """Calendar months since January of the year 0."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months from the month of `earlier` to the month of `later`."""
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    return month_number(later) - month_number(earlier)
 
 
 def at_hour(day: Column | str, hour: Column | str) -> Column:

@@ -102,8 +102,10 @@ def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict)
 
 def change_fact(order_fact: PublishedTable, changes: DataFrame, marks: dict | None = None) -> None:
     """Publish the fact with `changes`. New rows are added, and only months whose stored rows change are rewritten."""
-    months = months_in(changes.where(F.isnotnull("stored_quantity")), "stored_invoicedate")
-    order_fact.rewrite(months, lambda stored: orders.apply_changes(stored, changes), marks)
+    # Staged apart, so that Spark sees when there are few of them and then does not shuffle the stored rows.
+    with staged(order_fact.spark, orders.replaced_rows(changes)) as replaced:
+        months = months_in(replaced, "stored_invoicedate")
+        order_fact.rewrite(months, lambda stored: orders.apply_changes(stored, replaced, changes), marks)
 
 
 def replace_orders(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:

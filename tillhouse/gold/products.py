@@ -1,7 +1,7 @@
 """The product dimension, which keeps every version of a product.
 
 Stored histories may repeat rows, overlap, or have several open versions. Every view here picks one row per
-code and day, so joining it never multiplies an order line.
+code, so joining it never multiplies an order line.
 """
 
 from datetime import date
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators import history
 from tillhouse.operators.grouping import greatest_per, least_per
 from tillhouse.operators.history import END, START
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
 
 KEY = "stockcode"
 
@@ -28,27 +26,6 @@ def current_prices(product_dim: DataFrame) -> DataFrame:
     return product_dim.where(history.is_open()).groupBy(KEY).agg(F.min("unitprice").alias("current_price"))
 
 
-def price_periods(product_dim: DataFrame) -> DataFrame:
-    """The price in force for each code, as periods that do not overlap.
-
-    They are written out, so that Spark knows their size before it plans the join with the order lines.
-    """
-    return materialize(history.periods_in_force(product_dim, KEY, "unitprice"))
-
-
-def priced_on(rows: DataFrame, periods: DataFrame, day: Column, how: str = "inner") -> DataFrame:
-    """Add the `eff_start_date` and `unitprice` of the version in force on each row's `day`."""
-    in_period = (F.col("from_day") <= day) & (day < F.col("to_day"))
-    return lookup(rows, periods, KEY, how, where=in_period).drop("from_day", "to_day")
-
-
-def with_old_and_new_price(rows: DataFrame, periods: DataFrame, old_day: Column, new_day: Column) -> DataFrame:
-    """The rows whose code has a price on both days, with these as `old_price` and `new_price`."""
-    for name, day in {"old_price": old_day, "new_price": new_day}.items():
-        rows = priced_on(rows, periods, day).drop(START).withColumnRenamed("unitprice", name)
-    return rows
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One version per code: the latest start, then the lowest price, then the smallest description."""
     return least_per(versions, [KEY], -F.unix_date(START), "unitprice")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.holdout import aged_lines
 from tillhouse.learning.scaling import standardized
-from tillhouse.operators.metrics import materialize_and_measure
+from tillhouse.sources.scratch import materialize_and_measure
 
 
 def segments(measures: DataFrame, count: int = 5, starts: int = 2) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import distinct_words, words
 from tillhouse.operators.grouping import greatest_per
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.metrics import materialize_and_measure
 from tillhouse.silver.categories import categorize
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 WORD_SLOTS = 2**16
 # A word seen on this many products gets half of its observed effect on the price.

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.metrics import materialize_and_measure
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Steps, materialize, materialize_and_measure
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
@@ -19,7 +18,8 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
 
     Every node takes over its target's pointer in each step, so a chain of n takes log n steps.
     """
-    paths, moving = materialize(pointers.select("node", "target", F.lit(1).alias("hops"))), True
+    paths = materialize(pointers.select("node", "target", F.lit(1).alias("hops")))
+    steps, moving = Steps(), True
     while moving:
         onward = paths.drop("moved").toDF("target", "beyond", "further")
         jumped = lookup(paths, onward, "target", "left").select(
@@ -28,7 +28,7 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("further", F.lit(0))).alias("hops"),
             F.isnotnull("beyond").alias("moved"),
         )
-        paths, figures = materialize_and_measure(jumped, moving=F.bool_or("moved"))
+        paths, figures = steps.advance(jumped, moving=F.bool_or("moved"))
         moving = figures["moving"]
     return paths.drop("moved")
 
@@ -43,9 +43,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     members = materialize(memberships.select("node", "link").distinct())
     hubs = members.groupBy("link").agg(F.min("node").alias("low"), F.count("*").alias("size"))
     tied = lookup(members, hubs.where(F.col("size") > 1), "link", where=F.col("node") != F.col("low"))
-    edges, moving = materialize(tied.select(F.col("node").alias("high"), "low").distinct()), True
+    edges = materialize(tied.select(F.col("node").alias("high"), "low").distinct())
+    steps, moving = Steps(), True
     while moving:
-        edges, figures = materialize_and_measure(_small_star(_large_star(edges)), moving=F.bool_or("moved"))
+        edges, figures = steps.advance(_small_star(_large_star(edges)), moving=F.bool_or("moved"))
         moving = figures["moving"]
     roots = edges.select(F.col("high").alias("node"), "low")
     nodes = members.select("node").distinct().join(roots, "node", "left")
@@ -89,6 +90,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     base = (1 - damping) / totals["nodes"]
     least_flow = damping / totals["strength"]
     scores = nodes.withColumn("score", base + least_flow * strength).withColumn("previous", score)
+    steps = Steps()
     for stride in _chebyshev_strides(damping):
         # A residual of at most e times this allowance bounds each score's error by e * (score + exact score).
         allowance = base + (1 - damping) * max(least_flow, 0.0) * strength
@@ -98,7 +100,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
             .withColumn("residual", F.abs(spread - score) / allowance)
             .withColumns({"score": previous + stride * (spread - previous), "previous": score})
         )
-        scores, seen = materialize_and_measure(stepped, residual=F.max("residual"), flow=F.min(score / strength))
+        scores, seen = steps.advance(stepped, residual=F.max("residual"), flow=F.min(score / strength))
         if seen["residual"] <= tolerance / (2 + tolerance):
             break
         least_flow = seen["flow"]

@@ -101,27 +101,27 @@ def roll_back(history: DataFrame, key: str, last_good_day: date) -> DataFrame:
 def periods_in_force(history: DataFrame, key: str, value: str) -> DataFrame:
     """Cut a history that may overlap into periods (`from_day`, `to_day`) that do not.
 
-    Each has the `eff_start_date` and `value` of the version in force: of those covering the period, the one
-    with the latest start and then the lowest value. Days that no version covers get no period.
+    Each has the `eff_start_date` and `value` of the version in force: of those covering the period, the one with the
+    latest start and then the lowest value. Days that no version covers get no period. `cut` numbers a key's cuts.
     """
     versions = history.where(F.col(START) < F.col(END))
-    starts_and_ends = F.array(
-        F.struct(F.col(START).alias("from_day"), F.col(END).alias("reach")),
-        F.struct(F.col(END).alias("from_day"), F.col(END).alias("reach")),
+    day, reach = F.col("from_day"), F.col("reach")
+    in_order = Window.partitionBy(key).orderBy(day)
+    cuts = (
+        versions.withColumn("from_day", F.explode(F.array(START, END)))
+        .groupBy(key, day)
+        .agg(F.max(END).alias("reach"))
+        .withColumns({"to_day": F.lead(day).over(in_order), "cut": F.row_number().over(in_order)})
     )
-    days = versions.select(key, F.inline(starts_and_ends)).groupBy(key, "from_day")
-    in_order = Window.partitionBy(key).orderBy("from_day")
-    cuts = days.agg(F.max("reach").alias("reach")).select(
-        key,
-        "from_day",
-        F.lead("from_day").over(in_order).alias("to_day"),
-        F.collect_list(F.struct("from_day", "reach")).over(in_order).alias("begun"),
+    # Where a version ends and none starts, an older one may still hold. A sound history has no such versions.
+    outlasting = F.collect_list(F.when(reach > F.col("to_day"), F.struct(day, reach))).over(in_order)
+    older_start = F.array_max(F.filter("outlasting", lambda older: older.reach > day).from_day)
+    periods = cuts.withColumn("outlasting", outlasting).select(
+        key, "cut", day, "to_day", F.when(reach > day, day).otherwise(older_start).alias(START)
     )
-    latest_start = F.array_max(F.filter("begun", lambda begun: begun.reach > F.col("from_day")).from_day)
-    periods = cuts.select(key, "from_day", "to_day", latest_start.alias(START))
     offers = versions.groupBy(key, START, END).agg(F.min(value).alias(value))
-    in_force = periods.join(offers, [key, START]).where(F.col("from_day") < F.col(END))
-    return in_force.groupBy(key, "from_day", "to_day", START).agg(F.min(value).alias(value))
+    in_force = periods.join(offers, [key, START]).where(day < F.col(END))
+    return in_force.groupBy(*periods.columns).agg(F.min(value).alias(value))
 
 
 def audit_history(history: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.gold.products import current_prices, price_periods, priced_on
+from tillhouse.gold.prices import PriceBook
+from tillhouse.gold.products import current_prices
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schemas import ORDER_KEY
@@ -17,7 +18,7 @@ def integrity_audit(order_fact: DataFrame, customer_dim: DataFrame, product_dim:
     customers = known_customers(customer_dim).withColumn("is_customer", F.lit(True))
     lines = lookup(flag_invoice_conflicts(order_fact), customers, "customerid", "left")
     lines = lookup(lines, current_prices(product_dim), "stockcode", "left")
-    lines = priced_on(lines, price_periods(product_dim), F.to_date("invoicedate"), "left")
+    lines = PriceBook(product_dim).priced_on(lines, F.to_date("invoicedate"), "left")
     return lines.groupBy(month_start("invoicedate").alias("invoice_month")).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("invoiceno")).alias("missing_invoice"),

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import each_month, month_start
 from tillhouse.functions.money import ratio, rounded_ratio
 from tillhouse.functions.products import product_code
-from tillhouse.gold.products import (
-    current_prices,
-    current_products,
-    latest_versions,
-    price_periods,
-    priced_on,
-    with_old_and_new_price,
-)
+from tillhouse.gold.prices import PriceBook
+from tillhouse.gold.products import current_prices, current_products, latest_versions
 from tillhouse.operators.history import END, START, is_open
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranks, with_standing
@@ -107,9 +101,8 @@ def _largest(differences: DataFrame, ranks: int) -> DataFrame:
 def monthly_price_drops(product_dim: DataFrame, ranks: int = 3) -> DataFrame:
     """Each month's largest falls from the price before its first day to the price on its last."""
     months = product_dim.select(month_start(START).alias("price_month"), "stockcode").distinct()
-    compared = with_old_and_new_price(
-        months, price_periods(product_dim), F.date_sub("price_month", 1), F.last_day("price_month")
-    )
+    eve, end = F.date_sub("price_month", 1), F.last_day("price_month")
+    compared = PriceBook(product_dim).with_old_and_new_price(months, eve, end)
     drops = compared.withColumn("drop_diff", F.col("old_price") - F.col("new_price")).where("drop_diff > 0")
     return top_ranks(drops, "drop_diff", ranks, within=["price_month"]).select(
         "price_month", "rank", "stockcode", "old_price", "new_price", F.col("drop_diff").cast("double")
@@ -127,7 +120,7 @@ def units_by_price(order_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
             F.sum(F.log("quantity")).alias("log_quantity"),
         )
     )
-    priced = priced_on(daily, price_periods(product_dim), F.col("invoice_day"))
+    priced = PriceBook(product_dim).priced_on(daily, F.col("invoice_day"))
     sums = [F.sum(name).alias(name) for name in ("lines", "quantity", "log_quantity")]
     return priced.groupBy("stockcode", "unitprice").agg(*sums)
 
@@ -177,7 +170,7 @@ def price_change_sales_lift(order_fact: DataFrame, product_dim: DataFrame, days:
     """Units sold in the `days` before and after each price change, and whether the fact covers all of them."""
     day = F.col("change_date")
     starts = product_dim.select("stockcode", F.col(START).alias("change_date")).distinct()
-    compared = with_old_and_new_price(starts, price_periods(product_dim), F.date_sub(day, 1), day)
+    compared = PriceBook(product_dim).with_old_and_new_price(starts, F.date_sub(day, 1), day)
     changes = compared.where(F.col("old_price") != F.col("new_price"))
 
     # Changes and daily sales share one timeline per code, on which the two periods are window frames.
@@ -195,9 +188,8 @@ def price_change_sales_lift(order_fact: DataFrame, product_dim: DataFrame, days:
 def monthly_price_index(order_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """A chained Laspeyres index: each month's link values the sales of the month before at both months' prices."""
     sold = units_by(dated(order_fact), "stockcode", "invoice_month")
-    baskets = with_old_and_new_price(
+    baskets = PriceBook(product_dim).with_old_and_new_price(
         sold.withColumn("price_month", F.add_months("invoice_month", 1)),
-        price_periods(product_dim),
         F.last_day("invoice_month"),
         F.last_day("price_month"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import ratio
 from tillhouse.gold.products import current_prices, current_products
 from tillhouse.operators.ranking import running_totals, top_ranks
@@ -88,8 +88,7 @@ def buyer_summaries(order_fact: DataFrame) -> DataFrame:
 
 def active_customers(summaries: DataFrame, months: int = 3) -> DataFrame:
     """Estimated distinct buyers per code in each month and in the `months` ending with it."""
-    month_number = F.year("invoice_month") * 12 + F.month("invoice_month")
-    trailing = Window.partitionBy("stockcode").orderBy(month_number).rangeBetween(1 - months, 0)
+    trailing = Window.partitionBy("stockcode").orderBy(month_number("invoice_month")).rangeBetween(1 - months, 0)
     return summaries.select(
         "stockcode",
         "invoice_month",

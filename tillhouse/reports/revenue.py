@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.gold.customers import country_history, customer_countries, stored_customers
-from tillhouse.gold.products import price_periods, priced_on
+from tillhouse.gold.prices import PriceBook
 from tillhouse.operators.history import END, START, is_open
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
@@ -95,14 +95,14 @@ def daily_revenue_trend(order_fact: DataFrame, product_dim: DataFrame, customer_
 
 def lines_priced_as_of(order_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Every line with the version in force on its invoice day and its revenue at that price, or nulls."""
-    priced = priced_on(order_fact, price_periods(product_dim), F.to_date("invoicedate"), "left")
+    priced = PriceBook(product_dim).priced_on(order_fact, F.to_date("invoicedate"), "left")
     return priced.withColumn("revenue", (F.col("quantity") * F.col("unitprice")).cast("double"))
 
 
 def revenue_restatement(order_fact: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Per month and country, revenue at the prices of the day against revenue at current prices."""
     lines = at_current_prices(dated(order_fact), product_dim)
-    priced = priced_on(lines, price_periods(product_dim), F.col("invoice_day"))
+    priced = PriceBook(product_dim).priced_on(lines, F.col("invoice_day"))
     totals = (
         with_country(priced, customer_dim)
         .groupBy("invoice_month", "country")

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 JOB_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,8 +14,6 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order data compresses about tenfold, so files of a few megabytes are already worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # List the folders of a table in a few tasks, and not in one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Streams remember every distinct order line, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +25,9 @@ JOB_DEFAULTS = {
 
 def apply_job_defaults(spark: SparkSession) -> None:
     """Set those of `JOB_DEFAULTS` that the session does not set itself."""
-    for key, value in JOB_DEFAULTS.items():
+    # Folders are listed in as many tasks as a shuffle has, and not in one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get(SHUFFLE_PARTITIONS)}
+    for key, value in (JOB_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import countries_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.metrics import Metered
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, SILVER_ORDERS, Feed
 from tillhouse.silver import orders
 from tillhouse.silver.categories import categorize
@@ -22,6 +21,7 @@ from tillhouse.silver.customers import cleanse_customers, refused_customers
 from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
 from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
 from tillhouse.sources.files import total_bytes
+from tillhouse.sources.metering import Metered
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import Receipt, Receipts
 from tillhouse.sources.scratch import materialize, staged

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.metrics import Metered
+from tillhouse.sources.metering import Metered
 
 # RFC 4180 quoting, so that commas, quotes, line breaks and surrounding spaces survive a round trip.
 DIALECT = {

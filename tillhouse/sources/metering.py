@@ -3,13 +3,11 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
-from tillhouse.sources.scratch import materialize
-
 
 class Metered:
     """Run an action on `rows`, or on anything derived from all of them, and then ask for the `figures`."""
 
-    def __init__(self, source: DataFrame, **aggregates: Column):
+    def __init__(self, source: DataFrame, /, **aggregates: Column):
         self._source = source
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         self._observation = Observation()
@@ -22,8 +20,3 @@ class Metered:
         except Py4JJavaError:
             observed = None
         return observed or self._source.agg(*self._aggregates).first().asDict()
-
-
-def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
-    metered = Metered(rows, **aggregates)
-    return materialize(metered.rows), metered.figures()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import each_month, month_start
+from tillhouse.functions.dates import month_number
 from tillhouse.sources import files
 
 # Called with a table's name and its rows as they are about to be published. It raises to refuse them.
@@ -40,8 +40,9 @@ def months_in(rows: DataFrame, time: Column | str) -> list[str]:
 
 def months_spanned(rows: DataFrame, first: Column | str, last: Column | str) -> list[str]:
     """Labels of the months that lie between any row's `first` and `last` time, both included."""
-    spans = rows.select(month_start(first).alias("first"), month_start(last).alias("last")).distinct()
-    return months_in(spans.select(F.explode(each_month("first", "last")).alias("month")), "month")
+    spans = rows.select(month_number(first), month_number(last)).distinct().collect()
+    numbers = sorted({number for start, end in spans for number in range(start, end + 1)})
+    return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
+from tillhouse.sources.metering import Metered
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(spark, rows, scratch_folder(spark, "rows"))
 
 
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also returns the values of `aggregates` over the rows."""
+    return Steps().advance(rows, **aggregates)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside the block."""
@@ -51,3 +57,18 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, folder)
     finally:
         folder.remove()
+
+
+class Steps:
+    """The state of a loop. Each step is written and measured, and the one before it is then removed."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        before, self._folder = self._folder, scratch_folder(rows.sparkSession, "rows")
+        metered = Metered(rows, **aggregates)
+        written, figures = _write_and_read(rows.sparkSession, metered.rows, self._folder), metered.figures()
+        if before:
+            before.remove()
+        return written, figures
