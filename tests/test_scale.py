@@ -11,9 +11,10 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports import prices, revenue
 from tillhouse.schemas import ORDERS
+from tillhouse.silver.orders import is_sale
 from tillhouse.sources.extract import Extract
 from tillhouse.streaming.arrivals import first_arrivals
-from tillhouse.streaming.batches import catch_up, each_batch
+from tillhouse.streaming.batches import each_batch
 
 ROWS = 300_000
 # Limits scaled down to the tests' rows, and tables that count as too large to broadcast.
@@ -60,14 +61,17 @@ def test_a_hot_group_is_split_in_running_totals(skewed):
     assert_evenly_spread(running_totals(skewed, ["id"], ["key"], place=F.lit(1)))
 
 
-def test_joins_after_a_streams_state_can_split_hot_keys(warehouse):
+def test_a_stream_remembers_only_the_lines_it_wants_and_can_split_hot_keys_after_that(warehouse):
     plans = []
 
     def apply(batch):
         plans.append(plan_of(lookup(batch.rows, warehouse.spark.range(9).toDF("units"), "units")))
 
-    deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,1,,1")
-    catch_up(each_batch(warehouse, "planned", first_arrivals(warehouse), lambda lines: lines, apply))
+    deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,1,,1", "1,11111,1,,1", "2,11111,-1,,1")
+    writer = each_batch(warehouse, "sales", first_arrivals(warehouse).where(is_sale()), apply)
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numRowsUpdated == 1
     assert "AdaptiveSparkPlan" in plans[0]
 
 

@@ -31,10 +31,12 @@ def load_countries(warehouse: Warehouse) -> PublishedTable:
 
 
 def ingested_table(warehouse: Warehouse, feed_name: str) -> PublishedTable:
+    """A feed's well-formed lines, as text and with the file and line that they came from."""
     return PublishedTable(warehouse.spark, f"{warehouse.layers.bronze}/ingested/{feed_name}")
 
 
 def malformed_table(warehouse: Warehouse) -> PublishedTable:
+    """The lines that could not be parsed, with their raw text."""
     return warehouse.quarantine_table("malformed_lines")
 
 

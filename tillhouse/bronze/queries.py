@@ -7,12 +7,20 @@ from tillhouse.sources.extract import Extract
 
 
 def country_reference_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the country service's JSON documents into a table of names, codes and regions."""
+    """Turn the country service's JSON documents into a table of names, codes and regions.
+
+    One row per country name. Its region is its first continent. Broken or incomplete documents are skipped, so that one
+    bad answer cannot stop the customer load.
+    """
     return jobs.load_countries(Extract(spark, folder).warehouse()).read()
 
 
 def bronze_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse landed files by their own headers into bronze tables, and quarantine malformed lines."""
+    """Parse landed files by their own headers into bronze tables, and quarantine malformed lines.
+
+    One row per non-empty data line, read back from the written tables. Values are untrimmed text, and null where the
+    file has no such column or the line is `malformed`.
+    """
     extract = Extract(spark, folder)
     warehouse = extract.warehouse()
     jobs.ingest_lines(warehouse, extract.landing_lines)
@@ -20,5 +28,8 @@ def bronze_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which landed files lack, add or move columns, before anything is loaded from them."""
+    """Show which landed files lack, add or move columns, before anything is loaded from them.
+
+    One row per file with a header. Names are compared without case, quotes or padding, and listed with commas.
+    """
     return landing.schema_drift(Extract(spark, folder).landing_lines)

@@ -26,4 +26,5 @@ def all_queries() -> dict[str, Query]:
 
 
 def purpose(query: Query) -> str:
+    """The first line of the query's docstring."""
     return inspect.getdoc(query).partition("\n")[0]

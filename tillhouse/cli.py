@@ -1,5 +1,6 @@
 """Run the warehouse's jobs, streams and queries from the command line."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -96,6 +97,11 @@ def _list(_options: Namespace) -> None:
         print(f"{name}: {catalog.purpose(query)}")
 
 
+def _describe(options: Namespace) -> None:
+    """Say what a query does and returns."""
+    print(inspect.getdoc(catalog.all_queries()[options.name]))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
@@ -149,9 +155,11 @@ def _parser() -> ArgumentParser:
     add("superseded", _superseded, warehouse).add_argument("--keep", type=int, default=24, metavar="VERSIONS")
     add("sql", _sql, warehouse).add_argument("statement")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
+    named_query = ArgumentParser(add_help=False)
+    named_query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
+    query = add("query", _query, named_query)
     query.add_argument("extract", help="the folder of the extract's Parquet tables")
     query.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
     add("list", _list)
+    add("describe", _describe, named_query)
     return parser

@@ -21,6 +21,7 @@ def stored_customers(customer_dim: DataFrame) -> DataFrame:
 
 
 def customer_countries(customer_dim: DataFrame) -> DataFrame:
+    """The country of each customer's row in `stored_customers`, read from two columns only."""
     return customer_dim.groupBy("customerid").agg(F.max("country").alias("country"))
 
 
@@ -33,6 +34,7 @@ def delivery_summary(silver: DataFrame) -> DataFrame:
 
 
 def combine_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The `delivery_summary` of two sets of deliveries together."""
     both = one.unionByName(other).groupBy("customerid")
     return both.agg(F.min("first_delivery").alias("first_delivery"), F.max("latest").alias("latest"))
 

@@ -23,6 +23,7 @@ def current_products(product_dim: DataFrame) -> DataFrame:
 
 
 def current_prices(product_dim: DataFrame) -> DataFrame:
+    """The price of each code's row in `current_products`, without reading descriptions."""
     return product_dim.where(history.is_open()).groupBy(KEY).agg(F.min("unitprice").alias("current_price"))
 
 

@@ -26,7 +26,11 @@ def _silver_orders(extract: Extract) -> DataFrame:
 
 
 def customer_gold_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the customer deliveries through silver and upsert them into the stored dimension."""
+    """Load the customer deliveries through silver and upsert them into the stored dimension.
+
+    Returns the whole dimension, one row per customer. A delivered customer has its latest country, and that delivery's
+    day as `record_update_date`. Nobody is ever deleted.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS], gold=["customer_dim"])
     silver_jobs.load_customers(warehouse)
     jobs.load_customers(warehouse)
@@ -34,7 +38,12 @@ def customer_gold_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_gold_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the product deliveries through silver and extend the stored history with them."""
+    """Load the product deliveries through silver and extend the stored history with them.
+
+    Returns every version. One that differs from a delivered row ends on the delivery's day, and the row starts the
+    next. Stored versions gain `product_code` and `product_category` as nulls, so a code's first delivery is always a
+    change.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS], gold=["product_dim"])
     silver_jobs.load_products(warehouse)
     loaded = jobs.load_products(warehouse)
@@ -44,7 +53,11 @@ def product_gold_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_gold_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the order files through silver and merge them into the stored fact."""
+    """Load the order files through silver and merge them into the stored fact.
+
+    Returns the whole fact, one row per invoice, code and customer, with the sum of its distinct rows' quantities and
+    their latest time. An unreadable time is null.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[ORDERS], gold=GOLD_TABLES)
     silver_jobs.load_orders(warehouse)
     jobs.load_orders(warehouse)
@@ -52,7 +65,10 @@ def order_gold_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the customer dimension from the deliveries alone, as when no gold table exists yet."""
+    """Build the customer dimension from the deliveries alone, as when no gold table exists yet.
+
+    One row per customer with its latest country, and the days of its first and last delivery.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS])
     silver_jobs.load_customers(warehouse)
     jobs.load_customers(warehouse)
@@ -60,7 +76,10 @@ def customer_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the product history from the deliveries alone, as when no gold table exists yet."""
+    """Build the product history from the deliveries alone, as when no gold table exists yet.
+
+    One row per version. Every code has exactly one open version, and no gaps.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS])
     silver_jobs.load_products(warehouse)
     jobs.load_products(warehouse)
@@ -68,13 +87,21 @@ def product_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_fact_replace_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge orders so that they replace stored rows, rewriting only the months that change."""
+    """Merge orders so that they replace stored rows, rewriting only the months that change.
+
+    For sources that correct a line by sending it again. Returns the whole fact, with whether each row was inserted,
+    updated or unchanged.
+    """
     extract = Extract(spark, folder)
     return jobs.replace_orders(extract.warehouse(gold=["order_fact"]), _silver_orders(extract))
 
 
 def customer_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert customers, moving the update date only when a delivery changes something."""
+    """Upsert customers, moving the update date only when a delivery changes something.
+
+    Returns the whole dimension. Readers that follow `record_update_date` then skip customers who were merely sent
+    again.
+    """
     extract = Extract(spark, folder)
     table = extract.warehouse(gold=["customer_dim"]).customer_dim()
     table.replace(customers.upsert_changed_customers(table.read(), _silver_customers(extract)))
@@ -82,30 +109,47 @@ def customer_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_reference_refresh(spark: SparkSession, folder: str, run_date: date = date(2024, 1, 1)) -> DataFrame:
-    """Correct stored country codes and regions from the country reference."""
+    """Correct stored country codes and regions from the country reference.
+
+    Returns the whole dimension with a `status`: refreshed (and stamped with `run_date`), unchanged, or unlisted if the
+    reference no longer has the country.
+    """
     return jobs.refresh_customers(Extract(spark, folder).warehouse(gold=["customer_dim"]), run_date)
 
 
 def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Recover from the deliveries when each customer lived in which country."""
+    """Recover from the deliveries when each customer lived in which country.
+
+    One row per customer and stay. A stay ends with the first delivery that names another country; the last one is open.
+    """
     extract = Extract(spark, folder)
     return jobs.publish_country_history(extract.warehouse(), _silver_customers(extract)).read()
 
 
 def customer_change_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview which delivered customers are new, have moved, get another code or region, or stay as stored."""
+    """Preview which delivered customers are new, have moved, get another code or region, or stay as stored.
+
+    One row per delivered customer. Nothing is written.
+    """
     extract = Extract(spark, folder)
     return customers.change_set(extract.customer_dim, _silver_customers(extract))
 
 
 def order_change_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview the fact rows that the delivered orders would add or alter, next to their stored values."""
+    """Preview the fact rows that the delivered orders would add or alter, next to their stored values.
+
+    One row per changed invoice, code and customer. The stored values are null for a new one. Nothing is written.
+    """
     extract = Extract(spark, folder)
     return orders.changes_by_pooling(extract.order_fact, orders.as_fact_rows(_silver_orders(extract)))
 
 
 def product_change_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview what the newest product delivery would change in the stored dimension."""
+    """Preview what the newest product delivery would change in the stored dimension.
+
+    One row per code whose delivered row equals none of its open versions. The `change` is new, price, description or
+    both. Nothing is written.
+    """
     extract = Extract(spark, folder)
     delivered = extract.feed(PRODUCTS)
     newest = delivered.where(F.col("delivery_date") == delivered.select(F.max("delivery_date")).scalar())
@@ -113,35 +157,56 @@ def product_change_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Show today's catalogue with one row per code, however many open versions the history has."""
+    """Show today's catalogue with one row per code, however many open versions the history has.
+
+    Of several open versions the cheapest counts. Its price is the current price that the reports value orders at.
+    """
     return products.current_products(Extract(spark, folder).product_dim)
 
 
 def product_category_words(spark: SparkSession, folder: str) -> DataFrame:
-    """List the words that all current products of a product code share, which make up its category."""
+    """List the words that all current products of a product code share, which make up its category.
+
+    One row per product code and word. A code that is missing here has no category beyond its descriptions.
+    """
     catalogue = with_product_code(products.current_products(Extract(spark, folder).product_dim))
     return common_words(catalogue, ["product_code"]).drop("place")
 
 
 def product_catalog_as_of(spark: SparkSession, folder: str, day: date = date(2023, 6, 30)) -> DataFrame:
-    """Show the catalogue as it stood on a past day, next to today's prices."""
+    """Show the catalogue as it stood on a past day, next to today's prices.
+
+    One row per code that had a version in force on `day`. `current_price` is null for a product that has been closed
+    since.
+    """
     return products.catalog_as_of(Extract(spark, folder).product_dim, day)
 
 
 def product_history_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the stored product history without gaps, overlaps or several open versions."""
+    """Rebuild the stored product history without gaps, overlaps or several open versions.
+
+    Publishes and returns the new history. Every version ends where the next starts, and neighbours that say the same
+    become one.
+    """
     return jobs.repair_products(Extract(spark, folder).warehouse(gold=["product_dim"])).read()
 
 
 def product_history_rollback(
     spark: SparkSession, folder: str, last_good_day: date = date(2023, 12, 26)
 ) -> DataFrame:
-    """Undo the product loads after the last good day."""
+    """Undo the product loads after the last good day.
+
+    Publishes and returns the history without the later versions. Those that they had closed are open again.
+    """
     return jobs.roll_back_products(Extract(spark, folder).warehouse(gold=["product_dim"]), last_good_day).read()
 
 
 def product_same_day_merges(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a backlog with one run date a week: first all earlier deliveries, then the newest in a second run."""
+    """Load a backlog with one run date a week: first all earlier deliveries, then the newest in a second run.
+
+    Returns the history of descriptions and prices, built from nothing. Deliveries take effect on their week's Sunday,
+    where only a code's last one counts, so no two versions start on one day.
+    """
     extract = Extract(spark, folder)
     warehouse = extract.warehouse()
     cleansed = materialize(cleanse_products(extract.feed(PRODUCTS)))

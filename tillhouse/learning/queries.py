@@ -14,23 +14,37 @@ from tillhouse.sources.extract import Extract
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn five customer segments from recency, frequency and revenue."""
+    """Learn five customer segments from recency, frequency and revenue.
+
+    One row per buyer. Segment 1 spends least and segment 5 most.
+    """
     extract = Extract(spark, folder)
     return customers.segments(rfm_measures(extract.order_fact, extract.product_dim))
 
 
 def repeat_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict who buys again within 90 days, next to what happened in the last 90."""
+    """Predict who buys again within 90 days, next to what happened in the last 90.
+
+    One row per customer who bought before these days, with a `probability` that was learned without them.
+    """
     return customers.repeat_purchases(Extract(spark, folder).order_fact)
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast each product's units for four weeks, next to what sold in the last four."""
+    """Forecast each product's units for four weeks, next to what sold in the last four.
+
+    One row per product that sold before these weeks. `previous_units`, from the four weeks before, is the forecast to
+    beat.
+    """
     return demand.forecast_demand(Extract(spark, folder).order_fact)
 
 
 def product_recommendations(spark: SparkSession, folder: str, held_out_days: int = 28) -> DataFrame:
-    """Recommend ten new products to each customer, leaving out the last days so that they can test the result."""
+    """Recommend ten new products to each customer, leaving out the last days so that they can test the result.
+
+    One row per customer and `position`. Products score by what others buy together with the customer's goods, and by
+    popularity.
+    """
     lines = aged_lines(Extract(spark, folder).order_fact)
     return recommendations.recommend(lines.where(F.col("age") >= held_out_days))
 
@@ -46,12 +60,20 @@ def price_from_description(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_product_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn categories that reach across code ranges, from each code's latest cleansed description."""
+    """Learn categories that reach across code ranges, from each code's latest cleansed description.
+
+    One row per code, with its `learned_category` beside the common-word rule's `product_category`, a `confidence` from
+    0 to 1, and how many products and product codes the category has.
+    """
     cleansed = cleanse_products(Extract(spark, folder).feed(PRODUCTS))
     return descriptions.learn_categories(greatest_per(cleansed, ["stockcode"], "delivery_date"))
 
 
 def invoice_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how unusual each invoice's size, timing and product mix are for its customer."""
+    """Score how unusual each invoice's size, timing and product mix are for its customer.
+
+    One row per invoice and customer, with a score for each of the three, their combined `anomaly_score`, the main
+    `reason`, and whether the invoice `needs_review`.
+    """
     extract = Extract(spark, folder)
     return anomalies.score_invoices(extract.order_fact, extract.product_dim)

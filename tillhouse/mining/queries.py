@@ -9,35 +9,58 @@ from tillhouse.sources.extract import Extract
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """List for every product the five that most often share an invoice with it."""
+    """List for every product the five that most often share an invoice with it.
+
+    One row per product and partner with at least three shared invoices. `confidence` is the share of the product's
+    invoices that hold the partner; a `lift` near 1 means that the partner is merely popular.
+    """
     return baskets.bought_together(Extract(spark, folder).order_fact)
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the anchors of the range: products that are central among the goods bought together."""
+    """Find the anchors of the range: products that are central among the goods bought together.
+
+    One row per product that shares at least three invoices with another. Scores are weighted PageRank and add up to 1.
+    """
     return baskets.centrality(Extract(spark, folder).order_fact)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Find sets of two to four products that often share an invoice, as candidates for bundles."""
+    """Find sets of two to four products that often share an invoice, as candidates for bundles.
+
+    One row per set that at least 20 invoices hold, with its codes in rising order and its share of all invoices.
+    """
     return baskets.bundles(Extract(spark, folder).order_fact)
 
 
 def stock_code_successors(spark: SparkSession, folder: str) -> DataFrame:
-    """Map each code that loses its description to a greater one onto its final successor."""
+    """Map each code that loses its description to a greater one onto its final successor.
+
+    One row per delivered code. The silver load drops the loser of a description, and its orders can be kept under
+    `final_code`.
+    """
     return identities.code_successors(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))
 
 
 def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the codes that shared descriptions tie together, directly or through renamings."""
+    """Group the codes that shared descriptions tie together, directly or through renamings.
+
+    One row per delivered code, with its cluster's greatest code and size.
+    """
     return identities.product_clusters(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))
 
 
 def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the customer ids that shared invoice numbers tie together, as likely accounts of one buyer."""
+    """Group the customer ids that shared invoice numbers tie together, as likely accounts of one buyer.
+
+    One row per customer in the fact, with its group's smallest id and size.
+    """
     return identities.linked_accounts(Extract(spark, folder).order_fact)
 
 
 def similar_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find nearly equal product descriptions, which exact de-duplication misses."""
+    """Find nearly equal product descriptions, which exact de-duplication misses.
+
+    One row per pair that has at least four fifths of its words in common, in any order. No pair is missed.
+    """
     return identities.near_duplicates(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))

@@ -21,6 +21,7 @@ def is_open() -> Column:
 
 
 def covers(day: Column) -> Column:
+    """Whether a version holds on `day`. On the day of a change, only the new one does."""
     return (F.col(START) <= day) & (day < F.col(END))
 
 

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
+    """What to run, and the jobs that must succeed before it when they are part of the same run."""
+
     run: Callable[[Warehouse], object]
     needs: tuple[str, ...] = ()
 

@@ -19,7 +19,11 @@ class PublicationStopped(Exception):
 
 
 def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all loads and reports, and give the row count and a control total of what each job wrote."""
+    """Run all loads and reports, and give the row count and a control total of what each job wrote.
+
+    One row per job. The total is the number of countries for customers, the sum of prices for products, the sum of
+    quantities for orders, and the sum of a report's main figure.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
     results = run_jobs(warehouse)
     outputs = {
@@ -38,7 +42,11 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Build a warehouse from the feeds alone, and report revenue by country from it."""
+    """Build a warehouse from the feeds alone, and report revenue by country from it.
+
+    No silver or gold table exists beforehand, so orders are checked against dimensions that were loaded in the same
+    run.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=FEEDS)
     run_jobs(warehouse, LOADS)
     return write_revenue_by_country(warehouse)

@@ -1,34 +1,40 @@
 """Monitors and profiles of the raw feeds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at_hour, hour_start
 from tillhouse.functions.text import read_time
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDERS, Feed
+from tillhouse.sources.scratch import materialize
 
 ALLOWED_DELAY = "interval 2 hours"
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
+BUCKETS_PER_HEAVY_KEY = 50
+
 
 def delivery_monitor(order_feed: DataFrame) -> DataFrame:
     """Per hour from the first delivery to the last: its rows, and how many are re-sent, undated, late or early."""
     hour, time = F.col("delivery_hour"), F.col("time")
-    deliveries = order_feed.groupBy(*ORDERS.fields, hour_start("delivered_at").alias("delivery_hour")).count()
-    seen = deliveries.withColumns(
-        {"first_hour": F.min(hour).over(Window.partitionBy(*ORDERS.fields)), "time": read_time("invoicedate")}
+    delivered = order_feed.withColumns({"delivery_hour": hour_start("delivered_at"), "time": read_time("invoicedate")})
+    lines = delivered.groupBy(*ORDERS.fields).agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
+    resent = materialize(lines.where(F.col("first_hour") < F.col("last_hour")))
+    hourly = (
+        lookup(delivered, resent, ORDERS.fields, "left", match_nulls=True)
+        .groupBy(hour)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(hour > F.col("first_hour")).alias("resent_rows"),
+            F.count_if(F.isnull(time)).alias("unreadable_times"),
+            F.count_if(time < hour - F.expr(ALLOWED_DELAY)).alias("late_rows"),
+            F.count_if(time > hour).alias("future_rows"),
+        )
     )
-    findings: dict[str, Column] = {
-        "row_count": F.lit(True),
-        "resent_rows": hour > F.col("first_hour"),
-        "unreadable_times": F.isnull(time),
-        "late_rows": time < hour - F.expr(ALLOWED_DELAY),
-        "future_rows": time > hour,
-    }
-    counts = [F.sum(F.when(found, F.col("count"))).alias(name) for name, found in findings.items()]
-    return _every_hour(order_feed).join(seen.groupBy(hour).agg(*counts), "delivery_hour", "left").fillna(0)
+    return _every_hour(order_feed).join(hourly, "delivery_hour", "left").fillna(0)
 
 
 def _every_hour(order_feed: DataFrame) -> DataFrame:
@@ -62,9 +68,17 @@ def profile(delivered: DataFrame, feed: Feed) -> DataFrame:
 def heavy_keys(rows: DataFrame, columns: list[str], one_in: int = 200) -> DataFrame:
     """The values of `columns` that at least one row in `one_in` holds.
 
-    Counting exactly costs little more than a sketch: each task sends one row per value, however hot it is.
+    A first pass counts rows per hash bucket, which takes the same memory however many values there are. A heavy value
+    lies in a heavy bucket, so the second pass counts only the values of these, and counts them exactly.
     """
     values = rows.unpivot([], columns, "column_name", "value").where(F.isnotnull("value"))
-    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("estimated_rows"))
-    totalled = counted.withColumn("total_rows", rows.select(F.count("*")).scalar())
-    return totalled.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+    bucketed = values.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS_PER_HEAVY_KEY * one_in)))
+    total = F.lit(rows.count()).cast("bigint")
+
+    def heavy(candidates: DataFrame, key: str) -> DataFrame:
+        counted = candidates.groupBy("column_name", key).agg(F.count("*").alias("estimated_rows"))
+        return counted.where(F.col("estimated_rows") * one_in >= total)
+
+    # No more than `one_in` buckets of a column can be heavy.
+    candidates = bucketed.join(F.broadcast(heavy(bucketed, "bucket")), ["column_name", "bucket"], "left_semi")
+    return heavy(candidates, "value").withColumn("total_rows", total)

@@ -13,12 +13,19 @@ from tillhouse.sources.extract import FEED_TABLES, Extract
 
 
 def order_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch the hourly order feed for missing files and for re-sent, late and undated rows."""
+    """Watch the hourly order feed for missing files and for re-sent, late and undated rows.
+
+    One row per hour; a missing file shows as zeros. A row is late if it was invoiced more than two hours before its
+    delivery hour.
+    """
     return feeds.delivery_monitor(Extract(spark, folder).feed(ORDERS))
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every field of the three feeds per delivery day, so that a broken delivery stands out."""
+    """Profile every field of the three feeds per delivery day, so that a broken delivery stands out.
+
+    One row per feed, day and field. Only `distinct_values` is an estimate.
+    """
     extract = Extract(spark, folder)
     profiles = [
         feeds.profile(extract.feed(feed), feed).select(F.lit(table).alias("feed"), "*")
@@ -28,32 +35,52 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the customers and products that hold at least half a percent of the order feed."""
+    """Find the customers and products that hold at least half a percent of the order feed.
+
+    One row per column and value, counted over the raw rows. These are the keys that skew the loads' joins.
+    """
     return feeds.heavy_keys(Extract(spark, folder).feed(ORDERS), ["customerid", "stockcode"])
 
 
 def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """List delivered country names that the reference lacks, each with the nearest listed name as a possible alias."""
+    """List delivered country names that the reference lacks, each with the nearest listed name as a possible alias.
+
+    One row per name, with the rows and customers that it affects. There is no `suggestion` if it takes more than two
+    edits.
+    """
     extract = Extract(spark, folder)
     return countries.unmatched_countries(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
 
 
 def fact_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per month the stored order lines that do not fit the dimensions or share an invoice number."""
+    """Count per month the stored order lines that do not fit the dimensions or share an invoice number.
+
+    One row per month, and one with a null month for undated lines. A line counts under every flaw that it has.
+    """
     extract = Extract(spark, folder)
     return fact.integrity_audit(extract.order_fact, extract.customer_dim, extract.product_dim)
 
 
 def order_quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag order lines whose quantity is so unusual for the product that it is likely an entry error."""
+    """Flag order lines whose quantity is so unusual for the product that it is likely an entry error.
+
+    One row per line more than 20 median deviations above its product's median. Products with fewer than 20 lines are
+    not judged.
+    """
     return fact.quantity_outliers(Extract(spark, folder).order_fact)
 
 
 def product_history_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find products whose history has repeats, overlaps, gaps or not exactly one open version."""
+    """Find products whose history has repeats, overlaps, gaps or not exactly one open version.
+
+    One row per code with a count of each flaw, and whether it is `sound`.
+    """
     return audit_history(Extract(spark, folder).product_dim, "stockcode")
 
 
 def invoice_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw a repeatable one percent of each month's invoices for a manual audit."""
+    """Draw a repeatable one percent of each month's invoices for a manual audit.
+
+    One row per drawn invoice. Multiplying by `weight` estimates its month's totals.
+    """
     return fact.audit_sample(Extract(spark, folder).order_fact)

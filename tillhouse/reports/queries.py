@@ -12,89 +12,147 @@ from tillhouse.sources.extract import GOLD_TABLES, Extract
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the ten countries with the most customers, with ties."""
+    """Report the ten countries with the most customers, with ties.
+
+    One row per country among the ten highest counts. Also writes the result as CSV.
+    """
     return jobs.write_top_countries(Extract(spark, folder).warehouse(gold=["customer_dim"]))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each country's revenue at current prices and its share of the total."""
+    """Report each country's revenue at current prices and its share of the total.
+
+    One row per country with sales. Lines without a current price or a known customer are left out. Also writes the
+    result as CSV, largest share first.
+    """
     return jobs.write_revenue_by_country(Extract(spark, folder).warehouse(gold=GOLD_TABLES))
 
 
 def price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the units sold of products priced above, at and below the average."""
+    """Report the units sold of products priced above, at and below the average.
+
+    One row per band that has a product. The average is taken over current products, sold or not, in whole cents. Also
+    writes the result as CSV, best-selling band first.
+    """
     return jobs.write_price_band_sales(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def price_change_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the three largest differences of current minus old price among last month's products."""
+    """Report the three largest differences of current minus old price among last month's products.
+
+    One row per product on the three ranks, with ties. Despite its name, `drop_diff` is positive for a rise, and is the
+    whole price where there is no old one. Also writes the result as CSV.
+    """
     return jobs.write_price_change_rank(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def price_drop_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the three largest real price drops among last month's products."""
+    """Report the three largest real price drops among last month's products.
+
+    One row per product on the three ranks, with ties. `old_price` is the one that held on the latest invoice day. Also
+    writes the result as CSV.
+    """
     return jobs.write_price_drop_rank(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the customers of every country, also of those outside the top ten."""
+    """Count the customers of every country, also of those outside the top ten.
+
+    A customer with several stored rows counts once, under its greatest country.
+    """
     return customers.customers_per_country(Extract(spark, folder).customer_dim)
 
 
 def product_price_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which products lie above, at and below the average price, to explain the price band report."""
+    """Show which products lie above, at and below the average price, to explain the price band report.
+
+    One row per current product.
+    """
     return prices.price_bands(Extract(spark, folder).product_dim)
 
 
 def last_month_price_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """List the current and old versions of last month's products, which the two price rankings compare."""
+    """List the current and old versions of last month's products, which the two price rankings compare.
+
+    One row per version that is open, or that was closed no earlier than the latest invoice day and had started by then.
+    """
     extract = Extract(spark, folder)
     return prices.last_month_versions(extract.order_fact, extract.product_dim)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and revenue."""
+    """Score every buyer from 1 to 5 on recency, frequency and revenue.
+
+    One row per buyer of a current product. A score says which fifth of all buyers it is in; 5 is best, and equal values
+    score alike.
+    """
     extract = Extract(spark, folder)
     return customers.rfm_scores(extract.order_fact, extract.product_dim)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many of each month's first-time buyers come back in later months."""
+    """Show how many of each month's first-time buyers come back in later months.
+
+    One row per cohort and month of its age up to the end of the data, also where nobody came back.
+    """
     return customers.cohort_retention(Extract(spark, folder).order_fact)
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each customer's revenue and its rank within its country."""
+    """Give each customer's revenue and its rank within its country.
+
+    One row per known customer with sales. Revenue is at current prices and in whole cents, so it adds up to the country
+    report.
+    """
     extract = Extract(spark, folder)
     return revenue.revenue_by_customer(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum revenue and count buyers by country, region and month, with subtotals."""
+    """Sum revenue and count buyers by country, region and month, with subtotals.
+
+    `level` is country, region or total, and a null `invoice_month` stands for all months. Buyers and invoices are exact
+    distinct counts at every level.
+    """
     extract = Extract(spark, folder)
     return revenue.revenue_rollup(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Track each country's daily revenue with trailing and year-to-date totals."""
+    """Track each country's daily revenue with trailing and year-to-date totals.
+
+    One row per country and calendar day, with 0 on days without sales, so that charts and trailing totals have no
+    holes.
+    """
     extract = Extract(spark, folder)
     return revenue.daily_revenue_trend(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def order_lines_priced_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Price every stored order line by the product version of its invoice day."""
+    """Price every stored order line by the product version of its invoice day.
+
+    One row per line, however the versions overlap. Price and revenue are null for an undated line or a day without a
+    version.
+    """
     extract = Extract(spark, folder)
     return revenue.lines_priced_as_of(extract.order_fact, extract.product_dim)
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how far revenue at current prices is from revenue at the prices of the day."""
+    """Show how far revenue at current prices is from revenue at the prices of the day.
+
+    One row per month and country, over the lines that have both prices. A positive `difference` means that current
+    prices overstate the past.
+    """
     extract = Extract(spark, folder)
     return revenue.revenue_restatement(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def revenue_by_country_at_sale(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare new orders' revenue by the customer's country at the time of sale and by its latest one."""
+    """Compare new orders' revenue by the customer's country at the time of sale and by its latest one.
+
+    One row per country. The two columns have the same total, and differ by what moves of customers have shifted.
+    """
     extract = Extract(spark, folder)
     sales = lines_as_fact_rows(distinct_lines(extract.feed(ORDERS)).where(is_sale()))
     moves = cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
@@ -102,75 +160,121 @@ def revenue_by_country_at_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the median and the upper quantiles of invoice value in each country."""
+    """Estimate the median and the upper quantiles of invoice value in each country.
+
+    One row per country, with its exact number of invoices. The quantiles are values of real invoices at current prices.
+    """
     extract = Extract(spark, folder)
     return revenue.invoice_value_quantiles(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def monthly_price_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the three largest price drops of every month."""
+    """Rank the three largest price drops of every month.
+
+    One row per month and product on the three ranks, with ties. A cut that was taken back within the month is none.
+    """
     return prices.monthly_price_drops(Extract(spark, folder).product_dim)
 
 
 def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how products' average selling price goes with their sales volume."""
+    """Measure how products' average selling price goes with their sales volume.
+
+    A single row with the Pearson and the Spearman coefficient, which are null if price or volume does not vary.
+    """
     extract = Extract(spark, folder)
     return prices.price_volume_correlation(extract.order_fact, extract.product_dim)
 
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit for each product code how strongly ordered quantities answer price changes."""
+    """Fit for each product code how strongly ordered quantities answer price changes.
+
+    One row per product code with 30 lines and a price that changed. An `elasticity` of -2 means 2% more units per line
+    for 1% off.
+    """
     extract = Extract(spark, folder)
     return prices.price_elasticity(extract.order_fact, extract.product_dim)
 
 
 def price_change_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the units sold in the four weeks before and after every price change."""
+    """Compare the units sold in the four weeks before and after every price change.
+
+    One row per product and change. Compare only rows that are `complete`: for the others, the data covers less than
+    eight weeks.
+    """
     extract = Extract(spark, folder)
     return prices.price_change_sales_lift(extract.order_fact, extract.product_dim)
 
 
 def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Track the catalogue's price level with an index chained from month to month."""
+    """Track the catalogue's price level with an index chained from month to month.
+
+    One row per month, starting at 100. A month's `link` is what the previous month's sales would cost now, over what
+    they cost then.
+    """
     extract = Extract(spark, folder)
     return prices.monthly_price_index(extract.order_fact, extract.product_dim)
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Categorize the stored catalogue and sum the sales of each category."""
+    """Categorize the stored catalogue and sum the sales of each category.
+
+    One row per product code and category, with revenue at current prices. Unsold products count with 0.
+    """
     extract = Extract(spark, folder)
     return products.category_revenue(extract.order_fact, extract.product_dim)
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """List the three products with the most revenue for every country and month."""
+    """List the three products with the most revenue for every country and month.
+
+    One row per country, month and product on the three ranks, with ties. Revenue is at current prices.
+    """
     extract = Extract(spark, folder)
     return products.top_products_per_country(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
 def last_month_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each product's sales in the last month with the same days of the month before."""
+    """Compare each product's sales in the last month with the same days of the month before.
+
+    One row per product sold in either. The last month is rarely over, so the earlier one is cut at the same day.
+    `growth` is null without earlier sales.
+    """
     return products.last_month_product_sales(Extract(spark, folder).order_fact)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Class all current products as A, B or C by their cumulative share of revenue."""
+    """Class all current products as A, B or C by their cumulative share of revenue.
+
+    One row per product, placed by revenue at current prices. Class A makes the first 80% of revenue, and B the next
+    15%.
+    """
     extract = Extract(spark, folder)
     return products.abc_classes(extract.order_fact, extract.product_dim)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each product's monthly buyers, and estimate one and three months' buyers from these."""
+    """Store a sketch of each product's monthly buyers, and estimate one and three months' buyers from these.
+
+    One row per product and month with sales. Distinct counts cannot be added up, but the sketches can, so longer ranges
+    need no new scan of the fact.
+    """
     summaries = jobs.publish_buyer_summaries(Extract(spark, folder).warehouse(gold=["order_fact"]))
     return products.active_customers(summaries.read())
 
 
 def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Match each return to the customer's latest earlier purchase of that product."""
+    """Match each return to the customer's latest earlier purchase of that product.
+
+    One row per return, with its units as a positive number. The sale's columns are null if the feed holds none.
+    """
     return returns.match_returns(Extract(spark, folder).feed(ORDERS))
 
 
 def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each product's monthly sales less its returns."""
+    """Report each product's monthly sales less its returns.
+
+    One row per current product and month. A return counts in the month in which it was made, so `net_revenue` can be
+    negative.
+    """
     extract = Extract(spark, folder)
     return returns.net_sales(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)

@@ -32,10 +32,12 @@ def units_by(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def first_day(order_fact: DataFrame) -> Column:
+    """The earliest invoice day, as a scalar subquery."""
     return order_fact.select(F.to_date(F.min("invoicedate"))).scalar()
 
 
 def last_day(order_fact: DataFrame) -> Column:
+    """The latest invoice day, as a scalar subquery. A window would move the whole fact into one task."""
     return order_fact.select(F.to_date(F.max("invoicedate"))).scalar()
 
 

@@ -39,6 +39,7 @@ def known_customers(customer_dim: DataFrame) -> DataFrame:
 
 
 def current_codes(product_dim: DataFrame) -> DataFrame:
+    """The codes that have an open version, once each."""
     return product_dim.where(is_open()).select("stockcode").distinct()
 
 
@@ -64,6 +65,7 @@ def judged_lines(lines: DataFrame, customer_dim: DataFrame, product_dim: DataFra
 
 
 def refused_lines(judged: DataFrame) -> DataFrame:
+    """The lines with a `reason`, as they were delivered."""
     return judged.where(F.isnotnull("reason")).select(*ORDERS.fields, "reason", "copies", "first_delivered_at")
 
 

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 
 
 def describes_goods() -> Column:
+    """Whether a delivered row is about a product, and not a service charge or a staff note."""
     return is_goods_code("stockcode") & is_catalogue_text("description")
 
 

@@ -9,65 +9,104 @@ from tillhouse.sources.extract import DIMENSIONS, Extract
 
 
 def customer_silver_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanse every customer delivery from bronze CSV files into silver ones."""
+    """Cleanse every customer delivery from bronze CSV files into silver ones.
+
+    One row per delivery and trimmed id, with the code and region of its country. Of several countries the greatest
+    counts; if the reference does not list that one, the customer is left out of that delivery.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS])
     jobs.load_customers(warehouse)
     return warehouse.read_silver(CUSTOMERS)
 
 
 def product_silver_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanse and categorize every product delivery from bronze CSV files into silver ones."""
+    """Cleanse and categorize every product delivery from bronze CSV files into silver ones.
+
+    One row per delivery and stock code, with a positive price and a description that no other code has that day.
+    Related codes share a `product_code`, and the words that they have in common are their `product_category`.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS])
     jobs.load_products(warehouse)
     return warehouse.read_silver(PRODUCTS)
 
 
 def order_silver_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate bronze order files against the stored dimensions and sum their quantities into silver."""
+    """Validate bronze order files against the stored dimensions and sum their quantities into silver.
+
+    One row per invoice, code, time text and customer. Only sales of a current product to a known customer pass, and a
+    line that was delivered several times counts once. Times stay text until the gold load.
+    """
     warehouse = Extract(spark, folder).warehouse(feeds=[ORDERS], gold=DIMENSIONS)
     jobs.load_orders(warehouse)
     return warehouse.read_silver(ORDERS)
 
 
 def product_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanse products so that only well-formed codes with a valid price compete."""
+    """Cleanse products so that only well-formed codes with a valid price compete.
+
+    One row per delivery and stock code. Unlike in the usual load, a badly priced row cannot win a description and then
+    take it along when it is dropped.
+    """
     return products.cleanse_products_strictly(Extract(spark, folder).feed(PRODUCTS))
 
 
 def orders_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the order rows that each validation stage leaves and removes."""
+    """Count the order rows that each validation stage leaves and removes.
+
+    Six rows, from all delivered rows down to the summed silver orders. A jump in `removed` shows which source is at
+    fault.
+    """
     extract = Extract(spark, folder)
     lines = orders.distinct_lines(extract.feed(ORDERS))
     return orders.quality_funnel(orders.judged_lines(lines, extract.customer_dim, extract.product_dim))
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the customer rows that the silver load drops, each with its reason."""
+    """Keep the customer rows that the silver load drops, each with its reason.
+
+    One row per distinct delivered row, with its `copies`. The `reason` is missing_id, missing_country, outranked (by a
+    greater country on that day) or unknown_country.
+    """
     extract = Extract(spark, folder)
     return jobs.quarantine_customers(extract.warehouse(), extract.feed(CUSTOMERS)).read()
 
 
 def product_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the product rows that the silver load drops, each with its reason."""
+    """Keep the product rows that the silver load drops, each with its reason.
+
+    One row per distinct delivered row, with its `copies`. The `reason` is bad_code, missing_price, bad_description,
+    description_taken (by a greater code), code_repeated or bad_price.
+    """
     extract = Extract(spark, folder)
     return jobs.quarantine_products(extract.warehouse(), extract.feed(PRODUCTS)).read()
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the order lines that the silver load refuses, each with its reason."""
+    """Keep the order lines that the silver load refuses, each with its reason.
+
+    One row per distinct line, with its `copies` and first delivery. The `reason` is unreadable_quantity,
+    non_positive_quantity, missing_customer, unknown_customer or unknown_product.
+    """
     extract = Extract(spark, folder)
     return jobs.quarantine_orders(extract.warehouse(gold=DIMENSIONS), extract.feed(ORDERS)).read()
 
 
 def orders_without_invoice_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine silver orders whose invoice number has several customers, and return the rest."""
+    """Quarantine silver orders whose invoice number has several customers, and return the rest.
+
+    Nothing says which of the customers is right, so the whole invoice goes. Orders without an invoice number stay.
+    """
     extract = Extract(spark, folder)
     silver = orders.cleanse_orders(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)
     return jobs.quarantine_invoice_conflicts(extract.warehouse(), silver)
 
 
 def late_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Park sales that came before their customer or product, and release them once both are known."""
+    """Park sales that came before their customer or product, and release them once both are known.
+
+    One row per parked line, with what it was `waiting_for` on the day it arrived. `released_on` is null while it still
+    waits.
+    """
     extract = Extract(spark, folder)
     early = orders.early_lines(
         orders.distinct_lines(extract.feed(ORDERS)),

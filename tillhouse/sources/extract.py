@@ -29,6 +29,8 @@ DIMENSIONS = ("customer_dim", "product_dim")
 
 
 class Extract:
+    """Reads the tables by their declared schemas. Opening one applies the job defaults to the session."""
+
     def __init__(self, spark: SparkSession, folder: str):
         apply_job_defaults(spark)
         self.spark = spark

@@ -27,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder inside the shared one, which lasts until it is removed or the application ends."""
     return OwnFolder(spark, shared_folder(spark), purpose)
 
 

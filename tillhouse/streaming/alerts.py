@@ -52,7 +52,7 @@ def alert_on_invoice_conflicts(warehouse: Warehouse) -> DataStreamWriter:
         new_alerts = least_per(rivals, ["invoiceno"], "detected_at").join(raised, "invoiceno", "left_anti")
         batch.append_to(alerts, new_alerts.select(*raised.columns))
 
-    return each_batch(warehouse, "invoice_conflicts", warehouse.bronze(ORDERS).stream(), sightings, alert)
+    return each_batch(warehouse, "invoice_conflicts", warehouse.bronze(ORDERS).stream(), alert, prepare=sightings)
 
 
 def alert_on_price_drops(warehouse: Warehouse, min_drop: Decimal = Decimal("0.2")) -> DataStreamWriter:
@@ -81,4 +81,4 @@ def alert_on_price_drops(warehouse: Warehouse, min_drop: Decimal = Decimal("0.2"
         latest = batch.rows.groupBy("stockcode").agg(F.max_by("unitprice", "delivery_date").alias("current_price"))
         last_prices.replace(known.join(latest, "stockcode", "left_anti").unionByName(latest), batch.mark)
 
-    return each_batch(warehouse, "price_drops", warehouse.bronze(PRODUCTS).stream(), cleanse_products, alert)
+    return each_batch(warehouse, "price_drops", warehouse.bronze(PRODUCTS).stream(), alert, prepare=cleanse_products)

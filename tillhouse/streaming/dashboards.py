@@ -51,8 +51,8 @@ def quick_returns_table(warehouse: Warehouse) -> PublishedTable:
     return warehouse.result_table("quick_returns", QUICK_RETURNS, month_of="returned_at")
 
 
-def _dated_sales(lines: DataFrame) -> DataFrame:
-    sales = lines.where(is_sale()).dropna(subset=["invoice_ts", "customerid"])
+def _dated_sales(warehouse: Warehouse) -> DataFrame:
+    sales = first_arrivals(warehouse).where(is_sale()).dropna(subset=["invoice_ts", "customerid"])
     return sales.select("invoiceno", "stockcode", "customerid", "invoice_ts", F.col("units").cast("bigint"))
 
 
@@ -71,16 +71,13 @@ def track_hourly_revenue(warehouse: Warehouse) -> DataStreamWriter:
         months = months_in(batch.rows, "invoice_ts")
         batch.add_to_totals(hourly_revenue_table(warehouse), sales, ["invoice_hour", "country"], months)
 
-    return each_batch(warehouse, "hourly_revenue", first_arrivals(warehouse), _dated_sales, add)
+    return each_batch(warehouse, "hourly_revenue", _dated_sales(warehouse), add)
 
 
 def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10) -> DataStreamWriter:
     """Keep the best-selling products of every window of `days`, from a silver table of daily units."""
     first_window = F.date_sub("day", days - 1)
 
-    def by_day(lines: DataFrame) -> DataFrame:
-        return _dated_sales(lines).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
-
     def rerank(batch: Batch) -> None:
         sales = accepted_lines(batch.rows, *warehouse.dimensions()).drop("customerid")
         months = months_spanned(batch.rows, first_window, "day")
@@ -95,15 +92,16 @@ def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10
         totals = affected.groupBy("window_start", "stockcode").agg(F.sum("units").alias("units"))
         trending.rewrite(months, lambda _: top_ranks(totals, "units", ranks, ["window_start"]), batch.mark)
 
-    return each_batch(warehouse, "trending_products", first_arrivals(warehouse), by_day, rerank)
+    by_day = _dated_sales(warehouse).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
+    return each_batch(warehouse, "trending_products", by_day, rerank)
 
 
 def track_customer_sessions(warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep each customer's buying sessions. Those near new lines are rebuilt, which may join several."""
     time = F.col("invoice_ts")
 
-    def sum_invoices(lines: DataFrame) -> DataFrame:
-        invoices = _dated_sales(lines).groupBy("customerid", "invoice_ts", "invoiceno")
+    def sum_invoices(sales: DataFrame) -> DataFrame:
+        invoices = sales.groupBy("customerid", "invoice_ts", "invoiceno")
         return invoices.agg(F.count("*").alias("line_count"), F.sum("units").alias("units"))
 
     def rebuild(batch: Batch) -> None:
@@ -126,7 +124,7 @@ def track_customer_sessions(warehouse: Warehouse, gap_minutes: int = 30) -> Data
                 batch.mark,
             )
 
-    return each_batch(warehouse, "customer_sessions", first_arrivals(warehouse), sum_invoices, rebuild)
+    return each_batch(warehouse, "customer_sessions", _dated_sales(warehouse), rebuild, prepare=sum_invoices)
 
 
 def _spans_to_rebuild(new_activity: DataFrame, sessions: PublishedTable, gap_minutes: int) -> DataFrame:
@@ -187,4 +185,5 @@ def track_quick_returns(warehouse: Warehouse) -> DataStreamWriter:
                 batch.mark,
             )
 
-    return each_batch(warehouse, "quick_returns", first_arrivals(warehouse), returns.movements, rematch)
+    with_customer = first_arrivals(warehouse).where(F.isnotnull("customerid"))
+    return each_batch(warehouse, "quick_returns", with_customer, rematch, prepare=returns.movements)

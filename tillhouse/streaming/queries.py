@@ -19,60 +19,93 @@ def _replayed(extract: Extract, feed: Feed, job: StreamJob, gold: Iterable[str]
 
 
 def stream_order_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate order files as they arrive, and pass each good line on exactly once."""
+    """Validate order files as they arrive, and pass each good line on exactly once.
+
+    Returns the silver table: one row per accepted line as delivered, with its `units` and `invoice_ts` as read. Refused
+    lines go to a quarantine.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, loads.validate_orders, DIMENSIONS)
     return loads.accepted_lines_table(warehouse).read()
 
 
 def stream_order_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge order files into the fact as they arrive, counting late and re-sent lines once."""
+    """Merge order files into the fact as they arrive, counting late and re-sent lines once.
+
+    Returns the whole fact, one row per invoice, code and customer. Readers see each batch wholly or not at all.
+    """
     return _replayed(Extract(spark, folder), ORDERS, loads.merge_orders, GOLD_TABLES).order_fact().read()
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanse customer files as they arrive and upsert them into the dimension."""
+    """Cleanse customer files as they arrive and upsert them into the dimension.
+
+    Returns the dimension that the batch load would give, in whatever order the days arrive.
+    """
     warehouse = _replayed(Extract(spark, folder), CUSTOMERS, loads.upsert_customers, ["customer_dim"])
     return warehouse.customer_dim().read()
 
 
 def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanse product files as they arrive and extend the history of prices and descriptions."""
+    """Cleanse product files as they arrive and extend the history of prices and descriptions.
+
+    Returns every version. Two changes in one batch give two versions.
+    """
     warehouse = _replayed(Extract(spark, folder), PRODUCTS, loads.extend_product_history, ["product_dim"])
     # Stored repeats are only merged by a write, and deliveries that change nothing cause none.
     return warehouse.product_dim().read().distinct()
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep revenue per invoice hour and country up to date, also for late orders."""
+    """Keep revenue per invoice hour and country up to date, also for late orders.
+
+    Returns one row per hour and country with sales, at current prices.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_hourly_revenue, DIMENSIONS)
     return as_doubles(dashboards.hourly_revenue_table(warehouse).read(), "revenue")
 
 
 def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the ten best-selling products of every seven-day window."""
+    """Keep the ten best-selling products of every seven-day window.
+
+    Returns one row per window and product on the ten ranks by units, with ties. A window starts on every day.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_trending_products, DIMENSIONS)
     return dashboards.trending_products_table(warehouse).read()
 
 
 def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Group each customer's orders into buying sessions, joining those that a late order bridges."""
+    """Group each customer's orders into buying sessions, joining those that a late order bridges.
+
+    Returns one row per session. A session ends after more than 30 minutes without a line.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_customer_sessions)
     return dashboards.customer_sessions_table(warehouse).read()
 
 
 def stream_quick_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag returns within a day of a sale, which are likely cancellations."""
+    """Flag returns within a day of a sale, which are likely cancellations.
+
+    Returns one row per such return, with the units that the customer bought of the product in the 24 hours before, and
+    when it last did.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_quick_returns)
     return dashboards.quick_returns_table(warehouse).read()
 
 
 def stream_invoice_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise one alert for each invoice number that is delivered under a second customer."""
+    """Raise one alert for each invoice number that is delivered under a second customer.
+
+    Returns the alerts, each with the invoice's first two customers and when they were first delivered.
+    """
     warehouse = _replayed(Extract(spark, folder), ORDERS, alerts.alert_on_invoice_conflicts)
     return alerts.invoice_conflicts_table(warehouse).read()
 
 
 def stream_price_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert for each delivered price that is at least a fifth below the one before."""
+    """Raise an alert for each delivered price that is at least a fifth below the one before.
+
+    Returns the alerts, one per product and delivery. A product's first delivery is compared with its stored current
+    price.
+    """
     warehouse = _replayed(Extract(spark, folder), PRODUCTS, alerts.alert_on_price_drops, ["product_dim"])
     return alerts.price_drops_table(warehouse).read()
