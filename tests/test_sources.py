@@ -33,6 +33,14 @@ def test_bronze_files_are_stamped_by_their_folder_or_their_last_column(warehouse
     assert rows(warehouse.bronze(CUSTOMERS).read()) == expected
 
 
+def test_held_rows_are_not_seen_until_they_are_released(warehouse):
+    bronze = warehouse.bronze(CUSTOMERS)
+    held = bronze.hold(frame(CUSTOMERS.schema, ("1", "Spain", "2024-01-02")))
+    assert rows(bronze.read()) == []
+    bronze.release(held)
+    assert rows(bronze.read()) == [("1", "Spain", "2024-01-02")]
+
+
 def test_unstamped_windows_files_take_the_given_delivery_date(warehouse):
     bronze = replace(warehouse, delivered="2024-05-06").bronze(CUSTOMERS)
     Path(bronze.path).mkdir()

@@ -27,7 +27,9 @@ class PriceBook:
         )
         self._last_page = seen["last_change"] if seen["is_long"] else None
         pages = F.sequence(self._page("from_day"), self._page(F.date_sub("to_day", 1)))
-        self._periods = periods.drop("cut").withColumn("page", F.explode(pages))
+        paged = periods.drop("cut").withColumn("page", F.explode(pages))
+        # Spark's size estimate ignores what `explode` adds, and it would broadcast by that estimate.
+        self._periods = materialize(paged) if self._last_page else paged
 
     def priced_on(self, rows: DataFrame, day: Column, how: str = "inner") -> DataFrame:
         """Add the `eff_start_date` and `unitprice` of the version in force on each row's `day`."""

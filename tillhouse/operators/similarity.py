@@ -68,7 +68,8 @@ def _pairs_by_remainder(sets: DataFrame, threshold: Fraction) -> DataFrame:
     seekers = remainders.where(F.col("removed") > 0).select(
         F.col("tokens").alias("seeker"), "remainder", F.explode(partner_removed).alias("removed")
     )
-    met = seekers.join(remainders, ["remainder", "removed"]).where(F.col("seeker") != F.col("tokens"))
+    # Never a broadcast: Spark's size estimate does not know that a set has up to a hundred remainders.
+    met = seekers.hint("merge").join(remainders, ["remainder", "removed"]).where(F.col("seeker") != F.col("tokens"))
     return met.select(*_in_order("seeker", "tokens"))
 
 

@@ -1,6 +1,6 @@
 """The streaming jobs by name."""
 
-from tillhouse.streaming import alerts, dashboards, loads
+from tillhouse.streaming import alerts, dashboards, loads, returns, sessions
 from tillhouse.streaming.replay import StreamJob
 
 STREAMS: dict[str, StreamJob] = {
@@ -10,8 +10,8 @@ STREAMS: dict[str, StreamJob] = {
     "product_history": loads.extend_product_history,
     "hourly_revenue": dashboards.track_hourly_revenue,
     "trending_products": dashboards.track_trending_products,
-    "customer_sessions": dashboards.track_customer_sessions,
-    "quick_returns": dashboards.track_quick_returns,
+    "customer_sessions": sessions.track_customer_sessions,
+    "quick_returns": returns.track_quick_returns,
     "invoice_conflicts": alerts.alert_on_invoice_conflicts,
     "price_drops": alerts.alert_on_price_drops,
 }

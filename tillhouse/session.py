@@ -12,8 +12,9 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting the order lines, where every partition of the other side has been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Order data compresses about tenfold, so files of a few megabytes are already worth splitting.
+    # Order data compresses about tenfold, so a few megabytes of files or shuffle are already worth spreading.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every distinct order line, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

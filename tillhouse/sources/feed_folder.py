@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import empty_as_null
 from tillhouse.schemas import Feed
 from tillhouse.sources.csv_files import READ_OPTIONS, csv_writer
-from tillhouse.sources.files import data_files
+from tillhouse.sources.files import data_files, rename
 
 MIN_ROWS_PER_FILE = 20_000
 
@@ -47,15 +48,30 @@ class FeedFolder:
 
     def stream(self) -> DataFrame:
         """The files as they land. They must be stamped in one way, and those of a delivery appear together."""
-        reader = self.spark.readStream.options(**READ_OPTIONS, multiLine=self.quoted_line_breaks)
-        return self._typed(reader.schema(self._stamped_schema).csv(self.path))
+        reader = self.spark.readStream.options(**self._options)
+        visible = f"{self.path}/[^_.]*"
+        return self._typed(reader.schema(self._stamped_schema).csv(visible))
 
     def land(self, rows: DataFrame) -> None:
-        """Add rows as new files, one for every core if there are enough, for instance to load an archive again."""
+        """Deliver rows as new files that all appear at once, for instance to load an archive again."""
+        self.release(self.hold(rows))
+
+    def hold(self, rows: DataFrame) -> str:
+        """Write rows to a hidden subfolder, with a file for every core if there are enough, and return its name."""
+        name = f"landed-{uuid4().hex}"
         stamp = [] if self.delivered else [F.col(self.feed.stamp).cast("string")]
         rows_per_core = rows.count() // self.spark.sparkContext.defaultParallelism + 1
         writer = csv_writer(rows.select(*self.feed.fields, *stamp), max(rows_per_core, MIN_ROWS_PER_FILE))
-        writer.mode("append").save(self.path)
+        writer.save(f"{self.path}/_{name}")
+        return name
+
+    def release(self, name: str) -> None:
+        """Let loads and streams see the rows that are held under `name`."""
+        rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
+
+    @property
+    def _options(self) -> dict:
+        return {**READ_OPTIONS, "multiLine": self.quoted_line_breaks, "basePath": self.path}
 
     @property
     def _stamped_schema(self) -> str:
@@ -63,7 +79,7 @@ class FeedFolder:
 
     def _read(self, names: Collection[str], stamp: str | None = None) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in sorted(names)]
-        reader = self.spark.read.options(**READ_OPTIONS, multiLine=self.quoted_line_breaks, basePath=self.path)
+        reader = self.spark.read.options(**self._options)
         if stamp is None:
             return self._typed(reader.schema(self._stamped_schema).csv(paths))
         return self._typed(reader.schema(self.feed.text_schema).csv(paths).withColumn(self.feed.stamp, F.lit(stamp)))

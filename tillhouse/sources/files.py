@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`, without hidden and marker files. A missing folder has none."""
     filesystem, location = _locate(spark, folder)

@@ -1,38 +1,24 @@
-"""Streams that keep live results, and correct them when late lines arrive.
+"""Live revenue and best-sellers, corrected when late lines arrive.
 
 Results are kept by month, and a batch rewrites only the months that its lines can affect.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import hour_start, month_start
+from tillhouse.functions.dates import hour_start
 from tillhouse.gold.orders import lines_as_fact_rows
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranks
-from tillhouse.operators.sessions import with_session_start
-from tillhouse.reports import returns
 from tillhouse.reports.sales import at_current_prices, with_country
-from tillhouse.silver.orders import accepted_lines, is_sale
+from tillhouse.silver.orders import accepted_lines
 from tillhouse.sources.published import PublishedTable, month_label, months_in, months_spanned
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import first_arrivals
+from tillhouse.streaming.arrivals import dated_sales
 from tillhouse.streaming.batches import Batch, each_batch
 
-HOURLY_REVENUE = (
-    "invoice_hour timestamp_ntz, country string, line_count bigint, units bigint, revenue decimal(38,3)"
-)
+HOURLY_REVENUE = "invoice_hour timestamp_ntz, country string, line_count bigint, units bigint, revenue decimal(38,3)"
+DAILY_UNITS = "day date, stockcode string, units bigint"
 TRENDING_PRODUCTS = "window_start date, stockcode string, units bigint, rank int"
-CUSTOMER_SESSIONS = (
-    "customerid string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "invoices bigint, line_count bigint, units bigint"
-)
-QUICK_RETURNS = (
-    "invoiceno string, stockcode string, customerid string, returned_at timestamp_ntz, "
-    "returned_units bigint, last_sold_at timestamp_ntz, sold_units bigint"
-)
 
 
 def hourly_revenue_table(warehouse: Warehouse) -> PublishedTable:
@@ -43,19 +29,6 @@ def trending_products_table(warehouse: Warehouse) -> PublishedTable:
     return warehouse.result_table("trending_products", TRENDING_PRODUCTS, month_of="window_start")
 
 
-def customer_sessions_table(warehouse: Warehouse) -> PublishedTable:
-    return warehouse.result_table("customer_sessions", CUSTOMER_SESSIONS, month_of="session_end")
-
-
-def quick_returns_table(warehouse: Warehouse) -> PublishedTable:
-    return warehouse.result_table("quick_returns", QUICK_RETURNS, month_of="returned_at")
-
-
-def _dated_sales(warehouse: Warehouse) -> DataFrame:
-    sales = first_arrivals(warehouse).where(is_sale()).dropna(subset=["invoice_ts", "customerid"])
-    return sales.select("invoiceno", "stockcode", "customerid", "invoice_ts", F.col("units").cast("bigint"))
-
-
 def track_hourly_revenue(warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, units and revenue at current prices per invoice hour and country."""
 
@@ -71,119 +44,32 @@ def track_hourly_revenue(warehouse: Warehouse) -> DataStreamWriter:
         months = months_in(batch.rows, "invoice_ts")
         batch.add_to_totals(hourly_revenue_table(warehouse), sales, ["invoice_hour", "country"], months)
 
-    return each_batch(warehouse, "hourly_revenue", _dated_sales(warehouse), add)
+    return each_batch(warehouse, "hourly_revenue", dated_sales(warehouse), add)
 
 
 def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10) -> DataStreamWriter:
-    """Keep the best-selling products of every window of `days`, from a silver table of daily units."""
+    """Keep the best-selling products of every window of `days`.
+
+    A silver table keeps daily units, so it is these sums that are copied into their windows, and not the lines.
+    """
     first_window = F.date_sub("day", days - 1)
 
     def rerank(batch: Batch) -> None:
-        sales = accepted_lines(batch.rows, *warehouse.dimensions()).drop("customerid")
+        daily = warehouse.silver_table("daily_units", DAILY_UNITS, month_of="day")
+        sales = accepted_lines(batch.rows, *warehouse.dimensions()).select("day", "stockcode", "units")
         months = months_spanned(batch.rows, first_window, "day")
-        daily = warehouse.silver_table("daily_units", sales.schema, month_of="day")
         batch.add_to_totals(daily, sales, ["day", "stockcode"], months)
-        trending = trending_products_table(warehouse)
-        if batch.is_in(trending):
-            return
+
+        # Every window that starts in those months is ranked again, and the last ones reach into the next month.
         covered = months_spanned(batch.rows, first_window, F.date_add(F.last_day("day"), days - 1))
         windows = daily.read(covered).withColumn("window_start", F.explode(F.sequence(first_window, "day")))
-        affected = windows.where(month_label("window_start").isin(months))
-        totals = affected.groupBy("window_start", "stockcode").agg(F.sum("units").alias("units"))
-        trending.rewrite(months, lambda _: top_ranks(totals, "units", ranks, ["window_start"]), batch.mark)
+        totals = (
+            windows.where(month_label("window_start").isin(months))
+            .groupBy("window_start", "stockcode")
+            .agg(F.sum("units").alias("units"))
+        )
+        ranked = top_ranks(totals, "units", ranks, within=["window_start"])
+        batch.rewrite(trending_products_table(warehouse), months, lambda _: ranked)
 
-    by_day = _dated_sales(warehouse).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
+    by_day = dated_sales(warehouse).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
     return each_batch(warehouse, "trending_products", by_day, rerank)
-
-
-def track_customer_sessions(warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
-    """Keep each customer's buying sessions. Those near new lines are rebuilt, which may join several."""
-    time = F.col("invoice_ts")
-
-    def sum_invoices(sales: DataFrame) -> DataFrame:
-        invoices = sales.groupBy("customerid", "invoice_ts", "invoiceno")
-        return invoices.agg(F.count("*").alias("line_count"), F.sum("units").alias("units"))
-
-    def rebuild(batch: Batch) -> None:
-        activity = warehouse.silver_table("customer_activity", month_of="invoice_ts")
-        batch.append_to(activity, batch.rows)
-        sessions = customer_sessions_table(warehouse)
-        if batch.is_in(sessions):
-            return
-        with staged(warehouse.spark, _spans_to_rebuild(batch.rows, sessions, gap_minutes)) as spans:
-            since, until = F.col("since"), F.col("until")
-            months = months_spanned(spans, since, until)
-            affected = lookup(
-                activity.read(months), spans, "customerid", "left_semi", where=time.between(since, until)
-            )
-            rebuilt = _sessions(affected, gap_minutes)
-            replaced = F.col("session_end").between(since, until)
-            sessions.rewrite(
-                months,
-                lambda kept: lookup(kept, spans, "customerid", "left_anti", where=replaced).unionByName(rebuilt),
-                batch.mark,
-            )
-
-    return each_batch(warehouse, "customer_sessions", _dated_sales(warehouse), rebuild, prepare=sum_invoices)
-
-
-def _spans_to_rebuild(new_activity: DataFrame, sessions: PublishedTable, gap_minutes: int) -> DataFrame:
-    """Per customer and month, the time span of its new activity, widened to the sessions that it touches."""
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    spans = new_activity.groupBy("customerid", month_start("invoice_ts")).agg(
-        F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last")
-    )
-    spans = spans.select("customerid", "first", "last")
-    earliest = new_activity.select(month_label(F.min("invoice_ts") - gap)).first()[0]
-    recent = sessions.read([month for month in sessions.folders if month >= earliest])
-    near = (F.col("session_end") >= F.col("first") - gap) & (F.col("session_start") <= F.col("last") + gap)
-    touched = lookup(recent, spans, "customerid", where=near)
-    return (
-        spans.unionByName(touched, allowMissingColumns=True)
-        .groupBy("customerid", "first", "last")
-        .agg(
-            F.least("first", F.min("session_start")).alias("since"),
-            F.greatest("last", F.max("session_end")).alias("until"),
-        )
-        .select("customerid", "since", "until")
-    )
-
-
-def _sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
-    return (
-        with_session_start(activity, "customerid", "invoice_ts", gap_minutes)
-        .groupBy("customerid", "session_start")
-        .agg(
-            F.max("invoice_ts").alias("session_end"),
-            F.count_distinct("invoiceno").alias("invoices"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("units").alias("units"),
-        )
-    )
-
-
-def track_quick_returns(warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the returns that follow a sale within a day, whichever of the two is delivered first."""
-    day = F.to_date("invoice_ts")
-
-    def rematch(batch: Batch) -> None:
-        movements = warehouse.silver_table("stock_movements", month_of="invoice_ts")
-        batch.append_to(movements, batch.rows)
-        flagged = quick_returns_table(warehouse)
-        if batch.is_in(flagged):
-            return
-        months = months_spanned(batch.rows, day, day + 1)
-        nearby = movements.read(months_spanned(batch.rows, month_start(day) - 1, day + 1))
-        returned = nearby.where(F.isnotnull("returned")).select(*returns.PURCHASE).distinct()
-        touched = returned.join(batch.rows.select(*returns.PURCHASE).distinct(), list(returns.PURCHASE))
-        with staged(warehouse.spark, touched) as purchases:
-            matched = returns.quick_returns(lookup(nearby, purchases, returns.PURCHASE, "left_semi"))
-            found = matched.where(month_label("returned_at").isin(months))
-            flagged.rewrite(
-                months,
-                lambda kept: lookup(kept, purchases, returns.PURCHASE, "left_anti").unionByName(found),
-                batch.mark,
-            )
-
-    with_customer = first_arrivals(warehouse).where(F.isnotnull("customerid"))
-    return each_batch(warehouse, "quick_returns", with_customer, rematch, prepare=returns.movements)

@@ -8,7 +8,7 @@ from tillhouse.reports.sales import as_doubles
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.extract import DIMENSIONS, GOLD_TABLES, Extract
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import alerts, dashboards, loads
+from tillhouse.streaming import alerts, dashboards, loads, returns, sessions
 from tillhouse.streaming.replay import StreamJob, replay
 
 
@@ -78,8 +78,8 @@ def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per session. A session ends after more than 30 minutes without a line.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_customer_sessions)
-    return dashboards.customer_sessions_table(warehouse).read()
+    warehouse = _replayed(Extract(spark, folder), ORDERS, sessions.track_customer_sessions)
+    return sessions.customer_sessions_table(warehouse).read()
 
 
 def stream_quick_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +88,8 @@ def stream_quick_returns(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per such return, with the units that the customer bought of the product in the 24 hours before, and
     when it last did.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_quick_returns)
-    return dashboards.quick_returns_table(warehouse).read()
+    warehouse = _replayed(Extract(spark, folder), ORDERS, returns.track_quick_returns)
+    return returns.quick_returns_table(warehouse).read()
 
 
 def stream_invoice_conflicts(spark: SparkSession, folder: str) -> DataFrame:
