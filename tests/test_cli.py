@@ -15,7 +15,7 @@ FILES = {
 }
 
 
-def test_a_run_loads_unstamped_files_and_sql_reads_the_result(warehouse, tmp_path, capsys):
+def test_a_run_loads_unstamped_files_and_queries_read_the_result(warehouse, tmp_path, capsys):
     for feed, text in FILES.items():
         Path(warehouse.bronze(feed).path).mkdir()
         Path(warehouse.bronze(feed).path, "today.csv").write_text(text)
@@ -26,6 +26,19 @@ def test_a_run_loads_unstamped_files_and_sql_reads_the_result(warehouse, tmp_pat
     main(["sql", str(tmp_path), "SELECT description, quantity FROM order_fact JOIN product_dim USING (stockcode)"])
     assert "|TIN, SMALL |3 " in capsys.readouterr().out
 
+    main(["query", "price_band_sales", str(tmp_path)])
+    assert "|Avgvalueproduct|2.5|3|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_an_ingested_file_with_moved_columns_reaches_gold(warehouse, tmp_path):
+    (tmp_path / "landing/customer").mkdir(parents=True)
+    # The unclosed quote is made up for the test.
+    (tmp_path / "landing/customer/a.csv").write_text('Country,VAT,CustomerID\nUSA,x,1\n"Spain,x,2\n')
+    main(["ingest", str(tmp_path), f"{tmp_path}/landing", "--deliver-as", "2024-07-01"])
+    main(["run", str(tmp_path), "--job", "customer_gold_load", "--job", "customer_silver_load"])
+    loaded = warehouse.customer_dim().read().select("customerid", "country", "record_insert_date")
+    assert rows(loaded) == [("1", "United States", "2024-07-01")]
+
 
 def test_an_import_casts_columns_and_never_overwrites_a_table(warehouse, tmp_path):
     layout = "UnitPrice string, Supplier string, StockCode string, Description string, eff_start_date date, "

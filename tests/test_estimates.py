@@ -3,14 +3,16 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import connect, rows
+from tillhouse.mining import queries as mining
 from tillhouse.quality import queries as quality
 from tillhouse.quality.fact import audit_sample
 from tillhouse.reports import queries as reports
-from tillhouse.sources.extract import FEED_TABLES, Extract
+from tillhouse.sources.extract import FEED_TABLES, open_extract
 from tillhouse.statements import statement
 
 
@@ -74,6 +76,17 @@ def test_quantiles_are_invoice_values_of_nearly_the_right_rank(spark, folder):
             assert sum(value <= quantile for value in values) / len(values) >= share - 0.005
 
 
+def test_centrality_is_within_a_percent_of_the_exact_page_rank(spark, odd_extract):
+    links = connect(odd_extract).sql(statement("product_links")).fetchall()
+    codes, partners, scores = zip(*rows(mining.product_centrality(spark, odd_extract)))
+    weights = np.zeros((len(codes), len(codes)))
+    for code, partner, baskets in links:
+        weights[codes.index(code), codes.index(partner)] = baskets
+    exact = np.linalg.solve(np.eye(len(codes)) - 0.85 * weights / weights.sum(axis=0), np.ones(len(codes)))
+    assert list(partners) == list((weights > 0).sum(axis=0))
+    assert scores == pytest.approx(exact / exact.sum(), rel=0.01)
+
+
 def test_the_sample_is_a_hundredth_of_each_months_whole_invoices(spark, folder):
     invoices = connect(folder).sql("""
         SELECT invoiceno, date_trunc('month', max(invoicedate))::DATE::VARCHAR AS month, count(*), sum(quantity)
@@ -88,7 +101,7 @@ def test_the_sample_is_a_hundredth_of_each_months_whole_invoices(spark, folder):
 
 
 def test_the_sample_depends_on_its_seed_and_not_on_row_order(spark, data_dir):
-    order_fact = Extract(spark, str(data_dir / "sf0.01")).order_fact
+    order_fact = open_extract(spark, str(data_dir / "sf0.01")).order_fact
     sample = rows(audit_sample(order_fact))
     assert rows(audit_sample(order_fact.orderBy(F.rand(1)).repartition(5))) == sample
     assert rows(audit_sample(order_fact, seed=1)) != sample

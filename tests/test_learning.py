@@ -12,7 +12,7 @@ from tillhouse.catalog import queries_of
 from tillhouse.learning import anomalies, customers, demand, descriptions
 from tillhouse.learning.holdout import aged_lines
 from tillhouse.schemas import ORDER_FACT, PRODUCT_DIM
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import open_extract
 from tillhouse.statements import statement
 
 MODELS = queries_of("learning")
@@ -137,7 +137,7 @@ def test_odd_data_gives_finite_results(learned, name):
 
 @pytest.mark.parametrize(("predict", "days"), [(customers.repeat_purchases, 90), (demand.forecast_demand, 28)])
 def test_held_out_lines_do_not_affect_a_prediction(spark, data_dir, predict, days):
-    order_fact = Extract(spark, str(data_dir / "sf0.001")).order_fact
+    order_fact = open_extract(spark, str(data_dir / "sf0.001")).order_fact
     forgeries = {"customerid": "someone", "stockcode": "something", "quantity": 999}
     forged = aged_lines(order_fact).withColumns(
         {name: F.when(F.col("age") < days, value).otherwise(F.col(name)) for name, value in forgeries.items()}

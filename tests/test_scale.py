@@ -9,10 +9,10 @@ from tests.support import deliver, plan_of, settings
 from tillhouse.gold.orders import within_span
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.reports import prices, revenue
+from tillhouse.reports import prices, products, revenue
 from tillhouse.schemas import ORDERS
 from tillhouse.silver.orders import is_sale
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import open_extract
 from tillhouse.streaming.arrivals import first_arrivals
 from tillhouse.streaming.batches import each_batch
 
@@ -37,7 +37,7 @@ def skewed(spark):
 
 @pytest.fixture
 def extract(spark, data_dir):
-    return Extract(spark, str(data_dir / "sf0.001"))
+    return open_extract(spark, str(data_dir / "sf0.001"))
 
 
 def assert_evenly_spread(result):
@@ -89,6 +89,11 @@ def test_total_revenue_reuses_the_sums_per_country(extract):
     assert re.search(r"ReusedExchange .*\nOutput \[\d+\]: \[country", final_plan(report))
 
 
+def test_the_scan_can_skip_all_but_the_last_months(extract):
+    plan = plan_of(products.last_month_product_sales(extract.order_fact))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(invoicedate,", plan)
+
+
 def test_a_merge_lets_the_scan_skip_other_invoices(extract):
     plan = plan_of(extract.order_fact.where(within_span("3", "4")))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(invoiceno,3\),LessThanOrEqual\(invoiceno,4\)", plan)

@@ -20,7 +20,8 @@ SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [None, "", " a ", "\ta", "a,b", '"', '""', 'a"b', "a\\", '\\"', "#a", "é😀", "a\nb", "a\r\nb", "a\r", "\n"]
+    texts = [None, "", " a ", "\ta", "a,b", '"', '""', 'a"b', "a\\", '\\"', "#a", "é😀", "\ufeffa", "a\0b", "\0"]
+    texts += ["a\nb", "a\r\nb", "a\r", "\n", "a\u2028b"]
     written = frame("first string, second string", *[(one, other) for one in texts for other in texts])
     write_csv(written, str(tmp_path / "texts"))
     assert rows(read_csv(spark, str(tmp_path / "texts"), written.schema)) == rows(written)

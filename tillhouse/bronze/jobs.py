@@ -5,11 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.countries import country_reference, read_country_documents
+from tillhouse.bronze.countries import country_reference
 from tillhouse.bronze.landing import LINE_COLUMNS, VALUE_COLUMNS, parse_lines
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import FEEDS
+from tillhouse.schemas import FEEDS, Feed
 from tillhouse.session import run_together
+from tillhouse.sources.country_documents import read_country_documents
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
@@ -40,19 +41,30 @@ def malformed_table(warehouse: Warehouse) -> PublishedTable:
     return warehouse.quarantine_table("malformed_lines")
 
 
-def ingest_lines(warehouse: Warehouse, landing_lines: DataFrame) -> None:
+def ingest_lines(warehouse: Warehouse, landing_lines: DataFrame, deliver_as: str | None = None) -> None:
     """Add well-formed lines to their feed's all-text table and malformed ones to the quarantine.
 
-    Every table skips the files that it already holds, so a run can be repeated wherever it stopped.
+    Every table skips the files that it already holds, so a run can be repeated wherever it stopped. With `deliver_as`,
+    the new lines also become a delivery of that date, which the next silver load takes.
     """
-    malformed = F.col("malformed")
+
+    def add(table: PublishedTable, lines: DataFrame, feed: Feed | None = None) -> None:
+        if table.exists:
+            lines = lookup(lines, table.read().select("file_name").distinct(), "file_name", "left_anti")
+        if feed and deliver_as:
+            warehouse.bronze(feed).land(lines.withColumn(feed.stamp, F.lit(deliver_as)))
+        table.append(lines)
+
+    malformed, source = F.col("malformed"), F.col("feed")
     parsed = parse_lines(landing_lines).withColumn("line_text", F.when(malformed, F.col("line_text")))
-    belongs_to = {name: F.col("feed") == name for name in FEED_NAMES} | {OTHER_FEEDS: ~F.col("feed").isin(*FEED_NAMES)}
     with staged(warehouse.spark, parsed) as lines:
         well_formed = lines.where(~malformed).select(*LINE_COLUMNS, *VALUE_COLUMNS)
-        shares = {ingested_table(warehouse, name): well_formed.where(belongs) for name, belongs in belongs_to.items()}
-        shares[malformed_table(warehouse)] = lines.where(malformed).select(*LINE_COLUMNS, "line_text")
-        run_together(warehouse.spark, [partial(_add_new_files, table, share) for table, share in shares.items()])
+        shares = [
+            *[(ingested_table(warehouse, feed.name), well_formed.where(source == feed.name), feed) for feed in FEEDS],
+            (ingested_table(warehouse, OTHER_FEEDS), well_formed.where(~source.isin(*FEED_NAMES))),
+            (malformed_table(warehouse), lines.where(malformed).select(*LINE_COLUMNS, "line_text")),
+        ]
+        run_together(warehouse.spark, [partial(add, *share) for share in shares])
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:
@@ -62,9 +74,3 @@ def ingested_lines(warehouse: Warehouse) -> DataFrame:
     malformed = malformed_table(warehouse).read().withColumn("malformed", F.lit(True))
     lines = well_formed.unionByName(malformed, allowMissingColumns=True)
     return lines.select(*LINE_COLUMNS, "malformed", *VALUE_COLUMNS)
-
-
-def _add_new_files(table: PublishedTable, lines: DataFrame) -> None:
-    if table.exists:
-        lines = lookup(lines, table.read().select("file_name").distinct(), "file_name", "left_anti")
-    table.append(lines)

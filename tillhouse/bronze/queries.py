@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze import jobs, landing
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import open_extract
 
 
 def country_reference_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,7 +12,7 @@ def country_reference_load(spark: SparkSession, folder: str) -> DataFrame:
     One row per country name. Its region is its first continent. Broken or incomplete documents are skipped, so that one
     bad answer cannot stop the customer load.
     """
-    return jobs.load_countries(Extract(spark, folder).warehouse()).read()
+    return jobs.load_countries(open_extract(spark, folder).warehouse()).read()
 
 
 def bronze_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def bronze_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     One row per non-empty data line, read back from the written tables. Values are untrimmed text, and null where the
     file has no such column or the line is `malformed`.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     warehouse = extract.warehouse()
     jobs.ingest_lines(warehouse, extract.landing_lines)
     return jobs.ingested_lines(warehouse)
@@ -32,4 +32,4 @@ def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per file with a header. Names are compared without case, quotes or padding, and listed with commas.
     """
-    return landing.schema_drift(Extract(spark, folder).landing_lines)
+    return landing.schema_drift(open_extract(spark, folder).landing_lines)

@@ -50,7 +50,7 @@ def _stream(options: Namespace) -> None:
 def _ingest(options: Namespace) -> None:
     """Parse landed CSV files by their own headers, and quarantine malformed lines."""
     warehouse = _warehouse(options)
-    ingest_lines(warehouse, read_landing_lines(warehouse.spark, options.folder))
+    ingest_lines(warehouse, read_landing_lines(warehouse.spark, options.folder), options.deliver_as)
 
 
 def _import(options: Namespace) -> None:
@@ -83,7 +83,7 @@ def _sql(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    """Run a query on an extract, and show or save its result."""
+    """Run a query on an extract or a warehouse, and show or save its result."""
     result = catalog.all_queries()[options.name](_session(), options.extract)
     if options.output:
         result.write.parquet(options.output)
@@ -146,7 +146,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="name", help="one of %(choices)s")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
 
-    add("ingest", _ingest, warehouse).add_argument("folder", help="with one subfolder per feed")
+    ingest = add("ingest", _ingest, warehouse)
+    ingest.add_argument("folder", help="with one subfolder per feed")
+    ingest.add_argument("--deliver-as", metavar="DAY", help="also hand the good lines to the next load")
+
     importing = add("import", _import, warehouse)
     importing.add_argument("table", choices=GOLD_TABLES)
     importing.add_argument("folder")
@@ -158,7 +161,7 @@ def _parser() -> ArgumentParser:
     named_query = ArgumentParser(add_help=False)
     named_query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
     query = add("query", _query, named_query)
-    query.add_argument("extract", help="the folder of the extract's Parquet tables")
+    query.add_argument("extract", help="the folder of an extract, or the root of a warehouse")
     query.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
     add("list", _list)
     add("describe", _describe, named_query)

@@ -13,7 +13,7 @@ from tillhouse.silver.categories import common_words, with_product_code
 from tillhouse.silver.customers import cleanse_customers
 from tillhouse.silver.orders import cleanse_orders
 from tillhouse.silver.products import cleanse_products
-from tillhouse.sources.extract import GOLD_TABLES, Extract
+from tillhouse.sources.extract import GOLD_TABLES, Extract, open_extract
 from tillhouse.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def customer_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     Returns the whole dimension, one row per customer. A delivered customer has its latest country, and that delivery's
     day as `record_update_date`. Nobody is ever deleted.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS], gold=["customer_dim"])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[CUSTOMERS], gold=["customer_dim"])
     silver_jobs.load_customers(warehouse)
     jobs.load_customers(warehouse)
     return warehouse.customer_dim().read()
@@ -44,7 +44,7 @@ def product_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     next. Stored versions gain `product_code` and `product_category` as nulls, so a code's first delivery is always a
     change.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS], gold=["product_dim"])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[PRODUCTS], gold=["product_dim"])
     silver_jobs.load_products(warehouse)
     loaded = jobs.load_products(warehouse)
     versions = warehouse.product_dim().read()
@@ -58,7 +58,7 @@ def order_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     Returns the whole fact, one row per invoice, code and customer, with the sum of its distinct rows' quantities and
     their latest time. An unreadable time is null.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[ORDERS], gold=GOLD_TABLES)
+    warehouse = open_extract(spark, folder).warehouse(feeds=[ORDERS], gold=GOLD_TABLES)
     silver_jobs.load_orders(warehouse)
     jobs.load_orders(warehouse)
     return warehouse.order_fact().read()
@@ -69,7 +69,7 @@ def customer_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per customer with its latest country, and the days of its first and last delivery.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[CUSTOMERS])
     silver_jobs.load_customers(warehouse)
     jobs.load_customers(warehouse)
     return warehouse.customer_dim().read()
@@ -80,7 +80,7 @@ def product_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per version. Every code has exactly one open version, and no gaps.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[PRODUCTS])
     silver_jobs.load_products(warehouse)
     jobs.load_products(warehouse)
     return warehouse.product_dim().read()
@@ -92,7 +92,7 @@ def order_fact_replace_merge(spark: SparkSession, folder: str) -> DataFrame:
     For sources that correct a line by sending it again. Returns the whole fact, with whether each row was inserted,
     updated or unchanged.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return jobs.replace_orders(extract.warehouse(gold=["order_fact"]), _silver_orders(extract))
 
 
@@ -102,7 +102,7 @@ def customer_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
     Returns the whole dimension. Readers that follow `record_update_date` then skip customers who were merely sent
     again.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     table = extract.warehouse(gold=["customer_dim"]).customer_dim()
     table.replace(customers.upsert_changed_customers(table.read(), _silver_customers(extract)))
     return table.read()
@@ -114,7 +114,7 @@ def customer_reference_refresh(spark: SparkSession, folder: str, run_date: date
     Returns the whole dimension with a `status`: refreshed (and stamped with `run_date`), unchanged, or unlisted if the
     reference no longer has the country.
     """
-    return jobs.refresh_customers(Extract(spark, folder).warehouse(gold=["customer_dim"]), run_date)
+    return jobs.refresh_customers(open_extract(spark, folder).warehouse(gold=["customer_dim"]), run_date)
 
 
 def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per customer and stay. A stay ends with the first delivery that names another country; the last one is open.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return jobs.publish_country_history(extract.warehouse(), _silver_customers(extract)).read()
 
 
@@ -131,7 +131,7 @@ def customer_change_set(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per delivered customer. Nothing is written.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return customers.change_set(extract.customer_dim, _silver_customers(extract))
 
 
@@ -140,7 +140,7 @@ def order_change_set(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per changed invoice, code and customer. The stored values are null for a new one. Nothing is written.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return orders.changes_by_pooling(extract.order_fact, orders.as_fact_rows(_silver_orders(extract)))
 
 
@@ -150,7 +150,7 @@ def product_change_set(spark: SparkSession, folder: str) -> DataFrame:
     One row per code whose delivered row equals none of its open versions. The `change` is new, price, description or
     both. Nothing is written.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     delivered = extract.feed(PRODUCTS)
     newest = delivered.where(F.col("delivery_date") == delivered.select(F.max("delivery_date")).scalar())
     return products.change_set(extract.product_dim, cleanse_products(newest))
@@ -161,7 +161,7 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
 
     Of several open versions the cheapest counts. Its price is the current price that the reports value orders at.
     """
-    return products.current_products(Extract(spark, folder).product_dim)
+    return products.current_products(open_extract(spark, folder).product_dim)
 
 
 def product_category_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +169,7 @@ def product_category_words(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per product code and word. A code that is missing here has no category beyond its descriptions.
     """
-    catalogue = with_product_code(products.current_products(Extract(spark, folder).product_dim))
+    catalogue = with_product_code(products.current_products(open_extract(spark, folder).product_dim))
     return common_words(catalogue, ["product_code"]).drop("place")
 
 
@@ -179,7 +179,7 @@ def product_catalog_as_of(spark: SparkSession, folder: str, day: date = date(202
     One row per code that had a version in force on `day`. `current_price` is null for a product that has been closed
     since.
     """
-    return products.catalog_as_of(Extract(spark, folder).product_dim, day)
+    return products.catalog_as_of(open_extract(spark, folder).product_dim, day)
 
 
 def product_history_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def product_history_repair(spark: SparkSession, folder: str) -> DataFrame:
     Publishes and returns the new history. Every version ends where the next starts, and neighbours that say the same
     become one.
     """
-    return jobs.repair_products(Extract(spark, folder).warehouse(gold=["product_dim"])).read()
+    return jobs.repair_products(open_extract(spark, folder).warehouse(gold=["product_dim"])).read()
 
 
 def product_history_rollback(
@@ -198,7 +198,7 @@ def product_history_rollback(
 
     Publishes and returns the history without the later versions. Those that they had closed are open again.
     """
-    return jobs.roll_back_products(Extract(spark, folder).warehouse(gold=["product_dim"]), last_good_day).read()
+    return jobs.roll_back_products(open_extract(spark, folder).warehouse(gold=["product_dim"]), last_good_day).read()
 
 
 def product_same_day_merges(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +207,7 @@ def product_same_day_merges(spark: SparkSession, folder: str) -> DataFrame:
     Returns the history of descriptions and prices, built from nothing. Deliveries take effect on their week's Sunday,
     where only a code's last one counts, so no two versions start on one day.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     warehouse = extract.warehouse()
     cleansed = materialize(cleanse_products(extract.feed(PRODUCTS)))
     is_newest = F.col("delivery_date") == cleansed.select(F.max("delivery_date")).scalar()

@@ -10,7 +10,7 @@ from tillhouse.operators.grouping import greatest_per
 from tillhouse.reports.customers import rfm_measures
 from tillhouse.schemas import PRODUCTS
 from tillhouse.silver.products import cleanse_products
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import open_extract
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +18,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per buyer. Segment 1 spends least and segment 5 most.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return customers.segments(rfm_measures(extract.order_fact, extract.product_dim))
 
 
@@ -27,7 +27,7 @@ def repeat_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per customer who bought before these days, with a `probability` that was learned without them.
     """
-    return customers.repeat_purchases(Extract(spark, folder).order_fact)
+    return customers.repeat_purchases(open_extract(spark, folder).order_fact)
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     One row per product that sold before these weeks. `previous_units`, from the four weeks before, is the forecast to
     beat.
     """
-    return demand.forecast_demand(Extract(spark, folder).order_fact)
+    return demand.forecast_demand(open_extract(spark, folder).order_fact)
 
 
 def product_recommendations(spark: SparkSession, folder: str, held_out_days: int = 28) -> DataFrame:
@@ -45,7 +45,7 @@ def product_recommendations(spark: SparkSession, folder: str, held_out_days: int
     One row per customer and `position`. Products score by what others buy together with the customer's goods, and by
     popularity.
     """
-    lines = aged_lines(Extract(spark, folder).order_fact)
+    lines = aged_lines(open_extract(spark, folder).order_fact)
     return recommendations.recommend(lines.where(F.col("age") >= held_out_days))
 
 
@@ -54,7 +54,7 @@ def price_from_description(spark: SparkSession, folder: str) -> DataFrame:
 
     The model learns from all other codes, so the real prices beside the estimates show how far it can be trusted.
     """
-    products = current_products(Extract(spark, folder).product_dim)
+    products = current_products(open_extract(spark, folder).product_dim)
     held_out = F.substring("stockcode", 5, 1).isin("0", "5")
     return descriptions.estimate_prices(products.where(~held_out), products.where(held_out))
 
@@ -65,7 +65,7 @@ def learned_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     One row per code, with its `learned_category` beside the common-word rule's `product_category`, a `confidence` from
     0 to 1, and how many products and product codes the category has.
     """
-    cleansed = cleanse_products(Extract(spark, folder).feed(PRODUCTS))
+    cleansed = cleanse_products(open_extract(spark, folder).feed(PRODUCTS))
     return descriptions.learn_categories(greatest_per(cleansed, ["stockcode"], "delivery_date"))
 
 
@@ -75,5 +75,5 @@ def invoice_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     One row per invoice and customer, with a score for each of the three, their combined `anomaly_score`, the main
     `reason`, and whether the invoice `needs_review`.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return anomalies.score_invoices(extract.order_fact, extract.product_dim)

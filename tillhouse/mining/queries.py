@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.mining import baskets, identities
 from tillhouse.schemas import PRODUCTS
 from tillhouse.silver.products import delivered_descriptions
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import open_extract
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +14,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     One row per product and partner with at least three shared invoices. `confidence` is the share of the product's
     invoices that hold the partner; a `lift` near 1 means that the partner is merely popular.
     """
-    return baskets.bought_together(Extract(spark, folder).order_fact)
+    return baskets.bought_together(open_extract(spark, folder).order_fact)
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per product that shares at least three invoices with another. Scores are weighted PageRank and add up to 1.
     """
-    return baskets.centrality(Extract(spark, folder).order_fact)
+    return baskets.centrality(open_extract(spark, folder).order_fact)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per set that at least 20 invoices hold, with its codes in rising order and its share of all invoices.
     """
-    return baskets.bundles(Extract(spark, folder).order_fact)
+    return baskets.bundles(open_extract(spark, folder).order_fact)
 
 
 def stock_code_successors(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stock_code_successors(spark: SparkSession, folder: str) -> DataFrame:
     One row per delivered code. The silver load drops the loser of a description, and its orders can be kept under
     `final_code`.
     """
-    return identities.code_successors(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))
+    return identities.code_successors(delivered_descriptions(open_extract(spark, folder).feed(PRODUCTS)))
 
 
 def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per delivered code, with its cluster's greatest code and size.
     """
-    return identities.product_clusters(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))
+    return identities.product_clusters(delivered_descriptions(open_extract(spark, folder).feed(PRODUCTS)))
 
 
 def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per customer in the fact, with its group's smallest id and size.
     """
-    return identities.linked_accounts(Extract(spark, folder).order_fact)
+    return identities.linked_accounts(open_extract(spark, folder).order_fact)
 
 
 def similar_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +63,4 @@ def similar_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per pair that has at least four fifths of its words in common, in any order. No pair is missed.
     """
-    return identities.near_duplicates(delivered_descriptions(Extract(spark, folder).feed(PRODUCTS)))
+    return identities.near_duplicates(delivered_descriptions(open_extract(spark, folder).feed(PRODUCTS)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.nightly import LOADS, run_jobs
 from tillhouse.reports.jobs import write_revenue_by_country
 from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
-from tillhouse.sources.extract import GOLD_TABLES, Extract
+from tillhouse.sources.extract import GOLD_TABLES, open_extract
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     One row per job. The total is the number of countries for customers, the sum of prices for products, the sum of
     quantities for orders, and the sum of a report's main figure.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
+    warehouse = open_extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
     results = run_jobs(warehouse)
     outputs = {
         "customer_silver_load": (warehouse.read_silver(CUSTOMERS), F.count_distinct("country")),
@@ -47,7 +47,7 @@ def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
     No silver or gold table exists beforehand, so orders are checked against dimensions that were loaded in the same
     run.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=FEEDS)
+    warehouse = open_extract(spark, folder).warehouse(feeds=FEEDS)
     run_jobs(warehouse, LOADS)
     return write_revenue_by_country(warehouse)
 
@@ -57,7 +57,7 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     Gives the gold tables' control totals as a reader saw them after each of the three attempts.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
+    warehouse = open_extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
     seen = []
     for attempt, audit in enumerate([_stop_at_products, None, None], start=1):
         with suppress(PublicationStopped):

@@ -9,7 +9,7 @@ from tillhouse.bronze.countries import country_reference
 from tillhouse.operators.history import audit_history
 from tillhouse.quality import countries, fact, feeds
 from tillhouse.schemas import CUSTOMERS, ORDERS
-from tillhouse.sources.extract import FEED_TABLES, Extract
+from tillhouse.sources.extract import FEED_TABLES, open_extract
 
 
 def order_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +18,7 @@ def order_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
     One row per hour; a missing file shows as zeros. A row is late if it was invoiced more than two hours before its
     delivery hour.
     """
-    return feeds.delivery_monitor(Extract(spark, folder).feed(ORDERS))
+    return feeds.delivery_monitor(open_extract(spark, folder).feed(ORDERS))
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per feed, day and field. Only `distinct_values` is an estimate.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     profiles = [
         feeds.profile(extract.feed(feed), feed).select(F.lit(table).alias("feed"), "*")
         for feed, table in FEED_TABLES.items()
@@ -39,7 +39,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per column and value, counted over the raw rows. These are the keys that skew the loads' joins.
     """
-    return feeds.heavy_keys(Extract(spark, folder).feed(ORDERS), ["customerid", "stockcode"])
+    return feeds.heavy_keys(open_extract(spark, folder).feed(ORDERS), ["customerid", "stockcode"])
 
 
 def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
     One row per name, with the rows and customers that it affects. There is no `suggestion` if it takes more than two
     edits.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return countries.unmatched_countries(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
 
 
@@ -57,7 +57,7 @@ def fact_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per month, and one with a null month for undated lines. A line counts under every flaw that it has.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return fact.integrity_audit(extract.order_fact, extract.customer_dim, extract.product_dim)
 
 
@@ -67,7 +67,7 @@ def order_quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     One row per line more than 20 median deviations above its product's median. Products with fewer than 20 lines are
     not judged.
     """
-    return fact.quantity_outliers(Extract(spark, folder).order_fact)
+    return fact.quantity_outliers(open_extract(spark, folder).order_fact)
 
 
 def product_history_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def product_history_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per code with a count of each flaw, and whether it is `sound`.
     """
-    return audit_history(Extract(spark, folder).product_dim, "stockcode")
+    return audit_history(open_extract(spark, folder).product_dim, "stockcode")
 
 
 def invoice_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +83,4 @@ def invoice_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per drawn invoice. Multiplying by `weight` estimates its month's totals.
     """
-    return fact.audit_sample(Extract(spark, folder).order_fact)
+    return fact.audit_sample(open_extract(spark, folder).order_fact)

@@ -11,7 +11,7 @@ from tillhouse.gold.products import current_prices, current_products, latest_ver
 from tillhouse.operators.history import END, START, is_open
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranks, with_standing
-from tillhouse.reports.sales import as_doubles, dated, first_day, last_day, units_by
+from tillhouse.reports.sales import as_doubles, dated, invoice_days, last_months, units_by
 from tillhouse.sources.scratch import materialize
 
 # Names of the price bands, as the readers of the report know them.
@@ -49,18 +49,12 @@ def price_band_sales(order_fact: DataFrame, product_dim: DataFrame) -> DataFrame
     ).orderBy(F.desc("sales_by_product_group"), "product_group")
 
 
-def last_month_codes(order_fact: DataFrame) -> DataFrame:
-    """The codes sold in the calendar month of the latest invoice day, which is their `max_date`."""
-    lines = order_fact.withColumn("max_date", last_day(order_fact))
-    in_month = lines.where(F.col("invoicedate") >= month_start("max_date").cast("timestamp_ntz"))
-    return in_month.select("stockcode", "max_date").distinct()
-
-
 def last_month_versions(order_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """For the codes sold in the last month: their open versions, and closed ones that reach the last sale."""
     versions = product_dim.select("stockcode", "description", "unitprice", START, END)
+    sold = last_months(order_fact, 1).select("stockcode", "max_date").distinct()
     matters = is_open() | F.col("max_date").between(F.col(START), F.col(END))
-    return lookup(versions, last_month_codes(order_fact), "stockcode", "left_semi", where=matters).distinct()
+    return lookup(versions, sold, "stockcode", "left_semi", where=matters).distinct()
 
 
 def price_change_rank(order_fact: DataFrame, product_dim: DataFrame, ranks: int = 3) -> DataFrame:
@@ -180,7 +174,8 @@ def price_change_sales_lift(order_fact: DataFrame, product_dim: DataFrame, days:
     summed = changes.unionByName(sales, allowMissingColumns=True).withColumns(
         {name: F.coalesce(F.sum("quantity").over(frame), F.lit(0)) for name, frame in periods.items()}
     )
-    covered = (F.date_sub(day, days) >= first_day(order_fact)) & (F.date_add(day, days - 1) <= last_day(order_fact))
+    first_day, last_day = invoice_days(order_fact)
+    covered = (F.date_sub(day, days) >= first_day) & (F.date_add(day, days - 1) <= last_day)
     lifts = summed.where(F.isnotnull("new_price")).drop("quantity")
     return lifts.withColumn("complete", F.coalesce(covered, F.lit(False)))
 

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import ratio
 from tillhouse.gold.products import current_prices, current_products
 from tillhouse.operators.ranking import running_totals, top_ranks
-from tillhouse.reports.sales import as_doubles, at_current_prices, dated, last_day, units_by, with_country
+from tillhouse.reports.sales import as_doubles, at_current_prices, dated, last_months, units_by, with_country
 from tillhouse.silver.categories import categorize
 
 # The percentage of all revenue below which a product still opens each class.
@@ -40,11 +40,9 @@ def top_products_per_country(
 
 def last_month_product_sales(order_fact: DataFrame) -> DataFrame:
     """Each product's sales in the last month so far, against the same days of the month before."""
-    lines = dated(order_fact).withColumn("max_date", last_day(order_fact))
+    lines = dated(last_months(order_fact, 2))
     is_latest = F.col("invoice_month") == month_start("max_date")
-    is_earlier = (F.add_months("invoice_month", 1) == month_start("max_date")) & (
-        F.dayofmonth("invoice_day") <= F.dayofmonth("max_date")
-    )
+    is_earlier = ~is_latest & (F.dayofmonth("invoice_day") <= F.dayofmonth("max_date"))
     compared = (
         lines.where(is_latest | is_earlier)
         .groupBy("stockcode", "max_date")

@@ -8,7 +8,7 @@ from tillhouse.reports import customers, jobs, prices, products, returns, revenu
 from tillhouse.schemas import CUSTOMERS, ORDERS
 from tillhouse.silver.customers import cleanse_customers
 from tillhouse.silver.orders import distinct_lines, is_sale
-from tillhouse.sources.extract import GOLD_TABLES, Extract
+from tillhouse.sources.extract import GOLD_TABLES, open_extract
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per country among the ten highest counts. Also writes the result as CSV.
     """
-    return jobs.write_top_countries(Extract(spark, folder).warehouse(gold=["customer_dim"]))
+    return jobs.write_top_countries(open_extract(spark, folder).warehouse(gold=["customer_dim"]))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     One row per country with sales. Lines without a current price or a known customer are left out. Also writes the
     result as CSV, largest share first.
     """
-    return jobs.write_revenue_by_country(Extract(spark, folder).warehouse(gold=GOLD_TABLES))
+    return jobs.write_revenue_by_country(open_extract(spark, folder).warehouse(gold=GOLD_TABLES))
 
 
 def price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
     One row per band that has a product. The average is taken over current products, sold or not, in whole cents. Also
     writes the result as CSV, best-selling band first.
     """
-    return jobs.write_price_band_sales(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
+    return jobs.write_price_band_sales(open_extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def price_change_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def price_change_rank(spark: SparkSession, folder: str) -> DataFrame:
     One row per product on the three ranks, with ties. Despite its name, `drop_diff` is positive for a rise, and is the
     whole price where there is no old one. Also writes the result as CSV.
     """
-    return jobs.write_price_change_rank(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
+    return jobs.write_price_change_rank(open_extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def price_drop_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def price_drop_rank(spark: SparkSession, folder: str) -> DataFrame:
     One row per product on the three ranks, with ties. `old_price` is the one that held on the latest invoice day. Also
     writes the result as CSV.
     """
-    return jobs.write_price_drop_rank(Extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
+    return jobs.write_price_drop_rank(open_extract(spark, folder).warehouse(gold=["product_dim", "order_fact"]))
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
     A customer with several stored rows counts once, under its greatest country.
     """
-    return customers.customers_per_country(Extract(spark, folder).customer_dim)
+    return customers.customers_per_country(open_extract(spark, folder).customer_dim)
 
 
 def product_price_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def product_price_bands(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per current product.
     """
-    return prices.price_bands(Extract(spark, folder).product_dim)
+    return prices.price_bands(open_extract(spark, folder).product_dim)
 
 
 def last_month_price_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def last_month_price_versions(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per version that is open, or that was closed no earlier than the latest invoice day and had started by then.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return prices.last_month_versions(extract.order_fact, extract.product_dim)
 
 
@@ -86,7 +86,7 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     One row per buyer of a current product. A score says which fifth of all buyers it is in; 5 is best, and equal values
     score alike.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return customers.rfm_scores(extract.order_fact, extract.product_dim)
 
 
@@ -95,7 +95,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per cohort and month of its age up to the end of the data, also where nobody came back.
     """
-    return customers.cohort_retention(Extract(spark, folder).order_fact)
+    return customers.cohort_retention(open_extract(spark, folder).order_fact)
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     One row per known customer with sales. Revenue is at current prices and in whole cents, so it adds up to the country
     report.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.revenue_by_customer(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -114,7 +114,7 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     `level` is country, region or total, and a null `invoice_month` stands for all months. Buyers and invoices are exact
     distinct counts at every level.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.revenue_rollup(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -124,7 +124,7 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     One row per country and calendar day, with 0 on days without sales, so that charts and trailing totals have no
     holes.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.daily_revenue_trend(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -134,7 +134,7 @@ def order_lines_priced_as_of(spark: SparkSession, folder: str) -> DataFrame:
     One row per line, however the versions overlap. Price and revenue are null for an undated line or a day without a
     version.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.lines_priced_as_of(extract.order_fact, extract.product_dim)
 
 
@@ -144,7 +144,7 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     One row per month and country, over the lines that have both prices. A positive `difference` means that current
     prices overstate the past.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.revenue_restatement(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -153,7 +153,7 @@ def revenue_by_country_at_sale(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per country. The two columns have the same total, and differ by what moves of customers have shifted.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     sales = lines_as_fact_rows(distinct_lines(extract.feed(ORDERS)).where(is_sale()))
     moves = cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs))
     return revenue.revenue_by_country_at_sale(sales, moves, extract.product_dim, extract.customer_dim)
@@ -164,7 +164,7 @@ def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFram
 
     One row per country, with its exact number of invoices. The quantiles are values of real invoices at current prices.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return revenue.invoice_value_quantiles(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -173,7 +173,7 @@ def monthly_price_drops(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per month and product on the three ranks, with ties. A cut that was taken back within the month is none.
     """
-    return prices.monthly_price_drops(Extract(spark, folder).product_dim)
+    return prices.monthly_price_drops(open_extract(spark, folder).product_dim)
 
 
 def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
     A single row with the Pearson and the Spearman coefficient, which are null if price or volume does not vary.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return prices.price_volume_correlation(extract.order_fact, extract.product_dim)
 
 
@@ -191,7 +191,7 @@ def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     One row per product code with 30 lines and a price that changed. An `elasticity` of -2 means 2% more units per line
     for 1% off.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return prices.price_elasticity(extract.order_fact, extract.product_dim)
 
 
@@ -201,7 +201,7 @@ def price_change_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
     One row per product and change. Compare only rows that are `complete`: for the others, the data covers less than
     eight weeks.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return prices.price_change_sales_lift(extract.order_fact, extract.product_dim)
 
 
@@ -211,7 +211,7 @@ def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
     One row per month, starting at 100. A month's `link` is what the previous month's sales would cost now, over what
     they cost then.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return prices.monthly_price_index(extract.order_fact, extract.product_dim)
 
 
@@ -220,7 +220,7 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per product code and category, with revenue at current prices. Unsold products count with 0.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return products.category_revenue(extract.order_fact, extract.product_dim)
 
 
@@ -229,7 +229,7 @@ def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per country, month and product on the three ranks, with ties. Revenue is at current prices.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return products.top_products_per_country(extract.order_fact, extract.product_dim, extract.customer_dim)
 
 
@@ -239,7 +239,7 @@ def last_month_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     One row per product sold in either. The last month is rarely over, so the earlier one is cut at the same day.
     `growth` is null without earlier sales.
     """
-    return products.last_month_product_sales(Extract(spark, folder).order_fact)
+    return products.last_month_product_sales(open_extract(spark, folder).order_fact)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     One row per product, placed by revenue at current prices. Class A makes the first 80% of revenue, and B the next
     15%.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return products.abc_classes(extract.order_fact, extract.product_dim)
 
 
@@ -258,7 +258,7 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     One row per product and month with sales. Distinct counts cannot be added up, but the sketches can, so longer ranges
     need no new scan of the fact.
     """
-    summaries = jobs.publish_buyer_summaries(Extract(spark, folder).warehouse(gold=["order_fact"]))
+    summaries = jobs.publish_buyer_summaries(open_extract(spark, folder).warehouse(gold=["order_fact"]))
     return products.active_customers(summaries.read())
 
 
@@ -267,7 +267,7 @@ def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per return, with its units as a positive number. The sale's columns are null if the feed holds none.
     """
-    return returns.match_returns(Extract(spark, folder).feed(ORDERS))
+    return returns.match_returns(open_extract(spark, folder).feed(ORDERS))
 
 
 def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,5 +276,5 @@ def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
     One row per current product and month. A return counts in the month in which it was made, so `net_revenue` can be
     negative.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return returns.net_sales(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)

@@ -31,14 +31,17 @@ def units_by(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(*keys).agg(F.sum("quantity").alias("quantity"))
 
 
-def first_day(order_fact: DataFrame) -> Column:
-    """The earliest invoice day, as a scalar subquery."""
-    return order_fact.select(F.to_date(F.min("invoicedate"))).scalar()
+def invoice_days(order_fact: DataFrame) -> tuple[Column, Column]:
+    """The earliest and the latest invoice day. They are constants, so that filters by them reach the scan."""
+    first, last = order_fact.agg(F.to_date(F.min("invoicedate")), F.to_date(F.max("invoicedate"))).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
 
 
-def last_day(order_fact: DataFrame) -> Column:
-    """The latest invoice day, as a scalar subquery. A window would move the whole fact into one task."""
-    return order_fact.select(F.to_date(F.max("invoicedate"))).scalar()
+def last_months(order_fact: DataFrame, months: int) -> DataFrame:
+    """The lines of the last `months` calendar months, with the latest invoice day as `max_date`."""
+    _, last_day = invoice_days(order_fact)
+    since = F.add_months(month_start(last_day), 1 - months).cast("timestamp_ntz")
+    return order_fact.where(F.col("invoicedate") >= since).withColumn("max_date", last_day)
 
 
 def as_doubles(rows: DataFrame, *amounts: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.bronze.countries import country_reference
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver import customers, jobs, orders, products
-from tillhouse.sources.extract import DIMENSIONS, Extract
+from tillhouse.sources.extract import DIMENSIONS, open_extract
 
 
 def customer_silver_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +14,7 @@ def customer_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     One row per delivery and trimmed id, with the code and region of its country. Of several countries the greatest
     counts; if the reference does not list that one, the customer is left out of that delivery.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[CUSTOMERS])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[CUSTOMERS])
     jobs.load_customers(warehouse)
     return warehouse.read_silver(CUSTOMERS)
 
@@ -25,7 +25,7 @@ def product_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     One row per delivery and stock code, with a positive price and a description that no other code has that day.
     Related codes share a `product_code`, and the words that they have in common are their `product_category`.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[PRODUCTS])
+    warehouse = open_extract(spark, folder).warehouse(feeds=[PRODUCTS])
     jobs.load_products(warehouse)
     return warehouse.read_silver(PRODUCTS)
 
@@ -36,7 +36,7 @@ def order_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     One row per invoice, code, time text and customer. Only sales of a current product to a known customer pass, and a
     line that was delivered several times counts once. Times stay text until the gold load.
     """
-    warehouse = Extract(spark, folder).warehouse(feeds=[ORDERS], gold=DIMENSIONS)
+    warehouse = open_extract(spark, folder).warehouse(feeds=[ORDERS], gold=DIMENSIONS)
     jobs.load_orders(warehouse)
     return warehouse.read_silver(ORDERS)
 
@@ -47,7 +47,7 @@ def product_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     One row per delivery and stock code. Unlike in the usual load, a badly priced row cannot win a description and then
     take it along when it is dropped.
     """
-    return products.cleanse_products_strictly(Extract(spark, folder).feed(PRODUCTS))
+    return products.cleanse_products_strictly(open_extract(spark, folder).feed(PRODUCTS))
 
 
 def orders_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def orders_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
     Six rows, from all delivered rows down to the summed silver orders. A jump in `removed` shows which source is at
     fault.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     lines = orders.distinct_lines(extract.feed(ORDERS))
     return orders.quality_funnel(orders.judged_lines(lines, extract.customer_dim, extract.product_dim))
 
@@ -67,7 +67,7 @@ def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     One row per distinct delivered row, with its `copies`. The `reason` is missing_id, missing_country, outranked (by a
     greater country on that day) or unknown_country.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return jobs.quarantine_customers(extract.warehouse(), extract.feed(CUSTOMERS)).read()
 
 
@@ -77,7 +77,7 @@ def product_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     One row per distinct delivered row, with its `copies`. The `reason` is bad_code, missing_price, bad_description,
     description_taken (by a greater code), code_repeated or bad_price.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return jobs.quarantine_products(extract.warehouse(), extract.feed(PRODUCTS)).read()
 
 
@@ -87,7 +87,7 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     One row per distinct line, with its `copies` and first delivery. The `reason` is unreadable_quantity,
     non_positive_quantity, missing_customer, unknown_customer or unknown_product.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     return jobs.quarantine_orders(extract.warehouse(gold=DIMENSIONS), extract.feed(ORDERS)).read()
 
 
@@ -96,7 +96,7 @@ def orders_without_invoice_conflicts(spark: SparkSession, folder: str) -> DataFr
 
     Nothing says which of the customers is right, so the whole invoice goes. Orders without an invoice number stay.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     silver = orders.cleanse_orders(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)
     return jobs.quarantine_invoice_conflicts(extract.warehouse(), silver)
 
@@ -107,7 +107,7 @@ def late_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:
     One row per parked line, with what it was `waiting_for` on the day it arrived. `released_on` is null while it still
     waits.
     """
-    extract = Extract(spark, folder)
+    extract = open_extract(spark, folder)
     early = orders.early_lines(
         orders.distinct_lines(extract.feed(ORDERS)),
         extract.customer_dim,

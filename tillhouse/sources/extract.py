@@ -1,6 +1,7 @@
-"""An extract is a folder with one Parquet table per archived feed and per stored gold table.
+"""What the queries read: an extract, or a running warehouse as if it were one.
 
-Analyses read it directly. Loads are run on it in a warehouse of their own, so the extract never changes.
+An extract is a folder with one Parquet table per archived feed and per stored gold table. Analyses read it directly.
+Loads are run on it in a warehouse of their own, so it never changes.
 """
 
 from collections.abc import Iterable
@@ -12,6 +13,8 @@ from tillhouse import schemas
 from tillhouse.functions.text import empty_as_null
 from tillhouse.schemas import Feed
 from tillhouse.session import apply_job_defaults, run_together
+from tillhouse.sources import files
+from tillhouse.sources.country_documents import read_country_documents
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Layers, Warehouse
 
@@ -29,19 +32,12 @@ DIMENSIONS = ("customer_dim", "product_dim")
 
 
 class Extract:
-    """Reads the tables by their declared schemas. Opening one applies the job defaults to the session."""
+    """Reads the tables by their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_job_defaults(spark)
         self.spark = spark
         self.folder = folder
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's rows as its CSV files would give them: empty text is null."""
         rows = self._read(FEED_TABLES[feed], feed.schema)
@@ -53,7 +49,7 @@ class Extract:
 
     @property
     def country_docs(self) -> DataFrame:
-        return self._read("country_docs", schemas.COUNTRY_DOCS)
+        return read_country_documents(self.spark, self._countries_path())
 
     @property
     def customer_dim(self) -> DataFrame:
@@ -69,9 +65,45 @@ class Extract:
 
     def warehouse(self, feeds: Iterable[Feed] = (), gold: Iterable[str] = ()) -> Warehouse:
         """A new warehouse in scratch space, with `feeds` landed in bronze and the stored `gold` tables."""
-        layers = Layers.under(scratch_folder(self.spark, "warehouse").path, countries=self.path("country_docs"))
+        layers = Layers.under(scratch_folder(self.spark, "warehouse").path, countries=self._countries_path())
         warehouse = Warehouse(self.spark, layers, quoted_line_breaks=True)
         for table in gold:
-            warehouse.gold_table(table).adopt([self.path(table)], GOLD_TABLES[table])
+            warehouse.gold_table(table).adopt(self._paths(table), GOLD_TABLES[table])
         run_together(self.spark, [partial(warehouse.bronze(feed).land, self.feed(feed)) for feed in feeds])
         return warehouse
+
+    def _paths(self, table: str) -> list[str]:
+        return [f"{self.folder}/{table}.parquet"]
+
+    def _countries_path(self) -> str:
+        return f"{self.folder}/country_docs.parquet"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._paths(table))
+
+
+class LiveExtract(Extract):
+    """A warehouse's gold tables as they are now, with all of its bronze files as the feeds."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._source = Warehouse(spark, Layers.under(root))
+        self._gold = self._source.gold_tables()
+
+    def feed(self, feed: Feed) -> DataFrame:
+        return self._source.bronze(feed).read()
+
+    def _paths(self, table: str) -> list[str]:
+        if table not in self._gold:
+            return super()._paths(table)
+        return [folder for month in self._gold[table].folders.values() for folder in month]
+
+    def _countries_path(self) -> str:
+        return self._source.layers.countries
+
+
+def open_extract(spark: SparkSession, folder: str) -> Extract:
+    """The extract or the warehouse in `folder`. This also applies the job defaults to the session."""
+    apply_job_defaults(spark)
+    is_warehouse = files.exists(spark, Layers.under(folder).gold)
+    return LiveExtract(spark, folder) if is_warehouse else Extract(spark, folder)

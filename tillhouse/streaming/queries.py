@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports.sales import as_doubles
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
-from tillhouse.sources.extract import DIMENSIONS, GOLD_TABLES, Extract
+from tillhouse.sources.extract import DIMENSIONS, GOLD_TABLES, Extract, open_extract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alerts, dashboards, loads, returns, sessions
 from tillhouse.streaming.replay import StreamJob, replay
@@ -24,7 +24,7 @@ def stream_order_validation(spark: SparkSession, folder: str) -> DataFrame:
     Returns the silver table: one row per accepted line as delivered, with its `units` and `invoice_ts` as read. Refused
     lines go to a quarantine.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, loads.validate_orders, DIMENSIONS)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, loads.validate_orders, DIMENSIONS)
     return loads.accepted_lines_table(warehouse).read()
 
 
@@ -33,7 +33,7 @@ def stream_order_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the whole fact, one row per invoice, code and customer. Readers see each batch wholly or not at all.
     """
-    return _replayed(Extract(spark, folder), ORDERS, loads.merge_orders, GOLD_TABLES).order_fact().read()
+    return _replayed(open_extract(spark, folder), ORDERS, loads.merge_orders, GOLD_TABLES).order_fact().read()
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the dimension that the batch load would give, in whatever order the days arrive.
     """
-    warehouse = _replayed(Extract(spark, folder), CUSTOMERS, loads.upsert_customers, ["customer_dim"])
+    warehouse = _replayed(open_extract(spark, folder), CUSTOMERS, loads.upsert_customers, ["customer_dim"])
     return warehouse.customer_dim().read()
 
 
@@ -50,7 +50,7 @@ def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns every version. Two changes in one batch give two versions.
     """
-    warehouse = _replayed(Extract(spark, folder), PRODUCTS, loads.extend_product_history, ["product_dim"])
+    warehouse = _replayed(open_extract(spark, folder), PRODUCTS, loads.extend_product_history, ["product_dim"])
     # Stored repeats are only merged by a write, and deliveries that change nothing cause none.
     return warehouse.product_dim().read().distinct()
 
@@ -60,7 +60,7 @@ def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per hour and country with sales, at current prices.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_hourly_revenue, DIMENSIONS)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, dashboards.track_hourly_revenue, DIMENSIONS)
     return as_doubles(dashboards.hourly_revenue_table(warehouse).read(), "revenue")
 
 
@@ -69,7 +69,7 @@ def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per window and product on the ten ranks by units, with ties. A window starts on every day.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, dashboards.track_trending_products, DIMENSIONS)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, dashboards.track_trending_products, DIMENSIONS)
     return dashboards.trending_products_table(warehouse).read()
 
 
@@ -78,7 +78,7 @@ def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per session. A session ends after more than 30 minutes without a line.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, sessions.track_customer_sessions)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, sessions.track_customer_sessions)
     return sessions.customer_sessions_table(warehouse).read()
 
 
@@ -88,7 +88,7 @@ def stream_quick_returns(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per such return, with the units that the customer bought of the product in the 24 hours before, and
     when it last did.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, returns.track_quick_returns)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, returns.track_quick_returns)
     return returns.quick_returns_table(warehouse).read()
 
 
@@ -97,7 +97,7 @@ def stream_invoice_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the alerts, each with the invoice's first two customers and when they were first delivered.
     """
-    warehouse = _replayed(Extract(spark, folder), ORDERS, alerts.alert_on_invoice_conflicts)
+    warehouse = _replayed(open_extract(spark, folder), ORDERS, alerts.alert_on_invoice_conflicts)
     return alerts.invoice_conflicts_table(warehouse).read()
 
 
@@ -107,5 +107,5 @@ def stream_price_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     Returns the alerts, one per product and delivery. A product's first delivery is compared with its stored current
     price.
     """
-    warehouse = _replayed(Extract(spark, folder), PRODUCTS, alerts.alert_on_price_drops, ["product_dim"])
+    warehouse = _replayed(open_extract(spark, folder), PRODUCTS, alerts.alert_on_price_drops, ["product_dim"])
     return alerts.price_drops_table(warehouse).read()
