@@ -3,8 +3,7 @@
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
 
@@ -46,9 +45,8 @@ def rows(result: DataFrame) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What `explain` prints. Capturing its output would mix up the plans of queries that run side by side."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
