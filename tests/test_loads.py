@@ -74,12 +74,13 @@ def test_a_corrected_file_replaces_its_day_and_can_be_taken_back(warehouse):
     assert rows(warehouse.read_silver(CUSTOMERS)) == []
 
 
-def test_a_missing_gold_table_is_built_anew_from_all_bronze_files(warehouse, tmp_path):
+def test_a_missing_gold_table_is_built_anew_from_silver_or_from_bronze(warehouse, tmp_path):
     load(warehouse, CUSTOMERS, "2024-01-01", "1,France")
     load(warehouse, CUSTOMERS, "2024-01-02", "2,Spain")
-    moved = replace(warehouse, layers=replace(warehouse.layers, gold=str(tmp_path / "elsewhere")))
-    run_jobs(moved, JOBS_OF[CUSTOMERS])
-    assert customers_of(moved) == customers_of(warehouse)
+    for folder, jobs in {"from_silver": ["customer_gold_load"], "from_bronze": JOBS_OF[CUSTOMERS]}.items():
+        moved = replace(warehouse, layers=replace(warehouse.layers, gold=str(tmp_path / folder)))
+        assert list(run_jobs(moved, jobs).values()) == [{"rows": 2}] * len(jobs)
+        assert customers_of(moved) == customers_of(warehouse)
 
 
 def test_stricter_customer_rules(warehouse):
@@ -118,6 +119,15 @@ def test_a_late_product_delivery_is_loaded_after_a_rollback(warehouse):
     ]
 
 
+def test_a_delivery_that_was_rolled_back_can_be_sent_again(stocked):
+    load(stocked, PRODUCTS, "2024-01-05", "11111,TIN,5")
+    loaded = prices_of(stocked)
+    gold.roll_back_products(stocked, date(2024, 1, 4))
+    assert prices_of(stocked) == [("11111", "2023-01-01", OPEN, "2.000")]
+    load(stocked, PRODUCTS, "2024-01-05", "11111,TIN,5", name="again")
+    assert prices_of(stocked) == loaded
+
+
 def test_orders_are_not_loaded_without_their_dimensions(warehouse):
     deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,1,1/1/2024 9:00,1")
     with pytest.raises(FileNotFoundError, match="customer_dim"):

@@ -17,13 +17,13 @@ from tillhouse.operators import history
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver.jobs import quarantine_invoice_conflicts
 from tillhouse.sources.published import PublishedTable, months_in
-from tillhouse.sources.receipts import Receipts
+from tillhouse.sources.receipts import LAST_BATCH, Receipts
 from tillhouse.sources.scratch import materialize, staged
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The mark that holds the day of the last delivery in the product history.
+# The mark that holds the day of the last delivery that changed the product history.
 LOADED_THROUGH = "loaded_through"
 
 
@@ -34,7 +34,7 @@ def load_customers(warehouse: Warehouse) -> dict | None:
     if batch is None:
         return None
     first_delivery, _ = batch.span
-    silver = warehouse.read_silver(CUSTOMERS).where(_delivered_since(first_delivery))
+    silver = warehouse.read_silver(CUSTOMERS).where(_needed_by(table, first_delivery))
     upsert = customers.upsert_changed_customers if warehouse.rules.stamp_changes_only else customers.upsert_customers
     table.replace(upsert(table.read(), silver), batch.mark)
     return _finish(receipts, table)
@@ -53,7 +53,7 @@ def load_products(warehouse: Warehouse) -> dict | None:
             f"The product history runs through {loaded_through}. "
             f"Roll it back to the day before {first_delivery} to load that delivery."
         )
-    silver = warehouse.read_silver(PRODUCTS).where(_delivered_since(loaded_through or first_delivery))
+    silver = warehouse.read_silver(PRODUCTS).where(_needed_by(table, loaded_through or first_delivery))
     added = extend_history(table, silver, batch.mark)
     return _finish(receipts, table, new_versions=added)
 
@@ -84,8 +84,9 @@ def _finish(receipts: Receipts, table: PublishedTable, **counts: int) -> dict:
     return counts
 
 
-def _delivered_since(day: str | None) -> Column:
-    return F.col("delivery_date") >= F.lit(day).cast("date")
+def _needed_by(dimension: PublishedTable, since: str | None) -> Column:
+    """The deliveries from `since` on, or all that silver has if the dimension must be built anew."""
+    return F.col("delivery_date") >= F.lit(since if dimension.exists else date.min.isoformat()).cast("date")
 
 
 def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict) -> int:
@@ -158,7 +159,7 @@ def roll_back_products(warehouse: Warehouse, last_good_day: date) -> PublishedTa
     table = warehouse.product_dim()
     rolled_back = history.roll_back(table.read_required(), products.KEY, last_good_day)
     loaded_through = min(last_good_day.isoformat(), table.marks.get(LOADED_THROUGH) or date.max.isoformat())
-    table.replace(rolled_back, {LOADED_THROUGH: loaded_through})
+    table.replace(rolled_back, {LOADED_THROUGH: loaded_through, LAST_BATCH: None})
     return table
 
 

@@ -1,5 +1,6 @@
 """The Spark session: settings that the jobs rely on, and sharing it between independent actions."""
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,13 +25,25 @@ JOB_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def apply_job_defaults(spark: SparkSession) -> None:
-    """Set those of `JOB_DEFAULTS` that the session does not set itself."""
+    """Set `JOB_DEFAULTS` and two degrees of parallelism, where the session does not set them itself."""
+    for key, value in JOB_DEFAULTS.items():
+        _set_default(spark, key, value)
+    if is_local(spark):
+        # A stream opens a state store per shuffle partition, and Spark's 200 are too many for one machine.
+        _set_default(spark, SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     # Folders are listed in as many tasks as a shuffle has, and not in one task each.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get(SHUFFLE_PARTITIONS)}
-    for key, value in (JOB_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _set_default(spark: SparkSession, key: str, value: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -29,6 +29,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Up to this size of a feed's bronze files, no day is too large for one task.
 SMALL_FEED_BYTES = 16 * 2**20
 
 

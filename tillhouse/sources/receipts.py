@@ -8,6 +8,8 @@ from tillhouse.sources import files
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.warehouse import Warehouse
 
+LAST_BATCH = "last_batch"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -28,7 +30,7 @@ class Receipt:
     @property
     def mark(self) -> dict:
         """Published with a gold table, this says which batch the table took last."""
-        return {"last_batch": self.digest}
+        return {LAST_BATCH: self.digest}
 
     @property
     def lasting_mark(self) -> dict:
@@ -38,7 +40,7 @@ class Receipt:
     def is_in(self, gold: PublishedTable) -> bool:
         """The marks cover a run that stopped after publishing and before it could write its receipt."""
         marked = any(mark.items() <= gold.marks.items() for mark in (self.mark, self.lasting_mark))
-        return gold.exists and (self.merged or marked)
+        return gold.exists and self.digest is not None and (self.merged or marked)
 
     def files_in(self, gold: PublishedTable) -> dict[str, str]:
         """The bronze files that have reached `gold`. A table that is missing holds none, and so is built anew."""
