@@ -36,23 +36,29 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each `node` with the least node that it reaches through shared `link` values, as `component`.
 
-    A null link joins nothing. The members of a link are tied to its least member and not to each other. The
-    edges are then folded into stars by the large-star and small-star steps of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), which need few steps even on long chains.
+    A null link joins nothing. The members of a link are tied to its least member and not to each other.
     """
     members = materialize(memberships.select("node", "link").distinct())
     hubs = members.groupBy("link").agg(F.min("node").alias("low"), F.count("*").alias("size"))
     tied = lookup(members, hubs.where(F.col("size") > 1), "link", where=F.col("node") != F.col("low"))
-    edges = materialize(tied.select(F.col("node").alias("high"), "low").distinct())
-    steps, moving = Steps(), True
-    while moving:
-        edges, figures = steps.advance(_small_star(_large_star(edges)), moving=F.bool_or("moved"))
-        moving = figures["moving"]
-    roots = edges.select(F.col("high").alias("node"), "low")
+    roots = fold_into_stars(tied.select(F.col("node").alias("high"), "low")).withColumnRenamed("high", "node")
     nodes = members.select("node").distinct().join(roots, "node", "left")
     return nodes.select("node", F.coalesce("low", "node").alias("component"))
 
 
+def fold_into_stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from a `high` to a `low` node into one edge from each node to the least of its component.
+
+    These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which need few steps even on long chains.
+    """
+    steps = Steps()
+    edges, figures = steps.advance(edges.select("high", "low").distinct(), moving=F.count("*"))
+    while figures["moving"]:
+        edges, figures = steps.advance(_small_star(_large_star(edges)), moving=F.bool_or("moved"))
+    return edges.select("high", "low")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -69,12 +69,16 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all. Raises FileExistsError if it is there already."""
+    create_file(spark, path, json.dumps(content, indent=1).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. Raises FileExistsError if it is there already."""
     filesystem, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rsplit('/', 1)[0]}/_draft-{uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
