@@ -58,12 +58,15 @@ def test_segments_are_tight_and_numbered_by_revenue(learned, exact):
     assert (distances.argmin(axis=1) == buyers.segment - 1).mean() >= 0.95
 
 
-def test_repeat_purchases_are_ranked_as_well_as_by_recency_and_calibrated(learned, exact):
+@pytest.mark.parametrize("days", [1000, 170, 120], ids=["whole fact", "last 170 days", "last 120 days"])
+def test_repeat_purchases_are_ranked_as_well_as_by_recency_and_calibrated(spark, folders, exact, days):
     known = exact(f"""
         SELECT customerid, min(age) FILTER (age >= 90) AS recency, bool_or(age < 90) AS bought
-        FROM {AGED} GROUP BY ALL HAVING recency IS NOT NULL
+        FROM {AGED} WHERE age < {days} GROUP BY ALL HAVING recency IS NOT NULL
     """)
-    predicted = learned("repeat_purchase_prediction")
+    fact = open_extract(spark, folders["large"]).order_fact
+    recent = aged_lines(fact).where(F.col("age") < days).select(*fact.columns)
+    predicted = customers.repeat_purchases(recent).toArrow().to_pandas()
     buyers = known.merge(predicted)
     assert len(buyers) == len(known) == len(predicted)
     by_recency = area_under_curve(-buyers.recency, buyers.bought)

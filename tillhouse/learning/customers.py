@@ -1,66 +1,87 @@
 """Customer segments, and who will buy again."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.learning.convergence import warn_if_capped
 from tillhouse.learning.holdout import aged_lines
 from tillhouse.learning.scaling import standardized
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.sources.scratch import materialize, materialize_and_measure
+
+# How much a customer's expected outcome weighs in the fit, where its observed outcome weighs 1.
+EXPECTATION_WEIGHT = 0.01
 
 
-def segments(measures: DataFrame, count: int = 5, starts: int = 2) -> DataFrame:
+def segments(measures: DataFrame, count: int = 5, starts: int = 2, max_iterations: int = 40) -> DataFrame:
     """Cluster customers by k-means on their scaled log recency, frequency and revenue, best of several `starts`.
 
-    Segments are numbered from 1 by rising revenue.
+    Segments are numbered from 1 by rising revenue. A fit that uses up its `max_iterations` is logged.
     """
     logs = {name: F.log1p(name) for name in ("recency_days", "invoices", "revenue")}
     scaled = standardized(measures.withColumns(logs), list(logs))
     points = scaled.withColumn("features", array_to_vector(F.array(*logs)))
     if points.isEmpty():
         return points.select("customerid", F.lit(1).alias("segment"))
-    models = [KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points) for seed in range(starts)]
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    models = [KMeans(k=count, seed=seed, maxIter=max_iterations, tol=0.01).fit(points) for seed in range(starts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_if_capped("the customer segments", best.summary.numIter, max_iterations)
+    assigned = best.transform(points)
     clusters = assigned.groupBy("prediction").agg(F.avg("revenue").alias("revenue")).orderBy("revenue", "prediction")
     by_revenue = F.lit([cluster.prediction for cluster in clusters.take(count)])
     return assigned.select("customerid", F.array_position(by_revenue, F.col("prediction")).cast("int").alias("segment"))
 
 
-def repeat_purchases(order_fact: DataFrame, days: int = 90) -> DataFrame:
+def repeat_purchases(order_fact: DataFrame, days: int = 90, max_iterations: int = 50) -> DataFrame:
     """Each earlier customer's `probability` of buying in the last `days`, and whether it `bought`.
 
-    A logistic regression is fitted as of one more such period earlier, so it never sees the last one.
+    A logistic regression learns from a window at the end of the earlier history: `days` long, or half that history if
+    this is less. Its odds are scaled from the window to `days`. It also sees, with little weight, what each
+    customer's own rate leads one to expect, so there is a model however short or one-sided the history is. A fit
+    that uses up its `max_iterations` is logged.
     """
-    visits = aged_lines(order_fact).groupBy("customerid", "age").count()
-    views = visits.withColumn("cut", F.explode(F.lit([days, 2 * days])))
-    ago = F.col("age") - F.col("cut")
-    histories = views.groupBy("customerid", "cut").agg(
+    visits, seen = materialize_and_measure(aged_lines(order_fact).groupBy("customerid", "age").count(), age=F.max("age"))
+    history = (seen["age"] or 0) + 1 - days
+    window = max(min(days, history // 2), 1)
+    known = materialize(_histories(visits, days, window))
+    asked, examples = known.where(F.col("cut") == days), known.where(F.col("cut") > days)
+    if asked.isEmpty():
+        return asked.select("customerid", F.lit(0.0).alias("probability"), "bought")
+
+    # Times are taken relative to the history, which is shorter for the examples than for the customers asked about.
+    span, recency, visit_count = history + days - F.col("cut"), F.col("recency"), F.col("visits")
+    usual_gap = (F.col("tenure") - recency + span / 2) / visit_count
+    measures = [days * recency / span, recency / usual_gap, visit_count, "recent_visits", F.col("lines") / visit_count]
+    signals = [F.log1p(measure) for measure in measures]
+
+    expected, label = window * visit_count / (window * visit_count + span), F.col("label")
+    weight = EXPECTATION_WEIGHT * F.when(label == 1, expected).otherwise(1 - expected)
+    imagined = asked.withColumn("label", F.explode(F.lit([0.0, 1.0]))).withColumn("weight", weight)
+    observed = examples.withColumns({"label": F.col("bought").cast("double"), "weight": F.lit(1.0)})
+    regression = LogisticRegression(weightCol="weight", regParam=0.005, maxIter=max_iterations)
+    model = regression.fit(observed.union(imagined).withColumn("features", array_to_vector(F.array(*signals))))
+    warn_if_capped("repeat purchases", model.summary.totalIterations, max_iterations)
+
+    log_odds = sum(float(factor) * signal for factor, signal in zip(model.coefficients, signals, strict=True))
+    probability = 1 / (1 + F.exp(-log_odds - model.intercept - math.log(days / window)))
+    return asked.select("customerid", probability.alias("probability"), "bought")
+
+
+def _histories(visits: DataFrame, days: int, window: int) -> DataFrame:
+    """Each customer as known at the `cut` before the last `days` and at the one `window` earlier, and what followed."""
+    cut = F.col("cut")
+    ago = F.col("age") - cut
+    views = visits.withColumn("cut", F.explode(F.lit([days, days + window])))
+    histories = views.groupBy("customerid", cut).agg(
         F.min(F.when(ago >= 0, ago)).alias("recency"),
         F.max(ago).alias("tenure"),
         F.count_if(ago >= 0).alias("visits"),
         F.count_if(ago.between(0, days - 1)).alias("recent_visits"),
         F.sum(F.when(ago >= 0, F.col("count"))).alias("lines"),
-        F.bool_or(ago.between(-days, -1)).alias("bought"),
-    )
-    is_example = F.col("cut") > days
-    known, seen = materialize_and_measure(
-        histories.where(F.col("visits") > 0),
-        examples=F.count(F.when(is_example, 1)),
-        buyers=F.count(F.when(is_example & F.col("bought"), 1)),
-    )
-    if seen["buyers"] in (0, seen["examples"]):
-        # One outcome alone teaches nothing, so everyone gets its smoothed share.
-        share = (seen["buyers"] + 1) / (seen["examples"] + 2)
-        return known.where(~is_example).select("customerid", F.lit(share).alias("probability"), "bought")
-
-    usual_gap = (F.col("tenure") - F.col("recency") + days) / F.col("visits")
-    signals = ["recency", "recent_visits", usual_gap, F.col("recency") / usual_gap, F.col("lines") / F.col("visits")]
-    described = known.withColumns(
-        {"features": array_to_vector(F.array(*map(F.log1p, signals))), "label": F.col("bought").cast("double")}
+        F.bool_or((ago < 0) & ((cut == days) | (F.col("age") >= days))).alias("bought"),
     )
-    model = LogisticRegression(regParam=0.005, maxIter=30).fit(described.where(is_example))
-    weighted = [float(weight) * F.log1p(signal) for weight, signal in zip(model.coefficients, signals, strict=True)]
-    probability = 1 / (1 + F.exp(-sum(weighted) - model.intercept))
-    return known.where(~is_example).select("customerid", probability.alias("probability"), "bought")
+    return histories.where(F.col("visits") > 0)

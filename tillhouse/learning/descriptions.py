@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import distinct_words, words
+from tillhouse.learning.convergence import warn_if_capped
 from tillhouse.operators.grouping import greatest_per
 from tillhouse.operators.joins import lookup
 from tillhouse.silver.categories import categorize
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
-WORD_SLOTS = 2**16
 # A word seen on this many products gets half of its observed effect on the price.
 PRODUCTS_TO_TRUST_A_WORD = 3
 
 
-def estimate_prices(priced: DataFrame, unpriced: DataFrame) -> DataFrame:
-    """Add a `predicted_price` to `unpriced`, by ridge regression of log price on the words of `priced`."""
+def estimate_prices(
+    priced: DataFrame, unpriced: DataFrame, word_slots: int = 2**16, max_iterations: int = 100
+) -> DataFrame:
+    """Add a `predicted_price` to `unpriced`, by ridge regression of log price on the words of `priced`.
+
+    Words are hashed into `word_slots`, which bounds the model. A fit that uses up its `max_iterations` is logged.
+    """
     examples, seen = materialize_and_measure(
         priced.select(distinct_words("description").alias("words"), F.log("unitprice").alias("label")),
         count=F.count("*"),
@@ -27,11 +32,12 @@ def estimate_prices(priced: DataFrame, unpriced: DataFrame) -> DataFrame:
     )
     if seen["lowest"] == seen["highest"]:
         return unpriced.withColumn("predicted_price", F.exp(F.lit(seen["lowest"] or 0.0)))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots, binary=True)
     # Spark divides the penalty by the labels' standard deviation and weighs it against the mean error.
     penalty = PRODUCTS_TO_TRUST_A_WORD * seen["spread"] / seen["count"]
-    regression = LinearRegression(regParam=penalty, standardization=False, maxIter=40)
+    regression = LinearRegression(regParam=penalty, standardization=False, maxIter=max_iterations, tol=1e-4)
     model = regression.fit(hashing.transform(examples))
+    warn_if_capped("prices from descriptions", model.summary.totalIterations, max_iterations)
     predicted = model.transform(hashing.transform(unpriced.withColumn("words", distinct_words("description"))))
     # The effects of a very long description's words could add up to any price.
     bounded = F.least(F.greatest("prediction", F.lit(seen["lowest"])), F.lit(seen["highest"]))
