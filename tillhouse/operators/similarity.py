@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.pairing import pairs_within
 
 MAX_REMOVED = 2
 
@@ -85,10 +86,9 @@ def _pairs_by_rare_token(sets: DataFrame, threshold: Fraction, small: int) -> Da
     )
     may_lack = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
     rarest = named.join(by_rarity, "name").select(
-        "name", size.alias("size"), F.explode(F.slice("by_rarity", 1, may_lack + 1)).alias("token")
+        size.alias("size"), "name", F.explode(F.slice("by_rarity", 1, may_lack + 1)).alias("token")
     )
-    seekers = rarest.where(F.col("size") > small).toDF("seeker_name", "seeker_size", "token")
-    is_smaller = F.struct("size", "name") < F.struct("seeker_size", "seeker_name")
-    met = seekers.join(rarest, "token").where(is_smaller & _reaches(F.col("size"), F.col("seeker_size"), threshold))
-    pairs = lookup(met.select("seeker_name", "name").distinct(), named, "name")
+    smaller, larger = F.col("one.size"), F.col("other.size")
+    met = pairs_within(rarest, ["token"]).where((larger > small) & _reaches(smaller, larger, threshold))
+    pairs = lookup(met.select("other.name", "one.name").toDF("seeker_name", "name").distinct(), named, "name")
     return lookup(pairs, named.toDF("seeker", "seeker_name"), "seeker_name").select(*_in_order("seeker", "tokens"))
