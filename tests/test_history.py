@@ -82,6 +82,13 @@ def test_every_day_gets_its_one_price_however_long_the_history(changes):
     assert [row[-1] for row in rows(book.priced_on(asked, F.col("day"), "left"))] == expected
 
 
+def test_a_long_or_far_dated_history_adds_no_rows_for_other_codes():
+    daily = [("a", "TIN", str(n + 1), day(n), day(n + 1)) for n in range(200)]
+    versions = frame(PRODUCT_DIM, *daily, ("a", "TIN", "1", "2090-01-01", OPEN), ("b", "MUG", "7", day(0), OPEN))
+    asked = frame("stockcode string, day date", *[("b", day(3))] * 50)
+    assert rows(PriceBook(versions).quotes(asked, F.col("day"))) == [("b", day(3), day(0), "7.000")]
+
+
 def test_rolling_back_undoes_a_merge_and_can_be_repeated():
     stored = frame(VERSIONS, ("a", 1, day(0), day(2)), ("a", 2, day(2), OPEN))
     merged = merge(stored, frame(STATES, ("a", 3, day(5)), ("a", 4, day(6)), ("new", 1, day(5))))

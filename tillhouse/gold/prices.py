@@ -3,46 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number
 from tillhouse.operators.history import START, periods_in_force
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, materialize_and_measure
-
-# The most periods of its code that an order line is compared with.
-MAX_PERIODS_PER_PAGE = 64
+from tillhouse.operators.joins import lookup, states_as_of
+from tillhouse.sources.scratch import materialize
 
 
 class PriceBook:
     """The price in force for each code, as periods that do not overlap.
 
-    While all histories are short, a code has one page of periods. Otherwise it has a page per month, up to the month
-    of the last change, so that a best-seller's lines are not each compared with years of daily prices.
+    Each distinct code and day is priced once, and rows are joined to these answers by equality. So a best-seller's
+    lines never meet more than one price, and a long history costs only its own periods.
     """
 
     def __init__(self, product_dim: DataFrame):
-        periods, seen = materialize_and_measure(
-            periods_in_force(product_dim, "stockcode", "unitprice"),
-            is_long=F.max("cut") > MAX_PERIODS_PER_PAGE,
-            last_change=F.max(month_number("from_day")),
-        )
-        self._last_page = seen["last_change"] if seen["is_long"] else None
-        pages = F.sequence(self._page("from_day"), self._page(F.date_sub("to_day", 1)))
-        paged = periods.drop("cut").withColumn("page", F.explode(pages))
-        # Spark's size estimate ignores what `explode` adds, and it would broadcast by that estimate.
-        self._periods = materialize(paged) if self._last_page else paged
+        self._periods = periods_in_force(product_dim, "stockcode", "unitprice")
 
     def priced_on(self, rows: DataFrame, day: Column, how: str = "inner") -> DataFrame:
         """Add the `eff_start_date` and `unitprice` of the version in force on each row's `day`."""
-        in_period = (F.col("from_day") <= day) & (day < F.col("to_day"))
-        paged = rows.withColumn("page", self._page(day))
-        priced = lookup(paged, self._periods, ["stockcode", "page"], how, where=in_period)
-        return priced.select(*rows.columns, START, "unitprice")
+        return _with_price(rows, day, self.quotes(rows, day), how)
 
     def with_old_and_new_price(self, rows: DataFrame, old_day: Column, new_day: Column) -> DataFrame:
         """The rows whose code has a price on both days, with these as `old_price` and `new_price`."""
+        quotes = materialize(self.quotes(rows, F.explode(F.array(old_day, new_day))).drop(START))
         for name, day in {"old_price": old_day, "new_price": new_day}.items():
-            rows = self.priced_on(rows, day).drop(START).withColumnRenamed("unitprice", name)
+            rows = _with_price(rows, day, quotes.withColumnRenamed("unitprice", name), "inner")
         return rows
 
-    def _page(self, day: Column | str) -> Column:
-        return F.least(month_number(day), F.lit(self._last_page)) if self._last_page else F.lit(0)
+    def quotes(self, rows: DataFrame, day: Column) -> DataFrame:
+        """One row per code and `price_day` that `rows` ask about and that has a version in force."""
+        asked = rows.select("stockcode", day.alias("price_day"))
+        latest = states_as_of(asked, self._periods, ["stockcode"], "price_day", "from_day")
+        return latest.where(F.col("price_day") < F.col("to_day")).select("stockcode", "price_day", START, "unitprice")
+
+
+def _with_price(rows: DataFrame, day: Column, quotes: DataFrame, how: str) -> DataFrame:
+    return lookup(rows.withColumn("price_day", day), quotes, ["stockcode", "price_day"], how).drop("price_day")

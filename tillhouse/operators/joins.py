@@ -38,7 +38,14 @@ def lookup(
 def as_of_join(
     rows: DataFrame, states: DataFrame, keys: Sequence[str], row_time: str, state_time: str
 ) -> DataFrame:
-    """Add to each row its key's latest state at or before its time; nulls if there is none.
+    """Add to each row its key's latest state at or before its time; nulls if there is none."""
+    return lookup(rows, states_as_of(rows, states, keys, row_time, state_time), [*keys, row_time], "left")
+
+
+def states_as_of(
+    rows: DataFrame, states: DataFrame, keys: Sequence[str], row_time: str, state_time: str
+) -> DataFrame:
+    """Each distinct key and time of `rows`, with the key's latest state at or before that time.
 
     `states` has one row per key and time. They are sorted together with the rows' distinct times and carried
     forward, so no row meets more than one state. However hot a key is, its sort has at most two entries per
@@ -52,10 +59,9 @@ def as_of_join(
         .orderBy(row_time, F.isnull("_state"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
+    return (
         changes.unionByName(questions, allowMissingColumns=True)
         .withColumn("_latest", F.last("_state", ignorenulls=True).over(so_far))
         .where(F.isnull("_state"))
         .select(*keys, row_time, "_latest.*")
     )
-    return lookup(rows, answers, [*keys, row_time], "left")
