@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.extracts import COUNTRY_ANSWER, empty_tables, odd_tables, write_extract
+from tests.support import frame
+from tillhouse.schemas import CUSTOMER_DIM, OPEN_END, PRODUCT_DIM
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Layers, Warehouse
 
@@ -49,3 +51,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     (tmp_path / "bronze").mkdir()
     (tmp_path / "bronze" / "countries.json").write_text(COUNTRY_ANSWER)
     return Warehouse(spark, Layers.under(str(tmp_path)))
+
+
+@pytest.fixture
+def stocked(warehouse) -> Warehouse:
+    """A warehouse with customers 1 and 2 and product 11111."""
+    known = [(buyer, "France", "FRA", "Europe", "2023-01-01", "2023-01-01") for buyer in "12"]
+    warehouse.customer_dim().replace(frame(CUSTOMER_DIM, *known))
+    warehouse.product_dim().replace(frame(PRODUCT_DIM, ("11111", "TIN", "2", "2023-01-01", OPEN_END)))
+    return warehouse

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +51,24 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the plan of everything that is written, collected or counted inside the block, in any thread."""
+
+    def watched(action: Callable) -> Callable:
+        def run(subject: DataFrame | DataFrameWriter, *arguments, **options):
+            inspect(plan_of(subject._df if isinstance(subject, DataFrameWriter) else subject))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in {DataFrameWriter: ["save", "parquet"], ClassicDataFrame: ["collect", "count"]}.items():
+            for name in names:
+                patch.setattr(owner, name, watched(getattr(owner, name)))
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}

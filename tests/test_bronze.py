@@ -6,8 +6,9 @@ from tests.extracts import ODD_DOCUMENTS, PLACES
 from tests.support import frame, rows, settings
 from tillhouse.bronze import jobs
 from tillhouse.bronze.countries import country_reference
-from tillhouse.bronze.landing import read_landing_lines, schema_drift
-from tillhouse.schemas import COUNTRY_DOCS, LANDING_LINES
+from tillhouse.bronze.landing import day_in_file_name, read_landing_lines, schema_drift
+from tillhouse.schemas import COUNTRY_DOCS, CUSTOMERS, LANDING_LINES
+from tillhouse.sources.feed_folder import FeedFolder
 
 
 def landed(name: str, *lines: str):
@@ -33,6 +34,20 @@ def test_lines_are_read_by_their_own_header_and_ingested_once(warehouse):
     assert rows(malformed) == [("a.csv", 4, '"Spain,x,2'), ("a.csv", 5, "Spain,3")]
 
 
+def test_dated_files_are_delivered_once_despite_a_stop_and_others_are_set_aside(warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    lines = landed("customer/2024-07-01/a.csv", "country,customerid", "Spain,1", "Spain")
+    for name in ("customer/2024-02-30/b.csv", "customer/2024-7-1/c.csv", "d.csv"):
+        lines = lines.union(landed(name, "customerid", "2"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FeedFolder, "release", stop)
+        jobs.deliver_lines(warehouse, lines, day_in_file_name())
+    assert jobs.deliver_lines(warehouse, lines, day_in_file_name()) == {"malformed_lines": 1, "files_set_aside": 3}
+    assert rows(warehouse.bronze(CUSTOMERS).read()) == [("1", "Spain", "2024-07-01")]
+
+
 @pytest.mark.parametrize(
     ("header", "finding"),
     [

@@ -1,15 +1,18 @@
-"""The loads from run to run, with deliveries that come late, twice or in parts."""
+"""The loads from run to run, with deliveries that come late, twice or in parts. Ragged rows are made up."""
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import deliver, frame, rows
+from tests.support import deliver, rows
 from tillhouse.gold import jobs as gold
 from tillhouse.plans.nightly import run_jobs
-from tillhouse.schemas import CUSTOMER_DIM, CUSTOMERS, ORDERS, PRODUCT_DIM, PRODUCTS
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver import jobs as silver
+from tillhouse.sources.feed_folder import FeedFolder
 from tillhouse.sources.receipts import Receipts
 from tillhouse.sources.warehouse import Rules
 
@@ -26,6 +29,16 @@ def load(warehouse, feed, stamp, *lines, name="part"):
     return list(run_jobs(warehouse, JOBS_OF[feed]).values())
 
 
+def load_loose(warehouse, feed, name, text):
+    Path(warehouse.bronze(feed).path).mkdir(exist_ok=True)
+    Path(warehouse.bronze(feed).path, name).write_text(text)
+    return list(run_jobs(warehouse, JOBS_OF[feed]).values())
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 def customers_of(warehouse):
     return rows(warehouse.customer_dim().read().drop("country_code", "region"))
 
@@ -38,15 +51,6 @@ def sales_of(warehouse):
     return rows(warehouse.order_fact().read().select("invoiceno", "quantity", "invoicedate"))
 
 
-@pytest.fixture
-def stocked(warehouse):
-    """A warehouse with customers 1 and 2 and product 11111."""
-    known = [(buyer, "France", "FRA", "Europe", "2023-01-01", "2023-01-01") for buyer in "12"]
-    warehouse.customer_dim().replace(frame(CUSTOMER_DIM, *known))
-    warehouse.product_dim().replace(frame(PRODUCT_DIM, ("11111", "TIN", "2", "2023-01-01", OPEN)))
-    return warehouse
-
-
 def test_a_customer_keeps_its_insert_date_and_a_late_delivery_does_not_undo_a_newer(warehouse):
     load(warehouse, CUSTOMERS, "2024-01-01", "1,France", "2,France", "3,France")
     load(warehouse, CUSTOMERS, "2024-01-05", "1,Spain", "2,France")
@@ -66,6 +70,33 @@ def test_a_second_file_for_a_day_is_cleansed_together_with_the_first(warehouse):
     assert [customer[1] for customer in customers_of(warehouse)] == ["Spain", "Spain"]
 
 
+def test_loose_files_are_cleansed_together_with_those_given_the_same_day(warehouse):
+    files = [("01", "a b+.csv", "1,Spain\n2,France"), ("02", "c.csv", "9,Spain"), ("01", "d.csv", "1,France\n3,France")]
+    for day, name, lines in files:
+        load_loose(replace(warehouse, delivered=f"2024-01-{day}"), CUSTOMERS, name, f"customerid,country\n{lines}")
+    assert rows(warehouse.read_silver(CUSTOMERS).select(F.day("delivery_date"), "customerid", "country")) == [
+        (1, "1", "Spain"),
+        (1, "2", "France"),
+        (1, "3", "France"),
+        (2, "9", "Spain"),
+    ]
+    assert list(Receipts(warehouse, CUSTOMERS).latest.files) == ["d.csv"]
+
+
+def test_ragged_and_undated_rows_are_quarantined_and_counted(warehouse):
+    ragged = ["22222,CANDLES,12,1.50,2024-01-01", "33333,MUG,2024-01-01", "44444,CUP,1,someday"]
+    text = "\n".join(["stockcode,description,unitprice,delivery_date", "11111,TIN,1,2024-01-01", *ragged])
+    assert load_loose(warehouse, PRODUCTS, "a.csv", text)[0] == {"malformed": 3, "rows": 1}
+    assert prices_of(warehouse) == [("11111", "2024-01-01", OPEN, "1.000")]
+    assert rows(silver.malformed_rows_table(warehouse, PRODUCTS).read().select("line_text")) == list(zip(ragged))
+
+
+def test_a_ragged_order_row_is_quarantined_and_counted(stocked):
+    counts, _ = load(stocked, ORDERS, "2024-01-01 10:00", "1,11111,2,,1", "2,11111,2,,1,9")
+    assert (counts["malformed"], counts["input"]) == (1, 1)
+    assert sales_of(stocked) == [("1", 2, None)]
+
+
 def test_a_corrected_file_replaces_its_day_and_can_be_taken_back(warehouse):
     for country in ("France", "Spain", "France"):
         load(warehouse, CUSTOMERS, "2024-01-01", f"1,{country}")
@@ -110,7 +141,7 @@ def test_a_late_product_delivery_is_loaded_after_a_rollback(warehouse):
     load(warehouse, PRODUCTS, "2024-01-05", "11111,TIN,5")
     with pytest.raises(ValueError, match="Roll it back"):
         load(warehouse, PRODUCTS, "2024-01-03", "11111,TIN,3")
-    gold.roll_back_products(warehouse, date(2024, 1, 2))
+    gold.roll_back_products(warehouse, date(2024, 1, 2), replay=True)
     gold.load_products(warehouse)
     assert [version[1:] for version in prices_of(warehouse)] == [
         ("2024-01-01", "2024-01-03", "1.000"),
@@ -128,6 +159,51 @@ def test_a_delivery_that_was_rolled_back_can_be_sent_again(stocked):
     assert prices_of(stocked) == loaded
 
 
+def test_a_rollback_survives_the_next_deliveries(stocked):
+    load(stocked, PRODUCTS, "2024-01-05", "11111,TIN,500")
+    gold.roll_back_products(stocked, date(2024, 1, 4))
+    load(stocked, PRODUCTS, "2024-01-06", "22222,MUG,1")
+    load(stocked, PRODUCTS, "2024-01-07", "22222,MUG,1")
+    assert prices_of(stocked) == [("11111", "2023-01-01", OPEN, "2.000"), ("22222", "2024-01-06", OPEN, "1.000")]
+
+
+def test_a_second_change_on_one_day_can_replace_the_first(warehouse):
+    restating = replace(warehouse, rules=Rules(replace_same_day=True))
+    load(restating, PRODUCTS, "2024-01-01", "11111,TIN,5", "22222,MUG,5")
+    load(restating, PRODUCTS, "2024-01-02", "11111,TIN,9", "22222,MUG,9")
+    load(restating, PRODUCTS, "2024-01-02", "11111,TIN,5", "22222,MUG,7.0")
+    assert prices_of(restating) == [
+        ("11111", "2024-01-01", OPEN, "5.000"),
+        ("22222", "2024-01-01", "2024-01-02", "5.000"),
+        ("22222", "2024-01-02", OPEN, "7.000"),
+    ]
+
+
+def test_a_column_that_appears_in_silver_reaches_the_history(warehouse):
+    load(warehouse, PRODUCTS, "2024-01-01", "11111,TIN,1", "22222,MUG,1")
+    deliver(warehouse, PRODUCTS, "2024-01-02", "11111,TIN,1", "22222,MUG,1")
+    silver.load_products(warehouse, {"Brand": F.when(F.col("description") == "TIN", "007")})
+    assert gold.load_products(warehouse)["new_versions"] == 1
+    assert rows(warehouse.product_dim().read().select("stockcode", "eff_start_date", "brand")) == [
+        ("11111", "2024-01-01", None),
+        ("11111", "2024-01-02", "007"),
+        ("22222", "2024-01-01", None),
+    ]
+
+
+def test_an_early_order_is_loaded_once_when_its_customer_comes_despite_a_stop(stocked, monkeypatch):
+    jobs = ["order_parking", *JOBS_OF[ORDERS]]
+    deliver(stocked, ORDERS, "2024-01-01 10:00", "1,11111,1,,1", "2,11111,2,,new", "3,11111,3,,never")
+    assert run_jobs(stocked, jobs)["order_parking"] == {"released": 0, "waiting": 2}
+    load(stocked, CUSTOMERS, "2024-01-02", "new,Spain")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FeedFolder, "release", stop)
+        run_jobs(stocked, jobs)
+    assert run_jobs(stocked, jobs)["order_parking"] == {"released": 0, "waiting": 1}
+    assert sales_of(stocked) == [("1", 1, None), ("2", 2, None)]
+    assert stocked.bronze(ORDERS).read().count() == 4
+
+
 def test_orders_are_not_loaded_without_their_dimensions(warehouse):
     deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,1,1/1/2024 9:00,1")
     with pytest.raises(FileNotFoundError, match="customer_dim"):
@@ -158,6 +234,7 @@ def test_a_batch_is_merged_once_under_any_file_name(stocked):
     assert list(run_jobs(stocked, JOBS_OF[ORDERS]).values()) == [None, None]
     load(stocked, ORDERS, "2024-01-01 11:00", "2,11111,1,,1")
     assert load(stocked, ORDERS, "2024-01-01 12:00", *reversed(lines))[1] is None
+    assert len(stocked.order_fact().marks) == 1
     assert sales_of(stocked) == [("1", 5, "2024-01-01 09:30:00"), ("2", 1, None)]
 
 
@@ -169,9 +246,6 @@ def test_files_that_reached_only_silver_are_not_lost_to_the_next_batch(stocked):
 
 
 def test_a_stop_right_after_publishing_does_not_double_the_batch(stocked, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     deliver(stocked, ORDERS, "2024-01-01 10:00", "1,11111,2,1/1/2024 9:00,1", "1,11111,3,1/1/2024 9:30,1")
     silver.load_orders(stocked)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -8,7 +8,7 @@ from tests.support import Result, assert_same_result, assert_same_rows, connect,
 from tillhouse.plans import queries
 from tillhouse.plans.nightly import LOADS, NIGHTLY, run_jobs
 from tillhouse.schemas import CUSTOMERS, ORDERS
-from tillhouse.sources.extract import GOLD_TABLES
+from tillhouse.sources.extract import FEED_TABLES, GOLD_TABLES
 from tillhouse.statements import statement
 
 CONTROL_TOTALS = {
@@ -70,6 +70,25 @@ def test_a_restart_ends_where_an_uninterrupted_run_does(results, odd_extract):
     assert_same_rows(results[queries.warehouse_restart].result().rows, expected)
 
 
+def test_landed_files_load_like_feeds_of_their_well_formed_lines(spark, data_dir):
+    connection = connect(data_dir / "sf0.001")
+    run_in_sql(connection, ["bronze_csv_ingest"])
+    for feed, table in FEED_TABLES.items():
+        connection.execute(f"""
+            CREATE OR REPLACE VIEW {table} AS
+            SELECT {", ".join(feed.fields)}, try_cast(split_part(file_name, '/', 2) AS DATE) AS {feed.stamp}
+            FROM bronze_csv_ingest WHERE feed = '{feed.name}' AND NOT malformed AND {feed.stamp} IS NOT NULL
+        """)
+    run_in_sql(connection, [*LOADS, "current_products"])
+    described = """
+        SELECT order_fact.*, country, description, unitprice
+        FROM order_fact LEFT JOIN customer_dim USING (customerid) LEFT JOIN current_products USING (stockcode)
+    """
+    assert connection.sql("FROM order_silver_load").fetchall()
+    found = queries.landed_files_load(spark, str(data_dir / "sf0.001"))
+    assert_same_result(Result.of(found), Result.of_sql(connection, described))
+
+
 def test_a_failed_job_stops_only_the_jobs_that_depend_on_it(warehouse, tmp_path):
     deliver(warehouse, CUSTOMERS, "2024-01-01", "1,France")
     deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,1,1/1/2024 9:00,1")

@@ -5,8 +5,9 @@ from functools import partial
 
 import pytest
 
-from tests.support import Result, assert_same_result, connect, plan_of, side_by_side
+from tests.support import Result, assert_same_result, connect, side_by_side, watching_plans
 from tillhouse.catalog import all_queries, purpose
+from tillhouse.gold import customers
 from tillhouse.statements import has_statement, statement
 
 QUERIES = all_queries()
@@ -17,6 +18,23 @@ WINDOW_OVER_ALL_ROWS = r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|
 DOES_NOT_SCALE = f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{WINDOW_OVER_ALL_ROWS}"
 
 
+def assert_scales(plan: str) -> None:
+    found = re.search(DOES_NOT_SCALE, plan)
+    assert not found, f"a plan holds {found[0]}"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plan_guard():
+    with watching_plans(assert_scales):
+        yield
+
+
+def test_the_guard_sees_a_cross_join_inside_a_load(spark, odd_extract, monkeypatch):
+    monkeypatch.setattr(customers, "upsert_customers", lambda stored, _: stored.crossJoin(spark.range(2)))
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        QUERIES["customer_gold_load"](spark, odd_extract)
+
+
 @pytest.fixture(scope="module")
 def extracts(data_dir, odd_extract, empty_extract):
     return {"ordinary": str(data_dir / "sf0.001"), "odd": odd_extract, "empty": empty_extract}
@@ -27,9 +45,7 @@ def results(request, spark, extracts):
     """The results that the selected tests of this module are going to ask for."""
 
     def run(name, extract):
-        result = QUERIES[name](spark, extracts[extract])
-        assert not re.search(DOES_NOT_SCALE, plan_of(result))
-        return Result.of(result)
+        return Result.of(QUERIES[name](spark, extracts[extract]))
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected if "results" in item.fixturenames]

@@ -1,20 +1,22 @@
 """Properties of the plans that decide whether a job holds up on a cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import deliver, plan_of, settings
-from tillhouse.gold.orders import within_span
+from tests.support import deliver, plan_of, settings, watching_plans
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.pairing import pairs_within
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports import prices, products, revenue
 from tillhouse.schemas import ORDERS
+from tillhouse.silver.jobs import load_orders
 from tillhouse.silver.orders import is_sale
 from tillhouse.sources.extract import open_extract
 from tillhouse.streaming.arrivals import first_arrivals
-from tillhouse.streaming.batches import each_batch
+from tillhouse.streaming.batches import catch_up, each_batch
 
 ROWS = 300_000
 # Limits scaled down to the tests' rows, and tables that count as too large to broadcast.
@@ -94,6 +96,29 @@ def test_the_scan_can_skip_all_but_the_last_months(extract):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(invoicedate,", plan)
 
 
-def test_a_merge_lets_the_scan_skip_other_invoices(extract):
-    plan = plan_of(extract.order_fact.where(within_span("3", "4")))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(invoiceno,3\),LessThanOrEqual\(invoiceno,4\)", plan)
+def test_the_order_load_shuffles_its_lines_twice_however_large_the_dimensions(spark, stocked):
+    for table, key in [(stocked.customer_dim(), "customerid"), (stocked.product_dim(), "stockcode")]:
+        keys = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+        table.replace(table.read().limit(1).withColumn(key, keys))
+    deliver(stocked, ORDERS, "2024-01-01 10:00", *[f"{number},11111,1,,{number}" for number in range(20_000)], "1,X,1,,1")
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), watching_plans(plans.append):
+        assert list(load_orders(stocked).values()) == [20_001, 20_001, 20_001, 20_000, 19_999, 19_999]
+    assert len(re.findall(r"\) Exchange\n", plans[-1])) == 2
+
+
+def test_the_pairs_of_ten_very_large_groups_are_spread_over_tasks(spark):
+    with settings(spark, AS_ON_A_CLUSTER):
+        pairs = pairs_within(spark.range(6000).withColumn("basket", F.col("id") % 10), ["basket"], block_members=50)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10 * 600 * 599 / 2
+    assert max(per_task) < sum(per_task) / 25
+
+
+def test_a_stream_takes_a_backlog_in_batches_of_whole_files_and_skips_ragged_rows(warehouse):
+    for hour in range(3):
+        # The second row is made up to be ragged.
+        deliver(warehouse, ORDERS, f"2024-01-01 1{hour}:00", f"{hour},11111,1,,1", "9,9", f"{hour},11111,2,,1")
+    sizes, limited = [], replace(warehouse, batch_bytes=100)
+    catch_up(each_batch(limited, "sizes", first_arrivals(limited), lambda batch: sizes.append(batch.rows.count())))
+    assert sizes == [2, 2, 2]

@@ -7,7 +7,7 @@ from tests.extracts import PLACES
 from tests.support import frame, rows
 from tillhouse.quality.countries import unmatched_countries
 from tillhouse.schemas import COUNTRIES, CUSTOMERS, ORDERS, PRODUCTS, SILVER_ORDERS
-from tillhouse.silver import customers, jobs, orders, products
+from tillhouse.silver import customers, jobs, orders, parking, products
 from tillhouse.silver.categories import categorize
 
 DAY = "2024-01-01"
@@ -104,8 +104,9 @@ def test_repeated_order_lines_count_once_and_every_other_row_is_accounted_for(di
     refused += [("9", "11111", "1", "soon", None), ("9", "11111", "1", "soon", " 1"), ("9", "22222", "1", "soon", "1")]
     delivered = delivery(ORDERS, *accepted, *refused)
     assert rows(orders.cleanse_orders(delivered, *dimensions)) == [("9", "11111", 14, "soon", "1")]
-    judged = orders.judged_lines(orders.distinct_lines(delivered), *dimensions)
-    assert [stage[2] for stage in rows(orders.quality_funnel(judged))] == [11, 6, 5, 4, 3, 1]
+    unknown = orders.unknown_keys(delivered, *dimensions)
+    judged = orders.judged_lines(orders.distinct_lines(delivered), unknown)
+    assert [stage[2] for stage in rows(orders.quality_funnel(orders.tally(delivered, unknown)))] == [11, 6, 5, 4, 3, 1]
     assert dict(rows(orders.refused_lines(judged).groupBy("reason").sum("copies"))) == {
         "unreadable_quantity": 2,
         "non_positive_quantity": 2,
@@ -129,7 +130,7 @@ def test_a_parked_line_is_released_to_bronze_once_its_customer_comes(warehouse,
     no_products = frame("stockcode string, delivery_date date")
     for newcomers in [[], [("2", "2024-01-05")], [("2", "2024-01-05")]]:
         silver = frame("customerid string, delivery_date date", *newcomers)
-        jobs.park_early_orders(warehouse, orders.early_lines(lines, *dimensions, silver, no_products))
+        parking.park_early_orders(warehouse, orders.early_lines(lines, *dimensions, silver, no_products))
     released = warehouse.bronze(ORDERS).read().select("customerid", F.to_date("delivered_at").alias("day"))
     assert rows(released) == [("2", "2024-01-05")]
     waiting = warehouse.quarantine_table("waiting_orders").read()

@@ -1,5 +1,6 @@
 """CSV files, published tables and scratch space. The damaged files are made up for the tests."""
 
+import gzip
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from tests.support import deliver, frame, rows, settings
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.published import BASE_VERSION, PublishedTable
+from tillhouse.sources.published import ALL_MONTHS, BASE_VERSION, MAX_SMALL_FOLDERS, PublishedTable
 
 SALES = "id int, time timestamp_ntz"
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -57,10 +58,20 @@ def test_a_large_bronze_file_is_read_by_many_tasks(spark, warehouse):
     assert sum(count for _, count in tasks) == 1000
 
 
-def test_a_header_in_another_order_stops_the_read(warehouse):
-    deliver(warehouse, CUSTOMERS, "2024-01-01").write_text("country,customerid\nFrance,1\n")
-    with pytest.raises(SPARK_FAILURE, match="header"):
-        warehouse.bronze(CUSTOMERS).read().collect()
+def test_each_file_is_read_by_its_own_header(warehouse):
+    moved = deliver(warehouse, CUSTOMERS, "2024-01-01", name="moved")
+    moved.write_text('\ufeff COUNTRY ,"a,b",CustomerID\nFrance,x,1\n', encoding="utf-8")
+    moved.with_name("short.csv.gz").write_bytes(gzip.compress(b"customerid\n2\n"))
+    moved.with_name("empty.csv").touch()
+    deliver(warehouse, CUSTOMERS, "2024-01-01", "3,Spain")
+    assert rows(warehouse.bronze(CUSTOMERS).read().drop("delivery_date")) == [("1", "France"), ("2", None), ("3", "Spain")]
+
+
+def test_a_file_without_any_stamp_stops_the_read(warehouse):
+    Path(warehouse.bronze(CUSTOMERS).path).mkdir()
+    Path(warehouse.bronze(CUSTOMERS).path, "a.csv").write_text("customerid,country\n1,France\n")
+    with pytest.raises(ValueError, match="when it was delivered"):
+        warehouse.bronze(CUSTOMERS).read()
 
 
 @pytest.fixture
@@ -132,14 +143,37 @@ def test_months_are_read_and_rewritten_alone(open_table):
     assert [row[0] for row in rows(table.read())] == [1, 3, 9]
 
 
-def test_a_month_of_many_small_writes_is_compacted(open_table, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.published.MAX_FOLDERS_PER_MONTH", 2)
+def test_only_the_month_of_many_small_writes_is_compacted(open_table, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.published.MAX_SMALL_FOLDERS", 3)
     table, folder_counts = open_table(month_of="time"), []
+    table.append(frame(SALES, (9, "2023-12-01 00:00")))
+    december = table.folders["2023-12"]
     for number in range(3):
         table.append(frame(SALES, (number, "2024-01-01 00:00")))
         folder_counts.append(len(table.folders["2024-01"]))
-    assert folder_counts == [1, 2, 1]
-    assert [row[0] for row in rows(table.read())] == [0, 1, 2]
+    assert (folder_counts, table.folders["2023-12"]) == ([1, 2, 1], december)
+    assert [row[0] for row in rows(table.read())] == [0, 1, 2, 9]
+
+
+def test_a_hundred_appends_leave_few_folders_and_a_large_one_untouched(spark, open_table, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.published.SMALL_FOLDER_BYTES", 20_000)
+    table = open_table()
+    table.append(spark.range(100, 50_000))
+    (large,) = table.folders[ALL_MONTHS]
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert large in table.folders[ALL_MONTHS] and len(table.folders[ALL_MONTHS]) <= MAX_SMALL_FOLDERS
+    assert rows(table.read()) == list(zip(range(50_000)))
+
+
+def test_one_file_of_a_folder_is_rewritten_alone_and_the_folder_stays_needed(spark, open_table):
+    table = open_table()
+    table.replace(spark.range(4, numPartitions=2))
+    first, second = (file for (file,) in rows(table.read_with_file().select("file").distinct()))
+    table.rewrite_files([first], lambda kept: kept.where("id = 0"), None, added=-1)
+    assert (rows(table.read()), open_table().count()) == ([(0,), (2,), (3,)], 3)
+    assert (3, second) in rows(table.read_with_file())
+    assert table.superseded_folders(versions_kept=1) == []
 
 
 def test_only_folders_that_no_kept_version_needs_are_superseded(open_table):

@@ -1,8 +1,9 @@
 """Jobs that bring outside files into the warehouse."""
 
+import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.countries import country_reference
@@ -11,10 +12,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import FEEDS, Feed
 from tillhouse.session import run_together
 from tillhouse.sources.country_documents import read_country_documents
+from tillhouse.sources.feed_folder import HELD
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FEED_NAMES = tuple(feed.name for feed in FEEDS)
 OTHER_FEEDS = "other"
 
@@ -41,19 +45,42 @@ def malformed_table(warehouse: Warehouse) -> PublishedTable:
     return warehouse.quarantine_table("malformed_lines")
 
 
-def ingest_lines(warehouse: Warehouse, landing_lines: DataFrame, deliver_as: str | None = None) -> None:
+def set_aside_table(warehouse: Warehouse) -> PublishedTable:
+    """The landed files that could not be delivered, because they have no day or belong to no feed."""
+    return warehouse.quarantine_table("set_aside_files", "file_name string, feed string, lines bigint")
+
+
+def deliver_lines(warehouse: Warehouse, landing_lines: DataFrame, day: Column) -> dict:
+    """Ingest landed files and hand their new, well-formed lines to the next silver loads, as delivered on `day`.
+
+    Returns how many malformed lines and files set aside the quarantine then holds.
+    """
+    ingest_lines(warehouse, landing_lines, day)
+    strays = landing_lines.where(F.isnull(day) | ~F.col("feed").isin(*FEED_NAMES))
+    stray_files, table = strays.groupBy("file_name", "feed").agg(F.count("*").alias("lines")), set_aside_table(warehouse)
+    table.append(lookup(stray_files, table.read(), "file_name", "left_anti"))
+    counts = {"malformed_lines": malformed_table(warehouse).count(), "files_set_aside": table.count()}
+    log.info("Quarantine of landed files: %s", counts)
+    return counts
+
+
+def ingest_lines(warehouse: Warehouse, landing_lines: DataFrame, day: Column | None = None) -> None:
     """Add well-formed lines to their feed's all-text table and malformed ones to the quarantine.
 
-    Every table skips the files that it already holds, so a run can be repeated wherever it stopped. With `deliver_as`,
-    the new lines also become a delivery of that date, which the next silver load takes.
+    Every table skips the files that it already holds, so a run can be repeated wherever it stopped. New lines that
+    have a `day` also become a delivery of that date, exactly once.
     """
 
     def add(table: PublishedTable, lines: DataFrame, feed: Feed | None = None) -> None:
         if table.exists:
             lines = lookup(lines, table.read().select("file_name").distinct(), "file_name", "left_anti")
-        if feed and deliver_as:
-            warehouse.bronze(feed).land(lines.withColumn(feed.stamp, F.lit(deliver_as)))
-        table.append(lines)
+        if feed is None or day is None:
+            table.append(lines)
+            return
+        bronze = warehouse.bronze(feed)
+        bronze.release_held_by(table)
+        table.append(lines, {HELD: bronze.hold(lines.withColumn(feed.stamp, day).dropna(subset=feed.stamp))})
+        bronze.release_held_by(table)
 
     malformed, source = F.col("malformed"), F.col("feed")
     parsed = parse_lines(landing_lines).withColumn("line_text", F.when(malformed, F.col("line_text")))

@@ -68,6 +68,12 @@ def parse_lines(landing_lines: DataFrame) -> DataFrame:
     return lines.withColumns(raw_values).select(*LINE_COLUMNS, "malformed", *values, "line_text")
 
 
+def day_in_file_name() -> Column:
+    """The second piece of a `file_name` like `orders/2024-07-01/a.csv`; null unless that is a real date."""
+    piece = F.get(F.split("file_name", "/"), 1)
+    return F.when(piece.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), piece.try_cast("date"))
+
+
 def schema_drift(landing_lines: DataFrame) -> DataFrame:
     """Per file, the columns that its header lacks, adds or moves compared with its feed's schema."""
     header = ascii_lower(F.replace("line_text", F.lit('"')))

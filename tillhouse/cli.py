@@ -8,12 +8,13 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.bronze.jobs import ingest_lines
-from tillhouse.bronze.landing import read_landing_lines
+from tillhouse.bronze.jobs import deliver_lines, ingest_lines
+from tillhouse.bronze.landing import day_in_file_name, read_landing_lines
 from tillhouse.gold.jobs import import_table, refresh_customers, roll_back_products
-from tillhouse.plans.nightly import JOBS, NIGHTLY, run_jobs
+from tillhouse.plans.nightly import JOBS, nightly, run_jobs
 from tillhouse.plans.streams import STREAMS
 from tillhouse.session import build_session
 from tillhouse.sources.extract import GOLD_TABLES
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: Namespace) -> None:
     """Run the nightly loads and reports, or only the named jobs."""
-    for name, result in run_jobs(_warehouse(options), options.job or NIGHTLY).items():
+    names = options.job or nightly(options.park_orders, options.incremental_orders)
+    for name, result in run_jobs(_warehouse(options), names).items():
         if isinstance(result, DataFrame):
             print(name)
             _show(result)
@@ -50,7 +52,11 @@ def _stream(options: Namespace) -> None:
 def _ingest(options: Namespace) -> None:
     """Parse landed CSV files by their own headers, and quarantine malformed lines."""
     warehouse = _warehouse(options)
-    ingest_lines(warehouse, read_landing_lines(warehouse.spark, options.folder), options.deliver_as)
+    lines = read_landing_lines(warehouse.spark, options.folder)
+    if options.deliver or options.deliver_as:
+        deliver_lines(warehouse, lines, F.lit(options.deliver_as) if options.deliver_as else day_in_file_name())
+    else:
+        ingest_lines(warehouse, lines)
 
 
 def _import(options: Namespace) -> None:
@@ -65,7 +71,7 @@ def _refresh(options: Namespace) -> None:
 
 def _rollback(options: Namespace) -> None:
     """Undo the product loads after a day."""
-    roll_back_products(_warehouse(options), options.last_good_day)
+    roll_back_products(_warehouse(options), options.last_good_day, options.replay)
 
 
 def _superseded(options: Namespace) -> None:
@@ -140,6 +146,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--strict-products", action="store_true", help="drop odd codes and bad prices first")
     run.add_argument("--drop-invoice-conflicts", action="store_true", help="quarantine invoices of several customers")
     run.add_argument("--stamp-changes-only", action="store_true", help="update dates follow real changes")
+    run.add_argument("--replace-same-day", action="store_true", help="a product's last change of a day counts")
+    run.add_argument("--park-orders", action="store_true", help="keep early orders until they can be loaded")
+    run.add_argument("--incremental-orders", action="store_true", help="a line counts once, however late it returns")
     run.add_argument("--replace-orders", action="store_true", help="orders replace their stored rows")
 
     stream = add("stream", _stream, warehouse)
@@ -148,13 +157,16 @@ def _parser() -> ArgumentParser:
 
     ingest = add("ingest", _ingest, warehouse)
     ingest.add_argument("folder", help="with one subfolder per feed")
-    ingest.add_argument("--deliver-as", metavar="DAY", help="also hand the good lines to the next load")
+    ingest.add_argument("--deliver", action="store_true", help="hand FEED/DAY/ files to the next load")
+    ingest.add_argument("--deliver-as", metavar="DAY", type=date.fromisoformat, help="the same, for one given day")
 
     importing = add("import", _import, warehouse)
     importing.add_argument("table", choices=GOLD_TABLES)
     importing.add_argument("folder")
     add("refresh", _refresh, warehouse).add_argument("run_date", type=date.fromisoformat)
-    add("rollback", _rollback, warehouse).add_argument("last_good_day", type=date.fromisoformat)
+    rollback = add("rollback", _rollback, warehouse)
+    rollback.add_argument("last_good_day", type=date.fromisoformat)
+    rollback.add_argument("--replay", action="store_true", help="let the next load apply the undone days again")
     add("superseded", _superseded, warehouse).add_argument("--keep", type=int, default=24, metavar="VERSIONS")
     add("sql", _sql, warehouse).add_argument("statement")
 

@@ -7,16 +7,18 @@ returns its row counts, or None if the table already holds the batch.
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import countries_of
 from tillhouse.gold import customers, orders, products
+from tillhouse.gold.nearby import near, with_keys_of
 from tillhouse.operators import history
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver.jobs import quarantine_invoice_conflicts
-from tillhouse.sources.published import PublishedTable, months_in
+from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import LAST_BATCH, Receipts
 from tillhouse.sources.scratch import materialize, staged
 from tillhouse.sources.warehouse import Warehouse
@@ -25,6 +27,10 @@ log = logging.getLogger(__name__)
 
 # The mark that holds the day of the last delivery that changed the product history.
 LOADED_THROUGH = "loaded_through"
+# The mark that holds the days that a rollback has undone, and that loads skip until they are sent again.
+UNDONE = "undone"
+# The mark of a product history that is known to repeat no row.
+DISTINCT = "distinct"
 
 
 def load_customers(warehouse: Warehouse) -> dict | None:
@@ -33,80 +39,94 @@ def load_customers(warehouse: Warehouse) -> dict | None:
     batch = receipts.batch_to_merge(table)
     if batch is None:
         return None
-    first_delivery, _ = batch.span
-    silver = warehouse.read_silver(CUSTOMERS).where(_needed_by(table, first_delivery))
+    silver = warehouse.read_silver(CUSTOMERS)
+    if table.exists:
+        silver = silver.where(F.col("delivery_date") >= F.lit(min(batch.days, default=None)).cast("date"))
     upsert = customers.upsert_changed_customers if warehouse.rules.stamp_changes_only else customers.upsert_customers
     table.replace(upsert(table.read(), silver), batch.mark)
     return _finish(receipts, table)
 
 
 def load_products(warehouse: Warehouse) -> dict | None:
-    """Extend the product history by the waiting deliveries, and by any that a rollback has undone."""
+    """Extend the product history by the waiting deliveries, with any columns that their silver headers add."""
     table, receipts = warehouse.product_dim(), Receipts(warehouse, PRODUCTS)
     batch = receipts.batch_to_merge(table)
     if batch is None:
         return None
-    first_delivery, _ = batch.span
-    loaded_through = table.marks.get(LOADED_THROUGH)
-    if loaded_through and first_delivery and first_delivery < loaded_through:
+    first_delivery = min(batch.days, default=date.max.isoformat())
+    loaded_through = table.marks.get(LOADED_THROUGH) or first_delivery
+    if first_delivery < loaded_through:
         raise ValueError(
             f"The product history runs through {loaded_through}. "
-            f"Roll it back to the day before {first_delivery} to load that delivery."
+            f"Roll it back to the day before {first_delivery}, with a replay, to load that delivery."
         )
-    silver = warehouse.read_silver(PRODUCTS).where(_needed_by(table, loaded_through or first_delivery))
-    added = extend_history(table, silver, batch.mark)
+    undone = [day for day in table.marks.get(UNDONE, []) if day >= loaded_through and day not in batch.days]
+    days = [day for day in warehouse.silver_days(PRODUCTS) if day >= loaded_through or not table.exists]
+    silver = warehouse.read_silver_days(PRODUCTS, set(days) - set(undone))
+    added = extend_history(table, silver, batch.mark | {UNDONE: undone}, warehouse.rules.replace_same_day)
     return _finish(receipts, table, new_versions=added)
 
 
 def load_orders(warehouse: Warehouse) -> dict | None:
     """Merge the waiting silver orders into the fact."""
     table, receipts = warehouse.order_fact(), Receipts(warehouse, ORDERS)
-    batch = receipts.batch_to_merge(table)
+    batch, replacing = receipts.batch_to_merge(table), warehouse.rules.replace_orders
     if batch is None:
         return None
+    if table.exists and not replacing and receipts.came_before(batch):
+        receipts.record(replace(batch, merged=True))
+        return None
     silver = warehouse.read_silver(ORDERS)
     if warehouse.rules.drop_invoice_conflicts:
         silver = quarantine_invoice_conflicts(warehouse, silver)
-    if warehouse.rules.replace_orders:
-        find_changes, mark = orders.changes_by_replacing, batch.mark
-    else:
-        find_changes, mark = orders.changes_by_pooling, batch.lasting_mark
-    stored = table.read().where(orders.within_span(*batch.span))
-    with staged(warehouse.spark, find_changes(stored, orders.as_fact_rows(silver))) as changes:
-        change_fact(table, changes, mark)
+    find_changes = orders.changes_by_replacing if replacing else orders.changes_by_pooling
+    with (
+        staged(table.spark, orders.as_fact_rows(silver)) as incoming,
+        staged(table.spark, stored_rows_of(table, incoming)) as stored,
+        staged(table.spark, find_changes(stored, incoming)) as changes,
+    ):
+        change_fact(table, stored, changes, batch.mark)
     return _finish(receipts, table)
 
 
 def _finish(receipts: Receipts, table: PublishedTable, **counts: int) -> dict:
     receipts.record(replace(receipts.latest, merged=True))
-    counts["rows"] = table.read().count()
+    counts["rows"] = table.count()
     log.info("Gold %s: %s", table.name, counts)
     return counts
 
 
-def _needed_by(dimension: PublishedTable, since: str | None) -> Column:
-    """The deliveries from `since` on, or all that silver has if the dimension must be built anew."""
-    return F.col("delivery_date") >= F.lit(since if dimension.exists else date.min.isoformat()).cast("date")
-
-
-def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict) -> int:
+def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict, replace_same_day: bool = False) -> int:
     """Publish the versions that silver products add, and return their number. No change, no write."""
     stored = product_dim.read()
     with staged(product_dim.spark, products.delivered_versions(stored, silver)) as added:
         count, last_start = added.agg(F.count("*"), F.max(history.START).cast("string")).first()
         if count or not product_dim.exists:
-            product_dim.replace(
-                history.add_versions(stored, added, products.KEY), marks | {LOADED_THROUGH: last_start}
-            )
+            merged = history.add_versions(stored, added, products.KEY, may_repeat=DISTINCT not in product_dim.marks)
+            if replace_same_day:
+                merged = history.drop_replaced_versions(merged, added, products.KEY)
+            product_dim.replace(merged, marks | {LOADED_THROUGH: last_start, DISTINCT: True})
     return count
 
 
-def change_fact(order_fact: PublishedTable, changes: DataFrame, marks: dict | None = None) -> None:
-    """Publish the fact with `changes`. New rows are added, and only months whose stored rows change are rewritten."""
-    # Staged apart, so that Spark sees when there are few of them and then does not shuffle the stored rows.
-    with staged(order_fact.spark, orders.replaced_rows(changes)) as replaced:
-        months = months_in(replaced, "stored_invoicedate")
-        order_fact.rewrite(months, lambda stored: orders.apply_changes(stored, replaced, changes), marks)
+def stored_rows_of(order_fact: PublishedTable, batch: DataFrame) -> DataFrame:
+    """The fact's rows for the keys of `batch`, each with its `file`. Only row groups near these keys are read."""
+    return with_keys_of(order_fact.read_with_file().where(near(batch)), batch)
+
+
+def change_fact(order_fact: PublishedTable, stored: DataFrame, changes: DataFrame, marks: dict | None = None) -> None:
+    """Publish `changes` to the `stored` rows. New rows are added, and only files with a replaced row are rewritten.
+
+    A fact that was adopted from elsewhere is laid out by month on this occasion.
+    """
+    # Staged apart, so that Spark sees when there are few of them and then does not shuffle the files' other rows.
+    with staged(order_fact.spark, orders.replaced_rows(stored, changes)) as replaced:
+        change = partial(orders.apply_changes, replaced=replaced, changes=changes)
+        if order_fact.is_kept_by_month:
+            per_file = dict(replaced.groupBy("file").count().collect())
+            order_fact.rewrite_files(per_file, change, marks, added=changes.count() - sum(per_file.values()))
+        else:
+            order_fact.replace(change(order_fact.read()), marks)
 
 
 def replace_orders(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
@@ -115,9 +135,9 @@ def replace_orders(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
     if not table.is_kept_by_month:
         table.replace(table.read())
     incoming = materialize(orders.as_fact_rows(silver_orders))
-    stored = table.read().where(orders.within_span(*orders.invoice_span(incoming)))
+    stored = materialize(stored_rows_of(table, incoming))
     changes = materialize(orders.changes_by_replacing(stored, incoming))
-    change_fact(table, changes)
+    change_fact(table, stored, changes)
     return orders.label_changes(table.read(), changes)
 
 
@@ -154,12 +174,22 @@ def repair_products(warehouse: Warehouse) -> PublishedTable:
     return table
 
 
-def roll_back_products(warehouse: Warehouse, last_good_day: date) -> PublishedTable:
-    """Undo the product loads after a day. The next load goes on from there, with the silver it finds then."""
-    table = warehouse.product_dim()
+def roll_back_products(warehouse: Warehouse, last_good_day: date, replay: bool = False) -> PublishedTable:
+    """Undo the product loads after a day.
+
+    Their deliveries stay undone until they are sent again. With `replay`, the next load applies them anew.
+    """
+    table, waiting = warehouse.product_dim(), Receipts(warehouse, PRODUCTS).latest
     rolled_back = history.roll_back(table.read_required(), products.KEY, last_good_day)
-    loaded_through = min(last_good_day.isoformat(), table.marks.get(LOADED_THROUGH) or date.max.isoformat())
-    table.replace(rolled_back, {LOADED_THROUGH: loaded_through, LAST_BATCH: None})
+    later = {day for day in warehouse.silver_days(PRODUCTS) if day > last_good_day.isoformat()}
+    loaded = later if waiting.is_in(table) else later - set(waiting.days)
+    undone = set(table.marks.get(UNDONE, []))
+    marks = {
+        LOADED_THROUGH: min(last_good_day.isoformat(), table.marks.get(LOADED_THROUGH) or date.max.isoformat()),
+        UNDONE: sorted(undone - later if replay else undone | loaded),
+        LAST_BATCH: None,
+    }
+    table.replace(rolled_back, marks)
     return table
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.countries import country_reference
-from tillhouse.gold import customers, jobs, orders, products
+from tillhouse.functions.dates import hour_start
+from tillhouse.gold import customers, incremental, jobs, orders, products
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver import jobs as silver_jobs
 from tillhouse.silver.categories import common_words, with_product_code
@@ -15,6 +16,7 @@ from tillhouse.silver.orders import cleanse_orders
 from tillhouse.silver.products import cleanse_products
 from tillhouse.sources.extract import GOLD_TABLES, Extract, open_extract
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.replay import land_in_turn, split_by_time
 
 
 def _silver_customers(extract: Extract) -> DataFrame:
@@ -64,6 +66,22 @@ def order_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.order_fact().read()
 
 
+def order_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order files into the stored fact in three runs, the last of which takes just the latest hour.
+
+    Returns the whole fact, which is that of a single load however late a line is sent again. `last_delivery_hour` is
+    the latest hour in which an accepted line of the row first arrived.
+    """
+    extract = open_extract(spark, folder)
+    warehouse = extract.warehouse(gold=GOLD_TABLES)
+    hourly = extract.feed(ORDERS).withColumn(ORDERS.stamp, hour_start(ORDERS.stamp))
+    is_latest = F.col(ORDERS.stamp) == hourly.select(F.max(ORDERS.stamp)).scalar()
+    runs = [*split_by_time(hourly.where(~is_latest), ORDERS, parts=2), hourly.where(is_latest)]
+    for _ in land_in_turn(warehouse, ORDERS, runs):
+        incremental.load_orders_incrementally(warehouse)
+    return incremental.with_last_delivery_hour(warehouse.order_fact().read(), incremental.kept_lines(warehouse).read())
+
+
 def customer_first_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the customer dimension from the deliveries alone, as when no gold table exists yet.
 

@@ -64,16 +64,28 @@ def new_versions(history: DataFrame, states: DataFrame, key: str) -> DataFrame:
     return to_versions(since_first_change.select(*states.columns), key)
 
 
-def add_versions(history: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    """`history` with the `added` versions, which close the open versions of their keys.
+def add_versions(history: DataFrame, added: DataFrame, key: str, may_repeat: bool = True) -> DataFrame:
+    """`history` with the `added` versions, which close the open versions of their keys. No row comes twice.
 
-    Columns are matched by name, and those that only one side has are null on the other.
+    Columns are matched by name, and those that only one side has are null on the other. Unless `history`
+    `may_repeat` rows, only the keys that change are searched for equal ones.
     """
     first_changes = added.groupBy(key).agg(F.min(START).alias("_closed_on"))
     end = F.when(is_open() & F.isnotnull("_closed_on"), F.col("_closed_on")).otherwise(F.col(END))
-    closed = lookup(history, first_changes, key, "left").withColumn(END, end).drop("_closed_on")
-    merged = closed.unionByName(added, allowMissingColumns=True)
-    return merged.select(key, *_tracked(merged, key), START, END).distinct()
+    searched = lookup(history, first_changes, key, "left" if may_repeat else "inner")
+    merged = searched.withColumn(END, end).drop("_closed_on").unionByName(added, allowMissingColumns=True).distinct()
+    if not may_repeat:
+        merged = merged.unionByName(lookup(history, first_changes, key, "left_anti"), allowMissingColumns=True)
+    return merged.select(key, *_tracked(merged, key), START, END)
+
+
+def drop_replaced_versions(history: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """Remove the versions that `added` closed on their first day. Equal versions around that day become one."""
+    marked = lookup(history, added.groupBy(key).agg(F.min(START).alias("_day")), key, "left")
+    touches = F.equal_null(START, "_day") | F.equal_null(END, "_day")
+    lasting = marked.where(touches & (F.col(START) < F.col(END))).groupBy(key, *_tracked(history, key))
+    joined = lasting.agg(F.min(START).alias(START), F.max(END).alias(END))
+    return marked.where(~touches).drop("_day").unionByName(joined)
 
 
 def restate_versions(history: DataFrame, states: DataFrame, key: str) -> DataFrame:
@@ -103,7 +115,7 @@ def periods_in_force(history: DataFrame, key: str, value: str) -> DataFrame:
     """Cut a history that may overlap into periods (`from_day`, `to_day`) that do not.
 
     Each has the `eff_start_date` and `value` of the version in force: of those covering the period, the one with the
-    latest start and then the lowest value. Days that no version covers get no period. `cut` numbers a key's cuts.
+    latest start and then the lowest value. Days that no version covers get no period.
     """
     versions = history.where(F.col(START) < F.col(END))
     day, reach = F.col("from_day"), F.col("reach")
@@ -112,13 +124,13 @@ def periods_in_force(history: DataFrame, key: str, value: str) -> DataFrame:
         versions.withColumn("from_day", F.explode(F.array(START, END)))
         .groupBy(key, day)
         .agg(F.max(END).alias("reach"))
-        .withColumns({"to_day": F.lead(day).over(in_order), "cut": F.row_number().over(in_order)})
+        .withColumn("to_day", F.lead(day).over(in_order))
     )
     # Where a version ends and none starts, an older one may still hold. A sound history has no such versions.
     outlasting = F.collect_list(F.when(reach > F.col("to_day"), F.struct(day, reach))).over(in_order)
     older_start = F.array_max(F.filter("outlasting", lambda older: older.reach > day).from_day)
     periods = cuts.withColumn("outlasting", outlasting).select(
-        key, "cut", day, "to_day", F.when(reach > day, day).otherwise(older_start).alias(START)
+        key, day, "to_day", F.when(reach > day, day).otherwise(older_start).alias(START)
     )
     offers = versions.groupBy(key, START, END).agg(F.min(value).alias(value))
     in_force = periods.join(offers, [key, START]).where(day < F.col(END))

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.bronze import jobs as bronze
 from tillhouse.gold import jobs as gold
+from tillhouse.gold.incremental import load_orders_incrementally
 from tillhouse.reports import jobs as reports
-from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.session import run_together
 from tillhouse.silver import jobs as silver
+from tillhouse.silver.parking import park_and_release
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,23 +36,33 @@ def _on_silver(job: Callable[[Warehouse, DataFrame], object], feed: Feed) -> Cal
     return lambda warehouse: job(warehouse, warehouse.read_silver(feed))
 
 
+def _quarantine_all_malformed(warehouse: Warehouse) -> dict:
+    """The loads do this for their own files. Streams only skip such rows."""
+    return {feed.name: silver.quarantine_malformed(warehouse, feed, warehouse.bronze(feed).scan()) for feed in FEEDS}
+
+
+BEFORE_ORDERS = ("customer_gold_load", "product_gold_load", "order_parking")
 LOADS = {
     "customer_silver_load": Job(silver.load_customers),
     "customer_gold_load": Job(gold.load_customers, ("customer_silver_load",)),
     "product_silver_load": Job(silver.load_products),
     "product_gold_load": Job(gold.load_products, ("product_silver_load",)),
-    "order_silver_load": Job(silver.load_orders, ("customer_gold_load", "product_gold_load")),
+    "order_silver_load": Job(silver.load_orders, BEFORE_ORDERS),
     "order_gold_load": Job(gold.load_orders, ("order_silver_load",)),
 }
+FACT_LOADS = ("order_gold_load", "order_incremental_load")
 REPORTS = {
     "top_countries": Job(reports.write_top_countries, ("customer_gold_load",)),
-    "revenue_by_country": Job(reports.write_revenue_by_country, tuple(LOADS)),
-    "price_band_sales": Job(reports.write_price_band_sales, ("product_gold_load", "order_gold_load")),
-    "price_change_rank": Job(reports.write_price_change_rank, ("product_gold_load", "order_gold_load")),
+    "revenue_by_country": Job(reports.write_revenue_by_country, (*LOADS, *FACT_LOADS)),
+    "price_band_sales": Job(reports.write_price_band_sales, ("product_gold_load", *FACT_LOADS)),
+    "price_change_rank": Job(reports.write_price_change_rank, ("product_gold_load", *FACT_LOADS)),
 }
 ON_DEMAND = {
-    "price_drop_rank": Job(reports.write_price_drop_rank, ("product_gold_load", "order_gold_load")),
-    "buyer_summaries": Job(reports.publish_buyer_summaries, ("order_gold_load",)),
+    "order_parking": Job(park_and_release, ("customer_gold_load", "product_gold_load")),
+    "order_incremental_load": Job(load_orders_incrementally, BEFORE_ORDERS),
+    "malformed_row_quarantine": Job(_quarantine_all_malformed),
+    "price_drop_rank": Job(reports.write_price_drop_rank, ("product_gold_load", *FACT_LOADS)),
+    "buyer_summaries": Job(reports.publish_buyer_summaries, FACT_LOADS),
     "country_reference_load": Job(bronze.load_countries),
     "customer_quarantine": Job(_on_bronze(silver.quarantine_customers, CUSTOMERS)),
     "product_quarantine": Job(_on_bronze(silver.quarantine_products, PRODUCTS)),
@@ -62,6 +74,13 @@ JOBS = LOADS | REPORTS | ON_DEMAND
 NIGHTLY = (*LOADS, *REPORTS)
 
 
+def nightly(park_orders: bool = False, incremental_orders: bool = False) -> list[str]:
+    """The jobs of a nightly run, with parking, or with the incremental order load in place of the two usual ones."""
+    replaced = ("order_silver_load", "order_gold_load") if incremental_orders else ()
+    further = {"order_parking": park_orders, "order_incremental_load": incremental_orders}
+    return [*(name for name in NIGHTLY if name not in replaced), *filter(further.get, further)]
+
+
 def run_jobs(warehouse: Warehouse, names: Collection[str] = NIGHTLY) -> dict[str, object]:
     """Run the named jobs, each after those of them that it needs, and return their results by name.
 

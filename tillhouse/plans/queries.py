@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.bronze.jobs import deliver_lines
+from tillhouse.bronze.landing import day_in_file_name
+from tillhouse.gold.products import current_products
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.nightly import LOADS, run_jobs
 from tillhouse.reports.jobs import write_revenue_by_country
 from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
@@ -52,6 +56,21 @@ def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
     return write_revenue_by_country(warehouse)
 
 
+def landed_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take landed files of all three feeds through silver into gold, whatever the order of their columns.
+
+    A file is delivered on the day that its subfolder names. Malformed lines, and files without a day or a feed, are
+    quarantined. Returns the whole new fact with each customer's country and each product's current row.
+    """
+    extract = open_extract(spark, folder)
+    warehouse = extract.warehouse(gold=GOLD_TABLES)
+    deliver_lines(warehouse, extract.landing_lines, day_in_file_name())
+    run_jobs(warehouse, LOADS)
+    customer_dim, product_dim = warehouse.dimensions()
+    placed = lookup(warehouse.order_fact().read(), customer_dim.select("customerid", "country"), "customerid", "left")
+    return lookup(placed, current_products(product_dim), "stockcode", "left")
+
+
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the loads before the products are published, resume them, and run them again.
 

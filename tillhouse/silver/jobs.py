@@ -1,15 +1,14 @@
 """The silver loads, and the jobs that keep what they refuse.
 
 A load takes the bronze files that have not reached gold yet. It returns its row counts, or None if it found
-nothing to do.
+nothing to do. Malformed rows go to a quarantine, and are counted as `malformed` if there are any.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import countries_of
@@ -20,17 +19,17 @@ from tillhouse.silver.categories import categorize
 from tillhouse.silver.customers import cleanse_customers, refused_customers
 from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
 from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
-from tillhouse.sources.files import total_bytes
+from tillhouse.sources.feed_folder import well_formed
+from tillhouse.sources.files import relative_names
 from tillhouse.sources.metering import Metered
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import Receipt, Receipts
-from tillhouse.sources.scratch import materialize, staged
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this size of a feed's bronze files, no day is too large for one task.
-SMALL_FEED_BYTES = 16 * 2**20
+MALFORMED_ROWS = "file string, line_text string, copies bigint"
 
 
 def load_customers(warehouse: Warehouse) -> dict | None:
@@ -42,12 +41,12 @@ def load_customers(warehouse: Warehouse) -> dict | None:
     return _load_deliveries(warehouse, CUSTOMERS, warehouse.customer_dim(), to_silver)
 
 
-def load_products(warehouse: Warehouse) -> dict | None:
-    """Cleanse the new product deliveries and derive product codes and categories."""
+def load_products(warehouse: Warehouse, further: Mapping[str, Column] | None = None) -> dict | None:
+    """Cleanse the new product deliveries and derive product codes, categories and any `further` columns."""
     cleanse = cleanse_products_strictly if warehouse.rules.strict_products else cleanse_products
 
     def to_silver(delivered: DataFrame) -> DataFrame:
-        return categorize(cleanse(delivered), within=["delivery_date"])
+        return categorize(cleanse(delivered), within=["delivery_date"]).withColumns(dict(further or {}))
 
     return _load_deliveries(warehouse, PRODUCTS, warehouse.product_dim(), to_silver)
 
@@ -59,14 +58,17 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     batch = receipts.next_batch(warehouse.order_fact())
     if batch is None:
         return None
-    lines = orders.distinct_lines(warehouse.bronze(ORDERS).read(batch.files))
+    scanned = warehouse.bronze(ORDERS).scan(batch.files)
+    inspected = Metered(scanned, malformed=F.count("malformed"))
+    unknown = materialize(orders.unknown_keys(well_formed(inspected.rows), *dimensions))
+    set_aside = quarantine_malformed(warehouse, ORDERS, scanned) if inspected.figures()["malformed"] else {}
     # Counted in the tasks that write, because Spark would count an earlier stage again when it has to repeat it.
-    tally = Metered(orders.tally(orders.judged_lines(lines, *dimensions)), **orders.stage_counts())
-    silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields), "invoiceno")
+    tally = Metered(orders.tally(well_formed(scanned), unknown), **orders.stage_counts())
+    silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields))
 
     receipts.record(batch)
     write_csv(silver.rows, warehouse.silver_path(ORDERS))
-    return _finish(receipts, replace(batch, counts=tally.figures(), **silver.figures()))
+    return _finish(receipts, replace(batch, counts=set_aside | tally.figures(), **silver.figures()))
 
 
 def _load_deliveries(
@@ -77,38 +79,29 @@ def _load_deliveries(
     if batch is None:
         return None
     bronze = warehouse.bronze(feed)
-    delivered = bronze.read(batch.files)
-    # After a first run, a new file may belong to a day that is in silver, and a day is only cleansed as a whole.
-    days = _days_of(delivered) if receipts.latest.files else []
-    if batch.earlier_files and not bronze.delivered:
-        delivered = delivered.unionByName(bronze.read(batch.earlier_files).where(F.col("delivery_date").isin(days)))
-    cleansed = _spread_by_day(to_silver(delivered), total_bytes(batch.files | batch.earlier_files))
-    counted = Metered(cleansed, rows=F.count("*"))
-    silver = _identified(counted.rows, "delivery_date")
+    scanned = bronze.scan(batch.files)
+    days = F.collect_set(F.when(F.isnull("malformed"), F.col(feed.stamp))).cast("array<string>")
+    contents = scanned.groupBy("file").agg(days.alias("days"), F.count("malformed").alias("malformed")).collect()
+    names = relative_names(warehouse.spark, bronze.path, [content.file for content in contents])
+    batch = replace(batch, file_days={name: content.days for name, content in zip(names, contents, strict=True)})
+    set_aside = quarantine_malformed(warehouse, feed, scanned) if any(c.malformed for c in contents) else {}
+
+    # A new file may belong to a day that is in silver, and a day is only cleansed as a whole.
+    delivered = well_formed(scanned)
+    for shared_days, earlier in receipts.earlier_files(batch.days).items():
+        loaded = replace(bronze, delivered=shared_days[0]).read(earlier)
+        delivered = delivered.union(loaded.where(F.col(feed.stamp).isin(*shared_days)))
+    counted = Metered(to_silver(delivered).hint("rebalance", feed.stamp), rows=F.count("*"))
+    silver = _identified(counted.rows)
 
     receipts.record(batch)
-    write_csv_deliveries(silver.rows, warehouse.silver_path(feed), replacing=days)
-    return _finish(receipts, replace(batch, counts=counted.figures(), **silver.figures()))
+    write_csv_deliveries(silver.rows, warehouse.silver_path(feed), set(batch.days) & set(warehouse.silver_days(feed)))
+    return _finish(receipts, replace(batch, counts=set_aside | counted.figures(), **silver.figures()))
 
 
-def _days_of(delivered: DataFrame) -> list[date]:
-    return [day for (day,) in delivered.select("delivery_date").dropna().distinct().collect()]
-
-
-def _spread_by_day(rows: DataFrame, bronze_bytes: int) -> DataFrame:
-    """Large days are split over tasks. Rebalancing would leave one task to write all days of a small backlog."""
-    if bronze_bytes > SMALL_FEED_BYTES:
-        return rows.hint("rebalance", "delivery_date")
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "delivery_date")
-
-
-def _identified(silver: DataFrame, spanned: str) -> Metered:
-    """Takes the rows' `span` and a `digest` that ignores their order, so a batch is known under any file name."""
-    return Metered(
-        silver,
-        digest=F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*silver.columns)))),
-        span=F.array(F.min(spanned), F.max(spanned)).cast("array<string>"),
-    )
+def _identified(silver: DataFrame) -> Metered:
+    """Takes a `digest` of the rows that ignores their order, so a batch is known under any file name."""
+    return Metered(silver, digest=F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*silver.columns)))))
 
 
 def _finish(receipts: Receipts, batch: Receipt) -> dict:
@@ -117,6 +110,22 @@ def _finish(receipts: Receipts, batch: Receipt) -> dict:
     return batch.counts
 
 
+def malformed_rows_table(warehouse: Warehouse, feed: Feed) -> PublishedTable:
+    return warehouse.quarantine_table(f"malformed_{feed.name}", MALFORMED_ROWS)
+
+
+def quarantine_malformed(warehouse: Warehouse, feed: Feed, scanned: DataFrame) -> dict:
+    """Add the malformed rows of a bronze scan to the feed's quarantine, once each. Returns their count, if any."""
+    ragged = scanned.where(F.isnotnull("malformed")).groupBy("file", F.col("malformed").alias("line_text"))
+    found, counts = materialize_and_measure(ragged.agg(F.count("*").alias("copies")), malformed=F.sum("copies"))
+    if not counts["malformed"]:
+        return {}
+    table = malformed_rows_table(warehouse, feed)
+    table.append(lookup(found, table.read(), ["file", "line_text"], "left_anti"))
+    log.warning("%d malformed rows of the %s feed are in %s", counts["malformed"], feed.name, table.path)
+    return counts
+
+
 def quarantine_customers(warehouse: Warehouse, delivered: DataFrame) -> PublishedTable:
     """Publish the customer rows that the silver load drops."""
     table = warehouse.quarantine_table(CUSTOMERS.name)
@@ -133,7 +142,8 @@ def quarantine_products(warehouse: Warehouse, delivered: DataFrame) -> Published
 
 def quarantine_orders(warehouse: Warehouse, delivered: DataFrame) -> PublishedTable:
     """Publish the order lines that the silver load refuses."""
-    judged = orders.judged_lines(orders.distinct_lines(delivered), *warehouse.dimensions())
+    unknown = materialize(orders.unknown_keys(delivered, *warehouse.dimensions()))
+    judged = orders.judged_lines(orders.distinct_lines(delivered), unknown)
     table = warehouse.quarantine_table(ORDERS.name)
     table.replace(orders.refused_lines(judged))
     return table
@@ -146,19 +156,3 @@ def quarantine_invoice_conflicts(warehouse: Warehouse, silver_orders: DataFrame)
     table = warehouse.quarantine_table("invoice_conflicts", SILVER_ORDERS)
     table.append(lookup(conflicting, table.read(), ORDERS.fields, "left_anti", match_nulls=True))
     return flagged.where(~F.col("conflicting")).drop("conflicting")
-
-
-def park_early_orders(warehouse: Warehouse, early_lines: DataFrame) -> DataFrame:
-    """Keep the lines that still wait, and put newly released ones into bronze for the next order load.
-
-    Returns both kinds, as published.
-    """
-    waiting, released = warehouse.quarantine_table("waiting_orders"), warehouse.silver_table("released_orders")
-    with staged(warehouse.spark, early_lines) as lines:
-        ready = lines.where(F.isnotnull("released_on"))
-        if released.exists:
-            ready = lookup(ready, released.read(), ORDERS.fields, "left_anti", match_nulls=True)
-        warehouse.bronze(ORDERS).land(ready.withColumn(ORDERS.stamp, F.col("released_on")))
-        released.append(ready)
-        waiting.replace(lines.where(F.isnull("released_on")))
-    return released.read().unionByName(waiting.read())

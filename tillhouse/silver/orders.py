@@ -1,7 +1,9 @@
 """Validating order lines against the gold dimensions.
 
 A line is one combination of the feed's five text fields, however often it was delivered. Lines are made
-distinct before they meet a dimension, so a flood of copies collapses inside each task.
+distinct before they meet a dimension, so a flood of copies collapses inside each task. The load looks them up
+in the few ids and codes that are unknown, and not in the dimensions, so it shuffles them only to make them
+distinct and to sum them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,18 +51,32 @@ def accepted_lines(lines: DataFrame, customer_dim: DataFrame, product_dim: DataF
     return lookup(to_customers, current_codes(product_dim), "stockcode", "left_semi")
 
 
-def judged_lines(lines: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """All lines with the `reason` why they are refused, which is null for the `accepted_lines`."""
-    customers = known_customers(customer_dim).withColumn("is_customer", F.lit(True))
-    codes = current_codes(product_dim).withColumn("is_product", F.lit(True))
+def unknown_keys(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Each `value` of the `field` customerid or stockcode that is delivered but not known or not current.
+
+    Once they are written out, Spark sees their size and broadcasts them while they are few.
+    """
+
+    def keys_of(rows: DataFrame, *fields: str) -> DataFrame:
+        return rows.unpivot([], list(fields), "field", "value")
+
+    known = keys_of(customer_dim, "customerid").union(keys_of(product_dim.where(is_open()), "stockcode"))
+    used = keys_of(delivered, "customerid", "stockcode").dropna().distinct()
+    return used.join(known.distinct(), ["field", "value"], "left_anti")
+
+
+def judged_lines(lines: DataFrame, unknown: DataFrame) -> DataFrame:
+    """All lines with the `reason` why they are refused, given their `unknown_keys`; null for `accepted_lines`."""
+    matched = lines
+    for field in ("customerid", "stockcode"):
+        matched = lookup(matched, unknown.where(F.col("field") == field).toDF(f"unknown_{field}", field), field, "left")
     reason = (
         F.when(F.isnull("units"), "unreadable_quantity")
         .when(F.col("units") <= 0, "non_positive_quantity")
         .when(F.isnull("customerid"), "missing_customer")
-        .when(F.isnull("is_customer"), "unknown_customer")
-        .when(F.isnull("is_product"), "unknown_product")
+        .when(F.isnotnull("unknown_customerid"), "unknown_customer")
+        .when(F.isnull("stockcode") | F.isnotnull("unknown_stockcode"), "unknown_product")
     )
-    matched = lookup(lookup(lines, customers, "customerid", "left"), codes, "stockcode", "left")
     return matched.select(*lines.columns, reason.alias("reason"))
 
 
@@ -69,20 +85,31 @@ def refused_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*ORDERS.fields, "reason", "copies", "first_delivered_at")
 
 
-def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Silver orders: the accepted lines, summed to one row per invoice, code, time text and customer."""
-    accepted = accepted_lines(distinct_lines(delivered), customer_dim, product_dim)
+def summed_lines(accepted: DataFrame) -> DataFrame:
+    """Silver orders: one row per invoice, code, time text and customer."""
     return accepted.groupBy(*SILVER_KEY).agg(F.sum("units").alias("quantity")).select(*ORDERS.fields)
 
 
-def tally(judged: DataFrame) -> DataFrame:
+def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """The silver orders of the accepted lines."""
+    unknown = materialize(unknown_keys(delivered, customer_dim, product_dim))
+    return summed_lines(judged_lines(_sales_to_someone(delivered), unknown).where(F.isnull("reason")))
+
+
+def tally(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
     """The silver orders and one more row per `reason` of refusal, each with the `lines` and `copies` behind it."""
     silver_key = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY]
-    return judged.groupBy("reason", *silver_key).agg(
+    return judged_lines(_sales_to_someone(delivered), unknown).groupBy("reason", *silver_key).agg(
         F.sum("units").alias("quantity"), F.count("*").alias("lines"), F.sum("copies").alias("copies")
     )
 
 
+def _sales_to_someone(delivered: DataFrame) -> DataFrame:
+    """The distinct sales with a customer id. All other rows are only counted, as `copies` of one line of nulls."""
+    is_valid = (read_quantity("quantity") > 0) & F.isnotnull("customerid")
+    return distinct_lines(delivered.select(F.inline_outer(F.when(is_valid, F.array(F.struct("*"))))))
+
+
 def stage_counts() -> dict[str, Column]:
     """Aggregates over a `tally` that count the rows left after each validation stage."""
     accepted = F.isnull("reason")
@@ -99,10 +126,10 @@ def stage_counts() -> dict[str, Column]:
     return {stage: F.coalesce(F.sum(rows), F.lit(0)) for stage, rows in left.items()}
 
 
-def quality_funnel(judged: DataFrame) -> DataFrame:
-    """One row per validation stage with the rows that it leaves and removes, from a single pass."""
+def quality_funnel(tallied: DataFrame) -> DataFrame:
+    """One row per validation stage of a `tally`, with the rows that it leaves and removes."""
     stages = stage_counts()
-    counts = tally(judged).agg(F.array(*stages.values()).alias("counts"))
+    counts = tallied.agg(F.array(*stages.values()).alias("counts"))
     place = F.col("place")
     return counts.select("counts", F.posexplode(F.lit(list(stages))).alias("place", "stage")).select(
         (place + 1).alias("stage_no"),

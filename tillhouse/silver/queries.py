@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.countries import country_reference
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
-from tillhouse.silver import customers, jobs, orders, products
+from tillhouse.silver import customers, jobs, orders, parking, products
 from tillhouse.sources.extract import DIMENSIONS, open_extract
+from tillhouse.sources.scratch import materialize
 
 
 def customer_silver_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +58,8 @@ def orders_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
     fault.
     """
     extract = open_extract(spark, folder)
-    lines = orders.distinct_lines(extract.feed(ORDERS))
-    return orders.quality_funnel(orders.judged_lines(lines, extract.customer_dim, extract.product_dim))
+    unknown = orders.unknown_keys(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)
+    return orders.quality_funnel(orders.tally(extract.feed(ORDERS), materialize(unknown)))
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,4 +116,4 @@ def late_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:
         customers.cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs)),
         products.cleanse_products(extract.feed(PRODUCTS)),
     )
-    return jobs.park_early_orders(extract.warehouse(), early)
+    return parking.park_early_orders(extract.warehouse(), early)

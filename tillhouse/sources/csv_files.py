@@ -1,12 +1,15 @@
 """Header CSV files, as the jobs write them to the silver layer and for the reports."""
 
-from collections.abc import Collection
-from datetime import date
+import csv
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.sources.files import first_lines
 from tillhouse.sources.metering import Metered
 
 # RFC 4180 quoting, so that commas, quotes, line breaks and surrounding spaces survive a round trip.
@@ -37,12 +40,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     csv_writer(rows).mode("overwrite").save(path)
 
 
-def write_csv_deliveries(rows: DataFrame, path: str, replacing: Collection[date] = ()) -> None:
+def write_csv_deliveries(rows: DataFrame, path: str, replacing: Collection[str] = ()) -> None:
     """Write one folder per `delivery_date`, in place of these days' earlier rows. Other days are left alone.
 
     The days named in `replacing` lose their earlier rows even if there are no new ones for them.
     """
-    dated = Metered(rows, days=F.collect_set("delivery_date"))
+    dated = Metered(rows, days=F.collect_set("delivery_date").cast("array<string>"))
     writer = csv_writer(dated.rows).partitionBy("delivery_date")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
     for day in set(replacing).difference(dated.figures()["days"]):
@@ -54,3 +57,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.options(**READ_OPTIONS, multiLine=True, mode="FAILFAST").schema(declared).csv(path)
     return rows.select(*declared.names)
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, ...]]:
+    """The column names of each file, trimmed and in lower case."""
+    lines = first_lines(spark, paths)
+    return [tuple(name.strip(" ").lower() for name in next(csv.reader([line]))) for line in lines]
+
+
+def read_csv_by_headers(spark: SparkSession, folder: str, names: Collection[str], schema: str) -> DataFrame:
+    """Like `read_csv`, for the named files below `folder`, each of which may have columns of its own.
+
+    Those of `schema` come first, with their types. Any other is text, and null in the files that lack it.
+    """
+    declared, layouts = StructType.fromDDL(schema), defaultdict(list)
+    paths = [f"{folder}/{name}" for name in sorted(names)]
+    for path, header in zip(paths, read_headers(spark, paths), strict=True):
+        layouts[header].append(path)
+    parts = [spark.createDataFrame([], declared).limit(0)]
+    for header, alike in layouts.items():
+        own = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+        reader = spark.read.options(**READ_OPTIONS, multiLine=True, mode="FAILFAST", basePath=folder)
+        parts.append(reader.option("enforceSchema", True).schema(StructType(own)).csv(alike))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

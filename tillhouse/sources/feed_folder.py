@@ -1,27 +1,31 @@
 """The bronze folder in which a feed's header CSV files land."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_as_null
 from tillhouse.schemas import Feed
-from tillhouse.sources.csv_files import READ_OPTIONS, csv_writer
-from tillhouse.sources.files import data_files, rename
+from tillhouse.sources import files
+from tillhouse.sources.csv_files import READ_OPTIONS, csv_writer, read_headers
+from tillhouse.sources.published import PublishedTable
 
 MIN_ROWS_PER_FILE = 20_000
+# The mark that names the rows which a table has promised to bronze.
+HELD = "held"
 
 
 @dataclass(frozen=True)
 class FeedFolder:
-    """Reads every field as text, by the feed's declared schema, and adds when each row was delivered.
+    """Reads the feed's fields as text, finding them by each file's own header, and adds when each row was delivered.
 
-    That stamp is the name of the file's subfolder (`delivery_date=2024-01-31`) or else the file's last column.
-    If the files have no such column, `delivered` stands in for it.
+    That stamp is the name of the file's subfolder (`delivery_date=2024-01-31`), or else a column of the file, or
+    else `delivered`. Further columns are ignored, and a field that a file lacks is null.
 
     Large files are split over many tasks, unless `quoted_line_breaks` says that a row may span several lines.
     """
@@ -32,58 +36,98 @@ class FeedFolder:
     delivered: str | None = None
     quoted_line_breaks: bool = False
 
-    def files(self) -> dict[str, str]:
-        return data_files(self.spark, self.path)
+    def files(self) -> DataFrame:
+        return files.listing(self.spark, self.path)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The rows of all files, or of those with the given `names`."""
-        names = self.files() if names is None else names
-        in_subfolders = {name for name in names if name.startswith(f"{self.feed.stamp}=")}
-        loose = set(names) - in_subfolders
-        # Given both kinds at once, Spark would silently skip the loose files.
-        parts = [self._read(in_subfolders)] if in_subfolders else []
-        if loose or not parts:
-            parts.append(self._read(loose, self.delivered))
-        return reduce(DataFrame.unionByName, parts)
-
-    def stream(self) -> DataFrame:
-        """The files as they land. They must be stamped in one way, and those of a delivery appear together."""
-        reader = self.spark.readStream.options(**self._options)
+        """The well-formed rows of all files, or of those with the given `names`."""
+        return well_formed(self.scan(names))
+
+    def scan(self, names: Collection[str] | None = None) -> DataFrame:
+        """All rows with their `file`. One with too many or too few fields, or no readable stamp, is also `malformed`.
+
+        That column then holds the row's text.
+        """
+        names = [file.name for file in self.files().collect()] if names is None else sorted(names)
+        layouts = defaultdict(list)
+        paths = [f"{self.path}/{name}" for name in names]
+        for name, path, header in zip(names, paths, read_headers(self.spark, paths), strict=True):
+            if header:
+                layouts[header, name.startswith(f"{self.feed.stamp}=")].append(path)
+        if not layouts:
+            return self.spark.createDataFrame([], f"{self.feed.schema}, file string, malformed string").limit(0)
+        return reduce(DataFrame.union, [self._scan(alike, *layout) for layout, alike in layouts.items()])
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The well-formed rows as they land. Files must have the declared header, and be stamped in one way.
+
+        With `batch_bytes`, a backlog is taken in batches of about that size, of whole files and the oldest first.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.spark.readStream.options(**self._options, **limit)
         visible = f"{self.path}/[^_.]*"
-        return self._typed(reader.schema(self._stamped_schema).csv(visible))
+        rows = reader.schema(f"{self.feed.text_schema}, {self.feed.stamp} string, malformed string").csv(visible)
+        return well_formed(self._typed(rows, {name: F.col(name) for name in rows.columns}))
 
     def land(self, rows: DataFrame) -> None:
         """Deliver rows as new files that all appear at once, for instance to load an archive again."""
         self.release(self.hold(rows))
 
     def hold(self, rows: DataFrame) -> str:
-        """Write rows to a hidden subfolder, with a file for every core if there are enough, and return its name."""
+        """Write rows to a hidden subfolder, with a file for every core if there are enough, and return its name.
+
+        To deliver rows exactly once, publish that name as the mark `HELD` of the table that accounts for them, and
+        call `release_held_by` both before and after.
+        """
         name = f"landed-{uuid4().hex}"
-        stamp = [] if self.delivered else [F.col(self.feed.stamp).cast("string")]
         rows_per_core = rows.count() // self.spark.sparkContext.defaultParallelism + 1
-        writer = csv_writer(rows.select(*self.feed.fields, *stamp), max(rows_per_core, MIN_ROWS_PER_FILE))
-        writer.save(f"{self.path}/_{name}")
+        as_text = rows.select(*self.feed.fields, F.col(self.feed.stamp).cast("string"))
+        csv_writer(as_text, max(rows_per_core, MIN_ROWS_PER_FILE)).save(f"{self.path}/_{name}")
         return name
 
     def release(self, name: str) -> None:
         """Let loads and streams see the rows that are held under `name`."""
-        rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
+        files.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
-    @property
-    def _options(self) -> dict:
-        return {**READ_OPTIONS, "multiLine": self.quoted_line_breaks, "basePath": self.path}
+    def release_held_by(self, table: PublishedTable) -> None:
+        name = table.marks.get(HELD)
+        if name and files.exists(self.spark, f"{self.path}/_{name}"):
+            self.release(name)
 
     @property
-    def _stamped_schema(self) -> str:
-        return f"{self.feed.text_schema}, {self.feed.stamp} string"
-
-    def _read(self, names: Collection[str], stamp: str | None = None) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in sorted(names)]
-        reader = self.spark.read.options(**self._options)
-        if stamp is None:
-            return self._typed(reader.schema(self._stamped_schema).csv(paths))
-        return self._typed(reader.schema(self.feed.text_schema).csv(paths).withColumn(self.feed.stamp, F.lit(stamp)))
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        fields = [empty_as_null(field).alias(field) for field in self.feed.fields]
-        return rows.select(*fields, F.col(self.feed.stamp).cast(self.feed.stamp_type))
+    def _options(self) -> dict:
+        # Spark counts the fields of a row only if it parses all of them.
+        checked = {"columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+        return {**READ_OPTIONS, **checked, "multiLine": self.quoted_line_breaks, "basePath": self.path}
+
+    def _scan(self, paths: list[str], header: tuple[str, ...], stamped_by_folder: bool) -> DataFrame:
+        stamp, places = self.feed.stamp, [f"field_{place}" for place in range(len(header))]
+        sources = {name: F.col(places[header.index(name)]) for name in (*self.feed.fields, stamp) if name in header}
+        if stamped_by_folder:
+            places.append(stamp)
+            sources[stamp] = F.col(stamp)
+        elif stamp not in sources:
+            if not self.delivered:
+                raise ValueError(f"{paths[0]} does not say when it was delivered, and no date was given for it")
+            sources[stamp] = F.lit(self.delivered)
+        reader = self.spark.read.options(**self._options).option("enforceSchema", True)
+        schema = ", ".join(f"{name} string" for name in (*places, "malformed"))
+        return self._typed(reader.schema(schema).csv(paths), sources)
+
+    def _typed(self, rows: DataFrame, sources: dict[str, Column]) -> DataFrame:
+        fields = [sources.get(field, F.lit(None).cast("string")) for field in self.feed.fields]
+        stamp = sources[self.feed.stamp].try_cast(self.feed.stamp_type)
+        # Spark refuses a scan of nothing but `malformed`. A text that may be null keeps the fields in every scan.
+        rejoined = empty_as_null(F.array_join(F.array(*rows.drop("malformed").columns), ",", '""'))
+        as_text = F.coalesce("malformed", rejoined)
+        return rows.select(
+            *[empty_as_null(field).alias(name) for name, field in zip(self.feed.fields, fields, strict=True)],
+            stamp.alias(self.feed.stamp),
+            F.col("_metadata.file_path").alias("file"),
+            F.when(F.isnotnull("malformed") | F.isnull(stamp), as_text).alias("malformed"),
+        )
+
+
+def well_formed(scanned: DataFrame) -> DataFrame:
+    """The rows of a `scan` that are not malformed, in the feed's schema."""
+    return scanned.where(F.isnull("malformed")).drop("file", "malformed")

@@ -1,13 +1,19 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILES_OPEN_AT_ONCE = 8
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     filesystem, location = _locate(spark, path)
     if not filesystem.rename(location, _locate(spark, new_path)[1]):
@@ -37,26 +49,43 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def data_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Each data file below `folder` by its relative path, with a tag that changes if the file is replaced."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `name` of each non-empty data file below `folder`, and a `tag` that changes if it is replaced."""
+    if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
-    found = {}
-    for status in filesystem.listStatus(location):
-        name = status.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        if status.isDirectory():
-            found |= {f"{name}/{inner}": tag for inner, tag in data_files(spark, f"{folder}/{name}").items()}
-        else:
-            found[name] = f"{status.getLen()}@{status.getModificationTime()}"
-    return found
-
-
-def total_bytes(files: dict[str, str]) -> int:
-    """The size of what `data_files` found."""
-    return sum(int(tag.partition("@")[0]) for tag in files.values())
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.select(
+        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("name"),
+        F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("tag"),
+    )
+
+
+def relative_names(spark: SparkSession, folder: str, uris: Sequence[str]) -> list[str]:
+    """The names below `folder` of files as a scan reports them in `_metadata.file_path`."""
+    filesystem, location = _locate(spark, folder)
+    root = filesystem.makeQualified(location).toUri().getPath()
+    return [unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in uris]
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first line that is not blank of each file, which may be compressed; empty if there is none."""
+    settings, hadoop = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop
+    new_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(path: str) -> str:
+        location = new_path(path)
+        stream = location.getFileSystem(settings).open(location)
+        try:
+            if codec := codecs.getCodec(location):
+                stream = spark._jvm.java.io.DataInputStream(codec.createInputStream(stream))
+            # These streams give one character per byte.
+            lines = (line.encode("latin-1").decode("utf-8-sig", "replace") for line in iter(stream.readLine, None))
+            return next(filter(str.strip, lines), "")
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -24,8 +24,9 @@ ALL_MONTHS = "all"
 UNDATED = "undated"
 # The mark that names an earlier version which a job still reads.
 BASE_VERSION = "base_version"
-# Every write adds a folder to the months that it has rows for. A month that has this many is written afresh.
-MAX_FOLDERS_PER_MONTH = 24
+# Every write adds folders. Once a month, or a table without months, has this many small ones, they are merged.
+MAX_SMALL_FOLDERS = 24
+SMALL_FOLDER_BYTES = 64 << 20
 
 
 def month_label(time: Column | str) -> Column:
@@ -47,11 +48,16 @@ def months_spanned(rows: DataFrame, first: Column | str, last: Column | str) ->
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. `marks` say which input it holds; they are published with the data."""
+    """One version of a table. `marks` say which input it holds; they are published with the data.
+
+    `folders` may also name single files. `small` are those still to be merged, and `rows` is the count, if known.
+    """
 
     schema: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
+    small: list[str] = field(default_factory=list)
+    rows: int | None = None
 
 
 class PublishedTable:
@@ -59,6 +65,7 @@ class PublishedTable:
 
     Publishing raises FileExistsError if another run has published in between, so no update is lost silently.
     With `month_of`, rows are kept by the month of that column, and months are read and rewritten one by one.
+    With `sort_by`, each file holds a narrow range of these columns, and rows where the first is null lie apart.
     """
 
     def __init__(
@@ -108,6 +115,14 @@ class PublishedTable:
         """All rows, or those of some months. A table that was never published is empty."""
         return self._rows(self._manifest, months)
 
+    def read_with_file(self) -> DataFrame:
+        """All rows, each with the `file` that holds it."""
+        file = F.col("_metadata.file_path") if self._manifest.folders else F.lit(None).cast("string")
+        return self.read().withColumn("file", file)
+
+    def count(self) -> int:
+        return self.read().count() if self._manifest.rows is None else self._manifest.rows
+
     def read_required(self) -> DataFrame:
         """All rows, for jobs that make no sense without the table."""
         if not self.exists:
@@ -128,9 +143,10 @@ class PublishedTable:
         recent = range(max(self.version - max(versions_kept, 1), 0) + 1, self.version + 1)
         manifests = [self._manifest_of(version) for version in {*recent, self.marks.get(BASE_VERSION, 0)}]
         needed = {folder for manifest in manifests for kept in manifest.folders.values() for folder in kept}
+        needed |= {file.rpartition("/")[0] for file in needed}
         writes = files.child_names(self.spark, f"{self.path}/data")
         finished = [f"data/{write}" for write in writes if int(write.partition("-")[0]) <= self.version]
-        written = [folder for write in finished for folder in self._folders_in(write).values()]
+        written = [folder for write in finished for _, folder in self._folders_in(write)]
         return [self._resolve(folder) for folder in written if folder not in needed]
 
     def adopt(self, folders: list[str], schema: str) -> None:
@@ -157,52 +173,78 @@ class PublishedTable:
         else:
             self.replace(change(self.read()), marks)
 
+    def rewrite_files(
+        self, uris: Collection[str], change: Callable[[DataFrame], DataFrame], marks: dict | None, added: int
+    ) -> None:
+        """Replace the rows of some of the table's own files by `change` of them, which has `added` rows more."""
+        spoiled = set(files.relative_names(self.spark, self.path, list(uris)))
+        opened = {file.rpartition("/")[0] for file in spoiled}
+
+        def left_of(entry: str) -> list[str]:
+            names = files.child_names(self.spark, self._resolve(entry)) if entry in opened else []
+            return [part for part in [f"{entry}/{name}" for name in names] or [entry] if part not in spoiled]
+
+        kept = {month: sum(map(left_of, entries), []) for month, entries in self._manifest.folders.items()}
+        rows = change(self._read_entries(spoiled, self._manifest.schema))
+        self._write(rows, {month: left for month, left in kept.items() if left}, marks, self.count() + added)
+
     def _manifest_of(self, version: int) -> Manifest:
         return Manifest(**self._journal.read(version))
 
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
+    def _read_entries(self, entries: Collection[str], schema: str | None) -> DataFrame:
+        if not entries:
+            return self.spark.createDataFrame([], schema or self._empty_schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, entries))
+
     def _rows(self, manifest: Manifest, months: Collection[str] | None = None) -> DataFrame:
-        schema = manifest.schema or self._empty_schema
         wanted = [month for month in manifest.folders if months is None or month in (ALL_MONTHS, *months)]
-        paths = [self._resolve(folder) for month in wanted for folder in manifest.folders[month]]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = self._read_entries([entry for month in wanted for entry in manifest.folders[month]], manifest.schema)
         if months is not None and ALL_MONTHS in wanted:
             return rows.where(month_label(self._month_of).isin(list(months)))
         return rows
 
-    def _write(self, rows: DataFrame, kept: dict[str, list[str]], marks: dict | None) -> None:
-        crowded = [month for month in kept if month != ALL_MONTHS and len(kept[month]) >= MAX_FOLDERS_PER_MONTH]
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        folders = {month: list(paths) for month, paths in kept.items() if month not in crowded}
-        for month, folder in self._write_files(rows).items():
-            folders.setdefault(month, []).append(folder)
-        manifest = Manifest(rows.schema.toNullable().toDDL(), folders, self.marks | (marks or {}))
+    def _write(self, rows: DataFrame, kept: dict[str, list[str]], marks: dict | None, count: int | None = None) -> None:
+        schema = rows.schema.toNullable().toDDL()
+        folders, small = {month: list(entries) for month, entries in kept.items()}, set(self._manifest.small)
+
+        def add(new_rows: DataFrame) -> None:
+            for month, folder in self._write_files(new_rows):
+                folders.setdefault(month, []).append(folder)
+                if files.size(self.spark, self._resolve(folder)) < SMALL_FOLDER_BYTES:
+                    small.add(folder)
+
+        add(rows)
+        crowded = [month for month in folders if len(small.intersection(folders[month])) >= MAX_SMALL_FOLDERS]
+        if merged := [entry for month in crowded for entry in folders[month] if entry in small]:
+            folders |= {month: [entry for entry in folders[month] if entry not in small] for month in crowded}
+            add(self._read_entries(merged, schema).hint("rebalance"))
+        in_use = [entry for entries in folders.values() for entry in entries if entry in small]
+        manifest = Manifest(schema, folders, self.marks | (marks or {}), in_use, count)
         if self._audit:
             self._audit(self.name, self._rows(manifest))
         self._publish(manifest)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame) -> list[tuple[str, str]]:
         folder = f"data/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        partitions = ["month"] if self._month_of else []
-        if self._month_of:
-            # Each file gets a short stretch of time, which lets scans skip most. The hash splits a crowded minute.
-            by_time = rows.repartitionByRange(self._month_of, F.xxhash64(*rows.columns))
-            rows = by_time.withColumn("month", month_label(self._month_of))
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self._sort_by)
-        rows.write.parquet(self._resolve(folder), partitionBy=partitions, compression="snappy")
+        order = self._sort_by or ([self._month_of] if self._month_of else [])
+        if order:
+            month = month_label(self._month_of) if self._month_of else F.lit(ALL_MONTHS)
+            labelled = rows.withColumn("month", F.concat_ws("~", month, F.when(F.isnull(order[0]), "null")))
+            # Each file gets a narrow range, which lets scans skip most. The hash splits a crowded value.
+            spread = labelled.repartitionByRange("month", *order, F.xxhash64(*rows.columns))
+            rows = spread.sortWithinPartitions("month", *order)
+        rows.write.parquet(self._resolve(folder), partitionBy=["month"] if order else [], compression="snappy")
         return self._folders_in(folder)
 
-    def _folders_in(self, write: str) -> dict[str, str]:
-        if not self._month_of:
-            return {ALL_MONTHS: write}
-        months = files.child_names(self.spark, self._resolve(write))
-        return {name.removeprefix("month="): f"{write}/{name}" for name in months}
+    def _folders_in(self, write: str) -> list[tuple[str, str]]:
+        """The folders of one write, each with its month."""
+        if not (self._month_of or self._sort_by):
+            return [(ALL_MONTHS, write)]
+        names = files.child_names(self.spark, self._resolve(write))
+        return [(name.removeprefix("month=").partition("~")[0], f"{write}/{name}") for name in names]
 
     def _publish(self, manifest: Manifest) -> None:
         self._journal.add(self.version + 1, asdict(manifest))

@@ -1,60 +1,61 @@
-"""The record of which bronze files have been loaded, so that a restart neither loses nor repeats any."""
+"""The record of which bronze files have been loaded, so that a restart neither loses nor repeats any.
 
-from collections.abc import Sequence
+A small receipt follows the batch that is under way. Once it is done, its files move to a table of loaded files, to
+which Spark joins the listing of the bronze folder. Only the names of new files are ever collected.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tillhouse.schemas import Feed
 from tillhouse.sources import files
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.warehouse import Warehouse
 
 LAST_BATCH = "last_batch"
+LOADED_FILES = "name string, tag string, days array<string>, digest string"
 
 
 @dataclass(frozen=True)
 class Receipt:
     """How far a feed's latest batch has come.
 
-    `files` are the batch's bronze files, and `earlier_files` those of finished batches that are still there.
-    `digest` identifies the batch's silver rows; it is None until they are completely written. `counts` are the
-    rows that each stage of the load left. `span` is the first and last delivery date, or invoice number, in silver.
+    `files` are its bronze files with their tags, and `file_days` the delivery dates in each, for the daily feeds.
+    `digest` identifies its silver rows; it is None until they are completely written. `counts` are the rows that
+    each stage of the load left.
     """
 
     files: dict[str, str] = field(default_factory=dict)
-    earlier_files: dict[str, str] = field(default_factory=dict)
+    file_days: dict[str, list[str]] = field(default_factory=dict)
     digest: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
-    span: Sequence[str | None] = (None, None)
     merged: bool = False
 
+    @property
+    def days(self) -> list[str]:
+        return sorted(set().union(*self.file_days.values()))
+
     @property
     def mark(self) -> dict:
         """Published with a gold table, this says which batch the table took last."""
         return {LAST_BATCH: self.digest}
 
-    @property
-    def lasting_mark(self) -> dict:
-        """The mark for merges that add up, which must know the same rows however much later they come again."""
-        return {f"batch:{self.digest}": True}
-
     def is_in(self, gold: PublishedTable) -> bool:
-        """The marks cover a run that stopped after publishing and before it could write its receipt."""
-        marked = any(mark.items() <= gold.marks.items() for mark in (self.mark, self.lasting_mark))
-        return gold.exists and self.digest is not None and (self.merged or marked)
-
-    def files_in(self, gold: PublishedTable) -> dict[str, str]:
-        """The bronze files that have reached `gold`. A table that is missing holds none, and so is built anew."""
-        if not gold.exists:
-            return {}
-        return self.earlier_files | (self.files if self.is_in(gold) else {})
+        """The mark covers a run that stopped after publishing and before it could write its receipt."""
+        return gold.exists and self.digest is not None and (self.merged or self.mark.items() <= gold.marks.items())
 
 
 class Receipts:
-    """The receipts of one feed, kept beside its silver files."""
+    """The receipts and the loaded files of one feed, kept beside its silver files."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
-        self._warehouse = warehouse
         self.feed = feed
+        self._bronze = warehouse.bronze(feed)
+        self._loaded = warehouse.silver_table(f"loaded_files/{feed.name}", LOADED_FILES)
         self._journal = files.Journal(warehouse.spark, f"{warehouse.layers.silver}/_receipts/{feed.name}")
         self._number = self._journal.last_number()
         self.latest = Receipt(**self._journal.read(self._number))
@@ -65,16 +66,44 @@ class Receipts:
         self.latest = receipt
 
     def next_batch(self, gold: PublishedTable) -> Receipt | None:
-        """The bronze files that have not reached `gold`; None if silver already holds just these."""
-        landed = self._warehouse.bronze(self.feed).files()
-        loaded = self.latest.files_in(gold)
-        waiting = dict(sorted(landed.items() - loaded.items()))
-        if not waiting or (self.latest.digest and waiting == self.latest.files):
+        """The bronze files that have not reached `gold`; None if silver already holds just these.
+
+        A gold table that is missing holds no file, and so is built anew.
+        """
+        if self.latest.is_in(gold):
+            self._file_away(self.latest)
+        elif self._loaded.folders and not gold.exists:
+            self._loaded.replace(self._loaded.read().limit(0))
+        waiting = dict(sorted(self._bronze.files().join(self._loaded.read(), ["name", "tag"], "left_anti").collect()))
+        if not waiting or (self.latest.digest and not self.latest.merged and waiting == self.latest.files):
             return None
-        return Receipt(files=waiting, earlier_files=dict(sorted(landed.items() & loaded.items())))
+        return Receipt(files=waiting)
 
     def batch_to_merge(self, gold: PublishedTable) -> Receipt | None:
         """The batch that waits in silver; None if `gold` already holds it."""
         if self.latest.digest is None:
             raise FileNotFoundError(f"No finished silver load of the {self.feed.name} feed")
         return None if self.latest.is_in(gold) else self.latest
+
+    def came_before(self, batch: Receipt) -> bool:
+        """Whether the same rows were merged at any earlier time, under whatever file names."""
+        return self._loaded.exists and not self._loaded.read().where(F.col("digest") == batch.digest).isEmpty()
+
+    def earlier_files(self, days: Collection[str]) -> dict[tuple[str, ...], list[str]]:
+        """The loaded files that are still in bronze and have rows of any of `days`, by which of them they have."""
+        if not self._loaded.exists or not days:
+            return {}
+        shared = self._loaded.read().withColumn("days", F.array_intersect("days", F.lit(list(days))))
+        found = defaultdict(list)
+        for file in shared.where(F.size("days") > 0).join(self._bronze.files(), ["name", "tag"]).collect():
+            found[tuple(file.days)].append(file.name)
+        return found
+
+    def _file_away(self, done: Receipt) -> None:
+        if self._loaded.marks.get("receipt") != self._number:
+            rows = [
+                {"name": name, "tag": tag, "days": done.file_days.get(name, []), "digest": done.digest}
+                for name, tag in done.files.items()
+            ]
+            table = self._loaded.spark.createDataFrame(pa.Table.from_pylist(rows), LOADED_FILES)
+            self._loaded.append(table.coalesce(1), {"receipt": self._number})

@@ -1,13 +1,16 @@
 """Where a warehouse keeps its layers, and the tables in them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.schemas import Feed
 from tillhouse.session import apply_job_defaults
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources import files
+from tillhouse.sources.csv_files import read_csv, read_csv_by_headers
 from tillhouse.sources.feed_folder import FeedFolder
 from tillhouse.sources.published import Audit, PublishedTable, Schema
 
@@ -16,6 +19,7 @@ SILVER_SCHEMAS = {
     schemas.PRODUCTS: schemas.SILVER_PRODUCTS,
     schemas.ORDERS: schemas.SILVER_ORDERS,
 }
+ORDER_SORTING = ("invoiceno", "stockcode")
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class Rules:
     `strict_products` lets only codes of the documented format with a valid price compete for a description.
     `drop_invoice_conflicts` quarantines orders whose invoice number has several customers in their batch.
     `stamp_changes_only` moves a customer's update date only when its country, code or region changes.
+    `replace_same_day` lets a product's second change on one day take the place of the first.
     `replace_orders` lets an order take the place of its stored row instead of adding to it.
     """
 
@@ -53,6 +58,7 @@ class Rules:
     strict_products: bool = False
     drop_invoice_conflicts: bool = False
     stamp_changes_only: bool = False
+    replace_same_day: bool = False
     replace_orders: bool = False
 
 
@@ -63,6 +69,7 @@ class Warehouse:
     `delivered` is the delivery date of bronze files that carry none themselves.
     `quoted_line_breaks` allows bronze rows to span lines, at the price of one task per file.
     `audit` sees every gold table between writing and publishing, and can refuse it.
+    `batch_bytes` is about how much of a backlog of order files a stream that keeps state takes at a time.
     """
 
     spark: SparkSession
@@ -71,6 +78,7 @@ class Warehouse:
     delivered: str | None = None
     quoted_line_breaks: bool = False
     audit: Audit | None = None
+    batch_bytes: int | None = 32 << 30
 
     def __post_init__(self):
         apply_job_defaults(self.spark)
@@ -86,8 +94,20 @@ class Warehouse:
         return f"{self.layers.results}/{report}"
 
     def read_silver(self, feed: Feed) -> DataFrame:
+        """All of a feed's silver files, which must have just the declared columns."""
         return read_csv(self.spark, self.silver_path(feed), SILVER_SCHEMAS[feed])
 
+    def silver_days(self, feed: Feed) -> list[str]:
+        """The delivery dates that silver holds of a daily feed, in order."""
+        return [name.partition("=")[2] for name in files.child_names(self.spark, self.silver_path(feed))]
+
+    def read_silver_days(self, feed: Feed, days: Collection[str]) -> DataFrame:
+        """Some deliveries of a daily feed, with any further columns that their headers name."""
+        folder = self.silver_path(feed)
+        is_wanted = F.col("name").rlike(f"^{feed.stamp}=({'|'.join(days)})/")
+        wanted = files.listing(self.spark, folder).where(is_wanted).collect() if days else []
+        return read_csv_by_headers(self.spark, folder, [file.name for file in wanted], SILVER_SCHEMAS[feed])
+
     def gold_table(self, name: str, empty_schema: Schema | None = None, **layout) -> PublishedTable:
         path = f"{self.layers.gold}/{name}"
         return PublishedTable(self.spark, path, empty_schema, audit=self.audit, **layout)
@@ -104,8 +124,7 @@ class Warehouse:
 
     def order_fact(self) -> PublishedTable:
         """Kept by invoice month and sorted by invoice number, so that a merge can skip most row groups."""
-        layout = {"month_of": "invoicedate", "sort_by": ("invoiceno",)}
-        return self.gold_table("order_fact", schemas.ORDER_FACT, **layout)
+        return self.gold_table("order_fact", schemas.ORDER_FACT, month_of="invoicedate", sort_by=ORDER_SORTING)
 
     def gold_tables(self) -> dict[str, PublishedTable]:
         return {table.name: table for table in (self.customer_dim(), self.product_dim(), self.order_fact())}

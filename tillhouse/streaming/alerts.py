@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import ratio
-from tillhouse.gold.orders import invoice_span, within_span
+from tillhouse.gold.nearby import near
 from tillhouse.gold.products import current_prices
 from tillhouse.operators.grouping import least_per
 from tillhouse.operators.joins import lookup
@@ -39,7 +39,7 @@ def alert_on_invoice_conflicts(warehouse: Warehouse) -> DataStreamWriter:
         return named.groupBy("invoiceno", "customerid").agg(F.min("delivered_at").alias("seen_at"))
 
     def alert(batch: Batch) -> None:
-        in_range = within_span(*invoice_span(batch.rows))
+        in_range = near(batch.rows)
         owners = warehouse.silver_table("invoice_owners", batch.rows.schema, sort_by=("invoiceno",))
         earliest = least_per(batch.rows, ["invoiceno"], "seen_at")
         batch.append_to(owners, earliest.join(owners.read().where(in_range), "invoiceno", "left_anti"))
