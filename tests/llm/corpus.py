@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n", "one", "É é 𝒳 😀\x00\x1c\x85", "x" * 100_000, "to be " * 20_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n", "one", "É\xa0é 𝒳 😀\x00\x1c\x85", "x" * 100_000, "to be " * 20_000]
 # Names that the operators give to columns of their own.
 CLASHING = (
     "text_hash", "_text_hash", "_doc_id", "_match", "_record", "_cascade", "_cascade_words", "row", "rows", "node",

@@ -30,7 +30,7 @@ def brute_force(texts, indexed, min_docs):
 
 def random_texts(count):
     chance = random.Random(0)
-    forms = ["line {}", "LINE {}", " line {}\r", "líne {}", "LÍNE {}", " line {}", "", " "]
+    forms = ["line {}", "LINE {}", " line {}\r", "líne {}", "LÍNE {}", "\xa0line {}", "", " "]
     return [
         "\n".join(chance.choice(forms).format(chance.randrange(150)) for _ in range(chance.randint(1, 30)))
         for _ in range(count)

@@ -5,6 +5,7 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import frame
@@ -19,7 +20,7 @@ DISGUISED = [
     ("email", "jane.doe at example.com"),
     ("email", "jane @ example . com"),
     ("email", "jаne＠exаmple.cоm"),
-    ("email", "ja​ne@exam‍ple.com"),
+    ("email", "ja\u200bne@exam\u200dple.com"),
     ("email", "ﬁona@example.com"),
     ("ip", "192[.]0[.]2[.]1"),
     ("ip", "192 dot 0 dot 2 dot 1"),
@@ -69,7 +70,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns():
 
 @pytest.mark.parametrize(("kind", "disguised"), DISGUISED)
 def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, disguised):
-    before = "😀 ﬂy​ [dot] Write: "
+    before = "😀 ﬂy\u200b [dot] Write: "
     spans = [span for span in personal_spans(f"{before}{disguised}; thanks") if span[3]]
     assert spans == [(kind, len(before), len(before) + len(disguised), True)]
 
@@ -95,6 +96,11 @@ def test_rows_keep_their_columns_and_can_be_redacted():
     assert by_id(found, "text", "kept") == [(text, "mine") for text in ["Ask [email] or [ip].", *ODD_TEXTS]]
 
 
+def test_bytes_that_are_not_utf8_read_as_a_replacement_character():
+    broken = documents("").withColumn("text", F.lit(b"\xff 192.0.2.1").cast("string"))
+    assert by_id(redact(find_personal_data(broken)), "text") == ["\ufffd [ip]"]
+
+
 def test_repeated_rows_stay_and_no_rows_give_none():
     assert find_personal_data(frame(DOCUMENTS, (None, "a"), (None, "a"))).count() == 2
     assert find_personal_data(documents()).collect() == []

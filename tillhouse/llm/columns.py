@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Ids may be null or repeated, so a document is told by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
+    """Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def words(text: Column) -> Column:
@@ -23,10 +23,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, UPPER_CASE, UPPER_CASE.lower())
-
-
 def document_key() -> dict[str, Column]:
     return dict(zip(DOCUMENT_KEY, (F.col("doc_id"), F.xxhash64("text")), strict=True))
 

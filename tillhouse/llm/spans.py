@@ -28,4 +28,5 @@ def redact(found: DataFrame) -> DataFrame:
             done = max(done, span["end"])
         return text and "".join([*parts, text[done:]])
 
-    return found.withColumn("text", per_value(found.sparkSession, redacted, "string")(F.struct("text", "spans")))
+    both = F.struct(F.make_valid_utf8("text").alias("text"), "spans")
+    return found.withColumn("text", per_value(found.sparkSession, redacted, "string")(both))

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
 from tillhouse.llm import boosting
 from tillhouse.llm.boosting import BoostedTrees, Boosting
-from tillhouse.llm.columns import ascii_lower, let, text_or_empty, with_fields, with_match
+from tillhouse.llm.columns import let, text_or_empty, with_fields, with_match
 from tillhouse.sources.scratch import materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
