@@ -100,7 +100,8 @@ def test_the_order_load_shuffles_its_lines_twice_however_large_the_dimensions(sp
     for table, key in [(stocked.customer_dim(), "customerid"), (stocked.product_dim(), "stockcode")]:
         keys = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
         table.replace(table.read().limit(1).withColumn(key, keys))
-    deliver(stocked, ORDERS, "2024-01-01 10:00", *[f"{number},11111,1,,{number}" for number in range(20_000)], "1,X,1,,1")
+    lines = [f"{number},11111,1,,{number}" for number in range(20_000)]
+    deliver(stocked, ORDERS, "2024-01-01 10:00", *lines, "1,X,1,,1")
     plans = []
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), watching_plans(plans.append):
         assert list(load_orders(stocked).values()) == [20_001, 20_001, 20_001, 20_000, 19_999, 19_999]

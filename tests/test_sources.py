@@ -64,7 +64,8 @@ def test_each_file_is_read_by_its_own_header(warehouse):
     moved.with_name("short.csv.gz").write_bytes(gzip.compress(b"customerid\n2\n"))
     moved.with_name("empty.csv").touch()
     deliver(warehouse, CUSTOMERS, "2024-01-01", "3,Spain")
-    assert rows(warehouse.bronze(CUSTOMERS).read().drop("delivery_date")) == [("1", "France"), ("2", None), ("3", "Spain")]
+    delivered = warehouse.bronze(CUSTOMERS).read()
+    assert rows(delivered.drop("delivery_date")) == [("1", "France"), ("2", None), ("3", "Spain")]
 
 
 def test_a_file_without_any_stamp_stops_the_read(warehouse):

@@ -57,7 +57,8 @@ def deliver_lines(warehouse: Warehouse, landing_lines: DataFrame, day: Column) -
     """
     ingest_lines(warehouse, landing_lines, day)
     strays = landing_lines.where(F.isnull(day) | ~F.col("feed").isin(*FEED_NAMES))
-    stray_files, table = strays.groupBy("file_name", "feed").agg(F.count("*").alias("lines")), set_aside_table(warehouse)
+    stray_files = strays.groupBy("file_name", "feed").agg(F.count("*").alias("lines"))
+    table = set_aside_table(warehouse)
     table.append(lookup(stray_files, table.read(), "file_name", "left_anti"))
     counts = {"malformed_lines": malformed_table(warehouse).count(), "files_set_aside": table.count()}
     log.info("Quarantine of landed files: %s", counts)

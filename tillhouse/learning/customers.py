@@ -44,7 +44,8 @@ def repeat_purchases(order_fact: DataFrame, days: int = 90, max_iterations: int
     customer's own rate leads one to expect, so there is a model however short or one-sided the history is. A fit
     that uses up its `max_iterations` is logged.
     """
-    visits, seen = materialize_and_measure(aged_lines(order_fact).groupBy("customerid", "age").count(), age=F.max("age"))
+    per_day = aged_lines(order_fact).groupBy("customerid", "age").count()
+    visits, seen = materialize_and_measure(per_day, age=F.max("age"))
     history = (seen["age"] or 0) + 1 - days
     window = max(min(days, history // 2), 1)
     known = materialize(_histories(visits, days, window))
