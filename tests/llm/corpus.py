@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def by_id(result: DataFrame, *columns: str) -> list:
 
 def prose(seed: int, length: int = 60) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(3, 8))) for _ in range(length))
+    return " ".join("".join(chance.choices(ascii_lowercase, k=chance.randint(3, 8))) for _ in range(length))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -59,7 +59,8 @@ def test_a_rejected_row_reaches_no_later_rule():
 def test_the_order_follows_what_is_left_to_reject_and_to_compute():
     signal = Formula(("text",), F.length)
     needs = {"a": "cheap", "twin_of_a": "cheap", "b": "dear", "c": "dear", "d": "middling"}
-    cascade = Cascade(dict.fromkeys(needs.values(), signal), {rule: Formula((needs[rule],), F.isnull) for rule in needs})
+    rules = {rule: Formula((needed,), F.isnull) for rule, needed in needs.items()}
+    cascade = Cascade(dict.fromkeys(needs.values(), signal), rules)
     profile = Profile(
         costs={"cheap": 10, "middling": 500, "dear": 1000, **dict.fromkeys(needs, 1)},
         rejections={frozenset({"a", "twin_of_a"}): 10, frozenset("b"): 50, frozenset("c"): 1, frozenset("d"): 20},

@@ -37,7 +37,8 @@ def test_tokens_are_those_of_the_library(spark, folder, tokenizer):
     encoded = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert by_id(queries.section_token_counts(spark, folder), "n_tokens") == list(map(len, encoded))
     assert by_id(queries.bpe_round_trip(spark, folder), "n_tokens", "ids_sha256", "decoded_sha256") == [
-        (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode())) for text, ids in zip(texts, encoded)
+        (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))
+        for text, ids in zip(texts, encoded)
     ]
 
 

@@ -14,7 +14,8 @@ SPANNED = "doc_id long, text string, spans array<struct<name string, start long,
 
 
 def count_spans(spark, rows, crossing=Crossing.LARGEST_OVERLAP):
-    return count_by_span(spark.createDataFrame(rows, SPANNED), tokenizer_path(), F.col("text"), F.col("spans"), crossing)
+    spanned = spark.createDataFrame(rows, SPANNED)
+    return count_by_span(spanned, tokenizer_path(), F.col("text"), F.col("spans"), crossing)
 
 
 def brute_force(offsets, spans, crossing):

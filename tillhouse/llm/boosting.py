@@ -136,8 +136,9 @@ def _grow(cells: DataFrame, boosting: Boosting) -> Tree:
 def _best_splits(cells: DataFrame, boosting: Boosting) -> dict[int, Split]:
     """For each node that has one, the split that gains most."""
     entries = cells.select("node", "gradient", "hessian", F.posexplode("features").alias("feature", "value"))
+    bins = entries.groupBy("node", "feature", "value").sum(*Moments._fields)
     histograms = defaultdict(dict)
-    for node, feature, value, *sums in sorted(entries.groupBy("node", "feature", "value").sum(*Moments._fields).collect()):
+    for node, feature, value, *sums in sorted(bins.collect()):
         histograms[node, feature][value] = Moments(*[total / MILLIONTHS for total in sums])
 
     best: dict[int, Split] = {}

@@ -96,7 +96,7 @@ _NUMBER_PART = re.compile(r"\w+|[ ,]+")
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Turn runs like "plus four nine 30 one two" into figures without gaps. Short runs are left as the words they are."""
+    """Turn runs like "plus four nine 30 one two" into figures without gaps. Short runs stay words."""
     for run in _NUMBER.finditer(_lower(text)):
         parts = list(_NUMBER_PART.finditer(run.string, *run.span()))
         spelled = sum(part[0] in DIGITS for part in parts)
