@@ -10,13 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of
 from tillhouse.llm import bpe
+from tillhouse.llm.prefix_encoder import PrefixEncoder
 from tillhouse.llm.settings import tokenizer_path
-from tillhouse.llm.vocabulary import PrefixEncoder, Vocabulary
+from tillhouse.llm.vocabulary import Vocabulary
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "'s", "'LL", "a", "aa", "the", "é", "0", "00", "=", "-", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "'s", "'LL", "a", "aa", "the", "é", "0", "00", "=", "-", "😀"]
+FRAGMENTS += ["<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,13 @@ def test_ids_that_cut_characters_are_decoded_as_by_the_library(vocabulary, token
         assert vocabulary.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_full_caches_change_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.vocabulary.CACHED_PIECES", 10)
+    monkeypatch.setattr("tillhouse.llm.prefix_encoder.MOST_REMEMBERED", 50)
+    text = prose(0, 300) * 2
+    assert Vocabulary.from_file(tokenizer_path()).encode(text).tolist() == tokenizer.encode(text).ids
+
+
 def merge_by_rank(piece: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes]:
     parts = [bytes([byte]) for byte in piece]
     while ranked := [(merges.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in merges]:

@@ -1,32 +1,25 @@
-"""A byte-level BPE vocabulary that encodes by dynamic programming over the prefixes of a word.
-
-A token sequence is the BPE encoding of its bytes exactly if every two neighbours are the encoding of theirs
-(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So of all tokens that end at some position, just
-one is compatible with the last token of the prefix before it, and that one is the last token of this prefix.
-"""
+"""A byte-level BPE vocabulary: reading it, and turning texts into its ids and back."""
 
 import json
 import re
 import struct
 from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
+from functools import cached_property
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.pieces import PieceSplitter, piece_splitter
+from tillhouse.llm.prefix_encoder import PrefixEncoder
 
 TOKEN_ID = np.dtype("<u4")
 
 # The bytes that stand for themselves in a tokenizer file. The others are written as U+0100 and following.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 100_000
+CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 40
-UNMERGED = -1
 
 
 class Vocabulary:
@@ -90,62 +83,13 @@ class Vocabulary:
 
     @cached_property
     def _known_pieces(self) -> "_PieceCache":
-        ordinary = {spelling: token for token, spelling in enumerate(self.tokens) if token not in self.special.values()}
+        special = set(self.special.values())
+        ordinary = {spelling: token for token, spelling in enumerate(self.tokens) if token not in special}
         return _PieceCache(PrefixEncoder(ordinary, self.merges).encode)
 
 
-class PrefixEncoder:
-    """Encodes one piece in time linear in its length, without ever applying a merge."""
-
-    def __init__(self, ids: dict[bytes, int], merges: list[tuple[int, int]]):
-        spellings = {token: spelling for spelling, token in ids.items()}
-        self._merges = merges
-        self._pair_ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self._token_ranks = {ids[bytes([byte])]: UNMERGED for byte in range(256)}
-        for rank, (left, right) in enumerate(merges):
-            # A merge whose parts never stand side by side makes a token that no text is encoded with.
-            if left in self._token_ranks and right in self._token_ranks and self._stay_apart(left, right, rank):
-                self._token_ranks[ids[spellings[left] + spellings[right]]] = rank
-        self._suffixes = ahocorasick.Automaton()
-        for token in self._token_ranks:
-            self._suffixes.add_word(spellings[token].decode("latin-1"), (token, len(spellings[token])))
-        self._suffixes.make_automaton()
-        self._compatible = lru_cache(CACHED_PAIRS)(partial(self._stay_apart, before=len(merges)))
-
-    def encode(self, piece: bytes) -> list[int]:
-        last_token: list[int | None] = [None] * (len(piece) + 1)
-        back_pointer = [0] * (len(piece) + 1)
-        for position, (token, length) in self._suffixes.iter(piece.decode("latin-1")):
-            end = position + 1
-            if last_token[end] is None:
-                start = end - length
-                if start == 0 or self._compatible(last_token[start], token):
-                    last_token[end], back_pointer[end] = token, start
-        ids, end = [], len(piece)
-        while end:
-            ids.append(last_token[end])
-            end = back_pointer[end]
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int, before: int) -> bool:
-        """Whether no merge of a rank below `before` reaches across the border of two tokens.
-
-        The merges that made the two are undone from the latest, which shows every pair that ever met at the
-        border. Among equal merges the leftmost goes first, so the border wins a tie with the right token.
-        """
-        while self._pair_ranks.get((left, right), before) >= before:
-            left_rank, right_rank = self._token_ranks[left], self._token_ranks[right]
-            if left_rank > right_rank:
-                left, before = self._merges[left_rank][1], left_rank
-            elif right_rank != UNMERGED:
-                right, before = self._merges[right_rank][0], right_rank + 1
-            else:
-                return True
-        return False
-
-
 class _PieceCache(dict):
-    """The packed ids of short pieces seen lately. It starts afresh when it is full."""
+    """The packed ids of short pieces. When full it forgets the newer half, since common pieces turn up early."""
 
     def __init__(self, encode: Callable[[bytes], list[int]]):
         super().__init__()
@@ -156,7 +100,8 @@ class _PieceCache(dict):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST_CACHED_PIECE:
             if len(self) >= CACHED_PIECES:
-                self.clear()
+                for _ in range(CACHED_PIECES // 2):
+                    self.popitem()
             self[piece] = packed
         return packed
 
