@@ -4,7 +4,7 @@ import json
 import re
 import struct
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -54,12 +54,12 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text`. A special token that is spelled out in it gets its own id."""
-        packed = []
+        packed, known = [], _known_pieces(self)
         for place, part in enumerate(self._special_token.split(text)):
             if place % 2:
                 packed.append(struct.pack("<I", self.special[part]))
             else:
-                packed.extend(map(self._known_pieces.__getitem__, self.splitter.split(part)))
+                packed.extend(map(known.__getitem__, self.splitter.split(part)))
         return np.frombuffer(b"".join(packed), TOKEN_ID)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -81,12 +81,6 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    @cached_property
-    def _known_pieces(self) -> "_PieceCache":
-        special = set(self.special.values())
-        ordinary = {spelling: token for token, spelling in enumerate(self.tokens) if token not in special}
-        return _PieceCache(PrefixEncoder(ordinary, self.merges).encode)
-
 
 class _PieceCache(dict):
     """The packed ids of short pieces. When full it forgets the newer half, since common pieces turn up early."""
@@ -106,6 +100,14 @@ class _PieceCache(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def _known_pieces(vocabulary: Vocabulary) -> _PieceCache:
+    """A worker outlives many jobs, and keeps the encoder of only the latest."""
+    special = set(vocabulary.special.values())
+    ordinary = {spelling: token for token, spelling in enumerate(vocabulary.tokens) if token not in special}
+    return _PieceCache(PrefixEncoder(ordinary, vocabulary.merges).encode)
+
+
 def _check_supported(definition: dict, path: str) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
