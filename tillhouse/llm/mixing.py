@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import unused_name, with_match
+from tillhouse.llm.columns import DOCUMENT_KEY, document_key, unused_name, with_match
 from tillhouse.llm.tasks import per_value
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
@@ -64,7 +64,7 @@ def plan_mix(docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int
     document, and reruns agree.
 
     Null is a source like any other. A null or blank text has size 0 and is taken once, unless its source has no
-    target. Rows that agree in id, source and size are rounded as one document.
+    target. Rows that agree in id, source and text are rounded as one document.
     """
     plan = _plan(docs, weigh, share, max_copies)
     each = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
@@ -74,8 +74,8 @@ def plan_mix(docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int
 
 def mix(docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int = MAX_COPIES) -> DataFrame:
     """The rows of `docs` with their columns unchanged, each as often as `plan_mix` says."""
-    plan = _plan(docs, weigh, share, max_copies).select("doc_id", "source", "size", "copies")
-    keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": _size(docs)}
+    plan = _plan(docs, weigh, share, max_copies).select(*DOCUMENT_KEY, "source", "copies")
+    keys = document_key() | {"source": F.col("source")}
     taken, match = with_match(docs, materialize(plan.where(F.col("copies") > 0)), keys, "inner")
     copy = unused_name(taken, "copy")
     return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(match)["copies"]))).drop(copy, match)
@@ -87,7 +87,7 @@ def _size(docs: DataFrame) -> Column:
 
 
 def _plan(docs: DataFrame, weigh: Weigh, share: float, max_copies: int) -> DataFrame:
-    sized = docs.select("doc_id", "source", _size(docs).alias("size"))
+    sized = docs.withColumns(document_key()).select(*DOCUMENT_KEY, "source", _size(docs).alias("size"))
     units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     histogram = materialize(units.groupBy("source", "size").agg(F.sum("rows").alias("rows")))
     words = F.col("size") * F.col("rows")
@@ -161,7 +161,7 @@ def _rounded(units: DataFrame) -> DataFrame:
     Each remainder is thus made good by a document of much the same size. The running sums are taken in ordered
     slices, so no source has to pass through one task.
     """
-    order = [F.desc(F.col("size") * F.col("rows")), F.xxhash64("doc_id"), "doc_id", "size"]
+    order = [F.desc(F.col("size") * F.col("rows")), F.xxhash64("doc_id"), *DOCUMENT_KEY]
     own = F.round(F.col("rate") * RATE_UNIT).cast("long")
     summed = running_totals(units, order, ["source"], through=own)
 
