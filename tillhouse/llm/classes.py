@@ -27,6 +27,12 @@ def with_component(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("component", "node"))
 
 
+def merge_stars(stars: DataFrame, stars_of_centres: DataFrame) -> DataFrame:
+    """The stars that result when the centres of `stars`, or nodes outside them, form stars of their own."""
+    moved = with_component(stars.withColumnRenamed("low", "node"), stars_of_centres)
+    return moved.select("high", F.col("component").alias("low")).unionByName(stars_of_centres)
+
+
 def with_component_id(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     """Add to each `node` its `component` and the smallest `least_id` in that, as `component_id`."""
     placed = with_component(nodes, stars)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.classes import Forest, with_component, with_component_id
+from tillhouse.llm.classes import Forest, merge_stars, with_component, with_component_id
 from tillhouse.llm.columns import DOCUMENT_KEY, document_key, keyed_texts, with_fields, with_match
 from tillhouse.llm.signatures import SIGNATURE_VALUE, SKETCH, ShingleSets, Similarity, plausible_pairs, sketch
 from tillhouse.llm.tasks import per_group, per_slice
@@ -83,11 +83,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     links_among = partial(_links, candidates=candidates, similarity=similarity, block_nodes=block_nodes)
 
     stars = fold_into_stars(links_among(_hub_groups(members)))
-    further = materialize(links_among(_unsettled_buckets(members, stars)))
-    if not further.isEmpty():
-        stars = fold_into_stars(stars.unionByName(further))
+    joined_centres = fold_into_stars(links_among(_unsettled_buckets(members, stars)))
 
-    named = with_component_id(nodes, stars).select("digest", "component_id", "component")
+    named = with_component_id(nodes, merge_stars(stars, joined_centres)).select("digest", "component_id", "component")
     blank = sketches.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("doc_id"))
     classified = lookup(worded, named, "digest").unionByName(blank, allowMissingColumns=True)
     return classified.withColumn("kept", F.equal_null("doc_id", "component_id"))
@@ -96,9 +94,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` of each `bucket` of a `band`, but for the least one, which is given as its `hub`."""
     width = similarity.band_values * SIGNATURE_VALUE.itemsize
-    bands = nodes.select("node", "signature", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
+    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     values = F.substring("signature", F.col("band") * width + 1, width)
-    entries = bands.select("node", "band", F.xxhash64("band", values).alias("bucket"))
+    entries = bands.select("node", "n_shingles", "band", F.xxhash64("band", values).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
     shared = buckets.where(F.col("nodes") > 1).drop("nodes")
     return lookup(entries, shared, "bucket", where=F.col("node") != F.col("hub"))
@@ -111,13 +109,14 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _hub_groups(members: DataFrame) -> DataFrame:
     """For each hub a group in which it asks about all nodes of its buckets."""
-    entries = members.select(F.col("hub").alias("group"), F.explode(F.array("node", "hub")).alias("node")).distinct()
+    both = members.withColumn("node", F.explode(F.array("node", "hub"))).withColumnRenamed("hub", "group")
+    entries = both.groupBy("group", "node").agg(F.max("n_shingles").alias("n_shingles"))
     return entries.withColumns({"band": F.lit(0), "component": F.col("node"), "asks": F.col("node") == F.col("group")})
 
 
 def _unsettled_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The buckets with several components, in which all but the nodes of the largest component ask."""
-    placed = materialize(with_component(members.select(F.col("bucket").alias("group"), "band", "node"), stars))
+    placed = materialize(with_component(members.drop("hub").withColumnRenamed("bucket", "group"), stars))
     parts = placed.groupBy("group", "component").agg(F.count("*").alias("nodes"))
     buckets = parts.groupBy("group").agg(F.max_by("component", "nodes").alias("largest"), F.count("*").alias("parts"))
     mixed = lookup(placed, materialize(buckets.where(F.col("parts") > 1)), "group")
@@ -126,8 +125,7 @@ def _unsettled_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _links(groups: DataFrame, candidates: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Edges between components that span all similar pairs within a group of which at least one node `asks`."""
-    entries = materialize(lookup(groups, candidates.select("node", "n_shingles"), "node"))
-    tiles = lookup(_tiles(entries, block_nodes), candidates.select("node", "signature"), "node")
+    tiles = lookup(_tiles(groups, block_nodes), candidates.drop("text"), "node")
     survivors = per_group(tiles, TILE, partial(_surviving_entries, similarity), TILE_ENTRY)
     with_texts = lookup(survivors, candidates.select("node", "text"), "node")
     return per_group(with_texts, TILE, partial(_verified_links, similarity), "high long, low long")
@@ -145,7 +143,7 @@ def _tiles(entries: DataFrame, block_nodes: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(asks, asking + other).otherwise(asking) - 1)
     dealt = lookup(entries, blocks, "group").withColumn("block", block).withColumn("partner", F.explode(partners))
     corners = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return dealt.withColumns(corners).select(*TILE, "block", "band", "node", "component", "n_shingles")
+    return dealt.withColumns(corners).select(*TILE, "block", "band", "node", "component")
 
 
 def _surviving_pairs(similarity: Similarity, tile: list[dict]) -> np.ndarray:
