@@ -1,6 +1,7 @@
 """Rules that tell prose from junk, in any language that puts spaces between its words."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,31 @@ def _size(values: Column) -> Column:
 
 
 def _characters(character_class: str) -> Formula:
-    """How many characters of the text are of a class."""
+    """How many characters of the text are of a class that has neither a-z nor the space."""
 
     def count(text: Column) -> Column:
         return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("long")
 
-    return Formula(("text",), count)
+    return Formula(("uncommon_characters",), count)
 
 
 def _lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
+def _window_hashes(all_words: Column) -> Column:
+    """A hash of the window that starts at each word, null near the end. Each pass doubles the words covered."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        later = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: first.bitwiseXOR(F.shiftrightunsigned(second, width)))
+
+    hashes, width = F.transform(all_words, lambda word: F.xxhash64(word)), 1
+    while 2 * width <= REPEAT_WINDOW:
+        hashes, width = let(hashes, partial(doubled, width=width)), 2 * width
+    return hashes
+
+
 def _repeated_words(all_words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 
@@ -35,7 +49,7 @@ def _repeated_words(all_words: Column) -> Column:
     """
     n_windows = F.size(all_words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(all_words, start, REPEAT_WINDOW)))
+    hashes = F.slice(_window_hashes(all_words), 1, n_windows)
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(all_words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
@@ -69,9 +83,10 @@ SIGNALS = {
     "lines": Formula(("text",), _lines_with_words),
     "n_lines": Formula(("lines",), _size),
     "n_dup_lines": Formula(("lines",), lambda lines: _size(lines) - _size(F.array_distinct(lines))),
+    "uncommon_characters": Formula(("text",), lambda text: F.regexp_replace(text, r"[a-z\x20]+", "")),
     "n_symbols": _characters("[#*$%&|<>]"),
     "n_capitals": _characters(r"\p{Lu}"),
-    "n_non_letters": _characters(r"[^a-z\x20\p{L}\p{M}\x09-\x0D]"),
+    "n_non_letters": _characters(r"[^\p{L}\p{M}\x09-\x0D]"),
 }
 
 # The limits are lenient: each is far from what ordinary prose reaches, also where it is short.
