@@ -91,8 +91,10 @@ def test_ragged_and_undated_rows_are_quarantined_and_counted(warehouse):
     assert rows(silver.malformed_rows_table(warehouse, PRODUCTS).read().select("line_text")) == list(zip(ragged))
 
 
-def test_a_ragged_order_row_is_quarantined_and_counted(stocked):
-    counts, _ = load(stocked, ORDERS, "2024-01-01 10:00", "1,11111,2,,1", "2,11111,2,,1,9")
+@pytest.mark.parametrize("quoted_line_breaks", [False, True])
+def test_a_ragged_order_row_is_quarantined_and_counted(stocked, quoted_line_breaks):
+    warehouse = replace(stocked, quoted_line_breaks=quoted_line_breaks)
+    counts, _ = load(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,2,,1", "2,11111,2,,1,9")
     assert (counts["malformed"], counts["input"]) == (1, 1)
     assert sales_of(stocked) == [("1", 2, None)]
 

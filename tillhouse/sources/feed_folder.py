@@ -66,7 +66,8 @@ class FeedFolder:
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         reader = self.spark.readStream.options(**self._options, **limit)
         visible = f"{self.path}/[^_.]*"
-        rows = reader.schema(f"{self.feed.text_schema}, {self.feed.stamp} string, malformed string").csv(visible)
+        # The stamp comes last, because that is where Spark puts it once it turns out to be a subfolder's name.
+        rows = reader.schema(f"{self.feed.text_schema}, malformed string, {self.feed.stamp} string").csv(visible)
         return well_formed(self._typed(rows, {name: F.col(name) for name in rows.columns}))
 
     def land(self, rows: DataFrame) -> None:
