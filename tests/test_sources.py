@@ -14,6 +14,7 @@ from tests.support import deliver, frame, rows, settings
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
 from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.files import child_names
 from tillhouse.sources.published import ALL_MONTHS, BASE_VERSION, MAX_SMALL_FOLDERS, PublishedTable
 
 SALES = "id int, time timestamp_ntz"
@@ -75,6 +76,13 @@ def test_a_file_without_any_stamp_stops_the_read(warehouse):
         warehouse.bronze(CUSTOMERS).read()
 
 
+def test_odd_names_are_listed_whole_and_hidden_ones_not_at_all(spark, tmp_path):
+    assert child_names(spark, str(tmp_path)) == []
+    for name in ("a,b", "{c} d", "é=1%3A", "_marker", ".hidden"):
+        (tmp_path / name).touch()
+    assert child_names(spark, str(tmp_path)) == ["a,b", "{c} d", "é=1%3A"]
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
     return lambda **options: PublishedTable(spark, str(tmp_path / "sales"), SALES, **options)

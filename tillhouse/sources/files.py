@@ -45,7 +45,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    if not len(paths):
+        return []
+    # As one text like `{folder/a,folder/b}`, a long listing takes one call and not several per entry.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
