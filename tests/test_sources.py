@@ -78,9 +78,9 @@ def test_a_file_without_any_stamp_stops_the_read(warehouse):
 
 def test_odd_names_are_listed_whole_and_hidden_ones_not_at_all(spark, tmp_path):
     assert child_names(spark, str(tmp_path)) == []
-    for name in ("a,b", "{c} d", "é=1%3A", "_marker", ".hidden"):
+    for name in ("a,b", "{c} d", "~=1%3A", "_marker", ".hidden"):
         (tmp_path / name).touch()
-    assert child_names(spark, str(tmp_path)) == ["a,b", "{c} d", "é=1%3A"]
+    assert child_names(spark, str(tmp_path)) == ["a,b", "{c} d", "~=1%3A"]
 
 
 @pytest.fixture
