@@ -77,12 +77,16 @@ def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, disguis
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com today.", "One or two, three at most.", "un un un", "the dot com years", "Order 2025550143 …"],
+    ["Look at example.com today.", "One or two, three at most.", "un " * 11, "the dot com years", "Order 2025550143 …"],
 )
 def test_ordinary_sentences_are_left_alone(text):
     assert personal_spans(text) == []
 
 
+def test_an_article_after_a_number_is_not_its_last_digit():
+    assert personal_spans("Appelez +1 (202) 555-0143 un jour") == [("phone", 8, 25, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a@", "one ", " at a dot", "+1", "[", " ", "+1((("])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()

@@ -24,6 +24,8 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# Those of them that are also articles or pronouns, and so do not by themselves show that a number is spelled out.
+EVERYDAY_NAMES = ("one", "un", "uno")
 # Endings that make words after a bare "at" a domain.
 COMMON_SUFFIXES = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "de", "fr", "es", "eu")
 LEAST_SPELLED_DIGITS = 4
@@ -99,8 +101,9 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     """Turn runs like "plus four nine 30 one two" into figures without gaps. Short runs stay words."""
     for run in _NUMBER.finditer(_lower(text)):
         parts = list(_NUMBER_PART.finditer(run.string, *run.span()))
-        spelled = sum(part[0] in DIGITS for part in parts)
-        if spelled and spelled + sum(map(str.isdigit, run[0])) >= LEAST_SPELLED_DIGITS:
+        spelled = [part[0] for part in parts if part[0] in DIGITS]
+        digits = len(spelled) + sum(map(str.isdigit, run[0]))
+        if digits >= LEAST_SPELLED_DIGITS and set(spelled).difference(EVERYDAY_NAMES):
             yield from ((*part.span(), NUMBER_WORDS.get(part[0], "")) for part in parts if not part[0].isdigit())
 
 

@@ -53,7 +53,7 @@ DETECTORS = {
     "phone": Detector(re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone, "+"),
 }
 # In figures such a number may be anything. Spelled out, it is meant to get past a filter.
-SPELLED_PHONE = Detector(re.compile(r"[0-9](?<!\+[0-9])(?<![0-9]{2})(?:[()-]{0,2}[0-9])++"), _is_phone)
+SPELLED_PHONE = Detector(re.compile(r"[0-9](?:[()-]{0,2}[0-9])++"), _is_phone)
 
 
 def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRANSDUCERS) -> DataFrame:
@@ -67,18 +67,23 @@ def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRAN
 
 
 def personal_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> list[tuple[str, int, int, bool]]:
-    plain = {(kind, *span) for kind, detector in DETECTORS.items() for span in detector.spans(text)}
+    plain = _identifiers(text)
     found = plain | set(_uncovered(text, Deobfuscated(text, transducers)))
     kinds = list(DETECTORS)
     return [(*span, span not in plain) for span in sorted(found, key=lambda span: (kinds.index(span[0]), span))]
 
 
+def _identifiers(text: str) -> set[tuple[str, int, int]]:
+    return {(kind, *span) for kind, detector in DETECTORS.items() for span in detector.spans(text)}
+
+
 def _uncovered(text: str, clear: Deobfuscated) -> Iterator[tuple[str, int, int]]:
     if clear.text == text:
         return
-    for kind, detector in DETECTORS.items():
-        yield from ((kind, *clear.source_span(*span)) for span in detector.spans(clear.text))
-    for span in SPELLED_PHONE.spans(clear.text):
-        start, end = clear.source_span(*span)
-        if any(map(str.isalpha, text[start:end])) and not _is_card(clear.text[slice(*span)]):
+    identifiers = _identifiers(clear.text)
+    yield from ((kind, *clear.source_span(start, end)) for kind, start, end in identifiers)
+    explained = {end for _, _, end in identifiers}
+    for first, last in SPELLED_PHONE.spans(clear.text):
+        start, end = clear.source_span(first, last)
+        if last not in explained and any(map(str.isalpha, text[start:end])):
             yield "phone", start, end
