@@ -110,8 +110,12 @@ def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict,
 
 
 def stored_rows_of(order_fact: PublishedTable, batch: DataFrame) -> DataFrame:
-    """The fact's rows for the keys of `batch`, each with its `file`. Only row groups near these keys are read."""
-    return with_keys_of(order_fact.read_with_file().where(near(batch)), batch)
+    """The fact's rows for the keys of `batch`, each with its `file`.
+
+    Only row groups near these keys are read, except in adopted files, which are in no known order.
+    """
+    stored = order_fact.read_with_file()
+    return with_keys_of(stored.where(near(batch)) if order_fact.is_kept_by_month else stored, batch)
 
 
 def change_fact(order_fact: PublishedTable, stored: DataFrame, changes: DataFrame, marks: dict | None = None) -> None:

@@ -15,7 +15,7 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order data compresses about tenfold, so a few megabytes of files or shuffle are already worth spreading.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Streams remember every distinct order line, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
