@@ -61,7 +61,7 @@ def plan_mix(docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int
     The columns are `doc_id`, its `size` in words, its `source_size` and the source's `target`, the words `taken`,
     and `source`, `rate` and `copies`. Targets follow the weights but stop at `max_copies` times their source, and
     what is cut off is shared among the others. A source's taken words miss its target by at most half its longest
-    document, and reruns agree.
+    document, and by a few words where it has documents of many sizes. Reruns agree.
 
     Null is a source like any other. A null or blank text has size 0 and is taken once, unless its source has no
     target. Rows that agree in id, source and text are rounded as one document.
@@ -94,7 +94,7 @@ def _plan(docs: DataFrame, weigh: Weigh, share: float, max_copies: int) -> DataF
     sources = histogram.groupBy("source").agg(F.sum(words).alias("source_size"))
     targets = _targets(weigh(sources), share, max_copies)
     rated = lookup(units, _tilts(histogram, targets, max_copies), "source", match_nulls=True)
-    return _rounded(rated.withColumn("rate", _rate(max_copies)))
+    return _nearer_to_targets(materialize(_rounded(rated.withColumn("rate", _rate(max_copies)))))
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -155,6 +155,10 @@ def _tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFra
     return state.select(*targets.columns, "tilt")
 
 
+def _rate_in_units() -> Column:
+    return F.round(F.col("rate") * RATE_UNIT).cast("long")
+
+
 def _rounded(units: DataFrame) -> DataFrame:
     """Round each rate up or down into `copies`, carrying the remainder on from long to short documents.
 
@@ -162,10 +166,27 @@ def _rounded(units: DataFrame) -> DataFrame:
     slices, so no source has to pass through one task.
     """
     order = [F.desc(F.col("size") * F.col("rows")), F.xxhash64("doc_id"), *DOCUMENT_KEY]
-    own = F.round(F.col("rate") * RATE_UNIT).cast("long")
-    summed = running_totals(units, order, ["source"], through=own)
+    summed = running_totals(units, order, ["source"], through=_rate_in_units())
 
     def whole(amount: Column) -> Column:
         return F.shiftright(amount + RATE_UNIT // 2, RATE_UNIT.bit_length() - 1)
 
-    return summed.withColumn("copies", whole(F.col("through")) - whole(F.col("through") - own))
+    copies = whole(F.col("through")) - whole(F.col("through") - _rate_in_units())
+    return summed.select(*units.columns, copies.alias("copies"))
+
+
+def _nearer_to_targets(rounded: DataFrame) -> DataFrame:
+    """Round one document of each source the other way: the one that best makes up for the words still missed, if any.
+
+    Carrying remainders keeps the number of copies right, but leaves the words off by part of a long document.
+    """
+    words, missed = F.col("size") * F.col("rows"), F.col("missed")
+    other_way = F.signum(_rate_in_units() - F.col("copies") * RATE_UNIT).cast("long")
+    left = F.abs(missed - other_way * words).alias("left")
+
+    misses = rounded.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * words)).alias("missed"))
+    helping = lookup(rounded, materialize(misses), "source", match_nulls=True).where(left < F.abs(missed))
+    best = helping.groupBy("source").agg(F.min(F.struct(left, *DOCUMENT_KEY, other_way.alias("turn"))).alias("best"))
+    turns = materialize(best.select("source", "best.*").drop("left"))
+    turned = lookup(rounded, turns, ["source", *DOCUMENT_KEY], "left", match_nulls=True)
+    return turned.withColumn("copies", F.col("copies") + F.coalesce("turn", F.lit(0))).drop("turn")
