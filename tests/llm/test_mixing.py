@@ -65,6 +65,11 @@ def test_copies_round_the_rates_and_miss_by_half_a_document_at_most(sources):
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
 
 
+def test_sources_with_documents_of_many_sizes_miss_by_a_few_words(sources):
+    for own in map(sources.get, ["a", "b", "c", "😀"]):
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=10)
+
+
 def test_a_rerun_on_other_partitions_takes_the_same_copies(corpus, plan):
     docs = with_clashing_columns(frame(SOURCED, *corpus[::-1]).repartition(5))
     mixed = mix(docs, WEIGHTS)

@@ -27,6 +27,8 @@ from tillhouse.sources.scratch import Steps, materialize, materialize_and_measur
 MAX_COPIES = 3
 TOLERANCE = 1e-5
 MAX_STEPS = 60
+# How many documents of a source may be rounded the other way to come nearer to its target.
+MAX_TURNS = 2
 # Rates are summed as integers and Newton terms as decimals, so no result depends on the order of the rows.
 RATE_UNIT = 1 << 20
 EXACT = "decimal(38,6)"
@@ -94,7 +96,7 @@ def _plan(docs: DataFrame, weigh: Weigh, share: float, max_copies: int) -> DataF
     sources = histogram.groupBy("source").agg(F.sum(words).alias("source_size"))
     targets = _targets(weigh(sources), share, max_copies)
     rated = lookup(units, _tilts(histogram, targets, max_copies), "source", match_nulls=True)
-    return _nearer_to_targets(materialize(_rounded(rated.withColumn("rate", _rate(max_copies)))))
+    return _nearer_to_targets(_rounded(rated.withColumn("rate", _rate(max_copies))))
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -176,17 +178,24 @@ def _rounded(units: DataFrame) -> DataFrame:
 
 
 def _nearer_to_targets(rounded: DataFrame) -> DataFrame:
-    """Round one document of each source the other way: the one that best makes up for the words still missed, if any.
+    """Round a few documents of each source the other way, one after the other.
 
     Carrying remainders keeps the number of copies right, but leaves the words off by part of a long document.
     """
+    plan = materialize(rounded)
+    for _ in range(MAX_TURNS):
+        turned = lookup(plan, materialize(_best_turns(plan)), ["source", *DOCUMENT_KEY], "left", match_nulls=True)
+        plan = turned.withColumn("copies", F.col("copies") + F.coalesce("turn", F.lit(0))).drop("turn")
+    return plan
+
+
+def _best_turns(plan: DataFrame) -> DataFrame:
+    """For each source the document whose `turn`, one copy more or less, best makes up for the words missed, if any."""
     words, missed = F.col("size") * F.col("rows"), F.col("missed")
-    other_way = F.signum(_rate_in_units() - F.col("copies") * RATE_UNIT).cast("long")
-    left = F.abs(missed - other_way * words).alias("left")
-
-    misses = rounded.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * words)).alias("missed"))
-    helping = lookup(rounded, materialize(misses), "source", match_nulls=True).where(left < F.abs(missed))
-    best = helping.groupBy("source").agg(F.min(F.struct(left, *DOCUMENT_KEY, other_way.alias("turn"))).alias("best"))
-    turns = materialize(best.select("source", "best.*").drop("left"))
-    turned = lookup(rounded, turns, ["source", *DOCUMENT_KEY], "left", match_nulls=True)
-    return turned.withColumn("copies", F.col("copies") + F.coalesce("turn", F.lit(0))).drop("turn")
+    turn = F.signum(_rate_in_units() - F.col("copies") * RATE_UNIT).cast("long")
+    left = F.abs(missed - turn * words)
+
+    misses = plan.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * words)).alias("missed"))
+    helping = lookup(plan, materialize(misses), "source", match_nulls=True).where(left < F.abs(missed))
+    best = F.min(F.struct(left.alias("left"), *DOCUMENT_KEY, turn.alias("turn")))
+    return helping.groupBy("source").agg(best.alias("best")).select("source", "best.*").drop("left")
