@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import countries_of
 from tillhouse.gold import customers, orders, products
-from tillhouse.gold.nearby import near, with_keys_of
+from tillhouse.gold.nearby import near, with_key_hashes_of
 from tillhouse.operators import history
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver.jobs import quarantine_invoice_conflicts
@@ -110,12 +110,12 @@ def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict,
 
 
 def stored_rows_of(order_fact: PublishedTable, batch: DataFrame) -> DataFrame:
-    """The fact's rows for the keys of `batch`, each with its `file`.
+    """The fact's rows for the keys of `batch`, each with its `file`. A rare other row among them makes no change.
 
     Only row groups near these keys are read, except in adopted files, which are in no known order.
     """
     stored = order_fact.read_with_file()
-    return with_keys_of(stored.where(near(batch)) if order_fact.is_kept_by_month else stored, batch)
+    return with_key_hashes_of(stored.where(near(batch)) if order_fact.is_kept_by_month else stored, batch)
 
 
 def change_fact(order_fact: PublishedTable, stored: DataFrame, changes: DataFrame, marks: dict | None = None) -> None:
