@@ -106,8 +106,10 @@ def tally(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
 
 def _sales_to_someone(delivered: DataFrame) -> DataFrame:
     """The distinct sales with a customer id. All other rows are only counted, as `copies` of one line of nulls."""
-    is_valid = (read_quantity("quantity") > 0) & F.isnotnull("customerid")
-    return distinct_lines(delivered.select(F.inline_outer(F.when(is_valid, F.array(F.struct("*"))))))
+    is_valid = is_sale() & F.isnotnull("customerid")
+    line = [F.when(is_valid, F.col(column)).alias(column) for column in (*ORDERS.fields, "units")]
+    lines = delivered.withColumn("units", read_quantity("quantity")).select(*line)
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
 def stage_counts() -> dict[str, Column]:
