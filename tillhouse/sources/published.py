@@ -5,7 +5,7 @@ write goes to a new folder, and a small numbered manifest then says which folder
 follow the last manifest and never see a write that did not get that far.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -231,14 +231,21 @@ class PublishedTable:
         folder = f"data/{self.version + 1:06d}-{uuid4().hex[:12]}"
         order = self._sort_by or ([self._month_of] if self._month_of else [])
         if order:
-            month = month_label(self._month_of) if self._month_of else F.lit(ALL_MONTHS)
-            labelled = rows.withColumn("month", F.concat_ws("~", month, F.when(F.isnull(order[0]), "null")))
-            # Each file gets a narrow range, which lets scans skip most. The hash splits a crowded value.
-            spread = labelled.repartitionByRange("month", *order, F.xxhash64(*rows.columns))
-            rows = spread.sortWithinPartitions("month", *order)
+            rows = self._in_ranges(rows, order)
         rows.write.parquet(self._resolve(folder), partitionBy=["month"] if order else [], compression="snappy")
         return self._folders_in(folder)
 
+    def _in_ranges(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Sort the rows so that each file gets a narrow range, which lets scans skip most, and add their `month`."""
+        lies_apart = F.isnull(order[0])
+        # Months are spelled out only after the shuffle, since Spark computes its keys again to sample them.
+        months = [month_number(self._month_of)] if self._month_of else []
+        label = month_label(self._month_of) if self._month_of else F.lit(ALL_MONTHS)
+        # The hash splits a crowded value.
+        spread = rows.repartitionByRange(*months, lies_apart, *order, F.xxhash64(*rows.columns))
+        labelled = spread.withColumn("month", F.concat_ws("~", label, F.when(lies_apart, "null")))
+        return labelled.sortWithinPartitions("month", *order)
+
     def _folders_in(self, write: str) -> list[tuple[str, str]]:
         """The folders of one write, each with its month."""
         if not (self._month_of or self._sort_by):
