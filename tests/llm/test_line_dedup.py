@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, ascii_lower, by_id, documents, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 from tillhouse.llm.cuckoo import CuckooFilter, FilterFull, ShardedFilters
-from tillhouse.llm.line_dedup import LineIndex, dedup_lines
+from tillhouse.llm.line_dedup import MIN_SHARDS, LineIndex, dedup_lines
 
 RESULT = ("text", "n_lines", "n_dropped")
 
@@ -88,6 +88,15 @@ def test_filters_beyond_the_broadcast_limit_change_nothing(spark):
         assert by_id(index.dedup(documents(*texts), broadcast_bytes=limit), *RESULT) == brute_force(texts, texts, 3)
 
 
+def test_a_job_with_many_partitions_gets_as_many_shards(spark):
+    assert LineIndex.empty(spark).shards == MIN_SHARDS
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        index = LineIndex.empty(spark, min_docs=3)
+    texts = random_texts(60)
+    assert index.shards == 20_000
+    assert by_id(index.insert(documents(*texts)).dedup(documents(*texts)), *RESULT) == brute_force(texts, texts, 3)
+
+
 def test_a_repeated_row_is_one_document_and_cleaning_keeps_columns(spark):
     docs = with_clashing_columns(frame(DOCUMENTS, (1, "a\nb"), (1, "a\nb"), (None, "b\nc"), (2, None)))
     cleaned = LineIndex.empty(spark, min_docs=2).insert(docs).clean(docs)

@@ -21,6 +21,7 @@ from tillhouse.llm.columns import DOCUMENT_KEY, document_key, keyed_texts, let,
 from tillhouse.llm.cuckoo import CuckooFilter, FilterFull, ShardedFilters
 from tillhouse.llm.tasks import per_slice, per_value
 from tillhouse.operators.joins import lookup
+from tillhouse.session import SHUFFLE_PARTITIONS
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
@@ -32,6 +33,7 @@ TABLES = {
     "filters": "shard long, content binary",
 }
 BROADCAST_BYTES = 64 << 20
+MIN_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,11 @@ class LineIndex:
     filters: DataFrame
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_docs: int = 10, shards: int = 256) -> "LineIndex":
+    def empty(cls, spark: SparkSession, min_docs: int = 10, shards: int | None = None) -> "LineIndex":
+        """Without `shards` there is one per shuffle partition, so they grow with the job, but at least `MIN_SHARDS`."""
         if min_docs < 1:
             raise ValueError("A frequent line must be in at least one document")
+        shards = shards or max(MIN_SHARDS, int(spark.conf.get(SHUFFLE_PARTITIONS)))
         tables = {name: spark.createDataFrame([], schema).limit(0) for name, schema in TABLES.items()}
         return cls(min_docs, shards, **tables)
 
