@@ -51,6 +51,12 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffles_of(column: str, *plans: str) -> int:
+    """How many shuffles of the `plans` carry the column."""
+    shuffles = [after for plan in plans for after in plan.split(") Exchange\n")[1:]]
+    return sum(f"{column}#" in shuffle.splitlines()[0] for shuffle in shuffles)
+
+
 @contextmanager
 def watching_plans(inspect: Callable[[str], None]) -> Iterator[None]:
     """Show `inspect` the plan of everything that is written, collected or counted inside the block, in any thread."""

@@ -2,8 +2,10 @@
 
 from random import Random
 
-from tests.support import frame, plan_of, rows
+from tests.support import frame, plan_of, rows, shuffles_of
+from tillhouse.gold import orders
 from tillhouse.learning import recommendations
+from tillhouse.schemas import ORDER_FACT
 
 
 def test_offers_travel_packed_and_a_large_customer_is_scored_in_parts(monkeypatch):
@@ -18,3 +20,14 @@ def test_offers_travel_packed_and_a_large_customer_is_scored_in_parts(monkeypatc
     monkeypatch.setattr(recommendations, "PRODUCTS_PER_PART", 2)
     in_parts = rows(recommendations.recommend(lines, floors=floors))
     assert len(in_parts) == 400 and in_parts == rows(whole)
+
+
+def sales(**quantities):
+    """Rows of the fact, one for each of an invoice's quantities."""
+    return frame(ORDER_FACT, *[(invoice, "11111", "1", n, None) for invoice in quantities for n in quantities[invoice]])
+
+
+def test_keys_are_restated_in_one_shuffle():
+    changes = orders.changes_by_restating(sales(A=[5], B=[7]), sales(A=[2], B=[7]), sales(A=[2, 3, 5], B=[7], C=[1]))
+    assert shuffles_of("invoiceno", plan_of(changes)) == 1
+    assert rows(changes.select("invoiceno", "quantity", "stored_quantity")) == [("A", 10, 5), ("C", 1, None)]
