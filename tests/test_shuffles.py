@@ -2,10 +2,11 @@
 
 from random import Random
 
-from tests.support import frame, plan_of, rows, shuffles_of
+from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
 from tillhouse.learning import recommendations
-from tillhouse.schemas import ORDER_FACT
+from tillhouse.plans.nightly import run_jobs
+from tillhouse.schemas import ORDERS, ORDER_FACT
 
 
 def test_offers_travel_packed_and_a_large_customer_is_scored_in_parts(monkeypatch):
@@ -31,3 +32,13 @@ def test_keys_are_restated_in_one_shuffle():
     changes = orders.changes_by_restating(sales(A=[5], B=[7]), sales(A=[2], B=[7]), sales(A=[2, 3, 5], B=[7], C=[1]))
     assert shuffles_of("invoiceno", plan_of(changes)) == 1
     assert rows(changes.select("invoiceno", "quantity", "stored_quantity")) == [("A", 10, 5), ("C", 1, None)]
+
+
+def test_the_silver_load_shuffles_its_lines_twice_without_any_broadcast(spark, stocked):
+    deliver(stocked, ORDERS, "2024-01-01 10:00", "1,11111,1,,1", "1,11111,1,,1", "1,11111,2,,1", "1,X,1,,1", "1,,1,,1")
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_plans(plans.append):
+        counts = run_jobs(stocked, ["order_silver_load"])["order_silver_load"]
+    assert shuffles_of("invoiceno", *plans) == 2
+    assert list(counts.values()) == [5, 5, 4, 4, 2, 1]
+    assert rows(stocked.read_silver(ORDERS)) == [("1", "11111", 3, None, "1")]

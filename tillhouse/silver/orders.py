@@ -1,21 +1,26 @@
 """Validating order lines against the gold dimensions.
 
-A line is one combination of the feed's five text fields, however often it was delivered. Lines are made
-distinct before they meet a dimension, so a flood of copies collapses inside each task. The load looks them up
-in the few ids and codes that are unknown, and not in the dimensions, so it shuffles them only to make them
-distinct and to sum them.
+A line is one combination of the feed's five text fields, however often it was delivered. The load looks rows up in
+the ids and codes that are unknown, and not in the dimensions. While these are few enough to broadcast, it shuffles the
+rows only to make them distinct and to sum them. Beyond that it shuffles them for the two lookups, the second of which
+leaves all rows of a silver order in one task. So there are two shuffles either way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import read_quantity, read_time
+from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.history import is_open
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.scratch import materialize
 
 SILVER_KEY = ("invoiceno", "stockcode", "invoicedate", "customerid")
+# The rows of a code are looked up in this many shares, so that a best-seller need not be split and shuffled again.
+CODE_SHARES = 8
+# Rows that are only counted match no code, and are spread far wider.
+COUNTING_SHARES = 4096
 
 
 def distinct_lines(delivered: DataFrame) -> DataFrame:
@@ -65,11 +70,17 @@ def unknown_keys(delivered: DataFrame, customer_dim: DataFrame, product_dim: Dat
     return used.join(known.distinct(), ["field", "value"], "left_anti")
 
 
-def judged_lines(lines: DataFrame, unknown: DataFrame) -> DataFrame:
-    """All lines with the `reason` why they are refused, given their `unknown_keys`; null for `accepted_lines`."""
-    matched = lines
-    for field in ("customerid", "stockcode"):
-        matched = lookup(matched, unknown.where(F.col("field") == field).toDF(f"unknown_{field}", field), field, "left")
+def judged_lines(lines: DataFrame, unknown: DataFrame, by_share: bool = False) -> DataFrame:
+    """All lines with the `reason` why they are refused, given their `unknown_keys`; null for `accepted_lines`.
+
+    With `by_share`, codes are looked up together with a column `share`, which is below `CODE_SHARES` for every sale.
+    """
+    customers, codes = [
+        unknown.where(F.col("field") == field).toDF(f"unknown_{field}", field) for field in ("customerid", "stockcode")
+    ]
+    if by_share:
+        codes = codes.withColumn("share", F.explode(F.lit(list(range(CODE_SHARES)))))
+    matched = lookup(lookup(lines, customers, "customerid", "left"), codes, codes.columns[1:], "left")
     reason = (
         F.when(F.isnull("units"), "unreadable_quantity")
         .when(F.col("units") <= 0, "non_positive_quantity")
@@ -85,31 +96,33 @@ def refused_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*ORDERS.fields, "reason", "copies", "first_delivered_at")
 
 
-def summed_lines(accepted: DataFrame) -> DataFrame:
-    """Silver orders: one row per invoice, code, time text and customer."""
-    return accepted.groupBy(*SILVER_KEY).agg(F.sum("units").alias("quantity")).select(*ORDERS.fields)
+def summed_lines(accepted: DataFrame, *within: str) -> DataFrame:
+    """Silver orders: one row per invoice, code, time text and customer. Columns `within` must follow from these."""
+    return accepted.groupBy(*SILVER_KEY, *within).agg(F.sum("units").alias("quantity")).select(*ORDERS.fields)
 
 
 def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """The silver orders of the accepted lines."""
     unknown = materialize(unknown_keys(delivered, customer_dim, product_dim))
-    return summed_lines(judged_lines(_sales_to_someone(delivered), unknown).where(F.isnull("reason")))
+    return summed_lines(_judged_sales(delivered, unknown).where(F.isnull("reason")), "share")
 
 
 def tally(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
-    """The silver orders and one more row per `reason` of refusal, each with the `lines` and `copies` behind it."""
-    silver_key = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY]
-    return judged_lines(_sales_to_someone(delivered), unknown).groupBy("reason", *silver_key).agg(
-        F.sum("units").alias("quantity"), F.count("*").alias("lines"), F.sum("copies").alias("copies")
-    )
+    """The silver orders and, per code, a few rows with a `reason` of refusal, each with its `lines` and `copies`."""
+    of_order = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY if field != "stockcode"]
+    grouped = _judged_sales(delivered, unknown).groupBy("reason", "stockcode", "share", *of_order)
+    sums = grouped.agg(F.sum("units").alias("quantity"), F.count("*").alias("lines"), F.sum("copies").alias("copies"))
+    return sums.drop("share")
 
 
-def _sales_to_someone(delivered: DataFrame) -> DataFrame:
-    """The distinct sales with a customer id. All other rows are only counted, as `copies` of one line of nulls."""
+def _judged_sales(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The distinct sales with a customer id, judged. All other rows are only counted, as `copies` of lines of nulls."""
     is_valid = is_sale() & F.isnotnull("customerid")
     line = [F.when(is_valid, F.col(column)).alias(column) for column in (*ORDERS.fields, "units")]
-    lines = delivered.withColumn("units", read_quantity("quantity")).select(*line)
-    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    shares = F.when(is_valid & F.isnotnull("stockcode"), CODE_SHARES).otherwise(COUNTING_SHARES)
+    share = F.pmod(F.hash("invoiceno", "invoicedate", "customerid"), shares).alias("share")
+    rows = delivered.withColumn("units", read_quantity("quantity")).select(*line, share)
+    return count_copies(judged_lines(rows, unknown, by_share=True))
 
 
 def stage_counts() -> dict[str, Column]:
