@@ -42,3 +42,14 @@ def test_the_silver_load_shuffles_its_lines_twice_without_any_broadcast(spark, s
     assert shuffles_of("invoiceno", *plans) == 2
     assert list(counts.values()) == [5, 5, 4, 4, 2, 1]
     assert rows(stocked.read_silver(ORDERS)) == [("1", "11111", 3, None, "1")]
+
+
+def test_a_first_gold_load_shuffles_its_orders_once(stocked):
+    deliver(stocked, ORDERS, "2024-01-01 10:00", "A,11111,1,1/31/2024 9:00,1", "A,11111,2,2/1/2024 9:00,1")
+    run_jobs(stocked, ["order_silver_load"])
+    plans = []
+    with watching_plans(plans.append):
+        run_jobs(stocked, ["order_gold_load"])
+    assert shuffles_of("invoiceno", *plans) == 1
+    assert list(stocked.order_fact().folders) == ["2024-02"]
+    assert rows(stocked.order_fact().read()) == [("A", "11111", "1", 3, "2024-02-01 09:00:00")]
