@@ -1,5 +1,6 @@
 """How often the jobs move their rows, and how much of them one task has to hold."""
 
+from pathlib import Path
 from random import Random
 
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
@@ -53,3 +54,11 @@ def test_a_first_gold_load_shuffles_its_orders_once(stocked):
     assert shuffles_of("invoiceno", *plans) == 1
     assert list(stocked.order_fact().folders) == ["2024-02"]
     assert rows(stocked.order_fact().read()) == [("A", "11111", "1", 3, "2024-02-01 09:00:00")]
+
+
+def test_a_landed_archive_is_packed_and_reads_back_the_same(warehouse):
+    lines = [(str(number), "11111", "1", "1/1/2024 9:00", ' "a", b', "2024-01-01 10:00:00") for number in range(5000)]
+    archived, bronze = frame(ORDERS.schema, *lines), warehouse.bronze(ORDERS)
+    bronze.land(archived)
+    assert sum(file.stat().st_size for file in Path(bronze.path).glob("*/part-*")) < 10 * len(lines)
+    assert rows(bronze.read()) == rows(archived)

@@ -16,6 +16,8 @@ from tillhouse.sources.csv_files import READ_OPTIONS, csv_writer, read_headers
 from tillhouse.sources.published import PublishedTable
 
 MIN_ROWS_PER_FILE = 20_000
+# As plain text, an archive would take ten times the room that it does as a table.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # The mark that names the rows which a table has promised to bronze.
 HELD = "held"
 
@@ -71,10 +73,10 @@ class FeedFolder:
         return well_formed(self._typed(rows, {name: F.col(name) for name in rows.columns}))
 
     def land(self, rows: DataFrame) -> None:
-        """Deliver rows as new files that all appear at once, for instance to load an archive again."""
-        self.release(self.hold(rows))
+        """Deliver rows as new gzip files that all appear at once, for instance to load an archive again."""
+        self.release(self.hold(rows, **PACKED))
 
-    def hold(self, rows: DataFrame) -> str:
+    def hold(self, rows: DataFrame, **csv_options: str) -> str:
         """Write rows to a hidden subfolder, with a file for every core if there are enough, and return its name.
 
         To deliver rows exactly once, publish that name as the mark `HELD` of the table that accounts for them, and
@@ -83,7 +85,7 @@ class FeedFolder:
         name = f"landed-{uuid4().hex}"
         rows_per_core = rows.count() // self.spark.sparkContext.defaultParallelism + 1
         as_text = rows.select(*self.feed.fields, F.col(self.feed.stamp).cast("string"))
-        csv_writer(as_text, max(rows_per_core, MIN_ROWS_PER_FILE)).save(f"{self.path}/_{name}")
+        csv_writer(as_text, max(rows_per_core, MIN_ROWS_PER_FILE)).options(**csv_options).save(f"{self.path}/_{name}")
         return name
 
     def release(self, name: str) -> None:
