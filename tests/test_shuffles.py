@@ -8,6 +8,8 @@ from tillhouse.gold import orders
 from tillhouse.learning import recommendations
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT
+from tillhouse.streaming import loads
+from tillhouse.streaming.batches import catch_up
 
 
 def test_offers_travel_packed_and_a_large_customer_is_scored_in_parts(monkeypatch):
@@ -62,3 +64,13 @@ def test_a_landed_archive_is_packed_and_reads_back_the_same(warehouse):
     bronze.land(archived)
     assert sum(file.stat().st_size for file in Path(bronze.path).glob("*/part-*")) < 10 * len(lines)
     assert rows(bronze.read()) == rows(archived)
+
+
+def test_a_batch_is_judged_once_for_both_of_its_tables(stocked):
+    deliver(stocked, ORDERS, "2024-01-01 10:00", "1,11111,1,,1", "2,11111,1,,9")
+    plans = []
+    with watching_plans(plans.append):
+        catch_up(loads.validate_orders(stocked))
+    assert sum("unknown_customerid" in plan for plan in plans) == 1
+    assert rows(loads.accepted_lines_table(stocked).read().select("invoiceno")) == [("1",)]
+    assert rows(loads.refused_lines_table(stocked).read().select("reason")) == [("unknown_customer",)]
