@@ -8,7 +8,7 @@ from tillhouse.gold import orders
 from tillhouse.learning import recommendations
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT
-from tillhouse.streaming import loads
+from tillhouse.streaming import loads, returns
 from tillhouse.streaming.batches import catch_up
 
 
@@ -74,3 +74,12 @@ def test_a_batch_is_judged_once_for_both_of_its_tables(stocked):
     assert sum("unknown_customerid" in plan for plan in plans) == 1
     assert rows(loads.accepted_lines_table(stocked).read().select("invoiceno")) == [("1",)]
     assert rows(loads.refused_lines_table(stocked).read().select("reason")) == [("unknown_customer",)]
+
+
+def test_returns_are_matched_without_going_back_to_all_movements(warehouse):
+    deliver(warehouse, ORDERS, "2024-01-01 10:00", "1,11111,3,1/1/2024 8:00,1", "C2,11111,-1,1/1/2024 9:00,1")
+    plans = []
+    with watching_plans(plans.append):
+        catch_up(returns.track_quick_returns(warehouse))
+    assert ["stock_movements" in plan for plan in plans if "last_sold_at" in plan] == [False]
+    assert rows(returns.quick_returns_table(warehouse).read().select("invoiceno", "sold_units")) == [("C2", 3)]

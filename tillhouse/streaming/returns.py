@@ -37,9 +37,14 @@ def track_quick_returns(warehouse: Warehouse) -> DataStreamWriter:
         # A line affects returns until the next day, and a month's first returns look back into the month before.
         months = months_spanned(batch.rows, day, day + 1)
         nearby = moved.read(months_spanned(batch.rows, month_start(day) - 1, day + 1))
-        touched = _purchases(nearby.where(F.isnotnull("returned"))).join(_purchases(batch.rows), list(PURCHASE))
-        with staged(warehouse.spark, touched) as purchases:
-            matched = quick_returns(lookup(nearby, purchases, PURCHASE, "left_semi"))
+        returned = nearby.where(F.isnotnull("returned")).select(*PURCHASE).distinct()
+        touched = lookup(batch.rows.select(*PURCHASE), returned, PURCHASE, "left_semi").distinct()
+        with (
+            staged(warehouse.spark, touched) as purchases,
+            # Staged, because matching reads these few movements three times.
+            staged(warehouse.spark, lookup(nearby, purchases, PURCHASE, "left_semi")) as of_purchases,
+        ):
+            matched = quick_returns(of_purchases)
             found = matched.where(month_label("returned_at").isin(months))
             batch.rewrite(
                 quick_returns_table(warehouse),
@@ -49,7 +54,3 @@ def track_quick_returns(warehouse: Warehouse) -> DataStreamWriter:
 
     with_customer = first_arrivals(warehouse).where(F.isnotnull("customerid"))
     return each_batch(warehouse, "quick_returns", with_customer, rematch, prepare=movements)
-
-
-def _purchases(moved: DataFrame) -> DataFrame:
-    return moved.select(*PURCHASE).distinct()
