@@ -1,11 +1,14 @@
 """How often the jobs move their rows, and how much of them one task has to hold."""
 
+from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
 from tillhouse.learning import recommendations
+from tillhouse.operators import itemsets
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT
 from tillhouse.streaming import loads, returns
@@ -83,3 +86,13 @@ def test_returns_are_matched_without_going_back_to_all_movements(warehouse):
         catch_up(returns.track_quick_returns(warehouse))
     assert ["stock_movements" in plan for plan in plans if "last_sold_at" in plan] == [False]
     assert rows(returns.quick_returns_table(warehouse).read().select("invoiceno", "sold_units")) == [("C2", 3)]
+
+
+def test_items_too_popular_to_gather_are_counted_like_the_others(monkeypatch):
+    draw = Random(7)
+    baskets = [sorted(set(draw.choices(range(12), range(1, 13), k=draw.randrange(2, 10)))) for _ in range(60)]
+    counts = Counter(items for basket in baskets for size in (2, 3) for items in combinations(basket, size))
+    monkeypatch.setattr(itemsets, "MAX_GATHERED", 18 * max(map(len, baskets)))
+    lines = frame("basket int, item int", *[(number, item) for number, basket in enumerate(baskets) for item in basket])
+    found = itemsets.frequent_sets(lines, min_baskets=4, max_size=3, block_items=3).collect()
+    assert sorted((tuple(items), n) for items, n in found) == sorted(each for each in counts.items() if each[1] >= 4)
