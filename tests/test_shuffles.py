@@ -8,7 +8,7 @@ from random import Random
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
 from tillhouse.learning import recommendations
-from tillhouse.operators import itemsets
+from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT
 from tillhouse.streaming import loads, returns
@@ -96,3 +96,15 @@ def test_items_too_popular_to_gather_are_counted_like_the_others(monkeypatch):
     lines = frame("basket int, item int", *[(number, item) for number, basket in enumerate(baskets) for item in basket])
     found = itemsets.frequent_sets(lines, min_baskets=4, max_size=3, block_items=3).collect()
     assert sorted((tuple(items), n) for items, n in found) == sorted(each for each in counts.items() if each[1] >= 4)
+
+
+def test_page_rank_steps_do_not_shuffle_single_links(spark):
+    leaves = 3 * graphs.LINKS_PER_ROW
+    star = [(*link, 1) for leaf in range(1, leaves + 1) for link in [(0, leaf), (leaf, 0)]]
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_plans(plans.append):
+        scores = graphs.page_rank(frame("node int, partner int, weight bigint", *star), damping=0.5)
+    steps = [plan for plan in plans if "inflow" in plan]
+    assert steps and shuffles_of("weight", *steps) == 0
+    hub, exact = scores.where("node = 0").first(), (1 + 0.5 * leaves) / (1.5 * (leaves + 1))
+    assert hub.partners == leaves and abs(hub.score / exact - 1) < 0.01

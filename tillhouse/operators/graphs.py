@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every step is written to the shared scratch folder, so a lost executor costs at most one step, and the figure
-that decides whether to go on is taken during that write. No node's neighbours are ever collected.
+that decides whether to go on is taken during that write. No row holds more than a few hundred neighbours.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Steps, materialize, materialize_and_measure
 
+LINKS_PER_ROW = 256
+
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
     """Follow each `node`'s `target` until a node has none, and count the `hops`. There must be no cycles.
@@ -92,6 +94,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     if not totals["nodes"]:
         return nodes.select("node", "partners", F.lit(0.0).alias("score"))
 
+    bundles = materialize(_bundled(edges, nodes))
     score, previous, spread, strength = map(F.col, ["score", "previous", "spread", "strength"])
     base = (1 - damping) / totals["nodes"]
     least_flow = damping / totals["strength"]
@@ -101,7 +104,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
         # A residual of at most e times this allowance bounds each score's error by e * (score + exact score).
         allowance = base + (1 - damping) * max(least_flow, 0.0) * strength
         stepped = (
-            _with_inflow(scores.select(*nodes.columns, score, previous), edges)
+            _with_inflow(scores.select(*nodes.columns, score, previous), bundles)
             .withColumn("spread", base + damping * F.col("inflow"))
             .withColumn("residual", F.abs(spread - score) / allowance)
             .withColumns({"score": previous + stride * (spread - previous), "previous": score})
@@ -113,9 +116,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     return scores.select("node", "partners", spread.alias("score"))
 
 
-def _with_inflow(scores: DataFrame, edges: DataFrame) -> DataFrame:
+def _bundled(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's `links` in a few rows, so that a step need not shuffle and look up every link on its own."""
+    bundle = F.pmod(F.xxhash64("partner"), F.ceil(F.col("partners") / LINKS_PER_ROW))
+    dealt = lookup(edges, nodes.select("node", "partners"), "node").groupBy("node", bundle)
+    return dealt.agg(F.collect_list(F.struct("partner", "weight")).alias("links")).select("node", "links")
+
+
+def _with_inflow(scores: DataFrame, bundles: DataFrame) -> DataFrame:
     """Add what each node receives when all nodes share out their scores by the weights of their links."""
-    flows = lookup(edges, scores.select("node", (F.col("score") / F.col("strength")).alias("flow")), "node")
+    shared = lookup(bundles, scores.select("node", (F.col("score") / F.col("strength")).alias("flow")), "node")
+    flows = shared.select("flow", F.inline("links"))
     received = flows.groupBy("partner").agg(F.sum(F.col("flow") * F.col("weight"))).toDF("node", "inflow")
     return scores.join(received, "node")
 
