@@ -108,3 +108,16 @@ def test_page_rank_steps_do_not_shuffle_single_links(spark):
     assert steps and shuffles_of("weight", *steps) == 0
     hub, exact = scores.where("node = 0").first(), (1 + 0.5 * leaves) / (1.5 * (leaves + 1))
     assert hub.partners == leaves and abs(hub.score / exact - 1) < 0.01
+
+
+def test_a_load_into_an_adopted_fact_shuffles_it_once(stocked, tmp_path):
+    sales(A=[2], B=[7]).write.parquet(str(tmp_path / "elsewhere"))
+    stocked.order_fact().adopt([str(tmp_path / "elsewhere")], ORDER_FACT)
+    deliver(stocked, ORDERS, "2024-01-01 10:00", "A,11111,2,,1", "B,11111,1,,1", "C,11111,4,,1")
+    run_jobs(stocked, ["order_silver_load"])
+    plans = []
+    with watching_plans(plans.append):
+        run_jobs(stocked, ["order_gold_load"])
+    assert shuffles_of("invoiceno", *plans) == 1
+    assert stocked.order_fact().is_kept_by_month
+    assert rows(stocked.order_fact().read()) == rows(sales(A=[2], B=[8], C=[4]))
