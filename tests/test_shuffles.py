@@ -7,10 +7,11 @@ from random import Random
 
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
+from tillhouse.gold.jobs import replace_orders
 from tillhouse.learning import recommendations
 from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
-from tillhouse.schemas import ORDERS, ORDER_FACT
+from tillhouse.schemas import ORDERS, ORDER_FACT, SILVER_ORDERS
 from tillhouse.streaming import loads, returns
 from tillhouse.streaming.batches import catch_up
 
@@ -121,3 +122,12 @@ def test_a_load_into_an_adopted_fact_shuffles_it_once(stocked, tmp_path):
     assert shuffles_of("invoiceno", *plans) == 1
     assert stocked.order_fact().is_kept_by_month
     assert rows(stocked.order_fact().read()) == rows(sales(A=[2], B=[8], C=[4]))
+
+
+def test_only_rewritten_files_are_joined_to_label_a_correction(stocked):
+    stored = [("A", "2023-01-05"), ("B", "2023-02-05")]
+    stocked.order_fact().replace(frame(ORDER_FACT, *[(no, "11111", "1", 2, f"{day} 09:00:00") for no, day in stored]))
+    labelled = replace_orders(stocked, frame(SILVER_ORDERS, *[(no, "11111", 3, "2/5/2023 9:00", "1") for no in "BC"]))
+    assert rows(labelled.select("invoiceno", "change")) == [("A", "unchanged"), ("B", "updated"), ("C", "inserted")]
+    parts = stocked.order_fact().read_written_and_kept()
+    assert [rows(part.select("invoiceno")) for part in parts] == [[("B",), ("C",)], [("A",)]]
