@@ -5,6 +5,8 @@ from itertools import combinations
 from pathlib import Path
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
 from tillhouse.gold.jobs import replace_orders
@@ -12,6 +14,7 @@ from tillhouse.learning import recommendations
 from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT, SILVER_ORDERS
+from tillhouse.session import apply_job_defaults
 from tillhouse.streaming import loads, returns
 from tillhouse.streaming.batches import catch_up
 
@@ -131,3 +134,13 @@ def test_only_rewritten_files_are_joined_to_label_a_correction(stocked):
     assert rows(labelled.select("invoiceno", "change")) == [("A", "unchanged"), ("B", "updated"), ("C", "inserted")]
     parts = stocked.order_fact().read_written_and_kept()
     assert [rows(part.select("invoiceno")) for part in parts] == [[("B",), ("C",)], [("A",)]]
+
+
+def test_a_task_takes_a_few_megabytes_however_few_the_cores(spark, tmp_path):
+    noise = spark.range(0, 3_000_000, numPartitions=12).select(F.xxhash64("id").alias("key"))
+    noise.write.parquet(str(tmp_path / "keys"))
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", "1")
+    apply_job_defaults(one_core)
+    per_task = one_core.read.parquet(str(tmp_path / "keys")).groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) <= 1_000_000
