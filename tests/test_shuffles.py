@@ -15,7 +15,7 @@ from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT, SILVER_ORDERS
 from tillhouse.session import apply_job_defaults
-from tillhouse.streaming import loads, returns
+from tillhouse.streaming import dashboards, loads, returns
 from tillhouse.streaming.batches import catch_up
 
 
@@ -144,3 +144,13 @@ def test_a_task_takes_a_few_megabytes_however_few_the_cores(spark, tmp_path):
     apply_job_defaults(one_core)
     per_task = one_core.read.parquet(str(tmp_path / "keys")).groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) <= 1_000_000
+
+
+def test_daily_units_are_not_shuffled_once_they_are_copied_into_windows(stocked):
+    deliver(stocked, ORDERS, "2024-01-10 10:00", "1,11111,3,1/9/2024 8:00,1", "2,11111,1,1/10/2024 9:00,1")
+    plans = []
+    with watching_plans(plans.append):
+        catch_up(dashboards.track_trending_products(stocked))
+    assert [shuffles_of("window_start", plan) for plan in plans if "sequence(" in plan] == [0]
+    trending = dashboards.trending_products_table(stocked).read()
+    assert rows(trending.groupBy("units").count()) == [(1, 1), (3, 1), (4, 6)]

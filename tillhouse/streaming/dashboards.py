@@ -3,6 +3,7 @@
 Results are kept by month, and a batch rewrites only the months that its lines can affect.
 """
 
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,8 +11,10 @@ from tillhouse.functions.dates import hour_start
 from tillhouse.gold.orders import lines_as_fact_rows
 from tillhouse.operators.ranking import top_ranks
 from tillhouse.reports.sales import at_current_prices, with_country
+from tillhouse.session import SHUFFLE_PARTITIONS
 from tillhouse.silver.orders import accepted_lines
 from tillhouse.sources.published import PublishedTable, month_label, months_in, months_spanned
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import dated_sales
 from tillhouse.streaming.batches import Batch, each_batch
@@ -20,6 +23,9 @@ HOURLY_REVENUE = "invoice_hour timestamp_ntz, country string, line_count bigint,
 DAILY_UNITS = "day date, stockcode string, units bigint"
 TRENDING_PRODUCTS = "window_start date, stockcode string, units bigint, rank int"
 
+DAILY_ROWS_PER_TASK = 250_000
+SHELVES_PER_TASK = 8
+
 
 def hourly_revenue_table(warehouse: Warehouse) -> PublishedTable:
     return warehouse.result_table("hourly_revenue", HOURLY_REVENUE, month_of="invoice_hour")
@@ -62,14 +68,29 @@ def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10
 
         # Every window that starts in those months is ranked again, and the last ones reach into the next month.
         covered = months_spanned(batch.rows, first_window, F.date_add(F.last_day("day"), days - 1))
-        windows = daily.read(covered).withColumn("window_start", F.explode(F.sequence(first_window, "day")))
-        totals = (
-            windows.where(month_label("window_start").isin(months))
-            .groupBy("window_start", "stockcode")
-            .agg(F.sum("units").alias("units"))
-        )
-        ranked = top_ranks(totals, "units", ranks, within=["window_start"])
-        batch.rewrite(trending_products_table(warehouse), months, lambda _: ranked)
+        with staged(warehouse.spark, _leaders(daily.read(covered), first_window, months, ranks)) as leaders:
+            ranked = top_ranks(leaders, "units", ranks, within=["window_start"])
+            batch.rewrite(trending_products_table(warehouse), months, lambda _: ranked)
 
     by_day = dated_sales(warehouse).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
     return each_batch(warehouse, "trending_products", by_day, rerank)
+
+
+def _leaders(daily: DataFrame, first_window: Column, months: list[str], ranks: int) -> DataFrame:
+    """The totals of the windows that start in `months`, for the products on the best `ranks` of their own shelf.
+
+    Products are dealt onto shelves before their days are copied into windows, so the copies are never shuffled. A
+    product's rank among all is no better than that on its shelf.
+    """
+    tasks = max(daily.count() // DAILY_ROWS_PER_TASK, int(daily.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    totals = (
+        daily.withColumn("shelf", F.pmod(F.xxhash64("stockcode"), F.lit(SHELVES_PER_TASK * tasks)))
+        .repartition(tasks, "shelf")
+        .withColumn("window_start", F.explode(F.sequence(F.unix_date(first_window), F.unix_date("day"))))
+        .withColumn("window_start", F.date_from_unix_date("window_start"))
+        .groupBy("shelf", "window_start", "stockcode")
+        .agg(F.sum("units").alias("units"))
+    )
+    rank = F.dense_rank().over(Window.partitionBy("window_start", "shelf").orderBy(F.desc("units")))
+    best = totals.withColumn("rank", rank).where(F.col("rank") <= ranks)
+    return best.where(month_label("window_start").isin(months)).select("window_start", "stockcode", "units")
