@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import deliver, frame, plan_of, rows, settings, shuffles_of, watching_plans
 from tillhouse.gold import orders
 from tillhouse.gold.jobs import replace_orders
-from tillhouse.learning import recommendations
+from tillhouse.learning import anomalies, recommendations
 from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
 from tillhouse.schemas import ORDERS, ORDER_FACT, SILVER_ORDERS
@@ -154,3 +154,18 @@ def test_daily_units_are_not_shuffled_once_they_are_copied_into_windows(stocked)
     assert [shuffles_of("window_start", plan) for plan in plans if "sequence(" in plan] == [0]
     trending = dashboards.trending_products_table(stocked).read()
     assert rows(trending.groupBy("units").count()) == [(1, 1), (3, 1), (4, 6)]
+
+
+def test_invoices_stay_in_place_to_meet_the_habits_of_all_customers(spark, stocked):
+    line = F.col("id")
+    fact = spark.range(40_000).select(
+        F.hex(F.xxhash64(line)).alias("invoiceno"),
+        F.lit("11111").alias("stockcode"),
+        (line % 7).cast("string").alias("customerid"),
+        (line % 5 + 1).alias("quantity"),
+        F.lit("2023-01-05 09:00:00").cast("timestamp_ntz").alias("invoicedate"),
+    )
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), watching_plans(plans.append):
+        assert anomalies.score_invoices(fact, stocked.product_dim().read()).count() == 40_000
+    assert not any("hashpartitioning(_lookup_choice" in plan for plan in plans)
