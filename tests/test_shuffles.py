@@ -169,3 +169,9 @@ def test_invoices_stay_in_place_to_meet_the_habits_of_all_customers(spark, stock
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), watching_plans(plans.append):
         assert anomalies.score_invoices(fact, stocked.product_dim().read()).count() == 40_000
     assert not any("hashpartitioning(_lookup_choice" in plan for plan in plans)
+
+
+def test_pooled_changes_are_found_in_one_shuffle():
+    changes = orders.changes_by_pooling(sales(A=[2], B=[7]), sales(A=[2], B=[1, 1], C=[4]))
+    assert shuffles_of("invoiceno", plan_of(changes)) == 1
+    assert rows(changes.select("invoiceno", "quantity", "stored_quantity")) == [("B", 8, 7), ("C", 4, None)]
