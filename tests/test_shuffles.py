@@ -13,6 +13,7 @@ from tillhouse.gold.jobs import replace_orders
 from tillhouse.learning import anomalies, recommendations
 from tillhouse.operators import graphs, itemsets
 from tillhouse.plans.nightly import run_jobs
+from tillhouse.quality.feeds import delivery_monitor
 from tillhouse.schemas import ORDERS, ORDER_FACT, SILVER_ORDERS
 from tillhouse.session import apply_job_defaults
 from tillhouse.streaming import dashboards, loads, returns
@@ -175,3 +176,14 @@ def test_pooled_changes_are_found_in_one_shuffle():
     changes = orders.changes_by_pooling(sales(A=[2], B=[7]), sales(A=[2], B=[1, 1], C=[4]))
     assert shuffles_of("invoiceno", plan_of(changes)) == 1
     assert rows(changes.select("invoiceno", "quantity", "stored_quantity")) == [("B", 8, 7), ("C", 4, None)]
+
+
+def test_resent_rows_are_counted_without_joining_the_feed_to_itself():
+    first, second = [("1", None), ("1", None), ("1,", "2")], [("1", None), ("1", None), (None, "1"), ("1", ",2")]
+    hours = {10: first, 11: second, 13: [("1", None)]}
+    lines = [(*line, None, None, None, f"2024-01-01 {hour}:00:00") for hour in hours for line in hours[hour]]
+    plans = []
+    with watching_plans(plans.append):
+        monitored = delivery_monitor(frame(ORDERS.schema, *lines)).collect()
+    assert shuffles_of("invoiceno", *plans) == 0
+    assert [(hour.row_count, hour.resent_rows) for hour in sorted(monitored)] == [(3, 0), (4, 2), (0, 0), (1, 1)]

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at_hour, hour_start
 from tillhouse.functions.text import read_time
-from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDERS, Feed
-from tillhouse.sources.scratch import materialize
 
 ALLOWED_DELAY = "interval 2 hours"
 
@@ -21,20 +19,29 @@ def delivery_monitor(order_feed: DataFrame) -> DataFrame:
     """Per hour from the first delivery to the last: its rows, and how many are re-sent, undated, late or early."""
     hour, time = F.col("delivery_hour"), F.col("time")
     delivered = order_feed.withColumns({"delivery_hour": hour_start("delivered_at"), "time": read_time("invoicedate")})
-    lines = delivered.groupBy(*ORDERS.fields).agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
-    resent = materialize(lines.where(F.col("first_hour") < F.col("last_hour")))
-    hourly = (
-        lookup(delivered, resent, ORDERS.fields, "left", match_nulls=True)
-        .groupBy(hour)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(hour > F.col("first_hour")).alias("resent_rows"),
-            F.count_if(F.isnull(time)).alias("unreadable_times"),
-            F.count_if(time < hour - F.expr(ALLOWED_DELAY)).alias("late_rows"),
-            F.count_if(time > hour).alias("future_rows"),
-        )
+    hourly = delivered.groupBy(hour).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(time)).alias("unreadable_times"),
+        F.count_if(time < hour - F.expr(ALLOWED_DELAY)).alias("late_rows"),
+        F.count_if(time > hour).alias("future_rows"),
+    )
+    counted = hourly.join(_first_sent(delivered), "delivery_hour", "left")
+    resent = (F.col("row_count") - F.col("first_sent")).alias("resent_rows")
+    every_hour = _every_hour(order_feed).join(counted, "delivery_hour", "left").fillna(0)
+    return every_hour.select(hour, "row_count", resent, "unreadable_times", "late_rows", "future_rows")
+
+
+def _first_sent(delivered: DataFrame) -> DataFrame:
+    """Per hour, how many of its rows are of a line that no earlier hour had. A line travels as one text."""
+    line = F.concat_ws(",", *[F.concat_ws(":", F.octet_length(field), field) for field in ORDERS.fields])
+    return (
+        delivered.groupBy(line.alias("line"), "delivery_hour")
+        .count()
+        .groupBy("line")
+        .agg(F.min("delivery_hour").alias("first_hour"), F.min_by("count", "delivery_hour").alias("copies"))
+        .groupBy(F.col("first_hour").alias("delivery_hour"))
+        .agg(F.sum("copies").alias("first_sent"))
     )
-    return _every_hour(order_feed).join(hourly, "delivery_hour", "left").fillna(0)
 
 
 def _every_hour(order_feed: DataFrame) -> DataFrame:
