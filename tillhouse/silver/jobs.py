@@ -18,7 +18,7 @@ from tillhouse.silver import orders
 from tillhouse.silver.categories import categorize
 from tillhouse.silver.customers import cleanse_customers, refused_customers
 from tillhouse.silver.products import cleanse_products, cleanse_products_strictly, refused_products
-from tillhouse.sources.csv_files import write_csv, write_csv_deliveries
+from tillhouse.sources.csv_files import PACKED, write_csv, write_csv_deliveries
 from tillhouse.sources.feed_folder import well_formed
 from tillhouse.sources.files import relative_names
 from tillhouse.sources.metering import Metered
@@ -67,7 +67,7 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields))
 
     receipts.record(batch)
-    write_csv(silver.rows, warehouse.silver_path(ORDERS))
+    write_csv(silver.rows, warehouse.silver_path(ORDERS), **PACKED)
     return _finish(receipts, replace(batch, counts=set_aside | tally.figures(), **silver.figures()))
 
 

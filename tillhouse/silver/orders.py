@@ -3,7 +3,8 @@
 A line is one combination of the feed's five text fields, however often it was delivered. The load looks rows up in
 the ids and codes that are unknown, and not in the dimensions. While these are few enough to broadcast, it shuffles the
 rows only to make them distinct and to sum them. Beyond that it shuffles them for the two lookups, the second of which
-leaves all rows of a silver order in one task. So there are two shuffles either way.
+leaves all rows of a silver order in one task. So there are two shuffles either way. Only rows whose code may be unknown
+go to the task of their code. The others stay with their invoice, where they compress far better.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,16 @@ from tillhouse.functions.text import read_quantity, read_time
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.history import is_open
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import flag_candidates, sieve_of
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.scratch import materialize
 
 SILVER_KEY = ("invoiceno", "stockcode", "invoicedate", "customerid")
 # The rows of a code are looked up in this many shares, so that a best-seller need not be split and shuffled again.
 CODE_SHARES = 8
-# Rows that are only counted match no code, and are spread far wider.
-COUNTING_SHARES = 4096
+# Rows that can match no unknown code are spread far wider.
+INVOICE_SHARES = 1 << 15
+SHARE_KEY = ("doubtful_code", "share")
 
 
 def distinct_lines(delivered: DataFrame) -> DataFrame:
@@ -73,13 +76,15 @@ def unknown_keys(delivered: DataFrame, customer_dim: DataFrame, product_dim: Dat
 def judged_lines(lines: DataFrame, unknown: DataFrame, by_share: bool = False) -> DataFrame:
     """All lines with the `reason` why they are refused, given their `unknown_keys`; null for `accepted_lines`.
 
-    With `by_share`, codes are looked up together with a column `share`, which is below `CODE_SHARES` for every sale.
+    With `by_share`, codes are looked up by the columns `SHARE_KEY`: the code unless it is certainly known, and a
+    number that is then below `CODE_SHARES`.
     """
     customers, codes = [
         unknown.where(F.col("field") == field).toDF(f"unknown_{field}", field) for field in ("customerid", "stockcode")
     ]
     if by_share:
         codes = codes.withColumn("share", F.explode(F.lit(list(range(CODE_SHARES)))))
+        codes = codes.withColumnRenamed("stockcode", "doubtful_code")
     matched = lookup(lookup(lines, customers, "customerid", "left"), codes, codes.columns[1:], "left")
     reason = (
         F.when(F.isnull("units"), "unreadable_quantity")
@@ -104,25 +109,35 @@ def summed_lines(accepted: DataFrame, *within: str) -> DataFrame:
 def cleanse_orders(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """The silver orders of the accepted lines."""
     unknown = materialize(unknown_keys(delivered, customer_dim, product_dim))
-    return summed_lines(_judged_sales(delivered, unknown).where(F.isnull("reason")), "share")
+    return summed_lines(_judged_sales(delivered, unknown).where(F.isnull("reason")), *SHARE_KEY)
 
 
 def tally(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
-    """The silver orders and, per code, a few rows with a `reason` of refusal, each with its `lines` and `copies`."""
-    of_order = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY if field != "stockcode"]
-    grouped = _judged_sales(delivered, unknown).groupBy("reason", "stockcode", "share", *of_order)
+    """The silver orders and, per share, a few rows with a `reason` of refusal, each with its `lines` and `copies`."""
+    of_order = [F.when(F.isnull("reason"), F.col(field)).alias(field) for field in SILVER_KEY]
+    grouped = _judged_sales(delivered, unknown).groupBy("reason", *SHARE_KEY, *of_order)
     sums = grouped.agg(F.sum("units").alias("quantity"), F.count("*").alias("lines"), F.sum("copies").alias("copies"))
-    return sums.drop("share")
+    return sums.drop(*SHARE_KEY)
 
 
 def _judged_sales(delivered: DataFrame, unknown: DataFrame) -> DataFrame:
     """The distinct sales with a customer id, judged. All other rows are only counted, as `copies` of lines of nulls."""
     is_valid = is_sale() & F.isnotnull("customerid")
     line = [F.when(is_valid, F.col(column)).alias(column) for column in (*ORDERS.fields, "units")]
-    shares = F.when(is_valid & F.isnotnull("stockcode"), CODE_SHARES).otherwise(COUNTING_SHARES)
-    share = F.pmod(F.hash("invoiceno", "invoicedate", "customerid"), shares).alias("share")
-    rows = delivered.withColumn("units", read_quantity("quantity")).select(*line, share)
-    return count_copies(judged_lines(rows, unknown, by_share=True))
+    invoice = F.hash("invoiceno", "invoicedate", "customerid").alias("invoice")
+    rows = delivered.withColumn("units", read_quantity("quantity")).select(*line, invoice)
+    is_doubtful = F.col("may_be_unknown") & F.isnotnull("stockcode")
+    shared = flag_candidates(rows, "stockcode", _unknown_sieve(unknown, "stockcode"), "may_be_unknown").select(
+        *ORDERS.fields,
+        "units",
+        F.when(is_doubtful, F.col("stockcode")).alias("doubtful_code"),
+        F.pmod("invoice", F.when(is_doubtful, CODE_SHARES).otherwise(INVOICE_SHARES)).alias("share"),
+    )
+    return count_copies(judged_lines(shared, unknown, by_share=True))
+
+
+def _unknown_sieve(unknown: DataFrame, field: str) -> DataFrame:
+    return materialize(sieve_of(unknown.where(F.col("field") == field), "value"))
 
 
 def stage_counts() -> dict[str, Column]:

@@ -26,6 +26,8 @@ READ_OPTIONS = {
     # With a null marker that is no character, an empty field is null and a quoted empty field is text.
     "nullValue": "\uffff",
 }
+# As plain text, order lines would take ten times the room that they do as a table.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # A file that may hold quoted line breaks is read by a single task, so none may grow large.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -35,9 +37,9 @@ def csv_writer(rows: DataFrame, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataF
     return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=min(rows_per_file, MAX_ROWS_PER_FILE))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, **csv_options: str) -> None:
     """Write `rows` in place of what an earlier run wrote."""
-    csv_writer(rows).mode("overwrite").save(path)
+    csv_writer(rows).options(**csv_options).mode("overwrite").save(path)
 
 
 def write_csv_deliveries(rows: DataFrame, path: str, replacing: Collection[str] = ()) -> None:

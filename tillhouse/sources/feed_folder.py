@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import empty_as_null
 from tillhouse.schemas import Feed
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import READ_OPTIONS, csv_writer, read_headers
+from tillhouse.sources.csv_files import PACKED, READ_OPTIONS, csv_writer, read_headers
 from tillhouse.sources.published import PublishedTable
 
 MIN_ROWS_PER_FILE = 20_000
-# As plain text, an archive would take ten times the room that it does as a table.
-PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # The mark that names the rows which a table has promised to bronze.
 HELD = "held"
 
