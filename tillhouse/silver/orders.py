@@ -177,6 +177,17 @@ def flag_invoice_conflicts(orders: DataFrame) -> DataFrame:
     return flagged.select(*orders.columns, F.isnotnull("buyers").alias("conflicting"))
 
 
+def possibly_early(delivered: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """All rows whose customer or code the dimensions lack, and a few others. Only these can be `early_lines`.
+
+    Copies of a line stay or go together, and only keys are shuffled to find them.
+    """
+    unknown = materialize(unknown_keys(delivered, customer_dim, product_dim))
+    flagged = flag_candidates(delivered, "customerid", _unknown_sieve(unknown, "customerid"), "may_lack_customer")
+    flagged = flag_candidates(flagged, "stockcode", _unknown_sieve(unknown, "stockcode"), "may_lack_product")
+    return flagged.where(F.col("may_lack_customer") | F.col("may_lack_product")).select(*delivered.columns)
+
+
 def early_lines(
     lines: DataFrame,
     customer_dim: DataFrame,

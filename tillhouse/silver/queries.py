@@ -110,7 +110,7 @@ def late_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:
     """
     extract = open_extract(spark, folder)
     early = orders.early_lines(
-        orders.distinct_lines(extract.feed(ORDERS)),
+        orders.distinct_lines(orders.possibly_early(extract.feed(ORDERS), extract.customer_dim, extract.product_dim)),
         extract.customer_dim,
         extract.product_dim,
         customers.cleanse_customers(extract.feed(CUSTOMERS), country_reference(extract.country_docs)),
