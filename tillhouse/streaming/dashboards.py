@@ -16,8 +16,8 @@ from tillhouse.silver.orders import accepted_lines
 from tillhouse.sources.published import PublishedTable, month_label, months_in, months_spanned
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import dated_sales
-from tillhouse.streaming.batches import Batch, each_batch
+from tillhouse.streaming.arrivals import each_batch_of_new_lines, is_dated_sale
+from tillhouse.streaming.batches import Batch
 
 HOURLY_REVENUE = "invoice_hour timestamp_ntz, country string, line_count bigint, units bigint, revenue decimal(38,3)"
 DAILY_UNITS = "day date, stockcode string, units bigint"
@@ -50,7 +50,7 @@ def track_hourly_revenue(warehouse: Warehouse) -> DataStreamWriter:
         months = months_in(batch.rows, "invoice_ts")
         batch.add_to_totals(hourly_revenue_table(warehouse), sales, ["invoice_hour", "country"], months)
 
-    return each_batch(warehouse, "hourly_revenue", dated_sales(warehouse), add)
+    return each_batch_of_new_lines(warehouse, "hourly_revenue", is_dated_sale(), add)
 
 
 def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10) -> DataStreamWriter:
@@ -62,18 +62,18 @@ def track_trending_products(warehouse: Warehouse, days: int = 7, ranks: int = 10
 
     def rerank(batch: Batch) -> None:
         daily = warehouse.silver_table("daily_units", DAILY_UNITS, month_of="day")
-        sales = accepted_lines(batch.rows, *warehouse.dimensions()).select("day", "stockcode", "units")
-        months = months_spanned(batch.rows, first_window, "day")
+        by_day = batch.rows.withColumn("day", F.to_date("invoice_ts"))
+        sales = accepted_lines(by_day, *warehouse.dimensions()).select("day", "stockcode", "units")
+        months = months_spanned(by_day, first_window, "day")
         batch.add_to_totals(daily, sales, ["day", "stockcode"], months)
 
         # Every window that starts in those months is ranked again, and the last ones reach into the next month.
-        covered = months_spanned(batch.rows, first_window, F.date_add(F.last_day("day"), days - 1))
+        covered = months_spanned(by_day, first_window, F.date_add(F.last_day("day"), days - 1))
         with staged(warehouse.spark, _leaders(daily.read(covered), first_window, months, ranks)) as leaders:
             ranked = top_ranks(leaders, "units", ranks, within=["window_start"])
             batch.rewrite(trending_products_table(warehouse), months, lambda _: ranked)
 
-    by_day = dated_sales(warehouse).select(F.to_date("invoice_ts").alias("day"), "stockcode", "customerid", "units")
-    return each_batch(warehouse, "trending_products", by_day, rerank)
+    return each_batch_of_new_lines(warehouse, "trending_products", is_dated_sale(), rerank)
 
 
 def _leaders(daily: DataFrame, first_window: Column, months: list[str], ranks: int) -> DataFrame:

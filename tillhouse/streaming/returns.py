@@ -14,8 +14,8 @@ from tillhouse.reports.returns import PURCHASE, movements, quick_returns
 from tillhouse.sources.published import PublishedTable, month_label, months_spanned
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import first_arrivals
-from tillhouse.streaming.batches import Batch, each_batch
+from tillhouse.streaming.arrivals import each_batch_of_new_lines
+from tillhouse.streaming.batches import Batch, on_staged_rows
 
 QUICK_RETURNS = (
     "invoiceno string, stockcode string, customerid string, returned_at timestamp_ntz, "
@@ -52,5 +52,5 @@ def track_quick_returns(warehouse: Warehouse) -> DataStreamWriter:
                 lambda kept: lookup(kept, purchases, PURCHASE, "left_anti").unionByName(found),
             )
 
-    with_customer = first_arrivals(warehouse).where(F.isnotnull("customerid"))
-    return each_batch(warehouse, "quick_returns", with_customer, rematch, prepare=movements)
+    from_lines = on_staged_rows(warehouse, rematch, prepare=movements)
+    return each_batch_of_new_lines(warehouse, "quick_returns", F.isnotnull("customerid"), from_lines)

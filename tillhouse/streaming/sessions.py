@@ -14,8 +14,8 @@ from tillhouse.operators.sessions import with_session_start
 from tillhouse.sources.published import PublishedTable, month_label, months_spanned
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import dated_sales
-from tillhouse.streaming.batches import Batch, each_batch
+from tillhouse.streaming.arrivals import each_batch_of_new_lines, is_dated_sale
+from tillhouse.streaming.batches import Batch, on_staged_rows
 
 CUSTOMER_SESSIONS = (
     "customerid string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -41,7 +41,8 @@ def track_customer_sessions(warehouse: Warehouse, gap_minutes: int = 30) -> Data
                 sessions, months, lambda kept: _by_span(kept, "session_end", spans, "left_anti").unionByName(rebuilt)
             )
 
-    return each_batch(warehouse, "customer_sessions", dated_sales(warehouse), rebuild, prepare=_activity)
+    from_lines = on_staged_rows(warehouse, rebuild, prepare=_activity)
+    return each_batch_of_new_lines(warehouse, "customer_sessions", is_dated_sale(), from_lines)
 
 
 def _activity(sales: DataFrame) -> DataFrame:
