@@ -9,7 +9,7 @@ from tillhouse.schemas import PRICE
 
 # Formats of delivered values; spaces around them are ignored.
 NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
-MONTH_DAY_YEAR_TIME = r"^ *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2}) *\z"
+MONTH_DAY_YEAR_TIME = r"^ *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2} *\z"
 
 
 def empty_as_null(text: Column | str) -> Column:
@@ -28,7 +28,9 @@ def read_price(text: Column | str) -> Column:
 
 def read_time(text: Column | str) -> Column:
     """The wall-clock time named by text like `3/7/2024 9:05`, with or without leading zeros."""
-    iso_text = F.regexp_replace(text, MONTH_DAY_YEAR_TIME, "$3-$1-$2 $4")
+    month_day = F.replace(F.substring_index(F.trim(text), "/", 2), F.lit("/"), F.lit("-"))
+    year_time = F.substring_index(F.trim(text), "/", -1)
+    iso_text = F.concat(F.substring(year_time, 1, 4), F.lit("-"), month_day, F.substring(year_time, 5, 6))
     return F.when(F.rlike(text, F.lit(MONTH_DAY_YEAR_TIME)), iso_text.try_cast("timestamp_ntz"))
 
 
