@@ -18,6 +18,8 @@ from tillhouse.gold.nearby import near, with_key_hashes_of
 from tillhouse.operators import history
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.silver.jobs import quarantine_invoice_conflicts
+from tillhouse.silver.orders import order_totals
+from tillhouse.sources.metering import Metered
 from tillhouse.sources.published import PublishedTable
 from tillhouse.sources.receipts import LAST_BATCH, Receipts
 from tillhouse.sources.scratch import materialize, staged
@@ -82,8 +84,9 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     if not (replacing or table.exists and table.is_kept_by_month):
         # A new or adopted fact is written whole anyway, so the shuffle that sorts it can merge it too.
         rows = table.count() + batch.counts.get("aggregated", 0)
-        table.replace(orders.pooled(table.read(), orders.as_fact_rows(silver), rows), batch.mark, ranged=True)
-        return _finish(receipts, table)
+        fact = Metered(orders.pooled(table.read(), orders.as_fact_rows(silver), rows), **order_totals())
+        table.replace(fact.rows, batch.mark, ranged=True)
+        return _finish(receipts, table, fact.figures())
     find_changes = orders.changes_by_replacing if replacing else orders.changes_by_pooling
     with (
         staged(table.spark, orders.as_fact_rows(silver)) as incoming,
@@ -94,8 +97,8 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     return _finish(receipts, table)
 
 
-def _finish(receipts: Receipts, table: PublishedTable, **counts: int) -> dict:
-    receipts.record(replace(receipts.latest, merged=True))
+def _finish(receipts: Receipts, table: PublishedTable, totals: dict | None = None, **counts: int) -> dict:
+    receipts.record(replace(receipts.latest, merged=True, gold_totals=totals or {}))
     counts["rows"] = table.count()
     log.info("Gold %s: %s", table.name, counts)
     return counts

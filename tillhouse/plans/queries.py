@@ -4,6 +4,7 @@ from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tillhouse.plans.nightly import LOADS, run_jobs
 from tillhouse.reports.jobs import write_revenue_by_country
 from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.extract import GOLD_TABLES, open_extract
+from tillhouse.sources.receipts import Receipts
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -26,7 +28,8 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all loads and reports, and give the row count and a control total of what each job wrote.
 
     One row per job. The total is the number of countries for customers, the sum of prices for products, the sum of
-    quantities for orders, and the sum of a report's main figure.
+    quantities for orders, and the sum of a report's main figure. The order loads take theirs while they write, so the
+    two large outputs are not read again.
     """
     warehouse = open_extract(spark, folder).warehouse(feeds=FEEDS, gold=GOLD_TABLES)
     results = run_jobs(warehouse)
@@ -35,14 +38,14 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
         "customer_gold_load": (warehouse.customer_dim().read(), F.count_distinct("country")),
         "product_silver_load": (warehouse.read_silver(PRODUCTS), F.sum("unitprice")),
         "product_gold_load": (warehouse.product_dim().read(), F.sum("unitprice")),
-        "order_silver_load": (warehouse.read_silver(ORDERS), F.sum("quantity")),
-        "order_gold_load": (warehouse.order_fact().read(), F.sum("quantity")),
         "top_countries": (results["top_countries"], F.sum("count_of_customers")),
         "revenue_by_country": (results["revenue_by_country"], _exact_sum("revenue_contribution")),
         "price_band_sales": (results["price_band_sales"], F.sum("sales_by_product_group")),
         "price_change_rank": (results["price_change_rank"], _exact_sum("drop_diff")),
     }
-    return _control_totals("job", outputs)
+    receipt = Receipts(warehouse, ORDERS).latest
+    measured = {"order_silver_load": receipt.silver_totals, "order_gold_load": receipt.gold_totals}
+    return _control_totals("job", outputs).unionByName(_measured_totals(spark, measured))
 
 
 def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +106,14 @@ def _exact_sum(amount: str) -> Column:
     return F.sum(F.col(amount).cast("decimal(28,3)"))
 
 
+def _measured_totals(spark: SparkSession, measured: dict[str, dict]) -> DataFrame:
+    rows = [
+        {"job": job, "row_count": totals["rows"], "control_total": totals["quantity"]}
+        for job, totals in measured.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), "job string, row_count bigint, control_total double")
+
+
 def _control_totals(label: str, outputs: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     totals = [
         rows.agg(

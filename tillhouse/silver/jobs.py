@@ -64,11 +64,13 @@ def load_orders(warehouse: Warehouse) -> dict | None:
     set_aside = quarantine_malformed(warehouse, ORDERS, scanned) if inspected.figures()["malformed"] else {}
     # Counted in the tasks that write, because Spark would count an earlier stage again when it has to repeat it.
     tally = Metered(orders.tally(well_formed(scanned), unknown), **orders.stage_counts())
-    silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields))
+    silver = _identified(tally.rows.where(F.isnull("reason")).select(*ORDERS.fields), **orders.order_totals())
 
     receipts.record(batch)
     write_csv(silver.rows, warehouse.silver_path(ORDERS), **PACKED)
-    return _finish(receipts, replace(batch, counts=set_aside | tally.figures(), **silver.figures()))
+    totals = silver.figures()
+    digest = totals.pop("digest")
+    return _finish(receipts, replace(batch, counts=set_aside | tally.figures(), digest=digest, silver_totals=totals))
 
 
 def _load_deliveries(
@@ -99,9 +101,10 @@ def _load_deliveries(
     return _finish(receipts, replace(batch, counts=set_aside | counted.figures(), **silver.figures()))
 
 
-def _identified(silver: DataFrame) -> Metered:
+def _identified(silver: DataFrame, **further: Column) -> Metered:
     """Takes a `digest` of the rows that ignores their order, so a batch is known under any file name."""
-    return Metered(silver, digest=F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*silver.columns)))))
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*silver.columns))))
+    return Metered(silver, digest=digest, **further)
 
 
 def _finish(receipts: Receipts, batch: Receipt) -> dict:

@@ -156,6 +156,13 @@ def stage_counts() -> dict[str, Column]:
     return {stage: F.coalesce(F.sum(rows), F.lit(0)) for stage, rows in left.items()}
 
 
+def order_totals() -> dict[str, Column]:
+    """Aggregates over silver orders or fact rows: the number of `rows` and their `quantity`, 0 if there is none."""
+    # Summed as a decimal, so that no overflow of the total can stop a load.
+    quantity = F.sum(F.col("quantity").cast("decimal(28,0)"))
+    return {"rows": F.count("*"), "quantity": F.coalesce(quantity.cast("double"), F.lit(0.0))}
+
+
 def quality_funnel(tallied: DataFrame) -> DataFrame:
     """One row per validation stage of a `tally`, with the rows that it leaves and removes."""
     stages = stage_counts()

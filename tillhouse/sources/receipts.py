@@ -26,7 +26,8 @@ class Receipt:
 
     `files` are its bronze files with their tags, and `file_days` the delivery dates in each, for the daily feeds.
     `digest` identifies its silver rows; it is None until they are completely written. `counts` are the rows that
-    each stage of the load left.
+    each stage of the load left. `silver_totals` and `gold_totals` are what the loads measured of their output while
+    they wrote it; gold has none unless the whole table was written.
     """
 
     files: dict[str, str] = field(default_factory=dict)
@@ -34,6 +35,8 @@ class Receipt:
     digest: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
     merged: bool = False
+    silver_totals: dict[str, float] = field(default_factory=dict)
+    gold_totals: dict[str, float] = field(default_factory=dict)
 
     @property
     def days(self) -> list[str]:
