@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tests.support import deliver, frame, rows, settings, watching_plans
-from tillhouse.plans.nightly import run_jobs
+from tillhouse.gold.jobs import LOADED_THROUGH
+from tillhouse.plans.nightly import LOADS, run_jobs
 from tillhouse.plans.queries import warehouse_full_run
-from tillhouse.schemas import ORDER_FACT, ORDERS
+from tillhouse.schemas import CUSTOMER_DIM, CUSTOMERS, OPEN_END, ORDER_FACT, ORDERS, PRODUCT_DIM, PRODUCTS
 from tillhouse.sources.receipts import Receipts
 
 ORDER_LOADS = ["order_silver_load", "order_gold_load"]
@@ -55,3 +56,32 @@ def test_a_total_beyond_64_bits_does_not_stop_a_load(stocked, tmp_path):
     deliver(stocked, ORDERS, "2024-01-01 10:00")
     assert run_jobs(stocked, ORDER_LOADS)["order_gold_load"] == {"rows": 4}
     assert Receipts(stocked, ORDERS).latest.gold_totals["quantity"] == 2**64
+
+
+def test_gold_loads_count_their_rows_without_reading_them_back(warehouse):
+    stored = [(buyer, "France", "FRA", "Europe", "2023-01-01", "2023-01-01") for buyer in ("1", "1", None)]
+    warehouse.customer_dim().replace(frame(CUSTOMER_DIM, *stored))
+    versions = [(code, "TIN", "2", "2023-01-01", OPEN_END) for code in ("11111", "11111", None)]
+    warehouse.product_dim().replace(frame(PRODUCT_DIM, *versions))
+    deliver(warehouse, CUSTOMERS, "2024-01-01", "1,Spain", "2,Spain", "2,Spain", ",Spain", "3,")
+    deliver(warehouse, PRODUCTS, "2024-01-01", "11111,TIN,3", "11111,TIN,3", ",MUG,1", "22222,,1")
+    deliver(warehouse, PRODUCTS, "2024-01-02", "22222,MUG,1")
+    deliver(warehouse, ORDERS, "2024-01-02 10:00", "A,11111,2,,1", "A,11111,2,,1", ",22222,1,,2", "B,11111,1,,")
+    plans = []
+    with watching_plans(plans.append):
+        counts = run_jobs(warehouse, LOADS)
+    assert not any("SinglePartition" in plan and "Scan parquet" in plan for plan in plans)
+    assert counts["customer_gold_load"] == {"rows": 3}
+    assert counts["product_gold_load"] == {"new_versions": 2, "rows": 4}
+    assert counts["order_gold_load"] == {"rows": 2}
+    assert [table.read().count() for table in warehouse.gold_tables().values()] == [3, 4, 2]
+    assert warehouse.product_dim().marks[LOADED_THROUGH] == "2024-01-02"
+
+
+def test_gold_loads_of_empty_deliveries_publish_and_count_no_rows(warehouse):
+    for feed in (CUSTOMERS, PRODUCTS):
+        deliver(warehouse, feed, "2024-01-01")
+    counts = run_jobs(warehouse, set(LOADS) - set(ORDER_LOADS))
+    assert counts["customer_gold_load"] == {"rows": 0}
+    assert counts["product_gold_load"] == {"new_versions": 0, "rows": 0}
+    assert [rows(dimension) for dimension in warehouse.dimensions()] == [[], []]

@@ -45,8 +45,9 @@ def load_customers(warehouse: Warehouse) -> dict | None:
     if table.exists:
         silver = silver.where(F.col("delivery_date") >= F.lit(min(batch.days, default=None)).cast("date"))
     upsert = customers.upsert_changed_customers if warehouse.rules.stamp_changes_only else customers.upsert_customers
-    table.replace(upsert(table.read(), silver), batch.mark)
-    return _finish(receipts, table)
+    upserted = Metered(upsert(table.read(), silver), rows=F.count("*"))
+    table.replace(upserted.rows, batch.mark)
+    return _finish(receipts, table, upserted.figures())
 
 
 def load_products(warehouse: Warehouse) -> dict | None:
@@ -65,8 +66,8 @@ def load_products(warehouse: Warehouse) -> dict | None:
     undone = [day for day in table.marks.get(UNDONE, []) if day >= loaded_through and day not in batch.days]
     days = [day for day in warehouse.silver_days(PRODUCTS) if day >= loaded_through or not table.exists]
     silver = warehouse.read_silver_days(PRODUCTS, set(days) - set(undone))
-    added = extend_history(table, silver, batch.mark | {UNDONE: undone}, warehouse.rules.replace_same_day)
-    return _finish(receipts, table, new_versions=added)
+    added, totals = extend_history(table, silver, batch.mark | {UNDONE: undone}, warehouse.rules.replace_same_day)
+    return _finish(receipts, table, totals, new_versions=added)
 
 
 def load_orders(warehouse: Warehouse) -> dict | None:
@@ -98,23 +99,33 @@ def load_orders(warehouse: Warehouse) -> dict | None:
 
 
 def _finish(receipts: Receipts, table: PublishedTable, totals: dict | None = None, **counts: int) -> dict:
+    """A load that wrote the whole table gives the `totals` that it took on the way, which saves counting it again."""
     receipts.record(replace(receipts.latest, merged=True, gold_totals=totals or {}))
-    counts["rows"] = table.count()
+    counts["rows"] = totals["rows"] if totals else table.count()
     log.info("Gold %s: %s", table.name, counts)
     return counts
 
 
-def extend_history(product_dim: PublishedTable, silver: DataFrame, marks: dict, replace_same_day: bool = False) -> int:
-    """Publish the versions that silver products add, and return their number. No change, no write."""
+def extend_history(
+    product_dim: PublishedTable, silver: DataFrame, marks: dict, replace_same_day: bool = False
+) -> tuple[int, dict]:
+    """Publish the versions that silver products add. No change, no write.
+
+    Returns their number, and totals that hold the `rows` of the history if it was written.
+    """
     stored = product_dim.read()
-    with staged(product_dim.spark, products.delivered_versions(stored, silver)) as added:
-        count, last_start = added.agg(F.count("*"), F.max(history.START).cast("string")).first()
-        if count or not product_dim.exists:
-            merged = history.add_versions(stored, added, products.KEY, may_repeat=DISTINCT not in product_dim.marks)
-            if replace_same_day:
-                merged = history.drop_replaced_versions(merged, added, products.KEY)
-            product_dim.replace(merged, marks | {LOADED_THROUGH: last_start, DISTINCT: True})
-    return count
+    last_start = F.max(history.START).cast("string")
+    delivered = Metered(products.delivered_versions(stored, silver), count=F.count("*"), last_start=last_start)
+    with staged(product_dim.spark, delivered.rows) as added:
+        new = delivered.figures()
+        if product_dim.exists and not new["count"]:
+            return 0, {}
+        merged = history.add_versions(stored, added, products.KEY, may_repeat=DISTINCT not in product_dim.marks)
+        if replace_same_day:
+            merged = history.drop_replaced_versions(merged, added, products.KEY)
+        counted = Metered(merged, rows=F.count("*"))
+        product_dim.replace(counted.rows, marks | {LOADED_THROUGH: new["last_start"], DISTINCT: True})
+        return new["count"], counted.figures()
 
 
 def stored_rows_of(order_fact: PublishedTable, batch: DataFrame) -> DataFrame:
