@@ -8,6 +8,7 @@ from tests.support import deliver, frame, rows, settings, watching_plans
 from tillhouse.gold.jobs import LOADED_THROUGH
 from tillhouse.plans.nightly import LOADS, run_jobs
 from tillhouse.plans.queries import warehouse_full_run
+from tillhouse.reports.jobs import write_revenue_by_country
 from tillhouse.schemas import CUSTOMER_DIM, CUSTOMERS, OPEN_END, ORDER_FACT, ORDERS, PRODUCT_DIM, PRODUCTS
 from tillhouse.sources.receipts import Receipts
 
@@ -85,3 +86,19 @@ def test_gold_loads_of_empty_deliveries_publish_and_count_no_rows(warehouse):
     assert counts["customer_gold_load"] == {"rows": 0}
     assert counts["product_gold_load"] == {"new_versions": 0, "rows": 0}
     assert [rows(dimension) for dimension in warehouse.dimensions()] == [[], []]
+
+
+def test_revenue_and_its_total_come_from_one_pass_over_the_fact(spark, warehouse):
+    places = [("1", "France"), ("1", "France"), ("2", "France"), ("2", "Spain"), ("3", None), (None, "Italy")]
+    warehouse.customer_dim().replace(frame(CUSTOMER_DIM, *[(*place, None, None, None, None) for place in places]))
+    prices = [("11111", "2"), ("11111", "2"), ("11111", "3"), (None, "9")]
+    versions = [(code, "TIN", price, "2023-01-01", OPEN_END) for code, price in prices]
+    warehouse.product_dim().replace(frame(PRODUCT_DIM, *versions))
+    sold = [("11111", "1", 1), ("11111", "1", 1), ("11111", "2", 3), ("11111", "3", 5)]
+    worthless = [("11111", None, 7), (None, "1", 7), ("11111", "2", None)]
+    warehouse.order_fact().replace(frame(ORDER_FACT, *[(None, *line, None) for line in sold + worthless]))
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_plans(plans.append):
+        report = write_revenue_by_country(warehouse)
+    assert rows(report) == [(None, 10.0, 20.0, 50.0), ("France", 4.0, 20.0, 20.0), ("Spain", 6.0, 20.0, 30.0)]
+    assert scans_of("quantity", *plans) == 1

warehouse_first_load: price the order lines once for revenue

Symptom: With dimensions too large to broadcast, revenue by country joined and summed the whole fact twice, once for the countries and once for their total.
Evidence: At ten times sf0.1 the price join made 10,636,256 rows from 5,318,128 lines; Spark re-planned it in the main query only, so the total's subquery could not reuse it.
Fix: Each buyer's country and billed amount are written to scratch space once, and both the country sums and the total come from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3367 -> 2552 s, shuffle 10.74 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 5.02 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 15987 -> 12431 s, shuffle 51.75 -> 48.38 GB, spill 0.07 -> 0.00 GB, read 24.11 -> 24.12 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 3182 -> 2712 s, shuffle 10.87 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 5.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -17,11 +17,9 @@ def revenue_by_country(order_fact: DataFrame, product_dim: DataFrame, customer_d
     """Each country's revenue at current prices and its share. Customers are billed in whole cents."""
     lines = at_current_prices(order_fact, product_dim)
     billed = lines.groupBy("customerid").agg(F.round(F.sum("value"), 2).alias("billed"))
-    countries = (
-        billed.join(customer_countries(customer_dim), "customerid")
-        .groupBy("country")
-        .agg(F.sum("billed").alias("revenue_contribution"))
-    )
+    # Written out, because the total's subquery would price every line again once Spark has re-planned a join.
+    bills = materialize(billed.join(customer_countries(customer_dim), "customerid").select("country", "billed"))
+    countries = bills.groupBy("country").agg(F.sum("billed").alias("revenue_contribution"))
     totalled = countries.withColumn("total_revenue", countries.select(F.sum("revenue_contribution")).scalar())
     percentage = rounded_ratio(F.col("revenue_contribution") * 100, F.col("total_revenue"), 3)
     shares = totalled.withColumn("contribution_percentage", percentage)
